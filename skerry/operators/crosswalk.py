@@ -16,13 +16,15 @@ MAX_INLINE_MOVES = 10_000
 STEPS_PER_CHECKPOINT = 8
 
 
-def trace(moves: DataFrame, max_inline: int = MAX_INLINE_MOVES) -> DataFrame:
+def _trace(moves: DataFrame, one_target: bool, max_inline: int) -> DataFrame:
     """Every ``successor`` that a ``code`` has become after all moves, for each code that moves.
 
-    ``moves`` holds ``step``, ``source`` and ``target``. At each step in ascending order, a source is replaced by all
-    its targets. A log counted to be small is folded in one expression; a larger one takes one join per step.
+    At each ``step`` in ascending order, a ``source`` is replaced by every ``target`` it has, or by the one with the
+    highest ``seq``. A log counted to be small is folded in one expression; a larger one takes one join per step.
     """
-    return _trace_inline(moves) if moves.count() <= max_inline else _trace_by_joins(moves)
+    fold = _trace_inline if moves.count() <= max_inline else _trace_by_joins
+    targets = F.array(F.max_by("target", "seq")) if one_target else F.collect_set("target")
+    return fold(moves.groupBy("step", "source").agg(targets.alias("targets")))
 
 
 def _trace_inline(moves: DataFrame) -> DataFrame:
@@ -32,10 +34,7 @@ def _trace_inline(moves: DataFrame) -> DataFrame:
         )
 
     log = (
-        moves.repartition("step")
-        .groupBy("step", "source")
-        .agg(F.collect_set("target").alias("targets"))
-        .groupBy("step")
+        moves.groupBy("step")
         .agg(F.collect_list(F.struct("source", "targets")).alias("moves"))
         .agg(F.sort_array(F.collect_list(F.struct("step", "moves")))["moves"].alias("steps"))
         .select(F.transform("steps", F.map_from_entries).alias("steps"))
@@ -49,10 +48,10 @@ def _trace_by_joins(moves: DataFrame) -> DataFrame:
     steps = sorted(step for (step,) in moves.select("step").distinct().collect())
     traced = moves.select(F.col("source").alias("code"), F.col("source").alias("successor")).distinct()
     for number, step in enumerate(steps, start=1):
-        current = moves.where(F.col("step") == step).select(F.col("source").alias("successor"), "target")
+        current = moves.where(F.col("step") == step).select(F.col("source").alias("successor"), "targets")
         traced = (
             traced.join(current, "successor", "left")
-            .select("code", F.coalesce("target", "successor").alias("successor"))
+            .select("code", F.explode(F.coalesce("targets", F.array("successor"))).alias("successor"))
             .distinct()
         )
         if number % STEPS_PER_CHECKPOINT == 0:
@@ -60,7 +59,15 @@ def _trace_by_joins(moves: DataFrame) -> DataFrame:
     return traced
 
 
-def codes_at_anchor(log: DataFrame, anchor: date, roll_back: bool = True) -> DataFrame:
+def all_successors(log: DataFrame, anchor: date, max_inline: int = MAX_INLINE_MOVES) -> DataFrame:
+    """Each ``code`` that moves up to the anchor date, with the ``successor`` on every branch of its splits."""
+    moves = log.where(F.col("date") <= F.lit(anchor)).withColumnRenamed("date", "step")
+    return _trace(moves, one_target=False, max_inline=max_inline)
+
+
+def codes_at_anchor(
+    log: DataFrame, anchor: date, roll_back: bool = True, max_inline: int = MAX_INLINE_MOVES
+) -> DataFrame:
     """The one ``successor`` on the anchor date of each ``code`` that moves.
 
     Changes up to and including the anchor apply oldest first. With ``roll_back``, later ones are then undone, newest
@@ -70,13 +77,9 @@ def codes_at_anchor(log: DataFrame, anchor: date, roll_back: bool = True) -> Dat
     day = F.unix_date("date").cast("bigint")
     forward = F.struct(day.alias("step"), "source", "target")
     backward = F.struct((2**32 - day).alias("step"), F.col("target").alias("source"), F.col("source").alias("target"))
-    moves = (
-        (log if roll_back else log.where(~later))
-        .select("seq", F.when(later, backward).otherwise(forward).alias("move"))
-        .groupBy("move.step", "move.source")
-        .agg(F.max_by("move.target", "seq").alias("target"))
-    )
-    return trace(moves)
+    used = log if roll_back else log.where(~later)
+    moves = used.select("seq", F.when(later, backward).otherwise(forward).alias("move")).select("seq", "move.*")
+    return _trace(moves, one_target=True, max_inline=max_inline)
 
 
 def recode(rows: DataFrame, column: str, successors: DataFrame, name: str | None = None) -> DataFrame:

@@ -18,15 +18,26 @@ def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Deal a scan out over all cores if it has fewer splits than that; a larger scan is left unshuffled."""
+    """Deal a scan out over all cores if it would keep at most half of them busy; a larger scan is left unshuffled.
+
+    A split in which no row group starts is empty, so among few splits those with rows are counted.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    busy = scan.rdd.getNumPartitions()
+    if cores / 2 < busy <= cores * 2:
+        busy = scan.groupBy(F.spark_partition_id()).count().count()
+    return scan.repartition(cores) if busy <= cores / 2 else scan
 
 
-def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Count a narrow join side and broadcast it if it is within the bound; beyond that the join shuffles.
+def shuffled(rows: DataFrame) -> DataFrame:
+    """Keep a join side that grows with the data from being broadcast.
 
-    Use it where Spark's own estimate is far off, as for the distinct keys of a large table.
+    Spark estimates sizes from compressed files, and so takes millions of these rows for a small table.
     """
+    return rows.hint("merge")
+
+
+def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Count a narrow join side and broadcast it if it is within the bound; beyond that the join shuffles."""
     rows = materialize(rows)
-    return F.broadcast(rows) if rows.count() <= max_rows else rows
+    return F.broadcast(rows) if rows.count() <= max_rows else shuffled(rows)

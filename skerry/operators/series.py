@@ -5,11 +5,14 @@ such as hour or quarter numbers. No operator puts a whole series into one task:
 positions, and only a summary row or two per block are brought together to join the blocks up.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skerry.operators.execution import broadcast_if_small
 from skerry.operators.reshape import stack
 
 BLOCK = 4_096
@@ -61,15 +64,25 @@ def look_back(
     )
 
 
-def as_of_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], position: str, block: int = BLOCK
-) -> DataFrame:
-    """Give each left row the other columns of the last right row at or before its position, or nulls."""
+def as_of_join(left: DataFrame, right: DataFrame, keys: Sequence[str], position: str, block: int = BLOCK) -> DataFrame:
+    """Give each left row the other columns of the last right row at or before its position, or nulls.
+
+    Each right row is repeated for the blocks until its successor, which makes this an equi-join. Left rows beyond the
+    last of those blocks look in that one. With a small right side, the left side is not shuffled at all.
+    """
     values = [column for column in right.columns if column not in (*keys, position)]
-    both = stack([left.withColumn("_side", F.lit(1)), right.withColumn("_side", F.lit(0))])
-    order = F.col(position) * 2 + F.col("_side")
-    found = look_back(both, keys, order, values, "_found", among=F.col("_side") == 0, block=2 * block)
-    return found.where(F.col("_side") == 1).select(*left.columns, "_found.*")
+    here, since, until = F.col(position), F.col("_since"), F.col("_next._since") - 1
+    spans = look_back(right.withColumnRenamed(position, "_since"), keys, -since, ["_since"], "_next", block=block)
+    blocks = F.sequence(_block_of(since, block), _block_of(F.coalesce(until, since), block))
+    pieces = broadcast_if_small(spans.withColumn("_block", F.explode(blocks)))
+    final = pieces.where(until.isNull()).select(*keys, F.col("_block").alias("_final"))
+    probes = left.join(final, list(keys), "left").withColumn("_block", F.least(_block_of(here, block), "_final"))
+    same_block = [F.col(f"probe.{name}") == F.col(f"piece.{name}") for name in (*keys, "_block")]
+    return (
+        probes.alias("probe")
+        .join(pieces.alias("piece"), [*same_block, here.between(since, F.coalesce(until, here))], "left")
+        .select(*[f"probe.{name}" for name in left.columns], *values)
+    )
 
 
 def interpolate(
@@ -109,55 +122,48 @@ def interpolate(
     return steps.select(*keys, step.alias(position), filled.alias(value), source.alias("source"))
 
 
-def _join_up(
-    pieces: DataFrame, partition: Sequence[str], max_step: int, measures: Mapping[str, Callable[[str], Column]]
-) -> DataFrame:
-    in_order = Window.partitionBy(*partition).orderBy("first")
-    breaks = F.col("first") - F.lag("last").over(in_order) > max_step
-    return (
-        pieces.withColumn("_breaks", breaks)
-        .withColumn("_run", F.count_if("_breaks").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
-        .groupBy(*partition, "_run")
-        .agg(
-            F.min("first").alias("first"),
-            F.max("last").alias("last"),
-            F.sum("members").alias("members"),
-            *[combine(name).alias(name) for name, combine in measures.items()],
-        )
-        .drop("_run")
-    )
-
-
 def runs(
     rows: DataFrame,
     keys: Sequence[str],
     position: Column,
     max_step: int = 1,
     min_members: int = 1,
-    measures: Mapping[str, Callable[[str], Column]] | None = None,
+    constant: Sequence[str] = (),
+    maxima: Sequence[str] = (),
     block: int = BLOCK,
 ) -> DataFrame:
-    """The maximal chains of rows whose neighbours are at most ``max_step`` positions apart.
+    """The maximal chains of rows at most ``max_step`` positions apart that agree in the ``constant`` columns.
 
-    Returns the keys, the ``first`` and ``last`` position, the number of ``members``, and one column per measure.
-    ``measures`` maps a column to an aggregate that can be applied to its own results, such as ``max`` or ``sum``.
+    Returns the keys, the ``first`` and ``last`` position, the number of ``members``, the constant columns, and the
+    largest value of each column in ``maxima``.
     """
-    measures = measures or {}
-    singles = rows.select(
-        *keys,
-        _block_of(position, block).alias("_block"),
-        position.alias("first"),
-        position.alias("last"),
-        F.lit(1).alias("members"),
-        *measures,
-    )
-    pieces = _join_up(singles, [*keys, "_block"], max_step, measures)
+    first, last, blocks = F.col("first"), F.col("last"), [*keys, "_block"]
+    in_order = Window.partitionBy(*blocks).orderBy(first)
+    changes = (~F.col(name).eqNullSafe(F.lag(name).over(in_order)) for name in constant)
+    breaks = reduce(or_, changes, first - F.lag(last).over(in_order) > max_step)
+
+    def join_up(pieces: DataFrame) -> DataFrame:
+        return (
+            pieces.withColumn("_breaks", breaks)
+            .withColumn("_run", F.count_if("_breaks").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+            .groupBy(*blocks, "_run")
+            .agg(
+                F.min(first).alias("first"),
+                F.max(last).alias("last"),
+                F.sum("members").alias("members"),
+                *[F.max(name).alias(name) for name in (*constant, *maxima)],
+            )
+            .drop("_run")
+        )
+
+    singles = {"_block": _block_of(position, block), "first": position, "last": position, "members": F.lit(1)}
+    pieces = join_up(rows.withColumns(singles))
 
-    # Only a piece within reach of its block's edge can go on elsewhere; the others stay in their own blocks.
-    closed = _block_of(F.col("first") - max_step, block) == _block_of(F.col("last") + max_step, block)
+    # Only a piece within reach of its block's edge can go on elsewhere. Those meet per series, the others stay alone.
+    closed = _block_of(first - max_step, block) == _block_of(last + max_step, block)
     long_enough = F.col("members") >= min_members
-    pieces = pieces.where(long_enough | ~closed).withColumn("_block", F.when(closed, F.col("_block")))
-    return _join_up(pieces, [*keys, "_block"], max_step, measures).where(long_enough).drop("_block")
+    pieces = pieces.where(long_enough | ~closed).withColumn("_block", F.when(closed, first))
+    return join_up(pieces).where(long_enough).drop("_block")
 
 
 def _reaching_into_blocks(rows: DataFrame, position: Column, reach: int, block: int) -> DataFrame:

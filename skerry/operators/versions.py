@@ -1,14 +1,16 @@
 """One row per key out of many deliveries.
 
-Both operators reduce inside each map task, so a key that was delivered a billion times reaches its reducer once per
+All operators reduce inside each map task, so a key that was delivered a billion times reaches its reducer once per
 task.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skerry.functions.instants import hour_number, hour_start
+
 
 def latest_values(rows: DataFrame, keys: Sequence[str], version: str, values: Sequence[str], *more: Column) -> DataFrame:
     """Per key the highest ``version`` and its ``values``, nulls included, plus any further aggregates.
@@ -23,3 +25,30 @@ def latest_rows(rows: DataFrame, keys: Sequence[Column | str], *precedence: str)
     """Per key the whole row that is highest in the ``precedence`` columns; suits wide and nested rows."""
     newest_first = Window.partitionBy(*keys).orderBy(*map(F.desc, precedence))
     return rows.withColumn("_rank", F.row_number().over(newest_first)).where(F.col("_rank") == 1).drop("_rank")
+
+
+def per_hour(
+    rows: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Callable[[Column], Column]], pack: int
+) -> DataFrame:
+    """The result of grouping by the keys and by ``time``, a whole hour, from a much smaller shuffle.
+
+    Most hours come only once, so a plain grouping combines almost nothing before its shuffle. Here ``pack``
+    consecutive hours, at most 32, travel as one row with an aggregate for each. They also come out next to one
+    another, which lets a daily or monthly grouping combine them in turn. Each function in ``aggregates`` is given the
+    condition that picks one hour's rows, and must ignore all others.
+    """
+    hour, slot = hour_number("time"), F.col("_slot")
+    packed = (
+        rows.where(F.col("time").isNotNull())
+        .withColumn("_slot", F.pmod(hour, F.lit(pack)).cast("int"))
+        .groupBy(*keys, (hour - slot).alias("_first"))
+        .agg(
+            F.bit_or(F.expr("shiftleft(1, _slot)")).alias("_present"),
+            *[F.array(*[pick(slot == number) for number in range(pack)]).alias(name) for name, pick in aggregates.items()],
+        )
+    )
+    return (
+        packed.withColumn("_slot", F.explode(F.sequence(F.lit(0), F.lit(pack - 1))))
+        .where(F.bit_get("_present", slot) == 1)
+        .select(*keys, hour_start(F.col("_first") + slot).alias("time"), *[F.col(name)[slot].alias(name) for name in aggregates])
+    )

@@ -40,8 +40,8 @@ def air_data_capture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def air_stuck_runs(spark: SparkSession, data_dir: str, *, min_hours: int = 6) -> DataFrame:
     """Find instruments that reported the very same value for many hours in a row."""
-    stuck = runs(hourly_values(spark, data_dir), [*SERIES, "value"], hour_number("time"), min_members=min_hours)
-    return stuck.select(
+    hours = hourly_values(spark, data_dir)
+    return runs(hours, SERIES, hour_number("time"), min_members=min_hours, constant=["value"]).select(
         *SERIES,
         hour_start(F.col("first")).alias("first_hour"),
         hour_start(F.col("last")).alias("last_hour"),

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from skerry.functions.aggregates import correlation
 from skerry.functions.instants import add_hours, utc_year
 from skerry.operators.crosswalk import recode
-from skerry.operators.execution import broadcast_if_small
+from skerry.operators.execution import broadcast_if_small, shuffled
 from skerry.operators.proximity import nearest_within
 from skerry.operators.reshape import stack
 from skerry.plans.air.readings import hourly_values
@@ -52,7 +52,7 @@ def air_traffic_correlation(
     )
     return (
         hourly_values(spark, data_dir)
-        .join(delayed, ["id", "time"])
+        .join(shuffled(delayed), ["id", "time"])
         .groupBy(F.col("id").alias("air_id"), "component", "lag_hours", "traffic_id")
         .agg(
             F.count("*").alias("pairs"),

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skerry.functions.instants import day_slot, hour_number
+from skerry.operators.execution import shuffled
 from skerry.operators.models import fit_day_profile, least_squares, prediction_errors
 from skerry.operators.series import trailing
 from skerry.plans.air.readings import hourly_values
@@ -59,7 +60,7 @@ def no2_hourly_prediction(
         traffic = _with_departure(volumes, log_volume, usual_traffic).select("id", "time", F.col("departure").alias("traffic"))
         frames = {name: (F.avg("departure"), *ages) for name, ages in READING_AGES.items()}
         history = trailing(_with_departure(no2, log_no2, profile), ["id"], hour_number("time"), frames)
-        with cached(history.join(traffic, ["id", "time"], "left").fillna(0.0, FEATURES)) as hours:
+        with cached(history.join(shuffled(traffic), ["id", "time"], "left").fillna(0.0, FEATURES)) as hours:
             weights = least_squares(hours.where(training), FEATURES, "departure")
             estimate = F.col("expected") + sum(weight * F.col(name) for name, weight in weights.items())
             predicted = F.greatest(F.expm1(estimate), F.lit(0.0)).alias("predicted")

@@ -28,7 +28,8 @@ _TAGS = (
 def _element_text(tag: Column) -> Column:
     """The text after an opening tag. The XML parser is called only if there is something to decode."""
     raw = F.regexp_replace(tag, rf"\A<[^\s/>]++{XML_ATTRIBUTES}/?>", "")
-    decoded = F.xpath_string(F.concat(F.lit("<text>"), raw, F.lit("</text>")), F.lit("/text"))
+    wrapped = F.concat(F.lit("<root><text>"), raw, F.lit("</text></root>"))
+    decoded = F.from_xml(wrapped, "text STRING", {"ignoreSurroundingSpaces": "false"})["text"]
     return F.when(raw.rlike(r"[&<\r]"), decoded).otherwise(raw)
 
 

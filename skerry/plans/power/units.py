@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from skerry.functions.instants import add_hours, hour_number, hour_start, midnight, utc_date
 from skerry.functions.numbers import parse_number
 from skerry.functions.text import UNKNOWN
-from skerry.operators.execution import evaluate_once
+from skerry.operators.execution import evaluate_once, shuffled
 from skerry.operators.series import runs, trailing
 from skerry.operators.versions import latest_rows
 from skerry.plans.power.rosters import COUNTRY_DAY, UNIT, unit_rosters
@@ -85,7 +85,7 @@ def filler_rows(vetted: DataFrame, rosters: DataFrame, hours_per_day: int = 24)
         latest_frame.isNotNull().alias("framed"),
     ).where(~F.col("has_frame").eqNullSafe(True))
     return (
-        gaps.join(units, [*COUNTRY_DAY, "framed"], "left")
+        gaps.join(shuffled(units), [*COUNTRY_DAY, "framed"], "left")
         .withColumn("hour", F.explode(F.lit(list(range(hours_per_day)))))
         .withColumn("datetime", add_hours(F.col("midnight"), F.col("hour")))
         .select(*SORT_ORDER, F.lit(None).cast("double").alias("generation_mw"))
@@ -139,7 +139,7 @@ def unit_standstills(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     ahead = trailing(output, unit, -F.col("hour"), {"hour_after": (F.max("mw"), 1, 1)})
     standing = ahead.where(F.col("mw") <= 0).withColumn("restarted", F.coalesce(F.col("hour_after") > 0, F.lit(False)))
-    return runs(standing, unit, F.col("hour"), measures={"restarted": F.bool_or}).select(
+    return runs(standing, unit, F.col("hour"), maxima=["restarted"]).select(
         *unit,
         hour_start(F.col("first")).alias("first_hour"),
         hour_start(F.col("last")).alias("last_hour"),

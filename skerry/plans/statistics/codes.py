@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skerry.functions.numbers import parse_code, parse_integer, require_integer
 from skerry.functions.periods import parse_date
-from skerry.operators.crosswalk import codes_at_anchor, recode, trace
+from skerry.operators.crosswalk import all_successors, codes_at_anchor, recode
 from skerry.session import materialize, output_folder
 from skerry.sources.documents import csv_records
 from skerry.sources.lookups import json_document
@@ -20,6 +20,7 @@ LOG_START = date(1986, 1, 1)
 ANCHOR = date(2020, 1, 1)
 CODE_DIGITS = 4
 SNAPSHOT_PREFIX = "codes_at_"
+AS_MOVES = {"munid_from": "source", "munid_to": "target"}
 
 
 @dataclass(frozen=True)
@@ -72,8 +73,7 @@ def anchor_codes(
     changes: DataFrame, anchor: date = ANCHOR, edits: LogEdits = CONTINUITY_EDITS, roll_back: bool = True
 ) -> DataFrame:
     """The lookup that ``recode`` needs to put municipalities on their codes of the anchor date."""
-    log = edited_log(changes, edits).withColumnsRenamed({"munid_from": "source", "munid_to": "target"})
-    return codes_at_anchor(log, anchor, roll_back)
+    return codes_at_anchor(edited_log(changes, edits).withColumnsRenamed(AS_MOVES), anchor, roll_back)
 
 
 def snapshot_documents(docs: DataFrame) -> DataFrame:
@@ -127,8 +127,7 @@ def code_successors(
 ) -> DataFrame:
     """Trace every branch of each municipality's splits up to the anchor date, and mark the one the crosswalk takes."""
     changes = read_table(spark, data_dir, "code_changes")
-    moves = typed_log(changes).where(F.col("date") <= F.lit(anchor)).select("date", "munid_from", "munid_to")
-    branches = trace(moves.toDF("step", "source", "target")).withColumnRenamed("code", "munid")
+    branches = all_successors(typed_log(changes).withColumnsRenamed(AS_MOVES), anchor).withColumnRenamed("code", "munid")
     return recode(branches, "munid", anchor_codes(changes, anchor, edits, roll_back=False), "taken").select(
         "munid",
         "successor",

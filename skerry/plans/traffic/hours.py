@@ -1,11 +1,13 @@
 """One version of every station-hour, out of a table that reruns appended to."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skerry.functions.aggregates import disagrees
-from skerry.functions.instants import utc_month
-from skerry.operators.versions import latest_rows, latest_values
+from skerry.functions.instants import utc_date
+from skerry.operators.versions import latest_rows, latest_values, per_hour
 from skerry.session import output_folder
 from skerry.sources.incremental import PartitionedTable
 from skerry.sources.responses import settled_responses
@@ -23,8 +25,13 @@ def last_versions(appended: DataFrame, *more: Column) -> DataFrame:
 
 
 def counted_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored hourly totals, each station-hour once."""
-    return last_versions(read_table(spark, data_dir, "traffic_hours")).drop("line_no")
+    """The last version of each stored station-hour, for jobs that go on to regroup the hours."""
+
+    def last(measure: str, in_hour: Column) -> Column:
+        return F.max_by(measure, F.when(in_hour, F.col("line_no")))
+
+    aggregates = {measure: partial(last, measure) for measure in MEASURES}
+    return per_hour(read_table(spark, data_dir, "traffic_hours"), ["id"], aggregates, pack=6)
 
 
 def is_full() -> Column:
@@ -70,7 +77,7 @@ def traffic_hours_upsert(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     out_dir = output_folder(spark, out_dir)
     schema = f"{TOTALS_SCHEMA}, payload_id BIGINT, origin STRING"
-    table = PartitionedTable(spark, f"{out_dir}/traffic_hours_merged", schema, utc_month("time"))
+    table = PartitionedTable.by_month(spark, f"{out_dir}/traffic_hours_merged", schema, utc_date("time"))
     if not table.partitions():
         table.replace(counted_hours(spark, data_dir).withColumn("origin", F.lit("stored")))
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from skerry.functions.instants import local_month, parse_instant
 from skerry.functions.text import non_empty
-from skerry.operators.execution import evaluate_once
-from skerry.plans.traffic.hours import STATION_HOUR, counted_hours
+from skerry.operators.execution import evaluate_once, shuffled
+from skerry.plans.traffic.hours import STATION_HOUR, last_versions
 from skerry.session import output_folder
 from skerry.sources.sinks import save_table
 from skerry.sources.tables import read_table
@@ -86,10 +86,10 @@ def length_bin_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         _bin(LONG_BIN).alias("long_volume"),
         reduce(add, map(_bin, FINE_BINS)).alias("fine_sum"),
     )
-    totals = counted_hours(spark, data_dir).select(*STATION_HOUR, F.col("volume").alias("total"))
+    totals = last_versions(read_table(spark, data_dir, "traffic_hours")).withColumnRenamed("volume", "total")
     misses_total = F.col("coarse_sum").isNotNull() & ~F.col("coarse_sum").eqNullSafe(F.col("total"))
     return (
-        sums.join(totals, STATION_HOUR, "left")
+        sums.join(shuffled(totals), STATION_HOUR, "left")
         .where(misses_total | (F.col("fine_sum") != F.col("long_volume")))
         .select(*STATION_HOUR, "total", "coarse_sum", "long_volume", "fine_sum")
     )

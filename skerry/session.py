@@ -8,7 +8,14 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 WORK_FOLDER_SETTING = "spark.checkpoint.dir"
-DEFAULT_SETTINGS = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
+OPEN_COST_SETTING = "spark.sql.files.openCostInBytes"
+DEFAULT_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
 
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -17,6 +24,15 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def allow_small_splits(spark: SparkSession) -> None:
+    """Lower the size below which Spark does not split a scan, unless the session has its own setting.
+
+    The default of 4 MB holds millions of these rows, and would leave most cores idle on a day's increment.
+    """
+    if spark.conf.get(OPEN_COST_SETTING, None) is None:
+        spark.conf.set(OPEN_COST_SETTING, "128k")
+
+
 def work_folder(spark: SparkSession) -> str:
     """The folder that all executors share, as named by ``spark.checkpoint.dir``.
 

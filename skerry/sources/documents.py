@@ -63,7 +63,8 @@ def with_xml(rows: DataFrame, text: Column, fields: str) -> DataFrame:
 
 def count_elements(xml: Column, name: str) -> Column:
     """How many elements of a local name a well-formed document holds, at any depth."""
-    markup = F.regexp_replace(xml, f"(?s){XML_OPAQUE}", "")
+    has_opaque = xml.contains("<!") | (F.locate("<?", xml, 2) > 0)
+    markup = F.when(has_opaque, F.regexp_replace(xml, f"(?s){XML_OPAQUE}", "")).otherwise(xml)
     return F.regexp_count(markup, F.lit(rf"<{XML_PREFIX}{name}[\s/>]"))
 
 

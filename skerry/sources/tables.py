@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from skerry.operators.execution import spread
+from skerry.session import allow_small_splits
 
 _RESPONSE = "fetched_at TIMESTAMP, http_status INT, body STRING"
 
@@ -38,6 +39,7 @@ SCHEMAS = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan a landed table against its declared schema."""
+    allow_small_splits(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
