@@ -6,6 +6,7 @@ from skerry.plans.power.generation import (
     generation_by_type,
     generation_forecast,
     generation_hourly,
+    generation_legacy_times,
     generation_mix_monthly,
     generation_timing_audit,
     installed_capacity,
@@ -18,7 +19,7 @@ from skerry.plans.power.load import (
     zone_balance_hourly,
 )
 from skerry.plans.power.rosters import unit_rosters
-from skerry.plans.power.units import unit_generation_filled, unit_generation_long, unit_standstills
+from skerry.plans.power.units import unit_generation_filled, unit_generation_long, unit_request_plan, unit_standstills
 
 __all__ = [
     "area_codes",
@@ -26,6 +27,7 @@ __all__ = [
     "generation_by_type",
     "generation_forecast",
     "generation_hourly",
+    "generation_legacy_times",
     "generation_mix_monthly",
     "generation_timing_audit",
     "installed_capacity",
@@ -36,6 +38,7 @@ __all__ = [
     "total_load",
     "unit_generation_filled",
     "unit_generation_long",
+    "unit_request_plan",
     "unit_rosters",
     "unit_standstills",
     "zone_balance_hourly",

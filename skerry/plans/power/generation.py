@@ -50,35 +50,33 @@ def _points(spark: SparkSession, data_dir: str, product: tuple[str, str]) -> Dat
     return by_production_type(_responses(spark, data_dir, product), read_table(spark, data_dir, "lookup_docs"))
 
 
-def _publish_product(
-    spark: SparkSession, data_dir: str, out_dir: str | None, product: tuple[str, str], name: str, legacy_times: bool
-) -> DataFrame:
+def _publish(spark: SparkSession, data_dir: str, out_dir: str | None, product: tuple[str, str], name: str) -> DataFrame:
     out_dir = output_folder(spark, out_dir)
     parsed = parse_market(read_payloads(spark, data_dir, "power"), product)
     with settled_responses(parsed, REQUEST, out_dir, name) as responses:
-        points = by_production_type(responses.where("usable"), read_table(spark, data_dir, "lookup_docs"), legacy_times)
+        points = by_production_type(responses.where("usable"), read_table(spark, data_dir, "lookup_docs"))
         return publish(points, out_dir, name)
 
 
-def generation_by_type(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, legacy_times: bool = False
-) -> DataFrame:
+def generation_by_type(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write actual generation per zone, production type and time from the latest usable response to each request."""
-    return _publish_product(spark, data_dir, out_dir, GENERATION, "generation_by_type", legacy_times)
+    return _publish(spark, data_dir, out_dir, GENERATION, "generation_by_type")
 
 
-def installed_capacity(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, legacy_times: bool = False
-) -> DataFrame:
+def installed_capacity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write installed capacity per zone and production type, dated from the start of its period."""
-    return _publish_product(spark, data_dir, out_dir, CAPACITY, "installed_capacity", legacy_times)
+    return _publish(spark, data_dir, out_dir, CAPACITY, "installed_capacity")
 
 
-def generation_forecast(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, legacy_times: bool = False
-) -> DataFrame:
+def generation_forecast(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the year-ahead forecast per zone and production type; several series of one type stay apart."""
-    return _publish_product(spark, data_dir, out_dir, FORECAST, "generation_forecast", legacy_times)
+    return _publish(spark, data_dir, out_dir, FORECAST, "generation_forecast")
+
+
+def generation_legacy_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give actual generation at the times that older exports gave it, to reproduce work that was based on them."""
+    docs = read_table(spark, data_dir, "lookup_docs")
+    return by_production_type(_responses(spark, data_dir, GENERATION), docs, legacy_times=True)
 
 
 def generation_timing_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,15 +22,18 @@ MEASURE_NAME = "Actual Aggregated"
 SORT_ORDER = ["datetime", "country", *UNIT]
 
 
-def vet_frames(frames: DataFrame) -> DataFrame:
-    """The last frame of each country-day, with the ``reason`` for rejecting it, or null if it is accepted."""
+def _rejection() -> Column:
     holds_error = F.exists("hours", lambda hour: F.concat_ws("\n", hour["cells"]).rlike(f"(?i){ERROR_MARKER}"))
-    reason = (
+    return (
         F.when(F.coalesce(F.array_size("labels"), F.lit(0)) == 0, "no_labels")
         .when(F.coalesce(F.array_size("hours"), F.lit(0)) == 0, "no_hours")
         .when(holds_error, "error_text")
     )
-    return latest_rows(frames.withColumn("reason", reason), COUNTRY_DAY, "frame_id")
+
+
+def vet_frames(frames: DataFrame) -> DataFrame:
+    """The last frame of each country-day, with the ``reason`` for rejecting it, or null if it is accepted."""
+    return latest_rows(frames.withColumn("reason", _rejection()), COUNTRY_DAY, "frame_id")
 
 
 def _unit_of(levels: Column) -> Column:
@@ -50,10 +53,11 @@ def melt_frames(vetted: DataFrame) -> DataFrame:
     return cells.select("datetime", "country", "unit.*", parse_number(F.get("cells", "column")).alias("generation_mw"))
 
 
-def _month_grid(vetted: DataFrame) -> DataFrame:
+def _month_grid(frames: DataFrame) -> DataFrame:
     """Every country with every day of the months that the frames span."""
-    span = vetted.agg(F.sequence(F.trunc(F.min("day"), "month"), F.last_day(F.max("day"))))
-    return vetted.select("country").distinct().withColumn("days", span.scalar()).select("country", F.explode("days").alias("day"))
+    span = frames.agg(F.sequence(F.trunc(F.min("day"), "month"), F.last_day(F.max("day"))))
+    countries = frames.select("country").distinct().withColumn("days", span.scalar())
+    return countries.select("country", F.explode("days").alias("day"))
 
 
 def filler_rows(vetted: DataFrame, rosters: DataFrame, hours_per_day: int = 24) -> DataFrame:
@@ -68,12 +72,10 @@ def filler_rows(vetted: DataFrame, rosters: DataFrame, hours_per_day: int = 24)
         .withColumn("framed", F.lit(True))
         .unionByName(rosters.withColumn("framed", F.lit(False)))
     )
-    days = (
-        _month_grid(vetted)
-        .unionByName(units.drop(*UNIT), allowMissingColumns=True)
-        .groupBy(*COUNTRY_DAY)
-        .agg(F.bool_or("framed").alias("has_frame"), F.bool_or(~F.col("framed")).alias("has_roster"))
+    sources = units.groupBy(*COUNTRY_DAY).agg(
+        F.bool_or("framed").alias("has_frame"), F.bool_or(~F.col("framed")).alias("has_roster")
     )
+    days = _month_grid(vetted).join(sources, COUNTRY_DAY, "left")
     month_so_far = Window.partitionBy("country", F.trunc("day", "month")).orderBy("day")
     latest_frame = F.max(F.when(F.col("has_frame"), F.col("day"))).over(month_so_far)
     first_roster = F.min(F.when(F.col("has_roster"), F.col("day"))).over(month_so_far)
@@ -127,6 +129,30 @@ def unit_generation_filled(
     return table
 
 
+def unit_request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the daily request for every country, and whether its frame is accepted, rejected or still missing."""
+    frames = read_table(spark, data_dir, "unit_frames")
+    landed = frames.groupBy(*COUNTRY_DAY).agg(
+        F.count_distinct("frame_id").alias("attempts"), F.max_by(_rejection().isNull(), "frame_id").alias("accepted")
+    )
+
+    def stamp(day: Column) -> Column:
+        return F.format_string("%04d%02d%02d0000", F.year(day), F.month(day), F.dayofmonth(day))
+
+    accepted = F.col("accepted")
+    return (
+        _month_grid(frames)
+        .join(landed, COUNTRY_DAY, "left")
+        .select(
+            *COUNTRY_DAY,
+            stamp(F.col("day")).alias("period_start"),
+            stamp(F.date_add("day", 1)).alias("period_end"),
+            F.coalesce("attempts", F.lit(0)).alias("attempts"),
+            F.when(accepted, "accepted").when(~accepted, "rejected").otherwise("missing").alias("state"),
+        )
+    )
+
+
 def unit_standstills(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the runs of hours in which a named unit reported no output, and whether it was seen to start again."""
     unit = ["country", *UNIT]

@@ -1,5 +1,6 @@
 """Many CSV files as one table, when their headers differ."""
 
+import csv
 import logging
 import re
 from collections import defaultdict
@@ -8,7 +9,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from skerry.operators.reshape import conform, empty_table, stack
 from skerry.sources.files import escape_glob, glob
@@ -46,5 +47,10 @@ def read_by_header(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """
     layouts = files_by_header(spark, folder, StructType.fromDDL(schema).names)
     log.info("%d files with %d different headers in %s", sum(map(len, layouts.values())), len(layouts), folder)
-    reader = spark.read.options(header=True, escape='"', multiLine=True, recursiveFileLookup=True)
-    return stack([empty_table(spark, schema), *(conform(reader.csv(paths), schema) for paths in layouts.values())])
+
+    def scan(header: str, paths: list[str]) -> DataFrame:
+        names = next(csv.reader([header]))
+        texts = StructType([StructField(name or f"_{place}", StringType()) for place, name in enumerate(names)])
+        return spark.read.csv(paths, texts, header=True, escape='"', multiLine=True, recursiveFileLookup=True)
+
+    return stack([empty_table(spark, schema), *(conform(scan(*layout), schema) for layout in layouts.items())])

@@ -12,6 +12,7 @@ XML_OPAQUE = r"<!--.*?-->|<!\[CDATA\[.*?\]\]>|<\?.*?\?>"
 XML_PREFIX = r"(?:[^\s<>/:]++:)?"
 XML_ATTRIBUTES = r"""(?:\s(?:[^>"'/]++|"[^"]*+"|'[^']*+')*+)?"""
 
+_XML_DECLARATION = r"\A\uFEFF?(?:<\?xml[^>]*+>)?"
 _XML_ROOT = r"(?s)\A(?:<!--.*?-->|<[?!]|[^<]++)*+<([^\s/>]++)"
 _XML_ENDING = r"(?s)\A\s*+>(?:\s++|<!--.*?-->|<\?.*?\?>)*+\z"
 _CSV_RECORD = r'((?:"[^"]*+"|[^"\r\n]++|")++)'
@@ -37,27 +38,32 @@ def with_json(rows: DataFrame, text: Column, schema: str) -> DataFrame:
     )
 
 
+def _ends_with_root(text: Column, root: Column) -> Column:
+    """Whether nothing but comments follows the root element, after which the parser looks no further.
+
+    Usually the first closing tag of the root's name ends the text. Any other text is parsed again inside an envelope.
+    """
+    after_root = F.get(F.split(text, F.concat(F.lit(r"\Q</"), root), 2), 1)
+    envelope = F.concat(F.lit("<envelope>"), F.regexp_replace(text, _XML_DECLARATION, ""), F.lit("</envelope>"))
+    contents = F.from_xml(envelope, "xs_any ARRAY<STRING>, _VALUE STRING")
+    alone = (F.array_size(contents["xs_any"]) == 1) & contents["_VALUE"].isNull()
+    return (after_root.rlike(_XML_ENDING) | alone).eqNullSafe(True)
+
+
 def with_xml(rows: DataFrame, text: Column, fields: str) -> DataFrame:
     """Add the ``document`` under the root, the local name of the ``root``, and whether the text is ``well_formed``.
 
-    Elements match by local name and attributes are ignored. The parser stops at the end of the root, so what
-    follows it is checked here.
+    Elements match by local name, and attributes are ignored.
     """
     options = {"ignoreNamespace": "true", "excludeAttribute": "true"}
-    parsed = F.from_xml(text, f"{fields}, _corrupt_record STRING", options)
-    read = evaluate_once(rows, "_read", F.struct(parsed.alias("xml"), F.regexp_extract(text, _XML_ROOT, 1).alias("root")))
-    closing_tag = F.concat(F.lit("</"), "_read.root")
-    ending = F.call_function("substring_index", text, closing_tag, F.lit(-1))
-    well_formed = (
-        text.isNotNull()
-        & F.col("_read.xml._corrupt_record").isNull()
-        & (ending.rlike(_XML_ENDING) | ~text.contains(closing_tag))
-    )
-    return read.select(
+    read = evaluate_once(rows, "_xml", F.from_xml(text, f"{fields}, _corrupt_record STRING", options))
+    read = evaluate_once(read, "_root", F.regexp_extract(text, _XML_ROOT, 1))
+    intact = text.isNotNull() & F.col("_xml._corrupt_record").isNull()
+    return evaluate_once(read, "well_formed", intact & _ends_with_root(text, F.col("_root"))).select(
         *rows.columns,
-        F.col("_read.xml").dropFields("_corrupt_record").alias("document"),
-        F.substring_index("_read.root", ":", -1).alias("root"),
-        well_formed.alias("well_formed"),
+        F.col("_xml").dropFields("_corrupt_record").alias("document"),
+        F.substring_index("_root", ":", -1).alias("root"),
+        "well_formed",
     )
 
 

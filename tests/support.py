@@ -1,16 +1,90 @@
 """Helpers shared by the tests: sample tables, DuckDB, and order-free comparison of results."""
 
+import csv
 import os
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
+from itertools import count
+from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from skerry.sources import incremental
 from skerry.sources.tables import SCHEMAS
 
 
+def _arrow_table(schema: str, records: Iterable[tuple]) -> pa.Table:
+    arrow = to_arrow_schema(StructType.fromDDL(schema))
+    return pa.Table.from_pylist([dict(zip(arrow.names, record, strict=True)) for record in records], arrow)
+
+
+class Landing:
+    """A data folder in which every call to ``add`` lands one more file of a table."""
+
+    def __init__(self, folder: Path):
+        self.dir = str(folder)
+        for name in SCHEMAS:
+            (folder / f"{name}.parquet").mkdir(parents=True)
+
+    def add(self, name: str, records: Iterable[tuple] | pa.Table) -> None:
+        if not isinstance(records, pa.Table):
+            records = _arrow_table(SCHEMAS[name], records)
+        folder = Path(self.dir, f"{name}.parquet")
+        pq.write_table(records, folder / f"part-{len(list(folder.iterdir())):04d}.parquet")
+
+
+class Stopped(Exception):
+    """Stands for a run that was killed."""
+
+
+@contextmanager
+def stopped_at_commit(number: int = 1) -> Iterator[None]:
+    """Let the enclosed job write its files, but kill it just before its nth commit."""
+    commit, calls = incremental.touch, count(1)
+
+    def touch(spark, path):
+        if next(calls) == number:
+            raise Stopped("Stopped before the commit")
+        commit(spark, path)
+
+    with patch.object(incremental, "touch", touch), pytest.raises(Exception, match="Stopped before the commit"):
+        yield
+
+
+def csv_rows(folder: str) -> list[dict[str, str]]:
+    """The records of a CSV output as a standard reader sees them, in file name order."""
+    records = []
+    for path in sorted(Path(folder).glob("part-*.csv")):
+        with path.open(newline="", encoding="utf-8") as file:
+            records += csv.DictReader(file)
+    return records
+
+
+def reported(out_dir: str, name: str, *columns: str) -> list[tuple]:
+    """Some columns of a report, as sorted tuples of text."""
+    return sorted(tuple(record[column] for column in columns) for record in csv_rows(f"{out_dir}/reports/{name}.csv"))
+
+
+def table(spark: SparkSession, schema: str, records: Iterable[tuple]) -> DataFrame:
+    """A DataFrame of the given rows."""
+    return spark.createDataFrame(_arrow_table(schema, records))
+
+
+def evaluate(spark: SparkSession, function: Callable[[Column], Column], data_type: str, values: list) -> list:
+    """A column function's result for each of the values."""
+    inputs = table(spark, f"n INT, value {data_type}", enumerate(values))
+    return [result for _, result in rows(inputs.select("n", function(inputs["value"])))]
+
+
 def sample_dir(scale: str) -> str:
     """The folder of sample tables at one scale."""
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
@@ -26,9 +100,9 @@ def in_order(records) -> list[tuple]:
     return sorted(records, key=lambda record: [(value is not None, value) for value in record])
 
 
-def rows(table: DataFrame, *columns: str) -> list[tuple]:
+def rows(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows as sorted tuples, with instants in UTC whatever the machine's time zone."""
-    selected = table.select(*columns) if columns else table
+    selected = result.select(*columns) if columns else result
     return in_order(tuple(record.values()) for record in selected.toArrow().to_pylist())
 
 
@@ -37,16 +111,17 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:
             path = f"{data_dir}/{name}.parquet"
-            if os.path.exists(path):
-                files = f"{path}/*.parquet" if os.path.isdir(path) else path
-                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{files}'")
+            files = [str(file) for file in Path(path).glob("*.parquet")] if os.path.isdir(path) else [path]
+            if files:
+                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet({files})")
         return pa.table(connection.sql(statement))
 
 
-def _comparable(table: pa.Table) -> pa.Table:
+def _comparable(result: pa.Table) -> pa.Table:
     """The table with plain timestamps, sorted by its exact columns first and its floating-point ones last."""
-    table = table.cast(pa.schema([(f.name, pa.timestamp("us") if pa.types.is_timestamp(f.type) else f.type) for f in table.schema]))
-    return table.sort_by([(f.name, "ascending") for f in sorted(table.schema, key=lambda f: pa.types.is_floating(f.type))])
+    plain = [(f.name, pa.timestamp("us") if pa.types.is_timestamp(f.type) else f.type) for f in result.schema]
+    order = sorted(result.schema, key=lambda field: pa.types.is_floating(field.type))
+    return result.cast(pa.schema(plain)).sort_by([(field.name, "ascending") for field in order])
 
 
 def assert_same_table(actual: DataFrame, expected: pa.Table | DataFrame) -> None:
