@@ -17,18 +17,6 @@ def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a scan out over all cores if it would keep at most half of them busy; a larger scan is left unshuffled.
-
-    A split in which no row group starts is empty, so among few splits those with rows are counted.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    busy = scan.rdd.getNumPartitions()
-    if cores / 2 < busy <= cores * 2:
-        busy = scan.groupBy(F.spark_partition_id()).count().count()
-    return scan.repartition(cores) if busy <= cores / 2 else scan
-
-
 def shuffled(rows: DataFrame) -> DataFrame:
     """Keep a join side that grows with the data from being broadcast.
 

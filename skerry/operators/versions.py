@@ -9,7 +9,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skerry.functions.instants import hour_number, hour_start
+from skerry.functions.instants import MICROS_PER_MINUTE
 
 
 def latest_values(rows: DataFrame, keys: Sequence[str], version: str, values: Sequence[str], *more: Column) -> DataFrame:
@@ -27,28 +27,41 @@ def latest_rows(rows: DataFrame, keys: Sequence[Column | str], *precedence: str)
     return rows.withColumn("_rank", F.row_number().over(newest_first)).where(F.col("_rank") == 1).drop("_rank")
 
 
-def per_hour(
-    rows: DataFrame, keys: Sequence[str], aggregates: Mapping[str, Callable[[Column], Column]], pack: int
+def per_instant(
+    rows: DataFrame,
+    keys: Sequence[str],
+    time: str,
+    aggregates: Mapping[str, Callable[[Column], Column]],
+    pack: int,
+    minutes: int = 60,
 ) -> DataFrame:
-    """The result of grouping by the keys and by ``time``, a whole hour, from a much smaller shuffle.
+    """The result of grouping by the keys and a non-null ``time``, from a much smaller shuffle.
 
-    Most hours come only once, so a plain grouping combines almost nothing before its shuffle. Here ``pack``
-    consecutive hours, at most 32, travel as one row with an aggregate for each. They also come out next to one
-    another, which lets a daily or monthly grouping combine them in turn. Each function in ``aggregates`` is given the
-    condition that picks one hour's rows, and must ignore all others.
+    Most instants come only once, so a plain grouping combines almost nothing before its shuffle. Here up to ``pack``
+    instants that lie ``minutes`` apart travel as one row, with an aggregate for each; ``pack`` is at most 32. They also
+    come out next to one another, which lets a daily or monthly grouping combine them in turn. Each function in
+    ``aggregates`` is given the condition that picks one instant's rows, and must ignore all others.
     """
-    hour, slot = hour_number("time"), F.col("_slot")
+    micros, step, slot = F.unix_micros(time), F.lit(minutes * MICROS_PER_MINUTE).cast("bigint"), F.col("_slot")
+    in_slot = [slot == number for number in range(pack)]
     packed = (
-        rows.where(F.col("time").isNotNull())
-        .withColumn("_slot", F.pmod(hour, F.lit(pack)).cast("int"))
-        .groupBy(*keys, (hour - slot).alias("_first"))
+        rows.where(F.col(time).isNotNull())
+        .withColumn("_slot", F.pmod(F.floor(micros / step), F.lit(pack)).cast("int"))
+        .groupBy(*keys, (micros - slot * step).alias("_first"))
         .agg(
             F.bit_or(F.expr("shiftleft(1, _slot)")).alias("_present"),
-            *[F.array(*[pick(slot == number) for number in range(pack)]).alias(name) for name, pick in aggregates.items()],
+            *[F.array(*map(aggregate, in_slot)).alias(name) for name, aggregate in aggregates.items()],
         )
     )
+    instant = F.timestamp_micros(F.col("_first") + slot * step)
     return (
         packed.withColumn("_slot", F.explode(F.sequence(F.lit(0), F.lit(pack - 1))))
         .where(F.bit_get("_present", slot) == 1)
-        .select(*keys, hour_start(F.col("_first") + slot).alias("time"), *[F.col(name)[slot].alias(name) for name in aggregates])
+        .select(*keys, instant.alias(time), *[F.col(name)[slot].alias(name) for name in aggregates])
     )
+
+
+def largest_per_instant(rows: DataFrame, keys: Sequence[str], time: str, value: str, minutes: int = 60) -> DataFrame:
+    """The largest ``value`` per key and instant, in series whose instants usually lie ``minutes`` apart."""
+    column = F.col(value)
+    return per_instant(rows, keys, time, {value: lambda picked: F.max(F.when(picked, column))}, 12, minutes)

@@ -101,7 +101,7 @@ def air_year_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = N
     out_dir = output_folder(spark, out_dir)
     earlier = read_table(spark, data_dir, "air_hours")
     schema = f"payload_id BIGINT, {READINGS_SCHEMA}"
-    store = PartitionedTable(spark, f"{out_dir}/air_store", schema, F.col("year"), F.col("id"))
+    store = PartitionedTable(spark, f"{out_dir}/air_store", schema, F.col("year"), "id")
     if not store.partitions():
         store.replace(earlier)
     parsed = parse_air(read_payloads(spark, data_dir, "air"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skerry.functions.instants import hour_number, hour_start, midnight, utc_date, utc_year
 from skerry.operators.reshape import pivot_columns
 from skerry.operators.series import rolling
-from skerry.operators.versions import per_hour
+from skerry.operators.versions import largest_per_instant
 from skerry.sources.tables import read_table
 
 SERIES = ["id", "component"]
@@ -35,8 +35,7 @@ def valid_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hourly_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """One ``value`` per station, component and hour: the largest, where several instruments reported."""
-    largest = {"value": lambda in_hour: F.max(F.when(in_hour, F.col("value")))}
-    return per_hour(valid_readings(spark, data_dir), SERIES, largest, pack=12)
+    return largest_per_instant(valid_readings(spark, data_dir), SERIES, "time", "value")
 
 
 def air_components_wide(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from skerry.functions.instants import MICROS_PER_MINUTE, floor_hour, hour_number, utc_month
 from skerry.operators.series import as_of_join, trailing
+from skerry.operators.versions import largest_per_instant
 from skerry.session import output_folder
 from skerry.sources.lookups import code_table
 from skerry.sources.market import CAPACITY, FORECAST, GENERATION, REQUEST, market_points, parse_market
@@ -34,9 +35,7 @@ def by_production_type(responses: DataFrame, docs: DataFrame, legacy_times: bool
 def hourly_means(points: DataFrame) -> DataFrame:
     """Mean ``mw`` per series and UTC ``hour``; points for the same instant count once, with their largest quantity."""
     return (
-        points.where(F.col("prodtype").isNotNull())
-        .groupBy(*SERIES, "timestamp")
-        .agg(F.max("quantity").alias("quantity"))
+        largest_per_instant(points.where(F.col("prodtype").isNotNull()), SERIES, "timestamp", "quantity", minutes=15)
         .groupBy(*SERIES, floor_hour("timestamp").alias("hour"))
         .agg(F.count("*").alias("instants"), F.avg("quantity").alias("mw"))
     )

@@ -8,7 +8,7 @@ from skerry.functions.numbers import parse_number
 from skerry.functions.text import UNKNOWN
 from skerry.operators.execution import evaluate_once, shuffled
 from skerry.operators.series import runs, trailing
-from skerry.operators.versions import latest_rows
+from skerry.operators.versions import largest_per_instant, latest_rows
 from skerry.plans.power.rosters import COUNTRY_DAY, UNIT, unit_rosters
 from skerry.session import cached, output_folder
 from skerry.sources.sinks import csv_writer, report, save_table
@@ -50,7 +50,8 @@ def melt_frames(vetted: DataFrame) -> DataFrame:
     frames = evaluate_once(vetted.where(F.col("reason").isNull()), "units", F.transform("labels", _unit_of))
     hours = frames.select("country", "units", F.inline("hours"))
     cells = hours.select("datetime", "country", "cells", F.posexplode("units").alias("column", "unit"))
-    return cells.select("datetime", "country", "unit.*", parse_number(F.get("cells", "column")).alias("generation_mw"))
+    numbers = evaluate_once(cells, "generation_mw", parse_number(F.get("cells", "column")))
+    return numbers.select("datetime", "country", "unit.*", "generation_mw")
 
 
 def _month_grid(frames: DataFrame) -> DataFrame:
@@ -156,16 +157,13 @@ def unit_request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 def unit_standstills(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the runs of hours in which a named unit reported no output, and whether it was seen to start again."""
     unit = ["country", *UNIT]
-    output = (
-        melt_frames(vet_frames(read_table(spark, data_dir, "unit_frames")))
-        .where(F.col("datetime").isNotNull() & (F.col("generation_unit") != UNKNOWN))
-        .groupBy(*unit, hour_number("datetime").alias("hour"))
-        .agg(F.max("generation_mw").alias("mw"))
-        .where(F.col("mw").isNotNull())
-    )
-    ahead = trailing(output, unit, -F.col("hour"), {"hour_after": (F.max("mw"), 1, 1)})
-    standing = ahead.where(F.col("mw") <= 0).withColumn("restarted", F.coalesce(F.col("hour_after") > 0, F.lit(False)))
-    return runs(standing, unit, F.col("hour"), maxima=["restarted"]).select(
+    cells = melt_frames(vet_frames(read_table(spark, data_dir, "unit_frames")))
+    hour, mw = hour_number("datetime"), F.col("generation_mw")
+    known = cells.where(mw.isNotNull() & (F.col("generation_unit") != UNKNOWN))
+    output = largest_per_instant(known, unit, "datetime", "generation_mw")
+    ahead = trailing(output, unit, -hour, {"hour_after": (F.max(mw), 1, 1)})
+    standing = ahead.where(mw <= 0).withColumn("restarted", F.coalesce(F.col("hour_after") > 0, F.lit(False)))
+    return runs(standing, unit, hour, maxima=["restarted"]).select(
         *unit,
         hour_start(F.col("first")).alias("first_hour"),
         hour_start(F.col("last")).alias("last_hour"),

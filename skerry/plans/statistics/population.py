@@ -109,7 +109,7 @@ def population_by_age(
     """
     out_dir = output_folder(spark, out_dir)
     cubes, changes = read_table(spark, data_dir, "cube_cells"), read_table(spark, data_dir, "code_changes")
-    checkpoints = PartitionedTable(spark, f"{out_dir}/population_checkpoints", CELLS_SCHEMA, F.col("year"), F.col("year"))
+    checkpoints = PartitionedTable(spark, f"{out_dir}/population_checkpoints", CELLS_SCHEMA, F.col("year"), "year")
     finished = checkpoints.partitions()
     if missing := [year for year in range(first_year, last_year + 1) if str(year) not in finished]:
         checkpoints.replace(municipal_cells(cubes, missing))

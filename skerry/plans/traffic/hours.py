@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skerry.functions.aggregates import disagrees
-from skerry.functions.instants import utc_date
-from skerry.operators.versions import latest_rows, latest_values, per_hour
+from skerry.functions.instants import utc_month
+from skerry.operators.versions import latest_rows, latest_values, per_instant
 from skerry.session import output_folder
 from skerry.sources.incremental import PartitionedTable
 from skerry.sources.responses import settled_responses
@@ -31,7 +31,7 @@ def counted_hours(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.max_by(measure, F.when(in_hour, F.col("line_no")))
 
     aggregates = {measure: partial(last, measure) for measure in MEASURES}
-    return per_hour(read_table(spark, data_dir, "traffic_hours"), ["id"], aggregates, pack=6)
+    return per_instant(read_table(spark, data_dir, "traffic_hours"), ["id"], "time", aggregates, pack=6)
 
 
 def is_full() -> Column:
@@ -77,7 +77,7 @@ def traffic_hours_upsert(spark: SparkSession, data_dir: str, out_dir: str | None
     """
     out_dir = output_folder(spark, out_dir)
     schema = f"{TOTALS_SCHEMA}, payload_id BIGINT, origin STRING"
-    table = PartitionedTable.by_month(spark, f"{out_dir}/traffic_hours_merged", schema, utc_date("time"))
+    table = PartitionedTable(spark, f"{out_dir}/traffic_hours_merged", schema, utc_month("time"), "id")
     if not table.partitions():
         table.replace(counted_hours(spark, data_dir).withColumn("origin", F.lit("stored")))
 

@@ -98,7 +98,7 @@ def station_refresh_merge(spark: SparkSession, data_dir: str, out_dir: str | Non
     A run that finds a merged table in its output folder goes on from that one.
     """
     folder = f"{output_folder(spark, out_dir)}/merged_stations"
-    table = PartitionedTable(spark, folder, MERGED_SCHEMA, F.lit("traffic"), F.col("id"))
+    table = PartitionedTable(spark, folder, MERGED_SCHEMA, F.lit("traffic"), "id")
     stations = read_table(spark, data_dir, "stations")
     saved = table.read() if table.partitions() else stations.where(F.col("network") == "traffic")
     (next_id,) = stations.select("id").union(saved.select("id")).agg(F.coalesce(F.max("id") + 1, F.lit(0))).first()

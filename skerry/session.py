@@ -8,29 +8,35 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 WORK_FOLDER_SETTING = "spark.checkpoint.dir"
-OPEN_COST_SETTING = "spark.sql.files.openCostInBytes"
-DEFAULT_SETTINGS = {
+
+# For the sessions that this package starts.
+SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
+# For any session that runs a job. They decide only how work is divided into tasks.
+TASK_SIZING = {
+    # Spark never splits a scan below this size. Its default of 4 MB holds millions of these rows.
+    "spark.sql.files.openCostInBytes": "128k",
+    # Without this, a small cached result keeps every shuffle partition and writes as many files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Jobs accept any other session too, in any time zone."""
-    builder = SparkSession.builder.appName("skerry").config(map={**DEFAULT_SETTINGS, **(settings or {})})
+    builder = SparkSession.builder.appName("skerry").config(map={**SESSION_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def allow_small_splits(spark: SparkSession) -> None:
-    """Lower the size below which Spark does not split a scan, unless the session has its own setting.
-
-    The default of 4 MB holds millions of these rows, and would leave most cores idle on a day's increment.
-    """
-    if spark.conf.get(OPEN_COST_SETTING, None) is None:
-        spark.conf.set(OPEN_COST_SETTING, "128k")
+def size_tasks(spark: SparkSession) -> None:
+    """Apply those ``TASK_SIZING`` settings for which the session has no value of its own."""
+    for name, value in TASK_SIZING.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
 
 
 def work_folder(spark: SparkSession) -> str:

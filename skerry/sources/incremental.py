@@ -76,19 +76,14 @@ class PartitionedTable:
     """A table that changes by replacing whole partitions, all those of one write at once.
 
     ``partition`` computes a row's partition: a date, a number or another plain name that is never null. The table
-    consists of the newest committed copy of each partition. Within one, rows that agree in ``cluster`` share files.
+    consists of the newest committed copy of each partition. A partition is divided into files by ``series``.
     """
 
     spark: SparkSession
     folder: str
     schema: str
     partition: Column
-    cluster: Column
-
-    @classmethod
-    def by_month(cls, spark: SparkSession, folder: str, schema: str, day: Column) -> Self:
-        """A table partitioned by the month of a date, and clustered by the date."""
-        return cls(spark, folder, schema, F.trunc(day, "month"), day)
+    series: str
 
     def _copies(self) -> list[str]:
         committed = _committed_loads(self.spark, self.folder)
@@ -113,9 +108,8 @@ class PartitionedTable:
     def replace(self, rows: DataFrame) -> None:
         """Let the rows take the place of the partitions they fall in. A large partition is written by many tasks."""
         path = f"{self.folder}/{_next_load(self.spark, self.folder)}"
-        placed = conform(rows, self.schema).withColumns({"part": self.partition, "_cluster": self.cluster})
-        balanced = placed.hint("rebalance", "part", "_cluster").drop("_cluster")
-        balanced.write.parquet(path, mode="overwrite", partitionBy="part")
+        placed = conform(rows, self.schema).withColumn("part", self.partition).hint("rebalance", "part", self.series)
+        placed.write.parquet(path, mode="overwrite", partitionBy="part")
         touch(self.spark, f"{path}/{MARKER}")
 
     def merge(self, incoming: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> list[str]:

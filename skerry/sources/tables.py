@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skerry.operators.execution import spread
-from skerry.session import allow_small_splits
+from skerry.session import size_tasks
+from skerry.sources.responses import balanced
 
 _RESPONSE = "fetched_at TIMESTAMP, http_status INT, body STRING"
 
@@ -39,13 +39,10 @@ SCHEMAS = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan a landed table against its declared schema."""
-    allow_small_splits(spark)
+    size_tasks(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_payloads(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
-    """Scan the responses of the ``traffic``, ``air`` or ``power`` feed, with work for every core.
-
-    Bodies compress so well that a single split can hold minutes of parsing.
-    """
-    return spread(read_table(spark, data_dir, f"{feed}_payloads"))
+    """The responses of the ``traffic``, ``air`` or ``power`` feed, ready to be parsed."""
+    return balanced(read_table(spark, data_dir, f"{feed}_payloads"))

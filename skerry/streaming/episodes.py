@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skerry.functions.instants import add_hours, hour_number, hour_start, utc_date
+from skerry.functions.instants import add_hours, hour_number, hour_start, utc_month
 from skerry.functions.numbers import is_finite
 from skerry.operators.series import runs
 from skerry.session import materialize, output_folder
@@ -61,9 +61,9 @@ def stream_air_episodes(
 ) -> DataFrame:
     """Track each station's episodes above a threshold as readings arrive; no reading is too late to count."""
     folder = f"{output_folder(spark, out_dir)}/stream_air_episodes"
-    hours = PartitionedTable.by_month(spark, f"{folder}/high_hours", HIGH_HOURS_SCHEMA, utc_date("time"))
+    hours = PartitionedTable(spark, f"{folder}/high_hours", HIGH_HOURS_SCHEMA, utc_month("time"), "id")
     bucket = F.pmod(F.xxhash64("id"), F.lit(STATION_BUCKETS))
-    episodes = PartitionedTable(spark, f"{folder}/episodes", EPISODES_SCHEMA, bucket, F.col("id"))
+    episodes = PartitionedTable(spark, f"{folder}/episodes", EPISODES_SCHEMA, bucket, "id")
 
     def update(batch: DataFrame) -> None:
         if hours.merge(_highest(batch), lambda stored, incoming: _highest(stored.unionByName(incoming))):

@@ -7,12 +7,12 @@ details, in which repeats collapse, and then summarises the months of that table
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skerry.functions.instants import utc_date
-from skerry.operators.execution import spread
+from skerry.functions.instants import utc_date, utc_month
 from skerry.operators.versions import latest_values
 from skerry.plans.traffic.hours import STATION_HOUR
 from skerry.session import output_folder
 from skerry.sources.incremental import PartitionedTable
+from skerry.sources.responses import balanced
 from skerry.sources.traffic import REQUEST, parse_traffic
 from skerry.streaming.runner import UNTIL_DRAINED, Pace, follow
 
@@ -55,8 +55,8 @@ def stream_traffic_daily(
 ) -> DataFrame:
     """Maintain daily totals per station from hourly rows that include repeats, revisions and old backfills."""
     folder = f"{output_folder(spark, out_dir)}/stream_traffic_daily"
-    hours = PartitionedTable.by_month(spark, f"{folder}/hours", HOURS_SCHEMA, utc_date("time"))
-    days = PartitionedTable.by_month(spark, f"{folder}/days", DAYS_SCHEMA, F.col("day"))
+    hours = PartitionedTable(spark, f"{folder}/hours", HOURS_SCHEMA, utc_month("time"), "id")
+    days = PartitionedTable(spark, f"{folder}/days", DAYS_SCHEMA, F.trunc("day", "month"), "id")
 
     def newest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         return latest_values(stored.unionByName(incoming), STATION_HOUR, "line_no", ["volume"])
@@ -74,11 +74,11 @@ def stream_request_ledger(
 ) -> DataFrame:
     """Keep a ledger of traffic requests with their attempts and outcome, so that a download knows what to retry."""
     folder = f"{output_folder(spark, out_dir)}/stream_request_ledger"
-    attempts = PartitionedTable.by_month(spark, f"{folder}/attempts", ATTEMPTS_SCHEMA, utc_date("window_start"))
-    ledger = PartitionedTable.by_month(spark, f"{folder}/ledger", LEDGER_SCHEMA, utc_date("window_start"))
+    attempts = PartitionedTable(spark, f"{folder}/attempts", ATTEMPTS_SCHEMA, utc_month("window_start"), "id")
+    ledger = PartitionedTable(spark, f"{folder}/ledger", LEDGER_SCHEMA, utc_month("window_start"), "id")
 
     def update(batch: DataFrame) -> None:
-        tried = parse_traffic(spread(batch)).select(*REQUEST, "payload_id", "fetched_at", F.array_size("hours").alias("hours"))
+        tried = parse_traffic(balanced(batch)).select(*REQUEST, "payload_id", "fetched_at", F.array_size("hours").alias("hours"))
         if months := attempts.merge(tried, lambda stored, incoming: stored.unionByName(incoming).distinct()):
             ledger.replace(request_states(attempts.read(months)))
 

@@ -7,11 +7,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from skerry.operators.execution import broadcast_if_small, spread
+from skerry.operators.execution import broadcast_if_small
 from skerry.operators.manifest import cut_windows, pending
 from skerry.operators.numbering import number_rows
 from skerry.operators.reshape import conform, pivot_strict, stack
-from skerry.operators.versions import latest_rows, latest_values, per_hour
+from skerry.operators.versions import latest_rows, latest_values, per_instant
 from tests.support import at, rows, table
 
 
@@ -33,12 +33,14 @@ def test_the_latest_version_wins_even_with_a_null(spark):
     assert rows(latest_rows(versions, ["key"], "version")) == expected
 
 
-@pytest.mark.parametrize("pack", [1, 6, 32])
-def test_packed_hours_equal_a_plain_grouping(spark, pack):
+@pytest.mark.parametrize(("pack", "minutes"), [(1, 60), (6, 60), (32, 15)])
+def test_packed_instants_equal_a_plain_grouping_also_off_the_grid(spark, pack, minutes):
     draw = random.Random(5)
-    records = [(draw.randrange(3), at("1970-01-01", draw.randrange(-70, 70)), draw.choice([None, 1, 5])) for _ in range(300)]
-    readings = table(spark, "key INT, time TIMESTAMP, value INT", [*records, (0, None, 3)])
-    packed = per_hour(readings, ["key"], {"sum": lambda in_hour: F.sum(F.when(in_hour, F.col("value")))}, pack)
+    times = [at("1970-01-01", draw.randrange(-30, 30) + draw.choice([0, 0, 0.25, 0.01])) for _ in range(400)]
+    records = [(draw.randrange(3), time, draw.choice([None, 1, 5])) for time in [*times, None]]
+    readings = table(spark, "key INT, time TIMESTAMP, value INT", records)
+    sums = {"sum": lambda picked: F.sum(F.when(picked, F.col("value")))}
+    packed = per_instant(readings, ["key"], "time", sums, pack, minutes)
     assert rows(packed) == rows(readings.dropna(subset="time").groupBy("key", "time").sum("value"))
 
 
@@ -66,14 +68,6 @@ def test_a_side_is_broadcast_only_within_its_bound(spark, capsys, max_rows, join
     assert join in capsys.readouterr().out
 
 
-def test_only_a_scan_that_leaves_cores_idle_is_spread(spark):
-    cores = spark.sparkContext.defaultParallelism
-    wide = spark.range(1000, numPartitions=cores)
-    assert spread(wide) is wide
-    for narrow in (spark.range(1000, numPartitions=1), spark.range(1000 * cores, numPartitions=cores).where("id < 1000")):
-        assert spread(narrow).select(F.spark_partition_id()).distinct().count() == cores
-
-
 def test_tables_are_stacked_and_conformed_by_name(spark):
     both = stack([table(spark, "a STRING, b INT", [("1", 2)]), table(spark, "c INT, a STRING", [(3, "x")])])
     assert rows(conform(both, "b BIGINT, a INT, d DATE")) == [(None, None, None), (2, 1, None)]

@@ -69,6 +69,20 @@ def test_points_are_timed_by_their_own_period(spark, landing):
     assert rows(power.generation_timing_audit(spark, landing.dir)) == [("Z1", date(2024, 1, 1), 4, 3, 300, hour(2))]
 
 
+def test_a_point_counts_however_it_is_spelled(spark, landing):
+    spellings = [
+        "<Point>\n <position>1</position>\n <quantity>1.50</quantity>\n</Point>",
+        "<Point><quantity>2e0</quantity><position> 02 </position></Point>",
+        '<Point id="3"><position>3</position><quantity unit="MW">-3</quantity><Reason/></Point>',
+        "<Point><position>4</position><!-- checked --><quantity><![CDATA[0.1]]></quantity></Point>",
+        f"stray text 8 8; <!-- {point(9, 9)} --> <Other>{point(7, 7)}</Other>",
+        point(5, 5),
+    ]
+    landing.add("power_payloads", [power_payload(1, GENERATION, hydro(period(START, "PT1H", *spellings), point(6, 6)))])
+    found = rows(power.generation_by_type(spark, landing.dir), "timestamp", "quantity")
+    assert found == [(hour(number), quantity) for number, quantity in enumerate([1.5, 2, -3, 0.1, 5])]
+
+
 def test_the_latest_usable_response_counts_and_failures_are_reported(spark, landing, out):
     first, revised = (hydro(period(START, "PT1H", quantity)) for quantity in (1, 2))
     prefixed = document(series("B77", period(START, "PT1H", 3))).splitlines()[1]

@@ -2,7 +2,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from skerry.session import OPEN_COST_SETTING, allow_small_splits, output_folder, work_folder
+from skerry.session import output_folder, size_tasks, work_folder
 
 
 def cluster_session(setting):
@@ -27,6 +27,6 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
 
 def test_a_split_size_that_the_user_set_is_kept(spark):
     session = spark.newSession()
-    session.conf.set(OPEN_COST_SETTING, "8m")
-    allow_small_splits(session)
-    assert session.conf.get(OPEN_COST_SETTING) == "8m"
+    session.conf.set("spark.sql.files.openCostInBytes", "8m")
+    size_tasks(session)
+    assert session.conf.get("spark.sql.files.openCostInBytes") == "8m"
