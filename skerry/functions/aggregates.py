@@ -14,6 +14,11 @@ def weighted_mean(value: Column, weight: Column) -> Column:
     return F.try_divide(total(weight.cast("double") * value), F.sum(weight))
 
 
+def in_order_of(order: str, value: str) -> Column:
+    """The values of a group as an array, sorted by another column. Only for groups of a known small size."""
+    return F.sort_array(F.collect_list(F.struct(order, value)))[value]
+
+
 def varies(value: Column | str) -> Column:
     """Whether a group holds two different non-null values."""
     return ~F.min(value).eqNullSafe(F.max(value))

@@ -5,6 +5,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skerry.functions.aggregates import in_order_of
+
 MAX_STARTS = 10
 
 
@@ -28,7 +30,7 @@ def cluster_means(members: DataFrame, vector: str) -> DataFrame:
         .groupBy("cluster", "axis")
         .agg(F.avg("value").alias("value"))
         .groupBy("cluster")
-        .agg(F.sort_array(F.collect_list(F.struct("axis", "value")))["value"].alias("mean"))
+        .agg(in_order_of("axis", "value").alias("mean"))
     )
 
 

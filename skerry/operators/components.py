@@ -1,4 +1,4 @@
-"""Connected components by alternating star contractions.
+"""Connected components by alternating large-star and small-star steps.
 
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). It needs a number of
 passes that is logarithmic in practice, even for long chains, and never lists the neighbours of a node in one place.

@@ -10,6 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skerry.functions.aggregates import in_order_of
 from skerry.session import materialize
 
 MAX_INLINE_MOVES = 10_000
@@ -36,7 +37,7 @@ def _trace_inline(moves: DataFrame) -> DataFrame:
     log = (
         moves.groupBy("step")
         .agg(F.collect_list(F.struct("source", "targets")).alias("moves"))
-        .agg(F.sort_array(F.collect_list(F.struct("step", "moves")))["moves"].alias("steps"))
+        .agg(in_order_of("step", "moves").alias("steps"))
         .select(F.transform("steps", F.map_from_entries).alias("steps"))
     )
     codes = log.withColumn("code", F.explode(F.array_distinct(F.flatten(F.transform("steps", F.map_keys)))))
@@ -85,6 +86,5 @@ def codes_at_anchor(
 def recode(rows: DataFrame, column: str, successors: DataFrame, name: str | None = None) -> DataFrame:
     """Replace a code by its successor, or add that as ``name``; codes without one pass through."""
     lookup = successors.select(F.col("code").alias(column), F.col("successor").alias("_successor"))
-    return (
-        rows.join(lookup, column, "left").withColumn(name or column, F.coalesce("_successor", column)).drop("_successor")
-    )
+    matched = rows.join(lookup, column, "left")
+    return matched.withColumn(name or column, F.coalesce("_successor", column)).drop("_successor")

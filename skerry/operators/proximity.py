@@ -37,7 +37,7 @@ def _compare(visits: DataFrame, sites: DataFrame, radius_km: float) -> DataFrame
 
 
 def _divide(visits: DataFrame, sites: DataFrame, side: float, reach: float) -> DataFrame:
-    """Each probe's reachable ``part`` of its cubes: whether it is ``inside`` the radius, and if it ``may_be_nearest``."""
+    """Each ``part`` of a cube that a probe can reach: is it ``inside`` the radius, and ``may_be_nearest``."""
     parts = sites.groupBy("cube", _cube(F.col("site"), side).alias("part")).agg(
         F.sum("sites").alias("sites"),
         F.struct(*[F.min(f"site.{axis}").alias(axis) for axis in AXES]).alias("low"),
@@ -68,7 +68,8 @@ def nearest_within(probes: DataFrame, sites: DataFrame, radius_km: float, crowd:
     spot, placed = place(F.col("lat"), F.col("lon")), is_placed(F.col("lat"), F.col("lon"))
     reach = chord_km(radius_km)
     side = 2 * (reach + 2 * MARGIN_KM)
-    corners = [_cube(F.col("probe"), side, shift) for shift in product((-reach - MARGIN_KM, reach + MARGIN_KM), repeat=3)]
+    shifts = product((-reach - MARGIN_KM, reach + MARGIN_KM), repeat=3)
+    corners = [_cube(F.col("probe"), side, shift) for shift in shifts]
     visits = (
         probes.where(placed)
         .select(spot.alias("probe"))
@@ -88,7 +89,8 @@ def nearest_within(probes: DataFrame, sites: DataFrame, radius_km: float, crowd:
         sites, side = sites.join(crowded, "cube", "left_semi"), side / DIVISIONS
         parts = materialize(_divide(visits, sites, side, reach))
         found.append(parts.where(F.col("inside") & ~F.col("counted")).select("probe", "sites"))
-        visits = parts.where(~F.col("inside") | F.col("may_be_nearest")).select("probe", "part", "inside").toDF(*visits.columns)
+        undecided = parts.where(~F.col("inside") | F.col("may_be_nearest"))
+        visits = undecided.select("probe", F.col("part").alias("cube"), F.col("inside").alias("counted"))
 
     best = F.min("match")
     matches = stack(found).groupBy("probe.lat", "probe.lon").agg(

@@ -106,10 +106,8 @@ def interpolate(
     end = F.when(level.isNull(), here - 1).otherwise(here)
 
     # Two steps keep the arrays short however long a gap is.
-    steps = (
-        segments.withColumn("_chunk", F.explode(F.when(origin < end, F.sequence(origin + 1, end, F.lit(block)))))
-        .withColumn("_step", F.explode(F.sequence("_chunk", F.least(F.col("_chunk") + block - 1, end))))
-    )
+    chunks = segments.withColumn("_chunk", F.explode(F.when(origin < end, F.sequence(origin + 1, end, F.lit(block)))))
+    steps = chunks.withColumn("_step", F.explode(F.sequence("_chunk", F.least(F.col("_chunk") + block - 1, end))))
     step = F.col("_step")
     on_line = base + (level - base) * (step - origin) / (here - origin)
     source = (

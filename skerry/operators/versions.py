@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from skerry.functions.instants import MICROS_PER_MINUTE
 
 
-def latest_values(rows: DataFrame, keys: Sequence[str], version: str, values: Sequence[str], *more: Column) -> DataFrame:
+def latest_values(
+    rows: DataFrame, keys: Sequence[str], version: str, values: Sequence[str], *more: Column
+) -> DataFrame:
     """Per key the highest ``version`` and its ``values``, nulls included, plus any further aggregates.
 
     Rows of one key and version must be copies. With numeric values this is a hash aggregation and sorts nothing.

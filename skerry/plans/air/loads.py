@@ -29,7 +29,10 @@ log = logging.getLogger(__name__)
 
 READINGS_SCHEMA = SCHEMAS["air_hours"]
 MEASUREMENTS_SCHEMA = "value DOUBLE, qualitycontrolled BOOLEAN, component STRING, id BIGINT, time TIMESTAMP"
-CHECKPOINT_SCHEMAS = {"station_years": "id BIGINT, year INT, payload_id BIGINT, rows BIGINT", "readings": READINGS_SCHEMA}
+CHECKPOINT_SCHEMAS = {
+    "readings": READINGS_SCHEMA,
+    "station_years": "id BIGINT, year INT, payload_id BIGINT, rows BIGINT",
+}
 
 
 def _save_empty_years(responses: DataFrame, out_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from skerry.sources.tables import read_table
 
 
 def air_data_capture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report per checkpoint and pollutant how complete the readings are, and how many are untimed, invalid or repeated."""
+    """Report the completeness of each checkpoint per pollutant, with its untimed, invalid and repeated readings."""
     hours = (
         read_table(spark, data_dir, "air_hours")
         .groupBy("id", "year", or_unknown(F.col("component")).alias("component"), hour_number("time").alias("hour"))

@@ -99,9 +99,10 @@ def air_limit_exceedances(
 def air_ozone_eight_hour_max(spark: SparkSession, data_dir: str, *, width: int = 8, min_hours: int = 6) -> DataFrame:
     """Give each station's daily maximum of the running eight-hour mean of ozone; a window counts on the day it ends."""
     ozone = hourly_values(spark, data_dir).where(F.col("component") == "O3")
-    windows = rolling(ozone, ["id"], hour_number("time"), width, F.count("*").alias("hours"), F.avg("value").alias("mean"))
+    measures = [F.count("*").alias("hours"), F.avg("value").alias("mean")]
     return (
-        windows.where(F.col("hours") >= min_hours)
+        rolling(ozone, ["id"], hour_number("time"), width, *measures)
+        .where(F.col("hours") >= min_hours)
         .groupBy("id", utc_date(hour_start(F.col("last"))).alias("day"))
         .agg(F.count("*").alias("windows"), F.max("mean").alias("max_mean"))
     )

@@ -40,7 +40,8 @@ def air_pending_years(spark: SparkSession, data_dir: str, out_dir: str | None =
     out_dir = output_folder(spark, out_dir)
     stations = read_table(spark, data_dir, "stations").where(F.col("network") == "air")
     years = integers(utc_year(parse_instant(F.col("firsttime"))), utc_year(parse_instant(F.col("lasttime"))))
-    report(stations.where(years.isNull()).select("id", "name", "firsttime", "lasttime"), out_dir, "air_stations_undated")
+    undated = stations.where(years.isNull()).select("id", "name", "firsttime", "lasttime")
+    report(undated, out_dir, "air_stations_undated")
     requests = (
         stations.select("id", F.col("name").alias("station"), F.explode(years).alias("year"))
         .join(read_table(spark, data_dir, "air_hours").select(*REQUEST).distinct(), REQUEST, "left_anti")

@@ -33,26 +33,34 @@ def air_nearest_counter(spark: SparkSession, data_dir: str, *, radius_km: float
     )
 
 
-def nearby_traffic(spark: SparkSession, data_dir: str, radius_km: float) -> DataFrame:
-    """The full hours of each air station's nearest counter: the station's ``id``, ``traffic_id``, ``time``, ``volume``."""
-    pairs = air_nearest_counter(spark, data_dir, radius_km=radius_km).select("air_id", F.col("traffic_id").alias("id"))
-    pairs = broadcast_if_small(pairs.dropna())
-    hours = last_versions(read_table(spark, data_dir, "traffic_hours").join(pairs, "id", "left_semi")).where(is_full())
-    return hours.join(pairs, "id").select(F.col("air_id").alias("id"), F.col("id").alias("traffic_id"), "time", "volume")
+def matched_counters(spark: SparkSession, data_dir: str, radius_km: float) -> DataFrame:
+    """``id`` and ``traffic_id`` of the air stations that have a counter nearby, ready to be joined to hours."""
+    nearest = air_nearest_counter(spark, data_dir, radius_km=radius_km)
+    return broadcast_if_small(nearest.select(F.col("air_id").alias("id"), "traffic_id").dropna())
+
+
+def counter_hours(spark: SparkSession, data_dir: str, matches: DataFrame) -> DataFrame:
+    """``id``, ``time`` and ``volume`` of the full hours at the matched counters; all others are left out first."""
+    used = matches.select(F.col("traffic_id").alias("id"))
+    appended = read_table(spark, data_dir, "traffic_hours").join(used, "id", "left_semi")
+    return last_versions(appended).where(is_full()).select("id", "time", "volume")
 
 
 def air_traffic_correlation(
     spark: SparkSession, data_dir: str, *, radius_km: float = RADIUS_KM, max_lag: int = 3, min_pairs: int = 24
 ) -> DataFrame:
     """Correlate each pollutant with the volume at the nearest counter in the same hour and the hours before."""
+    matches = matched_counters(spark, data_dir, radius_km)
     delayed = (
-        nearby_traffic(spark, data_dir, radius_km)
+        counter_hours(spark, data_dir, matches)
+        .withColumnRenamed("id", "traffic_id")
         .withColumn("lag_hours", F.explode(F.sequence(F.lit(0), F.lit(max_lag))))
         .withColumn("time", add_hours(F.col("time"), F.col("lag_hours")))
     )
     return (
         hourly_values(spark, data_dir)
-        .join(shuffled(delayed), ["id", "time"])
+        .join(matches, "id")
+        .join(shuffled(delayed), ["traffic_id", "time"])
         .groupBy(F.col("id").alias("air_id"), "component", "lag_hours", "traffic_id")
         .agg(
             F.count("*").alias("pairs"),

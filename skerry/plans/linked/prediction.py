@@ -4,6 +4,7 @@ The model works on logarithms. A station's weekday and weekend profile gives the
 fit shared by all stations adds how unusual the station's recent readings were, and the traffic at its counter.
 """
 
+from collections.abc import Mapping
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +15,7 @@ from skerry.operators.execution import shuffled
 from skerry.operators.models import fit_day_profile, least_squares, prediction_errors
 from skerry.operators.series import trailing
 from skerry.plans.air.readings import hourly_values
-from skerry.plans.linked.exposure import RADIUS_KM, nearby_traffic
+from skerry.plans.linked.exposure import RADIUS_KM, counter_hours, matched_counters
 from skerry.session import cached, output_folder
 from skerry.sources.sinks import report, save_table
 
@@ -33,6 +34,24 @@ def _with_departure(hours: DataFrame, value: Column, profile: DataFrame) -> Data
     return hours.withColumn("slot", day_slot("time")).join(profile, ["id", "slot"]).withColumn("departure", departure)
 
 
+def _with_features(no2: DataFrame, matches: DataFrame, volumes: DataFrame) -> DataFrame:
+    """Add earlier departures of the pollutant and the present one of traffic; what is unknown counts as usual."""
+    frames = {name: (F.avg("departure"), *ages) for name, ages in READING_AGES.items()}
+    traffic = volumes.select(F.col("id").alias("traffic_id"), "time", F.col("departure").alias("traffic"))
+    return (
+        trailing(no2, ["id"], hour_number("time"), frames)
+        .join(matches, "id", "left")
+        .join(shuffled(traffic), ["traffic_id", "time"], "left")
+        .fillna(0.0, FEATURES)
+    )
+
+
+def _predict(hours: DataFrame, weights: Mapping[str, float]) -> DataFrame:
+    estimate = F.col("expected") + sum(weight * F.col(name) for name, weight in weights.items())
+    predicted = F.greatest(F.expm1(estimate), F.lit(0.0))
+    return hours.select("id", "time", "observed", "baseline", predicted.alias("predicted"))
+
+
 def no2_hourly_prediction(
     spark: SparkSession,
     data_dir: str,
@@ -51,22 +70,21 @@ def no2_hourly_prediction(
     log_no2, log_volume = F.log1p("observed"), F.log1p(F.greatest("volume", F.lit(0)))
     no2 = hourly_values(spark, data_dir).where(F.col("component") == "NO2")
     no2 = no2.select("id", "time", F.col("value").alias("observed"))
-    with cached(no2), cached(nearby_traffic(spark, data_dir, radius_km)) as volumes:
+    matches = matched_counters(spark, data_dir, radius_km)
+    with cached(no2), cached(counter_hours(spark, data_dir, matches)) as volumes:
         baselines = no2.where(training).groupBy("id").agg(F.avg("observed").alias("baseline"))
-        profile = fit_day_profile(no2.where(training), log_no2, min_training_hours).join(baselines, "id")
-        profile = save_table(profile, out_dir, "no2_model/no2_profile")
-        usual_traffic = save_table(fit_day_profile(volumes.where(training), log_volume), out_dir, "no2_model/traffic_profile")
-
-        traffic = _with_departure(volumes, log_volume, usual_traffic).select("id", "time", F.col("departure").alias("traffic"))
-        frames = {name: (F.avg("departure"), *ages) for name, ages in READING_AGES.items()}
-        history = trailing(_with_departure(no2, log_no2, profile), ["id"], hour_number("time"), frames)
-        with cached(history.join(shuffled(traffic), ["id", "time"], "left").fillna(0.0, FEATURES)) as hours:
+        usual_no2 = fit_day_profile(no2.where(training), log_no2, min_training_hours).join(baselines, "id")
+        usual_traffic = fit_day_profile(volumes.where(training), log_volume)
+        hours = _with_features(
+            _with_departure(no2, log_no2, save_table(usual_no2, out_dir, "no2_model/no2_profile")),
+            matches,
+            _with_departure(volumes, log_volume, save_table(usual_traffic, out_dir, "no2_model/traffic_profile")),
+        )
+        with cached(hours):
             weights = least_squares(hours.where(training), FEATURES, "departure")
-            estimate = F.col("expected") + sum(weight * F.col(name) for name, weight in weights.items())
-            predicted = F.greatest(F.expm1(estimate), F.lit(0.0)).alias("predicted")
-            tested = hours.where(~training).select("id", "time", "observed", "baseline", predicted)
-            tested = save_table(tested, out_dir, "no2_hourly_prediction")
+            tested = save_table(_predict(hours.where(~training), weights), out_dir, "no2_hourly_prediction")
 
-    save_table(spark.range(1).select([F.lit(w).alias(name) for name, w in weights.items()]), out_dir, "no2_model/weights")
+    columns = [F.lit(weight).alias(name) for name, weight in weights.items()]
+    save_table(spark.range(1).select(columns), out_dir, "no2_model/weights")
     report(prediction_errors(tested, "observed", "predicted", "baseline"), out_dir, "no2_prediction_errors")
     return tested

@@ -13,5 +13,6 @@ SELECT year, munid, coalesce(counters, 0) AS counters, mean_volume, coalesce(mon
        population, centrality
 FROM roads
 FULL JOIN air USING (year, munid)
-LEFT JOIN (SELECT year, munid, sum(population)::BIGINT AS population FROM {{population_by_age}} GROUP BY ALL) USING (year, munid)
+LEFT JOIN (SELECT year, munid, sum(population)::BIGINT AS population FROM {{population_by_age}} GROUP BY ALL)
+    USING (year, munid)
 LEFT JOIN {{centrality_2020}} USING (munid)

@@ -6,10 +6,12 @@ WITH checked AS (
     FROM traffic_payloads
     UNION
     SELECT 'air', payload_id, http_status, false,
-           CASE WHEN json_valid(body) AND regexp_matches(body, '^\s*\[') THEN len(json_extract(body, '$[*].values[*]')) END
+           CASE WHEN json_valid(body) AND regexp_matches(body, '^\s*\[')
+               THEN len(json_extract(body, '$[*].values[*]')) END
     FROM air_payloads
     UNION
-    SELECT 'power', payload_id, http_status, http_status IN (200, 400) AND contains(body, 'Acknowledgement_MarketDocument'),
+    SELECT 'power', payload_id, http_status, http_status IN (200, 400)
+    AND contains(body, 'Acknowledgement_MarketDocument'),
            CASE WHEN regexp_matches(body, '</(\w+:)?\w+_MarketDocument>\s*$') THEN len(regexp_extract_all(
                body, '<(\w+:)?' || if(document_type = 'A73', 'RegisteredResource', 'Point') || '[\s/>]')) END
     FROM power_payloads

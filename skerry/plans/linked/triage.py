@@ -55,7 +55,8 @@ def payload_triage(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     out_dir = output_folder(spark, out_dir)
     feeds = {"traffic": classify_traffic, "air": classify_air, "power": classify_power}
     responses = stack(
-        classify(read_payloads(spark, data_dir, feed)).withColumn("feed", F.lit(feed)) for feed, classify in feeds.items()
+        classify(read_payloads(spark, data_dir, feed)).withColumn("feed", F.lit(feed))
+        for feed, classify in feeds.items()
     )
     with cached(responses):
         save_table(responses.where(F.col("status") != OK).drop("records"), out_dir, "quarantine/responses")

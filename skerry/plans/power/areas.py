@@ -14,6 +14,8 @@ from skerry.sources.responses import delivered
 from skerry.sources.sinks import save_csv
 from skerry.sources.tables import read_table
 
+LISTING_SCHEMA = "ARRAY<STRUCT<code: STRING, description: STRING>>"
+
 # The market's kinds of area, as they are tagged in descriptions: bidding zone, control area and so on.
 AREA_KINDS = ["BZN", "BZA", "CTA", "MBA", "IBA", "IPA", "LFA", "LFB", "REG", "SCA", "SNA"]
 
@@ -23,7 +25,7 @@ PRODUCTS = (("ActGenType", "Real"), ("GenType", "YA"), ("GenForecast", "YA"), ("
 
 def areas(pages: DataFrame) -> DataFrame:
     """One row per listed area, with its description, such as ``BZN|X1, CTA|X, Xland (X)``, spread over columns."""
-    entries = listing_pages(pages, "area", "ARRAY<STRUCT<code: STRING, description: STRING>>").select(F.inline("document"))
+    entries = listing_pages(pages, "area", LISTING_SCHEMA).select(F.inline("document"))
     pieces = F.split(non_empty(F.col("description")), ", ")
 
     def last_piece(pattern: str) -> Column:

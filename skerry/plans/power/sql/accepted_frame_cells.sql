@@ -2,7 +2,8 @@ WITH latest AS (
     SELECT * FROM unit_frames QUALIFY row_number() OVER (PARTITION BY country, day ORDER BY frame_id DESC) = 1
 ), columns AS (
     SELECT country, day, hours, generate_subscripts(labels, 1) AS number,
-           trim(coalesce(array_to_string(list_filter(unnest(labels), lambda level: level <> ''), ' | '), ''), ' ') AS label
+           trim(coalesce(array_to_string(list_filter(unnest(labels), lambda level: level <> ''), ' | '), ''),
+               ' ') AS label
     FROM latest
     WHERE len(labels) > 0 AND len(hours) > 0 AND hours::VARCHAR NOT ILIKE '%UnboundLocalError%'
 )

@@ -1,10 +1,12 @@
 WITH entries AS (
     SELECT page_id, unnest(list) AS entry, generate_subscripts(list, 1) AS number
-    FROM (SELECT page_id, json_extract(body, '$[*]') AS list FROM registry_pages WHERE feed = 'area' AND json_valid(body))
+    FROM (SELECT page_id, json_extract(body, '$[*]') AS list FROM registry_pages WHERE feed = 'area'
+          AND json_valid(body))
 ), pieces AS (
     SELECT page_id, number, code, unnest(list) AS piece, generate_subscripts(list, 1) AS place
     FROM (
-        SELECT *, entry ->> 'code' AS code, coalesce(string_split(nullif(entry ->> 'description', ''), ', '), [NULL]) AS list
+        SELECT *, entry ->> 'code' AS code,
+               coalesce(string_split(nullif(entry ->> 'description', ''), ', '), [NULL]) AS list
         FROM entries
     )
 )

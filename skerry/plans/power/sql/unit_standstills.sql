@@ -4,7 +4,8 @@ WITH output AS (
     WHERE datetime IS NOT NULL AND generation_mw IS NOT NULL AND generation_unit <> 'Unknown'
     GROUP BY ALL
 ), standing AS (
-    SELECT *, datetime - to_hours(row_number() OVER (PARTITION BY country, type, generation_unit ORDER BY datetime)) AS run
+    SELECT *, datetime - to_hours(row_number() OVER (PARTITION BY country, type,
+           generation_unit ORDER BY datetime)) AS run
     FROM output
     WHERE mw <= 0
 ), runs AS (
@@ -14,4 +15,5 @@ WITH output AS (
 )
 SELECT runs.*, coalesce(mw > 0, false) AS restarted
 FROM runs
-LEFT JOIN (SELECT *, datetime - INTERVAL 1 HOUR AS last_hour FROM output) USING (country, type, generation_unit, last_hour)
+LEFT JOIN (SELECT *, datetime - INTERVAL 1 HOUR AS last_hour FROM output)
+    USING (country, type, generation_unit, last_hour)

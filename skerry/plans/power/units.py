@@ -96,7 +96,8 @@ def filler_rows(vetted: DataFrame, rosters: DataFrame, hours_per_day: int = 24)
 
 
 def _report_rejections(vetted: DataFrame, out_dir: str) -> None:
-    report(vetted.where(F.col("reason").isNotNull()).select(*COUNTRY_DAY, "frame_id", "reason"), out_dir, "rejected_frames")
+    rejected = vetted.where(F.col("reason").isNotNull())
+    report(rejected.select(*COUNTRY_DAY, "frame_id", "reason"), out_dir, "rejected_frames")
 
 
 def unit_generation_long(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -125,7 +126,8 @@ def unit_generation_filled(
 
     monthly = table.withColumn("month", F.substring(utc_date("datetime").cast("string"), 1, 7))
     ordered = monthly.orderBy("month", *map(F.asc_nulls_last, SORT_ORDER))
-    csv_writer(ordered).partitionBy("month").save(f"{out_dir}/unit_generation_filled.csv", partitionOverwriteMode="dynamic")
+    writer = csv_writer(ordered).partitionBy("month").option("partitionOverwriteMode", "dynamic")
+    writer.save(f"{out_dir}/unit_generation_filled.csv")
     report(monthly.groupBy("country", "month").agg(F.count("*").alias("rows")), out_dir, "unit_generation_rows")
     return table
 

@@ -85,7 +85,8 @@ def snapshot_documents(docs: DataFrame) -> DataFrame:
 
 def listed_codes(snapshots: DataFrame) -> DataFrame:
     """``code``, ``name`` and ``date`` of every record in the given code lists."""
-    return csv_records(snapshots, ["code", "name"]).select(parse_integer(F.col("code"), "int").alias("code"), "name", "date")
+    records = csv_records(snapshots, ["code", "name"])
+    return records.select(parse_integer(F.col("code"), "int").alias("code"), "name", "date")
 
 
 def centrality_classes(docs: DataFrame) -> DataFrame:
@@ -106,7 +107,7 @@ def save_unedited_log(changes: DataFrame, out_dir: str) -> DataFrame:
 def change_log_edited(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, edits: LogEdits = CONTINUITY_EDITS
 ) -> DataFrame:
-    """Save the unedited change log for audit, and return it with the edits that keep split municipalities continuous."""
+    """Save the change log for audit, and return it with the edits that keep split municipalities continuous."""
     changes = read_table(spark, data_dir, "code_changes")
     save_unedited_log(changes, output_folder(spark, out_dir))
     return edited_log(changes, edits)
@@ -127,11 +128,11 @@ def code_successors(
 ) -> DataFrame:
     """Trace every branch of each municipality's splits up to the anchor date, and mark the one the crosswalk takes."""
     changes = read_table(spark, data_dir, "code_changes")
-    branches = all_successors(typed_log(changes).withColumnsRenamed(AS_MOVES), anchor).withColumnRenamed("code", "munid")
-    return recode(branches, "munid", anchor_codes(changes, anchor, edits, roll_back=False), "taken").select(
-        "munid",
+    branches = all_successors(typed_log(changes).withColumnsRenamed(AS_MOVES), anchor)
+    return recode(branches, "code", anchor_codes(changes, anchor, edits, roll_back=False), "taken").select(
+        F.col("code").alias("munid"),
         "successor",
-        F.count("*").over(Window.partitionBy("munid")).alias("branches"),
+        F.count("*").over(Window.partitionBy("code")).alias("branches"),
         (F.col("successor") == F.col("taken")).alias("chosen"),
     )
 
@@ -150,4 +151,4 @@ def code_snapshots(
 def centrality_2020(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the centrality class of each municipality of 2020."""
     classes = centrality_classes(read_table(spark, data_dir, "lookup_docs"))
-    return save_csv(classes, output_folder(spark, out_dir), "centrality_2020")
+    return save_csv(classes.orderBy("munid"), output_folder(spark, out_dir), "centrality_2020")

@@ -45,7 +45,11 @@ def cohort_change_by_centrality(spark: SparkSession, data_dir: str) -> DataFrame
         .where(F.col("previous").isNotNull())
         .join(centrality_classes(read_table(spark, data_dir, "lookup_docs")), "munid", "left")
         .groupBy("year", F.coalesce("centrality", F.lit(0)).alias("centrality"), "age")
-        .agg(F.count("*").alias("municipalities"), F.sum("population").alias("population"), F.sum("previous").alias("previous"))
+        .agg(
+            F.count("*").alias("municipalities"),
+            F.sum("population").alias("population"),
+            F.sum("previous").alias("previous"),
+        )
         .withColumn("net_change", F.col("population") - F.col("previous"))
         .withColumn("ratio", F.try_divide("population", "previous"))
     )
@@ -55,7 +59,8 @@ def _pyramid(year: int) -> Column:
     """Aggregate one year's population into an array indexed by age."""
     cell = F.when((F.col("year") == year) & (F.col("age") <= TOP_AGE), F.struct("age", "population"))
     by_age = F.map_from_entries(F.collect_list(cell))
-    return F.transform(F.sequence(F.lit(0), F.lit(TOP_AGE)), lambda age: F.coalesce(F.try_element_at(by_age, age), F.lit(0.0)))
+    ages = F.sequence(F.lit(0), F.lit(TOP_AGE))
+    return F.transform(ages, lambda age: F.coalesce(F.try_element_at(by_age, age), F.lit(0.0)))
 
 
 def _one_year_older(pyramid: Column) -> Column:

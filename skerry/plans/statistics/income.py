@@ -29,7 +29,8 @@ def income_pairs(cubes: DataFrame) -> DataFrame:
     )
     return (
         cubes.where(used)
-        .groupBy(parse_integer(F.col("tid"), "int").alias("year"), municipality_code("region").alias("munid"), "segment")
+        .withColumns({"year": parse_integer(F.col("tid"), "int"), "munid": municipality_code("region")})
+        .groupBy("year", "munid", "segment")
         .agg(*pivot_columns("contentscode", parse_integer(F.col("value")), MEASURES, F.sum))
         .dropna(subset=["year", "munid"])
         .dropna(how="all", subset=list(MEASURES.values()))

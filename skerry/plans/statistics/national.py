@@ -44,13 +44,15 @@ def yearly_prices(docs: DataFrame) -> DataFrame:
 def monthly_prices(docs: DataFrame) -> DataFrame:
     """The price index per month, without the yearly means that the cube lists as a month of their own."""
     cells = national_cube(docs, MONTHLY_PRICES_CUBE, ["Maaned", "Tid"])
-    prices = cells.select(parse_month(F.col("tid"), F.col("maaned")).alias("date"), parse_number(F.col("value")).alias("cpi"))
+    month = parse_month(F.col("tid"), F.col("maaned"))
+    prices = cells.select(month.alias("date"), parse_number(F.col("value")).alias("cpi"))
     return prices.where(F.col("date").isNotNull())
 
 
 def quarterly_gdp(docs: DataFrame) -> DataFrame:
     """Total and mainland GDP by ``quarter`` number; a repeated cell stops the job."""
-    cells = national_cube(docs, GDP_CUBE, ["Makrost", "ContentsCode", "Tid"]).where(F.col("contentscode") == GDP_MEASURE)
+    cube = national_cube(docs, GDP_CUBE, ["Makrost", "ContentsCode", "Tid"])
+    cells = cube.where(F.col("contentscode") == GDP_MEASURE)
     wide = pivot_strict(cells, ["tid"], "makrost", parse_number(F.col("value")), GDP_SERIES)
     return wide.select(parse_quarter(F.col("tid")).alias("quarter"), *GDP_SERIES.values())
 
@@ -63,11 +65,17 @@ def cpi_monthly(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 def cpi_yearly(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the yearly consumer price index."""
-    return save_csv(yearly_prices(read_table(spark, data_dir, "lookup_docs")), output_folder(spark, out_dir), "cpi_yearly")
+    prices = yearly_prices(read_table(spark, data_dir, "lookup_docs"))
+    return save_csv(prices, output_folder(spark, out_dir), "cpi_yearly")
 
 
 def gdp_population(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, start: date = HISTORY_START, splice: date = SPLICE
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    start: date = HISTORY_START,
+    splice: date = SPLICE,
 ) -> DataFrame:
     """Write total GDP, mainland GDP and population per quarter, with population interpolated before the splice."""
     docs = read_table(spark, data_dir, "lookup_docs")

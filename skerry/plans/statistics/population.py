@@ -49,7 +49,10 @@ def municipal_cells(cubes: DataFrame, years: Iterable[int] = YEARS) -> DataFrame
         .groupBy("tid", "region", "alder")
         .agg(total(parse_integer(F.col("value"))).alias("population"))
         .select(
-            F.col("tid").cast("int").alias("year"), municipality_code("region").alias("munid"), age.alias("age"), "population"
+            F.col("tid").cast("int").alias("year"),
+            municipality_code("region").alias("munid"),
+            age.alias("age"),
+            "population",
         )
         .dropna()
     )

@@ -7,6 +7,7 @@ WITH RECURSIVE moves AS (
     FROM walk LEFT JOIN moves ON moves.step = walk.step + 1 AND munid_from = successor
     WHERE walk.step < (SELECT max(step) FROM moves)
 )
-SELECT munid, successor, count(*) OVER (PARTITION BY munid) AS branches, successor = coalesce(munid_forward, munid) AS chosen
+SELECT munid, successor, count(*) OVER (PARTITION BY munid) AS branches,
+       successor = coalesce(munid_forward, munid) AS chosen
 FROM walk LEFT JOIN {{code_crosswalk}} USING (munid)
 WHERE step = (SELECT max(step) FROM moves)

@@ -6,7 +6,8 @@ WITH RECURSIVE panel AS {{population_by_age}}, latest AS (
     SELECT munid, age, coalesce(people / nullif(base, 0), 1) AS ratio
     FROM latest
     LEFT JOIN (
-        SELECT munid, least(age + 1, 105) AS age, sum(population) AS base FROM panel WHERE year = 2023 AND age <= 105 GROUP BY ALL
+        SELECT munid, least(age + 1, 105) AS age, sum(population) AS base FROM panel WHERE year = 2023 AND age <= 105
+        GROUP BY ALL
     ) USING (munid, age)
 ), projected (year, munid, age, population) AS (
     SELECT 2024, * FROM latest

@@ -10,7 +10,8 @@ WITH yearly AS (
     WHERE table_id = '01222' AND contentscode = 'Folketallet11' AND regexp_full_match(tid, '\d{4}K[1-4]')
 ), spine AS (
     SELECT *, (DATE '1977-10-01' + to_months(3 * step))::DATE AS quarter
-    FROM (SELECT *, unnest(range(81)) AS step FROM (SELECT segment, region FROM yearly UNION SELECT segment, region FROM quarterly))
+    FROM (SELECT *, unnest(range(81)) AS step
+          FROM (SELECT segment, region FROM yearly UNION SELECT segment, region FROM quarterly))
 ), known AS (
     SELECT segment, region, quarter, step, coalesce(patch.people, yearly.people) AS level,
            CASE WHEN level IS NOT NULL THEN [step, level] END AS knot
@@ -22,7 +23,8 @@ WITH yearly AS (
            last_value(knot IGNORE NULLS) OVER (PARTITION BY segment, region ORDER BY step DESC) AS b
     FROM known
 )
-SELECT segment, region, quarter, coalesce(level, a[2] + (b[2] - a[2]) * (step - a[1]) / (b[1] - a[1]), a[2]) AS population,
+SELECT segment, region, quarter,
+       coalesce(level, a[2] + (b[2] - a[2]) * (step - a[1]) / (b[1] - a[1]), a[2]) AS population,
        'yearly' AS source
 FROM bracketed
 WHERE step < 80

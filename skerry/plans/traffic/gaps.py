@@ -76,8 +76,9 @@ def traffic_volume_imputation(
     with cached(hours):
         profiles = fit_day_profile(hours.where(F.col("role").isNull()), F.col("volume"), min_training_hours)
         model = save_table(profiles, out_dir, "traffic_volume_model")
-        estimates = hours.where(F.col("role").isNotNull()).withColumn("slot", day_slot("time")).join(model, ["id", "slot"])
-        estimates = estimates.select(*hours.columns, F.greatest("expected", F.lit(0.0)).alias("predicted"), "level")
+        wanted = hours.where(F.col("role").isNotNull()).withColumn("slot", day_slot("time"))
+        predicted = F.greatest("expected", F.lit(0.0)).alias("predicted")
+        estimates = wanted.join(model, ["id", "slot"]).select(*hours.columns, predicted, "level")
         estimates = save_table(estimates, out_dir, "traffic_volume_imputation")
     report(prediction_errors(estimates, "volume", "predicted", "level"), out_dir, "traffic_volume_errors")
     return estimates.drop("level")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from skerry.functions.instants import local_month, parse_instant
 from skerry.functions.text import non_empty
 from skerry.operators.execution import evaluate_once, shuffled
+from skerry.operators.reshape import pivot_columns
 from skerry.plans.traffic.hours import STATION_HOUR, last_versions
 from skerry.session import output_folder
 from skerry.sources.sinks import save_table
@@ -18,9 +19,10 @@ from skerry.sources.traffic import FINE_BINS, LENGTH_BINS, LONG_BIN, SHORT_BIN
 
 # id, time, length label, volume and coverage. A CSV reader would shift the last two, or accept a torn line.
 GOOD_LINE = r"\A\d{1,18},[^,]*+,(?:None|\[[\d.]++,[\d.]++\)),\d{0,18},(?:\d++(?:\.\d++)?)?\z"
+BIN_COLUMNS = {label: f"bin_{number}" for number, label in enumerate(LENGTH_BINS)}
 
 
-def read_lines(lines: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame) -> DataFrame:
     """Every line with whether it is ``good`` and, if it is, its typed fields."""
     line, fields = F.col("line"), F.col("fields")
     split = evaluate_once(lines, "fields", F.when(line.rlike(GOOD_LINE), F.split(line, ",")))
@@ -38,28 +40,24 @@ def read_lines(lines: DataFrame) -> DataFrame:
 
 
 def _bin(label: str) -> Column:
-    return F.col(f"bin_{LENGTH_BINS.index(label)}")
+    return F.col(BIN_COLUMNS[label])
 
 
 def _hours_by_bin(lines: DataFrame, labels: Sequence[str]) -> DataFrame:
     """One row per station-hour with the last volume of each bin: deduplicated and pivoted in one aggregation."""
+    columns = {label: BIN_COLUMNS[label] for label in labels}
     return (
-        read_lines(lines)
+        parse_lines(lines)
         .where(F.col("time").isNotNull() & F.col("length").isin(*labels))
         .groupBy(*STATION_HOUR)
-        .agg(
-            *[
-                F.max_by("volume", F.when(F.col("length") == label, F.col("line_no"))).alias(f"bin_{LENGTH_BINS.index(label)}")
-                for label in labels
-            ]
-        )
+        .agg(*pivot_columns("length", F.col("line_no"), columns, lambda line_no: F.max_by("volume", line_no)))
     )
 
 
 def length_lines_repair(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the old by-length file as a typed table, and quarantine every other line unchanged."""
     out_dir = output_folder(spark, out_dir)
-    lines = read_lines(read_table(spark, data_dir, "length_lines"))
+    lines = parse_lines(read_table(spark, data_dir, "length_lines"))
     save_table(lines.where(~F.col("good")).select("line_no", "line"), out_dir, "quarantine/length_lines")
     return save_table(lines.where("good").drop("line", "good"), out_dir, "length_lines_repaired")
 

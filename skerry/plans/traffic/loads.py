@@ -11,8 +11,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skerry.operators.execution import broadcast_if_small
-from skerry.plans.traffic.requests import AS_OF, WINDOW_HOURS, from_index, request_windows, station_spans
+from skerry.operators.manifest import window_count
+from skerry.plans.traffic.requests import AS_OF, WINDOW_HOURS, from_index, planned_responses, station_spans
 from skerry.session import output_folder
 from skerry.sources import traffic
 from skerry.sources.incremental import AppendTables
@@ -78,15 +78,15 @@ def traffic_full_load(
 ) -> DataFrame:
     """Load the responses to all planned windows into both hourly tables, and summarise the tables per station."""
     spans = station_spans(read_table(spark, data_dir, "stations"), as_of)
-    planned = request_windows(from_index(spans, start_index) if start_index else spans, window_hours).select(*REQUEST)
-    payloads = read_payloads(spark, data_dir, "traffic").join(broadcast_if_small(planned), REQUEST, "left_semi")
+    spans = from_index(spans, start_index) if start_index else spans
+    payloads = planned_responses(read_payloads(spark, data_dir, "traffic"), spans, window_hours)
     store = load_responses(payloads, [TOTALS, BY_LENGTH], output_folder(spark, out_dir), "traffic_full_load")
 
     rows = F.count("*")
     totals = [rows.alias("total_rows"), F.sum("volume").alias("volume"), F.max("time").alias("last_time")]
     return (
-        planned.groupBy("id")
-        .agg(rows.alias("planned"))
+        spans.select("id", window_count(F.col("start"), F.col("end"), window_hours).alias("planned"))
+        .where(F.col("planned") > 0)
         .join(store.read(LEDGER).groupBy("id").agg(rows.alias("answered")), "id", "left")
         .join(store.read(TOTALS.name).groupBy("id").agg(*totals), "id", "left")
         .join(store.read(BY_LENGTH.name).groupBy("id").agg(rows.alias("length_rows")), "id", "left")

@@ -6,6 +6,7 @@ Only full hours are used. A group here holds one hour per day at most, so its ex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from skerry.functions.aggregates import in_order_of
 from skerry.functions.instants import DAY_SLOTS, day_slot, local_date, local_hour
 from skerry.operators.clustering import assign_clusters, cluster_means, distance
 from skerry.plans.traffic.hours import full_hours
@@ -33,7 +34,7 @@ def traffic_weekly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def traffic_anomalies(spark: SparkSession, data_dir: str, *, threshold: float = 6.0, min_hours: int = 10) -> DataFrame:
-    """Flag volumes that lie more than ``threshold`` median absolute deviations from the median for their time of day."""
+    """Flag volumes more than ``threshold`` median absolute deviations from the median for their time of day."""
     alike = Window.partitionBy("id", "slot")
     deviation = F.col("volume") - F.col("typical")
     return (
@@ -43,7 +44,8 @@ def traffic_anomalies(spark: SparkSession, data_dir: str, *, threshold: float =
         .where(F.col("hours") >= min_hours)
         .withColumn("spread", F.median(F.abs(deviation)).over(alike))
         .where(F.abs(deviation) > threshold * F.greatest("spread", F.lit(1.0)))
-        .select("id", "time", "volume", "typical", "spread", F.when(deviation > 0, "high").otherwise("low").alias("direction"))
+        .select("id", "time", "volume", "typical", "spread")
+        .withColumn("direction", F.when(deviation > 0, "high").otherwise("low"))
     )
 
 
@@ -54,7 +56,7 @@ def day_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("id", day_slot("time").alias("slot"))
         .agg(F.avg("volume").alias("volume"))
         .groupBy("id")
-        .agg(F.sort_array(F.collect_list(F.struct("slot", "volume")))["volume"].alias("means"), F.sum("volume").alias("sum"))
+        .agg(in_order_of("slot", "volume").alias("means"), F.sum("volume").alias("sum"))
         .where((F.size("means") == DAY_SLOTS) & (F.col("sum") > 0))
         .select("id", F.transform("means", lambda mean: mean / F.col("sum")).alias("profile"))
     )
@@ -66,4 +68,5 @@ def traffic_profile_clusters(
     """Group stations by the shape of their day, save each group's mean profile, and give the distance from it."""
     members = assign_clusters(materialize(day_profiles(spark, data_dir)), "profile", clusters)
     means = save_table(cluster_means(members, "profile"), output_folder(spark, out_dir), "cluster_profiles")
-    return members.join(means, "cluster").select("id", "cluster", distance(F.col("profile"), F.col("mean")).alias("distance"))
+    to_mean = distance(F.col("profile"), F.col("mean"))
+    return members.join(means, "cluster").select("id", "cluster", to_mean.alias("distance"))

@@ -5,7 +5,8 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skerry.functions.instants import hour_number, hour_stamp, parse_instant
+from skerry.functions.instants import add_hours, hour_number, hour_stamp, parse_instant
+from skerry.operators.execution import broadcast_if_small
 from skerry.operators.manifest import cut_windows, window_containing, window_count
 from skerry.operators.numbering import number_rows
 from skerry.session import output_folder
@@ -57,7 +58,21 @@ def stored_windows(hours: DataFrame, spans: DataFrame, window_hours: int = WINDO
         .join(spans, "id")
         .withColumn("time", F.explode("ends"))
     )
-    return ends.select("id", window_containing(F.col("time"), F.col("start"), window_hours).alias("window_start")).distinct()
+    window_start = window_containing(F.col("time"), F.col("start"), window_hours)
+    return ends.select("id", window_start.alias("window_start")).distinct()
+
+
+def planned_responses(payloads: DataFrame, spans: DataFrame, window_hours: int = WINDOW_HOURS) -> DataFrame:
+    """The responses to planned windows, told by arithmetic from the far smaller table of stations."""
+    stations = broadcast_if_small(spans.select(F.col("id").alias("station"), "start", "end"))
+    opens, start = F.col("window_start"), F.col("start")
+    planned = [
+        F.col("id") == F.col("station"),
+        (start <= opens) & (opens < F.col("end")),
+        opens == window_containing(opens, start, window_hours),
+        F.col("window_end") == add_hours(opens, window_hours),
+    ]
+    return payloads.join(stations, planned, "left_semi")
 
 
 def traffic_request_windows(
@@ -75,7 +90,12 @@ def traffic_request_windows(
 
 
 def traffic_resume_from_index(
-    spark: SparkSession, data_dir: str, *, start_index: int = 2, as_of: datetime = AS_OF, window_hours: int = WINDOW_HOURS
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start_index: int = 2,
+    as_of: datetime = AS_OF,
+    window_hours: int = WINDOW_HOURS,
 ) -> DataFrame:
     """List the stations that a download resumed at a list index will process, with their number of windows."""
     remaining = from_index(station_spans(read_table(spark, data_dir, "stations"), as_of), start_index)

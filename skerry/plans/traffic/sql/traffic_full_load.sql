@@ -3,7 +3,8 @@ SELECT id, count(*) AS planned, count(payload_id) AS answered, coalesce(sum(hour
 FROM {{traffic_request_windows}}
 LEFT JOIN (SELECT * FROM {{traffic_responses}} WHERE counted) USING (id, window_start, window_end)
 LEFT JOIN (
-    SELECT payload_id, count(*) AS hours, sum(volume) AS volume, max(time) AS time FROM {{traffic_response_hours}} GROUP BY ALL
+    SELECT payload_id, count(*) AS hours, sum(volume) AS volume, max(time) AS time FROM {{traffic_response_hours}}
+    GROUP BY ALL
 ) USING (payload_id)
 LEFT JOIN (SELECT payload_id, count(*) AS bins FROM {{traffic_response_bins}} GROUP BY ALL) USING (payload_id)
 GROUP BY id

@@ -59,7 +59,7 @@ def traffic_average_daily(spark: SparkSession, data_dir: str, *, design_rank: in
 
 
 def traffic_growth_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Chain a monthly index from the stations counted in consecutive months, so openings and closures do not move it."""
+    """Chain a monthly index from stations counted in consecutive months, so openings and closures do not move it."""
     counters = read_table(spark, data_dir, "stations").where(counts_vehicles())
     levels = (
         daily_volumes(counted_hours(spark, data_dir))

@@ -43,7 +43,8 @@ def files_by_header(spark: SparkSession, folder: str, columns: Sequence[str]) ->
 def read_by_header(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """All CSV files below a folder, plain or compressed, with columns matched by name and cast to the declared types.
 
-    Spark binds one header to all files of a scan by position, so there is one scan for each distinct header.
+    Spark binds one header to all files of a scan by position, so there is one scan for each distinct header. The schema
+    may ask for a column ``file_name``.
     """
     layouts = files_by_header(spark, folder, StructType.fromDDL(schema).names)
     log.info("%d files with %d different headers in %s", sum(map(len, layouts.values())), len(layouts), folder)
@@ -51,6 +52,7 @@ def read_by_header(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     def scan(header: str, paths: list[str]) -> DataFrame:
         names = next(csv.reader([header]))
         texts = StructType([StructField(name or f"_{place}", StringType()) for place, name in enumerate(names)])
-        return spark.read.csv(paths, texts, header=True, escape='"', multiLine=True, recursiveFileLookup=True)
+        records = spark.read.csv(paths, texts, header=True, escape='"', multiLine=True, recursiveFileLookup=True)
+        return records.select("*", "_metadata.file_name")
 
     return stack([empty_table(spark, schema), *(conform(scan(*layout), schema) for layout in layouts.items())])

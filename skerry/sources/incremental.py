@@ -1,17 +1,14 @@
 """Parquet tables that grow from run to run and stay whole when a run is stopped.
 
-Every write goes to a new folder ``load=<n>`` and counts only once its marker file exists. Readers skip a folder
-without one, and the next write takes over its number. Committed folders are never changed or removed. A table
-expects one writer at a time.
+Every write goes to a new folder ``load=<n>`` and counts only once its marker file exists, so these tables must be read
+through their class. Nothing is ever changed or removed. A table expects one writer at a time.
 """
 
 import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from skerry.operators.manifest import pending
 from skerry.operators.reshape import conform, empty_table
@@ -19,6 +16,7 @@ from skerry.session import cached
 from skerry.sources.files import glob, touch
 
 MARKER = "_COMMITTED"
+COMPRESSION = "snappy"
 
 
 def _load_number(path: str) -> int:
@@ -29,8 +27,8 @@ def _committed_loads(spark: SparkSession, folder: str) -> set[int]:
     return set(map(_load_number, glob(spark, f"{folder}/load=*/{MARKER}")))
 
 
-def _next_load(spark: SparkSession, folder: str) -> str:
-    return f"load={max(_committed_loads(spark, folder), default=0) + 1}"
+def _next_load(spark: SparkSession, folders: str) -> str:
+    return f"load={max(map(_load_number, glob(spark, f'{folders}/load=*')), default=0) + 1}"
 
 
 def _scan(spark: SparkSession, schema: str, paths: Sequence[str]) -> DataFrame:
@@ -41,8 +39,8 @@ def _scan(spark: SparkSession, schema: str, paths: Sequence[str]) -> DataFrame:
 class AppendTables:
     """Append-only tables that gain each load together or not at all.
 
-    ``ledger`` names the table that lists the units of work in each load. It is written last and carries the marker,
-    so a unit is listed exactly when its rows are in all the other tables.
+    ``ledger`` names the table that lists the units of work in each load. Its marker is set last and commits all
+    tables, so a unit is listed exactly when its rows are in all of them.
     """
 
     spark: SparkSession
@@ -65,9 +63,9 @@ class AppendTables:
         """Add one load to every table, unless it has no ledger rows."""
         if tables[self.ledger].isEmpty():
             return
-        load = _next_load(self.spark, f"{self.folder}/{self.ledger}")
-        for name in sorted(self.schemas, key=lambda name: name == self.ledger):
-            conform(tables[name], self.schemas[name]).write.parquet(f"{self.folder}/{name}/{load}", mode="overwrite")
+        load = _next_load(self.spark, f"{self.folder}/*")
+        for name, schema in self.schemas.items():
+            conform(tables[name], schema).write.parquet(f"{self.folder}/{name}/{load}", compression=COMPRESSION)
         touch(self.spark, f"{self.folder}/{self.ledger}/{load}/{MARKER}")
 
 
@@ -86,16 +84,15 @@ class PartitionedTable:
     series: str
 
     def _copies(self) -> list[str]:
-        committed = _committed_loads(self.spark, self.folder)
-        paths = glob(self.spark, f"{self.folder}/load=*/part=*")
-        return sorted((path for path in paths if _load_number(path) in committed), key=_load_number)
+        return sorted(glob(self.spark, f"{self.folder}/load=*/part=*"), key=_load_number)
 
     def partitions(self) -> dict[str, str]:
         """The folder that holds each partition now, by partition name."""
-        return {path.rpartition("/part=")[2]: path for path in self._copies()}
+        committed = _committed_loads(self.spark, self.folder)
+        return {path.rpartition("/part=")[2]: path for path in self._copies() if _load_number(path) in committed}
 
-    def superseded(self) -> list[str]:
-        """The folders that newer copies have replaced, which a retention policy may expire."""
+    def unused(self) -> list[str]:
+        """The folders that were replaced or never committed, which a retention policy may expire between runs."""
         current = set(self.partitions().values())
         return [path for path in self._copies() if path not in current]
 
@@ -109,7 +106,7 @@ class PartitionedTable:
         """Let the rows take the place of the partitions they fall in. A large partition is written by many tasks."""
         path = f"{self.folder}/{_next_load(self.spark, self.folder)}"
         placed = conform(rows, self.schema).withColumn("part", self.partition).hint("rebalance", "part", self.series)
-        placed.write.parquet(path, mode="overwrite", partitionBy="part")
+        placed.write.parquet(path, partitionBy="part", compression=COMPRESSION)
         touch(self.spark, f"{path}/{MARKER}")
 
     def merge(self, incoming: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> list[str]:

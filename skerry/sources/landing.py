@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skerry.functions.instants import parse_instant, utc_date
-from skerry.functions.numbers import parse_integer, parse_number
+from skerry.functions.numbers import parse_integer, parse_number, require_integer
 from skerry.operators.execution import evaluate_once
 from skerry.operators.numbering import number_rows
 from skerry.sources.csv_files import read_by_header
+from skerry.sources.tables import SCHEMAS
 
 # The providers' header names, with the landed columns that they fill.
 CUBE_DIMENSIONS = {
@@ -81,6 +82,13 @@ def read_cube(spark: SparkSession, folder: str, table_id: str) -> DataFrame:
     )
 
 
+def read_air_checkpoints(spark: SparkSession, folder: str) -> DataFrame:
+    """CSV checkpoints of one station-year each, whose names end in the year, as ``air_hours``."""
+    readings = read_by_header(spark, folder, f"{SCHEMAS['air_hours']}, file_name STRING")
+    year = require_integer(F.regexp_replace("file_name", r".*(\d{4})\.csv.*", "$1"), "The year in a checkpoint's name")
+    return readings.withColumn("year", year).drop("file_name")
+
+
 def frames_from_wide(wide: DataFrame, frame_id: Column) -> DataFrame:
     """A table of ``country``, ``datetime`` and one column per unit, such as ``Hydro | G1``, as ``unit_frames``."""
     labels = [name for name in wide.columns if name not in ("country", "datetime")]

@@ -44,8 +44,8 @@ _MARK = "\x7f"
 
 def is_product(*products: tuple[str, str]) -> Column:
     """Whether a response was requested for one of the products."""
-    matches = [(F.col("document_type") == document) & (F.col("process_type") == process) for document, process in products]
-    return reduce(or_, matches)
+    document, process = F.col("document_type"), F.col("process_type")
+    return reduce(or_, [(document == codes[0]) & (process == codes[1]) for codes in products])
 
 
 def parse_market(payloads: DataFrame, *products: tuple[str, str]) -> DataFrame:
@@ -61,13 +61,15 @@ def parse_market(payloads: DataFrame, *products: tuple[str, str]) -> DataFrame:
 
 def check_market(payloads: DataFrame) -> DataFrame:
     """Any market responses with ``usable`` and the name of their ``root``, at a fraction of the cost of parsing."""
-    return with_xml(payloads, delivered_body(), "mRID STRING").drop("document").withColumnRenamed("well_formed", "usable")
+    checked = with_xml(payloads, delivered_body(), "mRID STRING")
+    return checked.drop("document").withColumnRenamed("well_formed", "usable")
 
 
 def step_minutes(resolution: Column) -> Column:
     """The minutes of a resolution written ``PTnM`` or ``PTnH``; any other counts as one hour."""
     amount = F.regexp_extract(resolution, r"\d+", 0).try_cast("int").cast("bigint")
-    return F.when(resolution.rlike(r"\APT\d+M\z"), amount).when(resolution.rlike(r"\APT\d+H\z"), amount * 60).otherwise(60)
+    unit = F.when(resolution.rlike(r"\APT\d+M\z"), 1).when(resolution.rlike(r"\APT\d+H\z"), 60)
+    return F.coalesce(amount * unit, F.lit(60))
 
 
 def _read_period(period: Column) -> Column:

@@ -69,6 +69,6 @@ def settled_responses(parsed: DataFrame, request: Sequence[str], out_dir: str, n
     """
     contest = [*request, F.when(~F.col("usable"), F.col("payload_id"))]
     with cached(latest_rows(parsed.drop("body"), contest, "payload_id")) as settled:
-        failed = settled.where(~F.col("usable")).select("payload_id", *request, "http_status", failure().alias("status"))
-        report(failed, out_dir, f"{name}_failed_responses")
+        failed = settled.where(~F.col("usable")).withColumn("status", failure())
+        report(failed.select("payload_id", *request, "http_status", "status"), out_dir, f"{name}_failed_responses")
         yield settled

@@ -5,6 +5,7 @@ SELECT payload_id, counted, id, time, bin ->> '$.lengthRange.representation' AS
 FROM (SELECT payload_id, counted, id, time, unnest(bins) AS bin FROM hours)
 UNION ALL
 SELECT payload_id, counted, id, time,
-       unnest(['[...,5.6)', '[5.6,...)', '[5.6,7.6)', '[7.6,12.5)', '[12.5,16.0)', '[16.0,24.0)', '[24.0,..)']), NULL, NULL
+       unnest(['[...,5.6)', '[5.6,...)', '[5.6,7.6)', '[7.6,12.5)', '[12.5,16.0)', '[16.0,24.0)', '[24.0,..)']), NULL,
+       NULL
 FROM hours
 WHERE coalesce(len(bins), 0) = 0

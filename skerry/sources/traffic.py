@@ -23,7 +23,7 @@ BY_LENGTH = f"byLengthRange: ARRAY<STRUCT<lengthRange: STRUCT<representation: ST
 
 
 def parse_traffic(payloads: DataFrame, *parts: str) -> DataFrame:
-    """Add ``usable``, whether the body ``is_object``, and its ``hours``, which are null unless it holds a list of them."""
+    """Add ``usable``, whether the body ``is_object``, and its ``hours``: null unless it holds a list of them."""
     edges = f"ARRAY<STRUCT<node: STRUCT<{', '.join(['`from`: STRING', *parts])}>>>"
     schema = f"STRUCT<data: STRUCT<trafficData: STRUCT<volume: STRUCT<byHour: STRUCT<edges: {edges}>>>>>"
     return with_json(payloads, delivered_body(), schema).select(
@@ -50,6 +50,6 @@ def total_rows(responses: DataFrame) -> DataFrame:
 
 def length_rows(responses: DataFrame) -> DataFrame:
     """One row per reported hour and bin. An hour without any bin gets all seven with null measures."""
-    bins = _hours(responses).select("payload_id", "id", "time", F.posexplode_outer("hour.byLengthRange").alias("at", "bin"))
+    bins = _hours(responses).select("*", F.posexplode_outer("hour.byLengthRange").alias("at", "bin"))
     labels = F.when(F.col("at").isNull(), F.lit(LENGTH_BINS)).otherwise(F.array("bin.lengthRange.representation"))
     return bins.select("payload_id", "id", "time", F.explode(labels).alias("length"), *_measures(F.col("bin.total")))

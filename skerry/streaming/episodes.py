@@ -43,8 +43,8 @@ def revise_episodes(stored: DataFrame, changed: DataFrame, high_hours: DataFrame
         .groupBy("id")
         .agg(F.min(since).alias("since"), F.max(until).alias("until"))
     )
-    earliest, latest = stretches.agg(F.unix_micros(F.min(since)), F.unix_micros(F.max(until))).first()
-    recent = high_hours.where(F.col("time").between(F.timestamp_micros(F.lit(earliest)), F.timestamp_micros(F.lit(latest))))
+    bounds = stretches.agg(F.unix_micros(F.min(since)), F.unix_micros(F.max(until))).first()
+    recent = high_hours.where(F.col("time").between(*[F.timestamp_micros(F.lit(bound)) for bound in bounds]))
     revised = find_episodes(recent.join(stretches, "id").where(F.col("time").between(since, until)), max_gap)
     return marked.where(~stale).drop("since", "until").unionByName(revised)
 
@@ -72,6 +72,6 @@ def stream_air_episodes(
             )
             episodes.merge(reach, lambda stored, changed: revise_episodes(stored, changed, hours.read(), max_gap))
 
-    high = (F.col("component") == component) & F.col("time").isNotNull() & (F.col("value") > threshold) & is_finite("value")
-    follow(spark, data_dir, "air_hours", folder, update, pace, high)
+    high = (F.col("component") == component) & (F.col("value") > threshold) & is_finite("value")
+    follow(spark, data_dir, "air_hours", folder, update, pace, high & F.col("time").isNotNull())
     return episodes.read()

@@ -78,7 +78,8 @@ def stream_request_ledger(
     ledger = PartitionedTable(spark, f"{folder}/ledger", LEDGER_SCHEMA, utc_month("window_start"), "id")
 
     def update(batch: DataFrame) -> None:
-        tried = parse_traffic(balanced(batch)).select(*REQUEST, "payload_id", "fetched_at", F.array_size("hours").alias("hours"))
+        parsed = parse_traffic(balanced(batch))
+        tried = parsed.select(*REQUEST, "payload_id", "fetched_at", F.array_size("hours").alias("hours"))
         if months := attempts.merge(tried, lambda stored, incoming: stored.unionByName(incoming).distinct()):
             ledger.replace(request_states(attempts.read(months)))
 

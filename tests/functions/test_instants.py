@@ -41,7 +41,9 @@ def test_stamps_keep_their_fixed_offset_in_summer(spark):
 
 
 def test_an_absurd_shift_is_null_rather_than_an_error(spark):
-    assert evaluate(spark, lambda moment: instants.add_minutes(moment, 2**62), "TIMESTAMP", [at("2024-01-01")]) == [None]
+    assert evaluate(spark, lambda moment: instants.add_minutes(moment, 2**62), "TIMESTAMP", [at("2024-01-01")]) == [
+        None
+    ]
 
 
 def test_quarters_are_read_and_written(spark):

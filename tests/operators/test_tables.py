@@ -27,7 +27,9 @@ def test_numbering_nothing(spark):
 
 
 def test_the_latest_version_wins_even_with_a_null(spark):
-    versions = table(spark, "key INT, version INT, value INT", [(1, 1, 10), (1, 2, None), (2, 5, 7), (2, 5, 7), (2, 4, 9)])
+    versions = table(
+        spark, "key INT, version INT, value INT", [(1, 1, 10), (1, 2, None), (2, 5, 7), (2, 5, 7), (2, 4, 9)]
+    )
     expected = [(1, 2, None), (2, 5, 7)]
     assert rows(latest_values(versions, ["key"], "version", ["value"])) == expected
     assert rows(latest_rows(versions, ["key"], "version")) == expected
@@ -48,7 +50,9 @@ def test_packed_instants_equal_a_plain_grouping_also_off_the_grid(spark, pack, m
 @given(lengths=st.sets(st.integers(-500, 30_000), min_size=1, max_size=30), hours=st.integers(1, 120))
 def test_windows_tile_their_range(spark, lengths, hours):
     spans = [(minutes, at("2023-10-20"), at("2023-10-20", minutes / 60)) for minutes in lengths | {0, 120 * hours}]
-    windows = cut_windows(table(spark, "key INT, start TIMESTAMP, end TIMESTAMP", spans), F.col("start"), F.col("end"), hours)
+    windows = cut_windows(
+        table(spark, "key INT, start TIMESTAMP, end TIMESTAMP", spans), F.col("start"), F.col("end"), hours
+    )
     expected = [
         (minutes, at("2023-10-20", offset // 60), at("2023-10-20", offset // 60 + hours))
         for minutes, *_ in spans

@@ -73,15 +73,21 @@ def test_measurements_skip_finished_years_and_redo_half_written_ones(spark, land
     assert reported(out, "air_checkpoints_written", "id", "year", "rows") == [("2", "2024", "1")]
     assert csv_rows(f"{out}/air_failures.csv") == [{"station_id": "3", "year": "2024"}]
 
-    landing.add("air_payloads", [air_payload(10 + number, air_body(reading(MIDNIGHT, 7)), station=number) for number in (2, 3)])
+    landing.add(
+        "air_payloads", [air_payload(10 + number, air_body(reading(MIDNIGHT, 7)), station=number) for number in (2, 3)]
+    )
     assert rows(air.air_measurements(spark, landing.dir, out), "id", "value") == [(1, 1), (1, 1), (2, 2), (3, 7)]
     assert len(csv_rows(f"{out}/air_measurements.csv")) == 4
 
 
 def test_a_refresh_replaces_only_its_station_years_and_survives_a_stop(spark, landing, out):
-    landing.add("air_hours", stored("NO2", [(0, 1.0), (1, math.inf)]) + stored("NO2", [(0, 5.0), (1, math.nan)], station_id=2))
+    landing.add(
+        "air_hours", stored("NO2", [(0, 1.0), (1, math.inf)]) + stored("NO2", [(0, 5.0), (1, math.nan)], station_id=2)
+    )
     fresh = air_body(reading(MIDNIGHT, 9, checked=False))
-    landing.add("air_payloads", [air_payload(1, fresh), air_payload(2, "[]", station=2), air_payload(3, fresh, year=2020)])
+    landing.add(
+        "air_payloads", [air_payload(1, fresh), air_payload(2, "[]", station=2), air_payload(3, fresh, year=2020)]
+    )
     with stopped_at_commit(2):
         air.air_year_refresh(spark, landing.dir, out)
     expected = [(1, 2020, "added", 0, 1, 0, 9), (1, 2024, "replaced", 2, 1, 0, 9), (2, 2024, "kept", 2, 2, 2, 5)]
@@ -106,8 +112,12 @@ def test_checkpoints_are_compacted_by_name(spark, tmp_path, out, caplog):
 
 
 def test_field_shares_count_empty_readings_too(spark, landing):
-    landing.add("air_payloads", [air_payload(1, air_body({"value": None, "Value": [1]}, {"value": "null"}, {}, {}, None, 5))])
-    assert rows(air.air_field_drift(spark, landing.dir)) == [(2024, "Value", 1, 1, 1, 0.25, False), (2024, "value", 2, 1, 1, 0.5, True)]
+    landing.add(
+        "air_payloads", [air_payload(1, air_body({"value": None, "Value": [1]}, {"value": "null"}, {}, {}, None, 5))]
+    )
+    assert rows(air.air_field_drift(spark, landing.dir)) == [
+        (2024, "Value", 1, 1, 1, 0.25, False), (2024, "value", 2, 1, 1, 0.5, True)
+    ]
 
 
 def test_invalid_values_are_ignored_and_the_earliest_peak_is_taken(spark, landing):
@@ -128,4 +138,6 @@ def test_a_limit_must_be_passed_and_a_day_must_be_valid(spark, landing):
 
 def test_ozone_windows_reach_into_the_next_year(spark, landing):
     landing.add("air_hours", stored("O3", [(-number, float(number)) for number in range(1, 7)]))
-    assert rows(air.air_ozone_eight_hour_max(spark, landing.dir)) == [(1, date(2023, 12, 31), 1, 3.5), (1, date(2024, 1, 1), 2, 3.5)]
+    assert rows(air.air_ozone_eight_hour_max(spark, landing.dir)) == [
+        (1, date(2023, 12, 31), 1, 3.5), (1, date(2024, 1, 1), 2, 3.5)
+    ]

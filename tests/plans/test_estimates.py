@@ -58,7 +58,9 @@ def test_clusters_are_compact_and_distances_are_exact(spark, scale, out):
     stations = exact(statement, scale)
     profiles = np.array(stations["means"].to_pylist())
     profiles /= profiles.sum(axis=1, keepdims=True)
-    ids, clusters, distances = map(np.array, zip(*rows(traffic.traffic_profile_clusters(spark, sample_dir(scale), out))))
+    ids, clusters, distances = map(
+        np.array, zip(*rows(traffic.traffic_profile_clusters(spark, sample_dir(scale), out)))
+    )
     assert list(ids) == stations["id"].to_pylist()
     assert set(clusters) == set(range(min(4, len(ids))))
 
@@ -90,7 +92,9 @@ def test_held_out_volumes_do_not_reach_the_imputation(spark, landing):
     data_dir = sample_dir("sf0.001")
     statement = "SELECT * REPLACE (volume * if(day(timezone('UTC', time)) % 10 = 0, 7, 1) AS volume) FROM traffic_hours"
     landing.add("traffic_hours", run_sql(statement, data_dir))
-    before, after = (traffic.traffic_volume_imputation(spark, folder).drop("volume") for folder in (data_dir, landing.dir))
+    before, after = (
+        traffic.traffic_volume_imputation(spark, folder).drop("volume") for folder in (data_dir, landing.dir)
+    )
     assert_same_table(before, after)
 
 

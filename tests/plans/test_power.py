@@ -48,7 +48,9 @@ def test_descriptions_are_spread_over_columns(spark, landing, out):
 
 def test_the_request_plan_counts_landed_responses_and_rejects_unknown_names(spark, landing):
     landing.add("registry_pages", [(1, "area", json.dumps([{"code": code, "description": "BZN|Z1"} for code in "bB"]))])
-    landing.add("power_payloads", [power_payload(n, DAY_AHEAD_LOAD, "", status) for n, status in [(1, 200), (1, 200), (2, 500)]])
+    landing.add(
+        "power_payloads", [power_payload(n, DAY_AHEAD_LOAD, "", status) for n, status in [(1, 200), (1, 200), (2, 500)]]
+    )
     plan = power.power_request_plan(spark, landing.dir, first_year=2023, products=[("SysLoad", "DA")])
     assert rows(plan) == [
         ("Z1", "B", "A65", "A01", 2023, "202301010000", "202401010000", 0),
@@ -60,7 +62,11 @@ def test_the_request_plan_counts_landed_responses_and_rejects_unknown_names(spar
 
 def test_points_are_timed_by_their_own_period(spark, landing):
     bad = [point(2, None), point(0, 1), point("x", 1), point(None, 1), point(4, "n/a"), point(5, "Infinity")]
-    periods = [period(None, "PT60M", 99), period(START, "PT15M", 10, *bad, point(3, 30)), period("2024-01-01T05:00Z", "P1Y", 7, 8)]
+    periods = [
+        period(None, "PT60M", 99),
+        period(START, "PT15M", 10, *bad, point(3, 30)),
+        period("2024-01-01T05:00Z", "P1Y", 7, 8),
+    ]
     landing.add("power_payloads", [power_payload(1, GENERATION, hydro(*periods))])
     true_times = rows(power.generation_by_type(spark, landing.dir), "quantity", "timestamp")
     old_times = rows(power.generation_legacy_times(spark, landing.dir), "quantity", "timestamp")
@@ -87,18 +93,26 @@ def test_the_latest_usable_response_counts_and_failures_are_reported(spark, land
     first, revised = (hydro(period(START, "PT1H", quantity)) for quantity in (1, 2))
     prefixed = document(series("B77", period(START, "PT1H", 3))).splitlines()[1]
     prefixed = prefixed.replace("<", "<g:").replace("<g:/", "</g:").replace("xmlns", "xmlns:g")
-    attempts = [(1, first, 200), (2, revised, 200), (2, revised, 200), (3, first[:-3], 200), (4, first, 503), (5, None, None)]
-    landing.add("power_payloads", [power_payload(number, GENERATION, body, status) for number, body, status in attempts])
+    attempts = [
+        (1, first, 200), (2, revised, 200), (2, revised, 200), (3, first[:-3], 200), (4, first, 503), (5, None, None)
+    ]
+    landing.add(
+        "power_payloads", [power_payload(number, GENERATION, body, status) for number, body, status in attempts]
+    )
     others = [(6, first, "Z2"), (7, ACKNOWLEDGEMENT, "Z2"), (8, prefixed, "Z3")]
     landing.add("power_payloads", [power_payload(number, GENERATION, body, area=area) for number, body, area in others])
-    assert rows(power.generation_by_type(spark, landing.dir, out)) == [("Z1", "Hydro", hour(0), 2), ("Z3", None, hour(0), 3)]
+    assert rows(power.generation_by_type(spark, landing.dir, out)) == [
+        ("Z1", "Hydro", hour(0), 2), ("Z3", None, hour(0), 3)
+    ]
     failures = reported(out, "generation_by_type_failed_responses", "payload_id", "status")
     assert failures == [("3", "malformed"), ("4", "http_error"), ("5", "http_error")]
     assert len(csv_rows(f"{out}/generation_by_type.csv")) == 2
 
 
 def test_capacity_applies_from_the_first_whole_hour_it_covers(spark, landing):
-    capacities = [("2024-01-01T00:30Z", 400), ("2024-01-01T00:45Z", 100), ("2024-01-01T00:45Z", 50), ("2024-01-01T03:00Z", 0)]
+    capacities = [
+        ("2024-01-01T00:30Z", 400), ("2024-01-01T00:45Z", 100), ("2024-01-01T00:45Z", 50), ("2024-01-01T03:00Z", 0)
+    ]
     generation = hydro(period(START, "PT60M", 10, 20, 30, 40))
     capacity = hydro(*[period(start, "P1Y", quantity) for start, quantity in capacities])
     landing.add("power_payloads", [power_payload(1, GENERATION, generation), power_payload(2, CAPACITY, capacity)])
@@ -123,7 +137,7 @@ def test_load_is_aligned_without_resampling(spark, landing, out):
 def test_forecasts_are_corrected_only_where_a_line_can_be_fitted(spark, landing, out):
     sides = {"Z1": [(10, 20, 30), (21, 41, 999)], "Z2": [(10, 10, 30), (11, 12, 13)]}
     payloads = [
-        power_payload(len(zone) * number + side, product, hydro(period("2023-12-31T22:00Z", "PT1H", *loads[side])), area=zone)
+        power_payload(2 * number + side, product, hydro(period("2023-12-31T22:00Z", "PT1H", *loads[side])), area=zone)
         for number, (zone, loads) in enumerate(sides.items())
         for side, product in enumerate([DAY_AHEAD_LOAD, ACTUAL_LOAD])
     ]
@@ -163,7 +177,9 @@ def test_rosters_are_read_at_any_depth(spark, landing):
 
 
 def frame(frame_id, day, labels, *cells):
-    return (frame_id, "X", date.fromisoformat(day), labels, [(at(day, number), row) for number, row in enumerate(cells)])
+    return (
+        frame_id, "X", date.fromisoformat(day), labels, [(at(day, number), row) for number, row in enumerate(cells)]
+    )
 
 
 def test_frames_are_vetted_and_melted(spark, landing, out):
@@ -184,7 +200,9 @@ def test_frames_are_vetted_and_melted(spark, landing, out):
         ("Wind", "Unknown", None),
         ("Wind", "Unknown", 2),
     ]
-    assert reported(out, "rejected_frames", "frame_id", "reason") == [("3", "error_text"), ("4", "no_labels"), ("5", "no_hours")]
+    assert reported(out, "rejected_frames", "frame_id", "reason") == [
+        ("3", "error_text"), ("4", "no_labels"), ("5", "no_hours")
+    ]
 
 
 def test_missing_days_are_filled_from_the_best_roster_of_their_month(spark, landing, out):
@@ -192,12 +210,18 @@ def test_missing_days_are_filled_from_the_best_roster_of_their_month(spark, land
         body = document(f"<RegisteredResource><name>{name}</name></RegisteredResource>")
         return power_payload(number, ROSTER, body, area="X", day=day)
 
-    rosters = [roster(1, "2024-01-03", "First"), roster(2, "2024-01-04", "Later"), roster(3, "2024-05-01", "Off the grid")]
+    rosters = [
+        roster(1, "2024-01-03", "First"), roster(2, "2024-01-04", "Later"), roster(3, "2024-05-01", "Off the grid")
+    ]
     landing.add("power_payloads", [*rosters, (4, "Elsewhere", *rosters[0][2:])])
-    landing.add("unit_frames", [frame(1, "2024-01-06", [["T", "G"], ["T", "G"]], ["1", "2"]), frame(2, "2024-02-10", None)])
+    landing.add(
+        "unit_frames", [frame(1, "2024-01-06", [["T", "G"], ["T", "G"]], ["1", "2"]), frame(2, "2024-02-10", None)]
+    )
     power.unit_generation_filled(spark, landing.dir, out, filler_hours=23)
     filled = power.unit_generation_filled(spark, landing.dir, out)
-    assert rows(filled.groupBy("generation_unit").count()) == [(None, 24 * (2 + 29)), ("First", 24 * 3), ("G", 2 + 24 * 25)]
+    assert rows(filled.groupBy("generation_unit").count()) == [
+        (None, 24 * (2 + 29)), ("First", 24 * 3), ("G", 2 + 24 * 25)
+    ]
     assert reported(out, "unit_generation_rows", "month", "rows") == [("2024-01", "722"), ("2024-02", "696")]
 
     export = f"{out}/unit_generation_filled.csv"

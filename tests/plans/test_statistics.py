@@ -60,7 +60,10 @@ def test_snapshots_are_saved_under_their_years_or_not_at_all(spark, landing, out
     assert rows(statistics.code_snapshots(spark, landing.dir, out)) == []
     assert not os.path.exists(out)
 
-    landing.add("lookup_docs", [("codes_at_2000-01-01", 'name,code\n"Ås, ""Ø""",0301'), ("codes_at_2024-01-01", "code,name\nx,B")])
+    landing.add(
+        "lookup_docs",
+        [("codes_at_2000-01-01", 'name,code\n"Ås, ""Ø""",0301'), ("codes_at_2024-01-01", "code,name\nx,B")],
+    )
     stacked = rows(statistics.code_snapshots(spark, landing.dir, out))
     assert stacked == [(None, "B", date(2024, 1, 1)), (301, 'Ås, "Ø"', date(2000, 1, 1))]
     assert os.listdir(out) == ["code_snapshots_2000_2024.csv"]
@@ -73,10 +76,14 @@ def test_a_centrality_code_must_be_an_integer(spark, landing):
 
 
 def test_population_is_harmonised_and_reconciled(spark, landing, out, caplog):
-    cells = [("03", "000", "7"), ("0301", "000", "7"), ("1001", "000", "0"), ("1005", "000", "."), ("1004", "105+", "2")]
+    cells = [
+        ("03", "000", "7"), ("0301", "000", "7"), ("1001", "000", "0"), ("1005", "000", "."), ("1004", "105+", "2")
+    ]
     cells += [("1005", "105+", "3"), ("1005", "all", "3"), ("0", "", "13")]
     landing.add("cube_cells", [population_cell(region, age, 2019, value) for region, age, value in cells])
-    landing.add("cube_cells", [population_cell("1006", "000", year, "2", part) for year in (2024, 2025) for part in "AB"])
+    landing.add(
+        "cube_cells", [population_cell("1006", "000", year, "2", part) for year in (2024, 2025) for part in "AB"]
+    )
     with caplog.at_level(logging.INFO, "skerry"):
         panel = statistics.population_by_age(spark, landing.dir, out)
     assert rows(panel) == [(2019, 301, 0, 7), (2019, 1004, 0, 0), (2019, 1004, 105, 5), (2024, 1004, 0, 4)]
@@ -95,11 +102,18 @@ def test_a_restart_reuses_finished_years_only(spark, landing, out):
     assert sizes == {"centrality_2020": "1", "code_snapshots": "0", "household_income": "1", "population_by_age": "2"}
 
     landing.add("cube_cells", [population_cell("1005", "002", year, "40") for year in (2018, 2019)])
-    assert rows(statistics.population_by_age(spark, landing.dir, out), "year", "population") == [(2018, 1), (2018, 2), (2019, 40)]
+    assert rows(statistics.population_by_age(spark, landing.dir, out), "year", "population") == [
+        (2018, 1), (2018, 2), (2019, 40)
+    ]
 
 
 def test_income_is_weighted_by_households(spark, landing):
-    pairs = {2001: ("100", "400", "300", "600"), 2002: ("100", ":", "300", "600"), 2003: ("100", ":", "300", "."), 2004: "0405"}
+    pairs = {
+        2001: ("100", "400", "300", "600"),
+        2002: ("100", ":", "300", "600"),
+        2003: ("100", ":", "300", "."),
+        2004: ("0", "400", "0", "600"),
+    }
     for year, values in pairs.items():
         landing.add("cube_cells", income_cells("1004", year, *values[:2]) + income_cells("1005", year, *values[2:]))
     landing.add("cube_cells", income_cells("1006", 2023, "1", "9") + income_cells("1004", 2001, "9", "9", kind="0001"))
@@ -111,7 +125,9 @@ def test_income_is_weighted_by_households(spark, landing):
         (2023, 1006, 1, 9),
     ]
     strict = statistics.household_income(spark, landing.dir, roll_back=True, matched_weights=True)
-    assert rows(strict.where("munid = 1004"), "year", "income") == [(2001, 550), (2002, 600), (2003, None), (2004, None), (2023, 9)]
+    assert rows(strict.where("munid = 1004"), "year", "income") == [
+        (2001, 550), (2002, 600), (2003, None), (2004, None), (2023, 9)
+    ]
 
 
 def test_a_repeated_income_cell_stops_the_pivot(spark, landing):
@@ -123,7 +139,9 @@ def test_a_repeated_income_cell_stops_the_pivot(spark, landing):
 def test_monthly_prices_are_written_in_date_order(spark, landing, out):
     landing.add("lookup_docs", [("08981", "08981,Tid,Maaned\r\n2.5,1921,01\r\n9,1920,90\r\n.,1920,12\r\n")])
     statistics.cpi_monthly(spark, landing.dir, out)
-    assert csv_rows(f"{out}/cpi_monthly.csv") == [{"date": "1920-12-01", "cpi": ""}, {"date": "1921-01-01", "cpi": "2.5"}]
+    assert csv_rows(f"{out}/cpi_monthly.csv") == [
+        {"date": "1920-12-01", "cpi": ""}, {"date": "1921-01-01", "cpi": "2.5"}
+    ]
 
 
 def land_national_cubes(landing, gdp_quarters, quarterly):

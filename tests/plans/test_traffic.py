@@ -26,7 +26,9 @@ def appended(records):
 
 
 def test_stations_are_numbered_across_pages_and_load_back(spark, landing, out):
-    retired = {"id": "A", "name": ' Bridge, "north" ', "operationalStatus": "RETIRED", "dataTimeSpan": {"firstData": MIDNIGHT}}
+    retired = {
+        "id": "A", "name": ' Bridge, "north" ', "operationalStatus": "RETIRED", "dataTimeSpan": {"firstData": MIDNIGHT}
+    }
     cycle = {"id": "B", "name": "", "trafficRegistrationType": "BICYCLE", "dataTimeSpan": {"firstData": "unknown"}}
     landing.add("registry_pages", [listing(90, cycle, None), (50, "traffic", '{"data": {'), listing(7, retired)])
     stations = traffic.traffic_stations(spark, landing.dir, out)
@@ -35,7 +37,9 @@ def test_stations_are_numbered_across_pages_and_load_back(spark, landing, out):
         (1, "B", "", None, True, False),
         (2, None, None, None, False, False),
     ]
-    assert_same_table(load_traffic_stations(spark, out), listed_points(read_table(spark, landing.dir, "registry_pages")))
+    assert_same_table(
+        load_traffic_stations(spark, out), listed_points(read_table(spark, landing.dir, "registry_pages"))
+    )
 
 
 def test_a_refresh_keeps_ids_also_when_repeated_in_another_order(spark, landing, out):
@@ -67,14 +71,21 @@ def test_pending_windows_are_neither_stored_nor_answered(spark, landing, out):
     landing.add("stations", [station(1), station(2, firsttime="2024-01-01T00:30Z", lasttime="2024-01-06T00:00Z")])
     landing.add("traffic_hours", appended([(1, hour(100), None, None), (1, None, 5, 1.0), (2, hour(100), 1, 1.0)]))
     tried = [(1, traffic_body(), 200, 2), (2, '{"errors": []}', 200, 3), (3, None, 500, 3), (3, None, 500, 3)]
-    landing.add("traffic_payloads", [traffic_payload(n, body, status, window=window) for n, body, status, window in tried])
+    landing.add(
+        "traffic_payloads", [traffic_payload(n, body, status, window=window) for n, body, status, window in tried]
+    )
     still_open = traffic.traffic_pending_windows(spark, landing.dir, out, as_of=hour(400))
-    assert rows(still_open, "id", "window_start", "attempts") == [(1, hour(0), 0), (1, hour(300), 2), (2, hour(100.5), 0)]
+    assert rows(still_open, "id", "window_start", "attempts") == [
+        (1, hour(0), 0), (1, hour(300), 2), (2, hour(100.5), 0)
+    ]
 
 
 def test_totals_are_loaded_once_per_request(spark, landing, out):
     body = traffic_body(node(MIDNIGHT, 40, 50.0), node(ONE_OCLOCK, 0), {"from": "junk", "total": None}, None)
-    landing.add("traffic_payloads", [traffic_payload(1, body), traffic_payload(1, body), traffic_payload(2, body[:-1], window=1)])
+    landing.add(
+        "traffic_payloads",
+        [traffic_payload(1, body), traffic_payload(1, body), traffic_payload(2, body[:-1], window=1)],
+    )
     expected = [(1, None, None, None), (1, None, None, None), (1, hour(0), 40, 0.5), (1, hour(1), 0, 1.0)]
     assert rows(traffic.traffic_hourly_totals(spark, landing.dir, out)) == expected
     assert rows(traffic.traffic_hourly_totals(spark, landing.dir, out)) == expected
@@ -99,7 +110,9 @@ def test_a_full_load_survives_a_stop_and_a_partial_run(spark, landing, out):
     body = traffic_body(node(MIDNIGHT, 4), node(ONE_OCLOCK, 6, bins={"[...,5.6)": 6}))
     landing.add("stations", [station(1), station(2)])
     answers = [(1, body, 1, 0), (2, traffic_body(), 1, 1), (3, body, 1, 5), (4, body, 2, 1)]
-    landing.add("traffic_payloads", [traffic_payload(n, text, station=s, window=window) for n, text, s, window in answers])
+    landing.add(
+        "traffic_payloads", [traffic_payload(n, text, station=s, window=window) for n, text, s, window in answers]
+    )
 
     def run(**options):
         return rows(traffic.traffic_full_load(spark, landing.dir, out, as_of=hour(200), **options))
@@ -112,7 +125,9 @@ def test_a_full_load_survives_a_stop_and_a_partial_run(spark, landing, out):
 
 
 def test_deduplication_accounts_for_every_row(spark, landing, out):
-    records = [(1, hour(0), 5, 1.0), (1, hour(0), None, 1.0), (1, hour(1), 7, None), (1, hour(1), 7, None), (1, None, 3, 1.0)]
+    records = [
+        (1, hour(0), 5, 1.0), (1, hour(0), None, 1.0), (1, hour(1), 7, None), (1, hour(1), 7, None), (1, None, 3, 1.0)
+    ]
     landing.add("traffic_hours", appended(records))
     cleaned = rows(traffic.traffic_hours_dedup(spark, landing.dir, out))
     assert cleaned == [(1, hour(0), None, 1.0, 2, True), (1, hour(1), 7, None, 2, False)]
@@ -125,7 +140,9 @@ def test_an_upsert_survives_a_stop_and_a_repeat(spark, landing, out):
     landing.add("traffic_payloads", [traffic_payload(5, body)])
     with stopped_at_commit(2):
         traffic.traffic_hours_upsert(spark, landing.dir, out)
-    expected = [(1, hour(-5000), 1, 1.0, "stored"), (1, hour(0), None, None, "replaced"), (1, hour(1), 7, 1.0, "inserted")]
+    expected = [
+        (1, hour(-5000), 1, 1.0, "stored"), (1, hour(0), None, None, "replaced"), (1, hour(1), 7, 1.0, "inserted")
+    ]
     assert rows(traffic.traffic_hours_upsert(spark, landing.dir, out)) == expected
 
     landing.add("traffic_payloads", [traffic_payload(4, traffic_body(node(ONE_OCLOCK, 99)), window=1)])
@@ -154,7 +171,9 @@ def test_the_day_the_clocks_change_is_complete_with_its_own_length(spark, landin
 
 def test_outages_and_fills_at_both_ends_of_a_span(spark, landing):
     volumes = {0: None, 2: 10, 3: None, 6: 30, 7: 0, 9: None}
-    landing.add("traffic_hours", appended([*((1, hour(n), v, 1.0) for n, v in volumes.items()), (2, hour(0), None, None)]))
+    landing.add(
+        "traffic_hours", appended([*((1, hour(n), v, 1.0) for n, v in volumes.items()), (2, hour(0), None, None)])
+    )
     outages = rows(traffic.traffic_outages(spark, landing.dir), "id", "first_hour", "hours", "absent_hours")
     assert outages == [(1, hour(0), 2, 1), (1, hour(3), 3, 2), (1, hour(8), 2, 1), (2, hour(0), 1, 0)]
     filled = [volume for _, _, volume, _ in rows(traffic.traffic_gap_interpolation(spark, landing.dir))]

@@ -29,13 +29,19 @@ CASES = {
 
 
 def test_every_response_gets_the_first_status_that_applies(spark, landing, out):
-    builders = {"traffic": traffic_payload, "air": air_payload, "power": lambda n, *rest: power_payload(n, GENERATION, *rest)}
+    builders = {
+        "traffic": traffic_payload, "air": air_payload, "power": lambda n, *rest: power_payload(n, GENERATION, *rest)
+    }
     cases = [(feed, number, *case) for feed, listed in CASES.items() for number, case in enumerate(listed)]
     for feed, number, http_status, body, *_ in cases:
         landing.add(f"{feed}_payloads", [builders[feed](number, body, http_status)] * 2)
 
-    assert rows(payload_triage(spark, landing.dir, out)) == sorted((feed, n, *result) for feed, n, _, _, *result in cases)
+    assert rows(payload_triage(spark, landing.dir, out)) == sorted(
+        (feed, n, *result) for feed, n, _, _, *result in cases
+    )
     quarantined = rows(spark.read.parquet(f"{out}/quarantine/responses.parquet"), "feed", "body", "status")
     assert quarantined == in_order((feed, body, status) for feed, _, _, body, status, _ in cases if status != "ok")
     counts = Counter((feed, status) for feed, *_, status, _ in cases)
-    assert reported(out, "payload_statuses", "feed", "status", "responses") == sorted((*k, str(n)) for k, n in counts.items())
+    assert reported(out, "payload_statuses", "feed", "status", "responses") == sorted(
+        (*k, str(n)) for k, n in counts.items()
+    )

@@ -27,20 +27,28 @@ def numbered(spark, texts):
 def test_json_is_well_formed_exactly_when_python_accepts_it(spark):
     whole = '{"a": [{"b": 1}, null, {"b": "x", "c": {}}], "d": "}"}'
     texts = [whole[:end] for end in range(len(whole) + 1)]
-    texts += [None, whole + "}", whole + whole, whole + " x", " [] ", "5", "null", "{'a': []}", '{"a": tru}', '{"a":[1,]}']
+    texts += [
+        None, whole + "}", whole + whole, whole + " x", " [] ", "5", "null", "{'a': []}", '{"a": tru}', '{"a":[1,]}'
+    ]
     read = with_json(numbered(spark, texts), F.col("body"), "STRUCT<a: ARRAY<STRUCT<b: INT>>>")
-    assert rows(read, "n", "body", "well_formed") == [(n, text, parses(json.loads, text)) for n, text in enumerate(texts)]
+    assert rows(read, "n", "body", "well_formed") == [
+        (n, text, parses(json.loads, text)) for n, text in enumerate(texts)
+    ]
 
 
 def test_a_json_value_of_the_wrong_type_loses_only_itself(spark):
-    read = with_json(numbered(spark, ['[{"b": 1}, {"b": "x"}, 7, {"b": []}, {"b": 5}]']), F.col("body"), "ARRAY<STRUCT<b: INT>>")
+    read = with_json(
+        numbered(spark, ['[{"b": 1}, {"b": "x"}, 7, {"b": []}, {"b": 5}]']), F.col("body"), "ARRAY<STRUCT<b: INT>>"
+    )
     assert rows(read, "document.b") == [([1, None, None, None, 5],)]
 
 
 def test_xml_is_well_formed_exactly_when_python_accepts_it(spark):
     whole = '<?xml version="1.0"?><!-- <x> --><g:Doc xmlns:g="u"><g:a k="v">1</g:a><b/></g:Doc >\n<!-- end -->'
     texts = [whole[:end] for end in range(len(whole) + 1)]
-    texts += [None, whole + "x", whole + whole, "<a>1</a><a>2</a>", "<a><a>1</a></a>", "<a/>", "<a/>x", "<a>&</a>", "<a></b>"]
+    texts += [
+        None, whole + "x", whole + whole, "<a>1</a><a>2</a>", "<a><a>1</a></a>", "<a/>", "<a/>x", "<a>&</a>", "<a></b>"
+    ]
     read = with_xml(numbered(spark, texts), F.col("body"), "a STRING")
     expected = [(n, text, parses(ElementTree.fromstring, text)) for n, text in enumerate(texts)]
     assert rows(read, "n", "body", "well_formed") == expected

@@ -47,6 +47,12 @@ def test_a_cube_is_read_by_header_from_plain_and_compressed_files(spark, tmp_pat
     ]
 
 
+def test_air_checkpoints_take_their_year_from_their_name(spark, tmp_path):
+    (tmp_path / "station_1234_2024.csv").write_text("id,time,value\n1234,2023-12-31 23:00:00+00:00,2.5\n")
+    expected = [(1234, 2024, None, at("2023-12-31T23"), 2.5, None)]
+    assert rows(landing.read_air_checkpoints(spark, str(tmp_path))) == expected
+
+
 def test_a_wide_table_of_units_melts_into_long_rows(spark):
     schema = "country STRING, datetime TIMESTAMP, `Hydro | Unit No. 1` DOUBLE, `Wind Actual Aggregated` STRING"
     frames = landing.frames_from_wide(table(spark, schema, [("X", at("2024-01-01"), 12.5, "n/a")]), F.lit(1))

@@ -6,7 +6,9 @@ from tests.support import rows
 
 def responses(spark, payload_id):
     cores = spark.sparkContext.defaultParallelism
-    return spark.range(300 * cores, numPartitions=cores).select(payload_id.alias("payload_id"), F.lit("{}").alias("body"))
+    return spark.range(300 * cores, numPartitions=cores).select(
+        payload_id.alias("payload_id"), F.lit("{}").alias("body")
+    )
 
 
 def test_evenly_split_bodies_are_not_shuffled(spark):

@@ -57,7 +57,7 @@ class TestAppendTables:
         assert os.path.exists(f"{out}/left/load=1") and rows(store.read("left")) == []
         self.load(store, [(1, "a")])
         assert rows(store.read("left")) == rows(store.read("right")) == [(1, "a")]
-        assert rows(spark.read.parquet(f"{out}/left"), "key", "value") == [(1, "a")]
+        assert sorted(os.listdir(f"{out}/left")) == ["load=1", "load=2"]
 
 
 class TestPartitionedTable:
@@ -72,9 +72,9 @@ class TestPartitionedTable:
         assert stored.merge(table(spark, PAIRS, [(21, "d")]), lambda old, new: old.union(new)) == ["1"]
         assert rows(stored.read()) == [(1, "a"), (2, "c"), (11, "b"), (21, "d")]
         assert stored.partitions()["2"] == before["2"]
-        assert stored.superseded() == [before["1"]]
+        assert stored.unused() == [before["1"]]
 
-    def test_an_uncommitted_write_is_invisible_and_leaves_nothing_behind(self, spark, stored):
+    def test_an_uncommitted_write_stays_invisible(self, spark, stored):
         with stopped_at_commit():
             stored.replace(table(spark, PAIRS, [(1, "half"), (3, "half")]))
         assert rows(stored.read()) == [(1, "a"), (2, "c"), (11, "b")]

@@ -46,7 +46,9 @@ def test_order_repeats_batches_and_stops_make_no_difference(spark, landing, out,
 
 def test_a_late_reading_joins_two_episodes_across_a_month(spark, landing, out):
     def arrive(*readings):
-        landing.add("air_hours", [(1, 2024, "PM10", at("2024-02-01", number), value, True) for number, value in readings])
+        landing.add(
+            "air_hours", [(1, 2024, "PM10", at("2024-02-01", number), value, True) for number, value in readings]
+        )
         return rows(streaming.stream_air_episodes(spark, landing.dir, out), "first_hour", "high_hours", "peak")
 
     apart = arrive((-9, 51.0), (-6, 51.0), (-3, 60.0), (0, 50.0), (3, 70.0), (6, 51.0), (10, 55.0))

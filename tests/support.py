@@ -133,6 +133,8 @@ def assert_same_table(actual: DataFrame, expected: pa.Table | DataFrame) -> None
     for name in found.column_names:
         if pa.types.is_floating(found[name].type):
             assert found[name].is_null().equals(wanted[name].is_null()), f"nulls differ in {name}"
-            np.testing.assert_allclose(found[name].to_numpy(), wanted[name].to_numpy(), rtol=1e-9, atol=1e-9, err_msg=name)
+            np.testing.assert_allclose(
+                found[name].to_numpy(), wanted[name].to_numpy(), rtol=1e-9, atol=1e-9, err_msg=name
+            )
         else:
             assert found[name].equals(wanted[name]), f"values differ in {name}"

@@ -13,7 +13,19 @@ def test_help_lists_every_job():
 
 def test_options_reach_the_job_and_its_result_is_exported(spark, landing, out):
     landing.add("stations", [station(4), station(9)])
-    main(["traffic_resume_from_index", landing.dir, out, "--start-index", "1", "--as-of", "2024-01-02", "--window-hours", "6"])
+    main(
+        [
+            "traffic_resume_from_index",
+            landing.dir,
+            out,
+            "--start-index",
+            "1",
+            "--as-of",
+            "2024-01-02",
+            "--window-hours",
+            "6",
+        ]
+    )
     expected = {"list_index": "1", "id": "9", "point_id": "P9", "windows": "4"}
     assert csv_rows(f"{out}/results/traffic_resume_from_index.csv") == [expected]
 
