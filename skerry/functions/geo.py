@@ -1,6 +1,7 @@
 """Places on a spherical Earth. A place is a struct of ``lat`` and ``lon`` in degrees and ``x``, ``y``, ``z`` in km."""
 
 import math
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -33,6 +34,11 @@ def great_circle_km(one: Column, other: Column) -> Column:
     return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.least(haversine, F.lit(1.0))))
 
 
+def length(offsets: Iterable[Column]) -> Column:
+    """The length of a straight line, from its extent along each axis."""
+    return F.sqrt(sum(offset * offset for offset in offsets))
+
+
 def chord_km(surface_km: float) -> float:
     """The straight-line distance between two places that lie ``surface_km`` apart."""
     return 2 * EARTH_RADIUS_KM * math.sin(min(surface_km / EARTH_RADIUS_KM, math.pi) / 2)

@@ -1,26 +1,33 @@
 """K-means on a column of numeric arrays."""
 
+from itertools import islice
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skerry.functions.aggregates import in_order_of
+from skerry.session import cached
 
-MAX_STARTS = 10
+FITS = 3
+MAX_STARTS = 20
 
 
 def assign_clusters(rows: DataFrame, vector: str, clusters: int) -> DataFrame:
-    """Add a ``cluster`` number from 0 on. A fit that leaves a cluster empty is started again from another seed."""
+    """Add a ``cluster`` number from 0 on, by the tightest of a few fits that leave no cluster empty."""
     possible = rows.select(vector).distinct().limit(clusters).count()
     if possible < 2:
         return rows.withColumn("cluster", F.lit(0))
     points = rows.withColumn("features", array_to_vector(F.col(vector)))
-    for seed in range(MAX_STARTS):
-        model = KMeans(predictionCol="cluster", k=possible, seed=seed, maxIter=50, tol=1e-5).fit(points)
-        if sum(size > 0 for size in model.summary.clusterSizes) == possible:
-            break
-    return model.transform(points).drop("features")
+    with cached(points):
+        kmeans = KMeans(predictionCol="cluster", k=possible, maxIter=50, tol=1e-5)
+        fits = (kmeans.setSeed(seed).fit(points) for seed in range(MAX_STARTS))
+        complete = (fit for fit in fits if sum(size > 0 for size in fit.summary.clusterSizes) == possible)
+        best = min(islice(complete, FITS), key=lambda fit: fit.summary.trainingCost, default=None)
+    if best is None:
+        raise RuntimeError(f"None of {MAX_STARTS} starts gave {possible} clusters")
+    return best.transform(points).drop("features")
 
 
 def cluster_means(members: DataFrame, vector: str) -> DataFrame:

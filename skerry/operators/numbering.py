@@ -23,3 +23,13 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 0
     sizes = dict(ranked.groupBy(partition).count().collect())
     offsets = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=start)
     return ranked.withColumn(name, F.get(F.lit(list(offsets)), partition) + F.col(name) % 2**POSITION_BITS)
+
+
+def number_lines(scan: DataFrame, name: str) -> DataFrame:
+    """Number the rows of a file scan from 1, by file name and position, however the files were split."""
+    order = {
+        "_file": F.col("_metadata.file_path"),
+        "_split": F.col("_metadata.file_block_start"),
+        "_row": F.monotonically_increasing_id(),
+    }
+    return number_rows(scan.withColumns(order), list(order), name, start=1).select(name, *scan.columns)

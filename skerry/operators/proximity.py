@@ -1,17 +1,15 @@
 """The nearest site and the number of sites within a radius: exact, and without comparing all pairs in a town.
 
 Sites are put in a grid of cubes, and each probe visits the at most eight cubes that its radius can reach. A cube with
-few sites is compared site by site. A crowded one is divided: parts out of reach are dropped, parts wholly within
-reach are counted at once, and only parts on the rim or close enough to hold the nearest site are visited further.
+few sites is compared site by site. A crowded one is divided into parts. For the count, parts wholly within reach are
+added at once and only those on the rim are visited further. For the nearest site, only parts that come closer than
+the far side of every other part are.
 """
 
-from collections.abc import Sequence
-from itertools import product
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skerry.functions.geo import AXES, chord_km, great_circle_km, is_placed, place
+from skerry.functions.geo import AXES, chord_km, great_circle_km, is_placed, length, place
 from skerry.operators.reshape import stack
 from skerry.session import materialize
 
@@ -22,41 +20,39 @@ DIVISIONS = 4
 MARGIN_KM = 1e-6
 
 
-def _cube(spot: Column, side: float, shift: Sequence[float] = (0, 0, 0)) -> Column:
-    return F.struct(*[F.floor((spot[axis] + by) / side).alias(axis) for axis, by in zip(AXES, shift, strict=True)])
+def _cube(side: float) -> Column:
+    return F.struct(*[F.floor(F.col("site")[axis] / side).alias(axis) for axis in AXES])
 
 
-def _compare(visits: DataFrame, sites: DataFrame, radius_km: float) -> DataFrame:
-    """The sites within the radius in each visited cube; those of a cube that is ``counted`` add nothing again."""
-    return (
-        visits.join(sites, "cube")
-        .withColumn("km", great_circle_km(F.col("probe"), F.col("site")))
-        .where(F.col("km") <= radius_km)
-        .select("probe", F.when(~F.col("counted"), F.col("sites")).alias("sites"), F.struct("km", "id").alias("match"))
-    )
+def _first_visits(probes: DataFrame, side: float, reach: float) -> DataFrame:
+    for axis in AXES:
+        ends = (F.floor((F.col("probe")[axis] + shift) / side) for shift in (-reach - MARGIN_KM, reach + MARGIN_KM))
+        probes = probes.withColumn(axis, F.explode(F.sequence(*ends)))
+    return probes.select("probe", F.struct(*AXES).alias("cube"))
+
 
+def _sites_within(visits: DataFrame, sites: DataFrame, radius_km: float) -> DataFrame:
+    """The sites within the radius in each visited cube. The straight line decides all but the closest cases."""
+    probe, site = F.col("probe"), F.col("site")
+    excess = length(probe[axis] - site[axis] for axis in AXES) - chord_km(radius_km)
+    within = F.when(F.abs(excess) > MARGIN_KM, excess < 0).otherwise(great_circle_km(probe, site) <= radius_km)
+    return visits.join(sites, "cube").where(within)
 
-def _divide(visits: DataFrame, sites: DataFrame, side: float, reach: float) -> DataFrame:
-    """Each ``part`` of a cube that a probe can reach: is it ``inside`` the radius, and ``may_be_nearest``."""
-    parts = sites.groupBy("cube", _cube(F.col("site"), side).alias("part")).agg(
+
+def _parts_within(visits: DataFrame, sites: DataFrame, side: float, reach: float) -> DataFrame:
+    """The parts of each visited cube that are within reach, with the least and greatest distance to their sites."""
+    parts = sites.groupBy("cube", _cube(side).alias("part")).agg(
         F.sum("sites").alias("sites"),
         F.struct(*[F.min(f"site.{axis}").alias(axis) for axis in AXES]).alias("low"),
         F.struct(*[F.max(f"site.{axis}").alias(axis) for axis in AXES]).alias("high"),
     )
     gaps = [(F.col("low")[axis] - F.col("probe")[axis], F.col("probe")[axis] - F.col("high")[axis]) for axis in AXES]
-    near = F.sqrt(sum(F.greatest(*gap, F.lit(0.0)) ** 2 for gap in gaps)) - MARGIN_KM
-    far = F.sqrt(sum(F.least(*gap) ** 2 for gap in gaps)) + MARGIN_KM
+    near = length(F.greatest(*gap, F.lit(0.0)) for gap in gaps) - MARGIN_KM
+    far = length(F.least(*gap) for gap in gaps) + MARGIN_KM
     return (
         visits.join(parts, "cube")
-        .where(near <= reach)
-        .select(
-            "probe",
-            "part",
-            "sites",
-            "counted",
-            (far <= reach).alias("inside"),
-            (near <= F.min(far).over(Window.partitionBy("probe.lat", "probe.lon"))).alias("may_be_nearest"),
-        )
+        .select("probe", F.col("part").alias("cube"), "sites", near.alias("near"), far.alias("far"))
+        .where(F.col("near") <= reach)
     )
 
 
@@ -68,32 +64,30 @@ def nearest_within(probes: DataFrame, sites: DataFrame, radius_km: float, crowd:
     spot, placed = place(F.col("lat"), F.col("lon")), is_placed(F.col("lat"), F.col("lon"))
     reach = chord_km(radius_km)
     side = 2 * (reach + 2 * MARGIN_KM)
-    shifts = product((-reach - MARGIN_KM, reach + MARGIN_KM), repeat=3)
-    corners = [_cube(F.col("probe"), side, shift) for shift in shifts]
-    visits = (
-        probes.where(placed)
-        .select(spot.alias("probe"))
-        .distinct()
-        .select("probe", F.explode(F.array_distinct(F.array(*corners))).alias("cube"), F.lit(False).alias("counted"))
-    )
+    counting = seeking = _first_visits(probes.where(placed).select(spot.alias("probe")).distinct(), side, reach)
     sites = sites.where(placed).groupBy(spot.alias("site")).agg(F.min("id").alias("id"), F.count("*").alias("sites"))
+    by_probe = ["probe.lat", "probe.lon"]
 
-    found = []
+    counted, candidates = [], []
     while True:
-        sites = materialize(sites.withColumn("cube", _cube(F.col("site"), side)))
+        sites = materialize(sites.withColumn("cube", _cube(side)))
         crowded = sites.groupBy("cube").count().where(F.col("count") > crowd)
-        if side < MARGIN_KM or crowded.isEmpty():
-            found.append(_compare(visits, sites, radius_km))
+        finished = side < MARGIN_KM or crowded.isEmpty()
+        sparse = sites if finished else sites.join(crowded, "cube", "left_anti")
+        counted.append(_sites_within(counting, sparse, radius_km))
+        candidates.append(_sites_within(seeking, sparse, radius_km))
+        if finished:
             break
-        found.append(_compare(visits, sites.join(crowded, "cube", "left_anti"), radius_km))
+
         sites, side = sites.join(crowded, "cube", "left_semi"), side / DIVISIONS
-        parts = materialize(_divide(visits, sites, side, reach))
-        found.append(parts.where(F.col("inside") & ~F.col("counted")).select("probe", "sites"))
-        undecided = parts.where(~F.col("inside") | F.col("may_be_nearest"))
-        visits = undecided.select("probe", F.col("part").alias("cube"), F.col("inside").alias("counted"))
-
-    best = F.min("match")
-    matches = stack(found).groupBy("probe.lat", "probe.lon").agg(
-        best["id"].alias("nearest_id"), best["km"].alias("distance_km"), F.sum("sites").alias("nearby")
-    )
-    return probes.join(matches, ["lat", "lon"], "left").fillna({"nearby": 0})
+        parts = _parts_within(counting, sites, side, reach)
+        counted.append(parts.where(F.col("far") <= reach))
+        counting = materialize(parts.where(F.col("far") > reach).select("probe", "cube"))
+        parts = _parts_within(seeking, sites, side, reach)
+        parts = parts.withColumn("bound", F.min("far").over(Window.partitionBy(*by_probe)))
+        seeking = materialize(parts.where(F.col("near") <= F.col("bound")).select("probe", "cube"))
+
+    best = F.min(F.struct(great_circle_km(F.col("probe"), F.col("site")).alias("km"), "id"))
+    nearest = stack(candidates).groupBy(*by_probe).agg(best["id"].alias("nearest_id"), best["km"].alias("distance_km"))
+    counts = stack(counted).groupBy(*by_probe).agg(F.sum("sites").alias("nearby"))
+    return probes.join(nearest, ["lat", "lon"], "left").join(counts, ["lat", "lon"], "left").fillna({"nearby": 0})

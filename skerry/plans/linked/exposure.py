@@ -12,7 +12,7 @@ from skerry.operators.reshape import stack
 from skerry.plans.air.readings import hourly_values
 from skerry.plans.statistics.codes import anchor_codes, centrality_classes, municipality_code
 from skerry.plans.statistics.population import harmonise, municipal_cells
-from skerry.plans.traffic.hours import full_hours, is_full, last_versions
+from skerry.plans.traffic.hours import full_hours, is_full, last_measures
 from skerry.plans.traffic.stations import counts_vehicles
 from skerry.session import materialize
 from skerry.sources.tables import read_table
@@ -43,7 +43,7 @@ def counter_hours(spark: SparkSession, data_dir: str, matches: DataFrame) -> Dat
     """``id``, ``time`` and ``volume`` of the full hours at the matched counters; all others are left out first."""
     used = matches.select(F.col("traffic_id").alias("id"))
     appended = read_table(spark, data_dir, "traffic_hours").join(used, "id", "left_semi")
-    return last_versions(appended).where(is_full()).select("id", "time", "volume")
+    return last_measures(appended).where(is_full()).select("id", "time", "volume")
 
 
 def air_traffic_correlation(
@@ -51,16 +51,19 @@ def air_traffic_correlation(
 ) -> DataFrame:
     """Correlate each pollutant with the volume at the nearest counter in the same hour and the hours before."""
     matches = matched_counters(spark, data_dir, radius_km)
+    lag, lags = F.col("lag_hours"), list(range(max_lag + 1))
     delayed = (
         counter_hours(spark, data_dir, matches)
-        .withColumnRenamed("id", "traffic_id")
-        .withColumn("lag_hours", F.explode(F.sequence(F.lit(0), F.lit(max_lag))))
-        .withColumn("time", add_hours(F.col("time"), F.col("lag_hours")))
+        .withColumn("lag_hours", F.explode(F.lit(lags)))
+        .groupBy(F.col("id").alias("traffic_id"), add_hours(F.col("time"), lag).alias("time"))
+        .agg(F.array(*[F.max(F.when(lag == hours, F.col("volume"))) for hours in lags]).alias("volumes"))
     )
     return (
         hourly_values(spark, data_dir)
         .join(matches, "id")
         .join(shuffled(delayed), ["traffic_id", "time"])
+        .select("*", F.posexplode("volumes").alias("lag_hours", "volume"))
+        .where(F.col("volume").isNotNull())
         .groupBy(F.col("id").alias("air_id"), "component", "lag_hours", "traffic_id")
         .agg(
             F.count("*").alias("pairs"),

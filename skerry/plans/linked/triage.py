@@ -45,7 +45,7 @@ def classify_power(payloads: DataFrame) -> DataFrame:
     """Market responses, whose records are resources or points. An acknowledgement says that there is no data."""
     body = F.col("body")
     is_roster = F.col("document_type") == ROSTER_DOCUMENT
-    records = F.when(is_roster, count_elements(body, "RegisteredResource")).otherwise(count_elements(body, "Point"))
+    records = F.when(is_roster, count_elements(body, "RegisteredResource")).otherwise(F.col("points"))
     declined = F.col("http_status").isin(200, 400) & body.contains(ACKNOWLEDGEMENT)
     return _classify(payloads, check_market(payloads), records, declined)
 

@@ -24,14 +24,18 @@ def last_versions(appended: DataFrame, *more: Column) -> DataFrame:
     return latest_values(appended.where(F.col("time").isNotNull()), STATION_HOUR, "line_no", MEASURES, *more)
 
 
-def counted_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last version of each stored station-hour, for jobs that go on to regroup the hours."""
+def last_measures(appended: DataFrame) -> DataFrame:
+    """The measures of ``last_versions`` from a smaller shuffle, for jobs that go on to regroup the hours."""
 
     def last(measure: str, in_hour: Column) -> Column:
         return F.max_by(measure, F.when(in_hour, F.col("line_no")))
 
-    aggregates = {measure: partial(last, measure) for measure in MEASURES}
-    return per_instant(read_table(spark, data_dir, "traffic_hours"), ["id"], "time", aggregates, pack=6)
+    return per_instant(appended, ["id"], "time", {measure: partial(last, measure) for measure in MEASURES}, pack=6)
+
+
+def counted_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored hourly totals, each station-hour once."""
+    return last_measures(read_table(spark, data_dir, "traffic_hours"))
 
 
 def is_full() -> Column:

@@ -67,11 +67,15 @@ def with_xml(rows: DataFrame, text: Column, fields: str) -> DataFrame:
     )
 
 
+def markup(xml: Column) -> Column:
+    """A well-formed document without the comments, CDATA and instructions in which text can look like tags."""
+    has_opaque = xml.contains("<!") | (F.locate("<?", xml, 2) > 0)
+    return F.when(has_opaque, F.regexp_replace(xml, f"(?s){XML_OPAQUE}", "")).otherwise(xml)
+
+
 def count_elements(xml: Column, name: str) -> Column:
     """How many elements of a local name a well-formed document holds, at any depth."""
-    has_opaque = xml.contains("<!") | (F.locate("<?", xml, 2) > 0)
-    markup = F.when(has_opaque, F.regexp_replace(xml, f"(?s){XML_OPAQUE}", "")).otherwise(xml)
-    return F.regexp_count(markup, F.lit(rf"<{XML_PREFIX}{name}[\s/>]"))
+    return F.regexp_count(markup(xml), F.lit(rf"<{XML_PREFIX}{name}[\s/>]"))
 
 
 def csv_fields(record: Column) -> Column:

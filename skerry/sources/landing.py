@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from skerry.functions.instants import parse_instant, utc_date
 from skerry.functions.numbers import parse_integer, parse_number, require_integer
 from skerry.operators.execution import evaluate_once
-from skerry.operators.numbering import number_rows
+from skerry.operators.numbering import number_lines
 from skerry.sources.csv_files import read_by_header
 from skerry.sources.tables import SCHEMAS
 
@@ -28,16 +28,6 @@ CHANGE_COLUMNS = {
 }
 
 
-def _numbered_in_file_order(scan: DataFrame, name: str) -> DataFrame:
-    """Number the rows of a file scan from 1, by file name and then by position, however the files were split."""
-    order = {
-        "_file": F.col("_metadata.file_path"),
-        "_split": F.col("_metadata.file_block_start"),
-        "_row": F.monotonically_increasing_id(),
-    }
-    return number_rows(scan.withColumns(order), list(order), name, start=1).select(name, *scan.columns)
-
-
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
     """Whole files as ``lookup_docs``, each named after its file without the extension."""
     name = F.regexp_replace("_metadata.file_name", r"\.[^.]*\z", "")
@@ -46,29 +36,25 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """An appended text file as ``length_lines``."""
-    return _numbered_in_file_order(spark.read.text(path), "line_no").withColumnRenamed("value", "line")
+    return number_lines(spark.read.text(path), "line_no").withColumnRenamed("value", "line")
 
 
 def read_hourly_totals(spark: SparkSession, path: str) -> DataFrame:
     """An appended file of ``id,time,volume,coverage`` as ``traffic_hours``, without its header and broken lines."""
     fields = F.col("fields")
-    return (
-        evaluate_once(read_lines(spark, path), "fields", F.split("line", ","))
-        .where(F.size(fields) == 4)
-        .select(
-            "line_no",
-            parse_integer(fields[0]).alias("id"),
-            parse_instant(fields[1]).alias("time"),
-            parse_integer(fields[2]).alias("volume"),
-            parse_number(fields[3]).alias("coverage"),
-        )
-        .where(F.col("id").isNotNull())
+    typed = evaluate_once(read_lines(spark, path), "fields", F.split("line", ",")).select(
+        "line_no",
+        F.when(F.size(fields) == 4, parse_integer(fields[0])).alias("id"),
+        parse_instant(F.get(fields, 1)).alias("time"),
+        parse_integer(F.get(fields, 2)).alias("volume"),
+        parse_number(F.get(fields, 3)).alias("coverage"),
     )
+    return typed.where(F.col("id").isNotNull())
 
 
 def read_change_log(spark: SparkSession, path: str) -> DataFrame:
     """The provider's CSV of municipality changes as ``code_changes``. Codes stay text and keep their leading zeros."""
-    changes = _numbered_in_file_order(spark.read.csv(path, header=True, escape='"'), "seq")
+    changes = number_lines(spark.read.csv(path, header=True, escape='"'), "seq")
     return changes.select("seq", *[F.col(header).alias(name) for header, name in CHANGE_COLUMNS.items()])
 
 

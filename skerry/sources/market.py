@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from skerry.functions.instants import add_minutes, parse_instant
 from skerry.functions.numbers import parse_integer, parse_number
 from skerry.operators.execution import evaluate_once
-from skerry.sources.documents import with_xml
+from skerry.sources.documents import count_elements, markup, with_xml
 from skerry.sources.responses import delivered_body
 
 REQUEST = ["area", "document_type", "process_type", "period_start", "period_end"]
@@ -48,21 +48,24 @@ def is_product(*products: tuple[str, str]) -> Column:
     return reduce(or_, [(document == codes[0]) & (process == codes[1]) for codes in products])
 
 
+def _read_xml(payloads: DataFrame, fields: str) -> DataFrame:
+    shortened = evaluate_once(payloads, "xml", F.regexp_replace(delivered_body(), _PLAIN_POINT, f"{_MARK}$2 $3;"))
+    return with_xml(shortened, F.col("xml"), fields).withColumnRenamed("well_formed", "usable")
+
+
 def parse_market(payloads: DataFrame, *products: tuple[str, str]) -> DataFrame:
     """The responses for some products, with ``usable`` and their ``series``; an acknowledgement has none."""
-    shortened = F.regexp_replace(delivered_body(), _PLAIN_POINT, f"{_MARK}$2 $3;")
-    wanted = evaluate_once(payloads.where(is_product(*products)), "xml", shortened)
-    return with_xml(wanted, F.col("xml"), SERIES_SCHEMA).select(
-        *payloads.columns,
-        F.col("well_formed").alias("usable"),
-        F.when(F.col("root") != ACKNOWLEDGEMENT, F.col("document.TimeSeries")).alias("series"),
-    )
+    series = F.when(F.col("root") != ACKNOWLEDGEMENT, F.col("document.TimeSeries"))
+    documents = _read_xml(payloads.where(is_product(*products)), SERIES_SCHEMA)
+    return documents.select(*payloads.columns, "usable", series.alias("series"))
 
 
 def check_market(payloads: DataFrame) -> DataFrame:
-    """Any market responses with ``usable`` and the name of their ``root``, at a fraction of the cost of parsing."""
-    checked = with_xml(payloads, delivered_body(), "mRID STRING")
-    return checked.drop("document").withColumnRenamed("well_formed", "usable")
+    """Any market responses with ``usable``, the name of their ``root`` and their number of ``points``, good or bad."""
+    xml = F.col("xml")
+    shortened = F.regexp_count(markup(xml), F.lit(rf"{_MARK}\d"))
+    points = count_elements(xml, "Point") + shortened
+    return _read_xml(payloads, "mRID STRING").select(*payloads.columns, "usable", "root", points.alias("points"))
 
 
 def step_minutes(resolution: Column) -> Column:

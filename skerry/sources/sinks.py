@@ -2,8 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 log = logging.getLogger(__name__)
@@ -50,11 +49,8 @@ def publish(rows: DataFrame, out_dir: str, name: str) -> DataFrame:
     return table
 
 
-def report(rows: DataFrame, out_dir: str, name: str) -> int:
-    """Write findings to ``reports/<name>.csv``, log how many there are and return that number."""
-    written = Observation()
-    path = f"{out_dir}/reports/{name}.csv"
-    csv_writer(rows.observe(written, F.count("*").alias("rows"))).save(path)
-    count = written.get["rows"]
-    log.info("%s: %d rows in %s", name, count, path)
-    return count
+def report(rows: DataFrame, out_dir: str, name: str) -> None:
+    """Write findings to ``reports/<name>.csv``, and log how many there are."""
+    written = save_csv(rows, out_dir, f"reports/{name}")
+    if log.isEnabledFor(logging.INFO):
+        log.info("%d rows in %s/reports/%s.csv", written.count(), out_dir, name)

@@ -1,5 +1,6 @@
 """Sinks and incremental tables."""
 
+import logging
 import os
 
 import pytest
@@ -27,9 +28,11 @@ def test_publishing_replaces_the_table_and_its_export_and_nothing_else(spark, ou
     assert os.path.exists(f"{out}/other.parquet")
 
 
-def test_a_report_counts_its_rows_also_if_there_are_none(spark, out):
-    assert report(spark.range(3), out, "some") == 3
-    assert report(spark.range(3).join(spark.range(3).distinct(), "id", "left_anti"), out, "none") == 0
+def test_a_report_logs_its_size(spark, out, caplog):
+    with caplog.at_level(logging.INFO, "skerry"):
+        report(spark.range(3), out, "some")
+        report(spark.range(0), out, "none")
+    assert caplog.messages == [f"3 rows in {out}/reports/some.csv", f"0 rows in {out}/reports/none.csv"]
 
 
 class TestAppendTables:
