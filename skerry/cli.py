@@ -1,4 +1,4 @@
-"""The command line: one command per job, with an option for each of the job's plain parameters."""
+"""The command line: a command per job, with an option for each of its plain parameters, and one to import files."""
 
 import argparse
 import inspect
@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from skerry.jobs import JOBS
 from skerry.session import get_session
+from skerry.sources import landing
 from skerry.sources.sinks import publish
 from skerry.streaming.runner import Pace
 
@@ -19,7 +20,16 @@ def _instant(text: str) -> datetime:
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
-READERS = {int: int, float: float, str: str, date: date.fromisoformat, datetime: _instant}
+OPTION_TYPES = {int: int, float: float, str: str, date: date.fromisoformat, datetime: _instant}
+FILE_READERS = {
+    "air_hours": landing.read_air_checkpoints,
+    "code_changes": landing.read_change_log,
+    "cube_cells": landing.read_cubes,
+    "length_lines": landing.read_lines,
+    "lookup_docs": landing.read_documents,
+    "stations": landing.read_stations,
+    "traffic_hours": landing.read_hourly_totals,
+}
 
 
 def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
@@ -29,14 +39,18 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     elif isinstance(default, Pace):
         command.add_argument("--max-files", type=int, default=default.max_files, help="the most files in one batch")
         command.add_argument("--poll", help='keep running, and look for files at an interval such as "5 minutes"')
-    elif type(default) in READERS:
-        command.add_argument(flag, type=READERS[type(default)], default=default, help="default: %(default)s")
+    elif type(default) in OPTION_TYPES:
+        command.add_argument(flag, type=OPTION_TYPES[type(default)], default=default, help="default: %(default)s")
 
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all commands."""
     parser = argparse.ArgumentParser(prog="skerry", description="Turn landed public-data feeds into tidy tables.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
+    command = commands.add_parser("import", help="Create a landed table from downloaded files.")
+    command.add_argument("table", choices=FILE_READERS)
+    command.add_argument("source", help="the file or folder to read")
+    command.add_argument("data_dir", help="the data folder, which must not hold this table yet")
     for name, job in JOBS.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
@@ -48,18 +62,30 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job. The result of a job that maintains no tables of its own is always exported."""
-    options = vars(build_parser().parse_args(arguments))
-    name, data_dir, out_dir, export = (options.pop(key) for key in ("job", "data_dir", "out_dir", "export"))
+def import_files(spark: SparkSession, table: str, source: str, data_dir: str) -> None:
+    """Create one landed table."""
+    FILE_READERS[table](spark, source).write.parquet(f"{data_dir}/{table}.parquet")
+
+
+def run_job(spark: SparkSession, name: str, data_dir: str, out_dir: str, export: bool, **options) -> None:
+    """Run one job and show its first rows. The result of a job that writes nothing itself is always exported."""
     if "poll" in options:
         options["pace"] = Pace(options.pop("max_files"), options.pop("poll"))
     if "out_dir" in inspect.signature(JOBS[name]).parameters:
         options["out_dir"] = out_dir
-
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("skerry").setLevel(logging.INFO)
-    result = JOBS[name](SparkSession.getActiveSession() or get_session(), data_dir, **options)
+    result = JOBS[name](spark, data_dir, **options)
     if export or "out_dir" not in options:
         result = publish(result, out_dir, f"results/{name}")
     result.show()
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Carry out one command."""
+    options = vars(build_parser().parse_args(arguments))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("skerry").setLevel(logging.INFO)
+    spark = SparkSession.getActiveSession() or get_session()
+    if (name := options.pop("job")) == "import":
+        import_files(spark, **options)
+    else:
+        run_job(spark, name, **options)

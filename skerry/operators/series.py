@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from skerry.operators.execution import broadcast_if_small
 from skerry.operators.reshape import stack
+from skerry.session import materialize
 
 BLOCK = 4_096
 
@@ -72,7 +73,8 @@ def as_of_join(left: DataFrame, right: DataFrame, keys: Sequence[str], position:
     """
     values = [column for column in right.columns if column not in (*keys, position)]
     here, since, until = F.col(position), F.col("_since"), F.col("_next._since") - 1
-    spans = look_back(right.withColumnRenamed(position, "_since"), keys, -since, ["_since"], "_next", block=block)
+    changes = materialize(right.withColumnRenamed(position, "_since"))
+    spans = look_back(changes, keys, -since, ["_since"], "_next", block=block)
     blocks = F.sequence(_block_of(since, block), _block_of(F.coalesce(until, since), block))
     pieces = broadcast_if_small(spans.withColumn("_block", F.explode(blocks)))
     final = pieces.where(until.isNull()).select(*keys, F.col("_block").alias("_final"))

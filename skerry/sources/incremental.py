@@ -7,6 +7,7 @@ through their class. Nothing is ever changed or removed. A table expects one wri
 import re
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -73,8 +74,8 @@ class AppendTables:
 class PartitionedTable:
     """A table that changes by replacing whole partitions, all those of one write at once.
 
-    ``partition`` computes a row's partition: a date, a number or another plain name that is never null. The table
-    consists of the newest committed copy of each partition. A partition is divided into files by ``series``.
+    ``partition`` computes a row's partition, which must not be null. The table consists of the newest committed copy of
+    each partition. A partition is divided into files by the column ``series``.
     """
 
     spark: SparkSession
@@ -89,7 +90,8 @@ class PartitionedTable:
     def partitions(self) -> dict[str, str]:
         """The folder that holds each partition now, by partition name."""
         committed = _committed_loads(self.spark, self.folder)
-        return {path.rpartition("/part=")[2]: path for path in self._copies() if _load_number(path) in committed}
+        copies = (path for path in self._copies() if _load_number(path) in committed)
+        return {unquote(path.rpartition("/part=")[2]): path for path in copies}
 
     def unused(self) -> list[str]:
         """The folders that were replaced or never committed, which a retention policy may expire between runs."""

@@ -7,7 +7,9 @@ from skerry.functions.instants import parse_instant, utc_date
 from skerry.functions.numbers import parse_integer, parse_number, require_integer
 from skerry.operators.execution import evaluate_once
 from skerry.operators.numbering import number_lines
+from skerry.operators.reshape import conform, empty_table, stack
 from skerry.sources.csv_files import read_by_header
+from skerry.sources.files import glob
 from skerry.sources.tables import SCHEMAS
 
 # The providers' header names, with the landed columns that they fill.
@@ -26,6 +28,16 @@ CHANGE_COLUMNS = {
     "newName": "new_name",
     "changeOccurred": "change_occurred",
 }
+AIR_STATION_COLUMNS = {
+    "id": "id",
+    "eoi": "point_id",
+    "station": "name",
+    "type": "kind",
+    "latitude": "lat",
+    "longitude": "lon",
+    "first_measurement": "firsttime",
+    "last_measurement": "lasttime",
+}
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
@@ -68,6 +80,12 @@ def read_cube(spark: SparkSession, folder: str, table_id: str) -> DataFrame:
     )
 
 
+def read_cubes(spark: SparkSession, folder: str) -> DataFrame:
+    """All cubes in a folder that has one subfolder for each, named after it."""
+    cubes = (read_cube(spark, path, path.rpartition("/")[2]) for path in glob(spark, f"{folder}/[0-9]*"))
+    return stack([empty_table(spark, SCHEMAS["cube_cells"]), *cubes])
+
+
 def read_air_checkpoints(spark: SparkSession, folder: str) -> DataFrame:
     """CSV checkpoints of one station-year each, whose names end in the year, as ``air_hours``."""
     readings = read_by_header(spark, folder, f"{SCHEMAS['air_hours']}, file_name STRING")
@@ -75,6 +93,27 @@ def read_air_checkpoints(spark: SparkSession, folder: str) -> DataFrame:
     return readings.withColumn("year", year).drop("file_name")
 
 
+def read_stations(spark: SparkSession, folder: str) -> DataFrame:
+    """The CSV tables of ``traffic_stations`` and ``air_stations`` in an output folder as ``stations``.
+
+    This is how a first download gets its station list. The two networks must not share ids.
+    """
+    traffic = read_by_header(
+        spark, f"{folder}/traffic_stations.csv", f"{SCHEMAS['stations']}, lasthour STRING, bike BOOLEAN"
+    )
+    air = read_by_header(
+        spark, f"{folder}/air_stations.csv", ", ".join(f"{name} STRING" for name in AIR_STATION_COLUMNS)
+    )
+    kind = F.when(F.col("bike"), "BICYCLE").otherwise("VEHICLE")
+    networks = [
+        traffic.withColumns({"network": F.lit("traffic"), "kind": kind, "lasttime": F.col("lasthour")}).withColumn(
+            "municipality", F.lpad("municipality", 4, "0")
+        ),
+        air.withColumnsRenamed(AIR_STATION_COLUMNS).withColumn("network", F.lit("air")),
+    ]
+    return stack(conform(network, SCHEMAS["stations"]) for network in networks)
+
+
 def frames_from_wide(wide: DataFrame, frame_id: Column) -> DataFrame:
     """A table of ``country``, ``datetime`` and one column per unit, such as ``Hydro | G1``, as ``unit_frames``."""
     labels = [name for name in wide.columns if name not in ("country", "datetime")]

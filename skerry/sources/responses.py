@@ -26,7 +26,7 @@ def balanced(payloads: DataFrame) -> DataFrame:
     and their copies dropped on the way.
     """
     splits = payloads.groupBy(F.spark_partition_id()).agg(
-        F.count("*").alias("rows"), F.approx_count_distinct("payload_id").alias("ids")
+        F.count("*").alias("rows"), F.hll_sketch_estimate(F.hll_sketch_agg("payload_id")).alias("ids")
     )
     largest, rows, ids = splits.agg(F.max("rows"), F.sum("rows"), F.sum("ids")).first()
     cores = payloads.sparkSession.sparkContext.defaultParallelism

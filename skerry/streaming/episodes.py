@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from skerry.functions.instants import add_hours, hour_number, hour_start, utc_month
 from skerry.functions.numbers import is_finite
+from skerry.operators.execution import broadcast_if_small
 from skerry.operators.series import runs
-from skerry.session import materialize, output_folder
+from skerry.session import output_folder
 from skerry.sources.incremental import PartitionedTable
 from skerry.streaming.runner import UNTIL_DRAINED, Pace, follow
 
@@ -38,7 +39,7 @@ def revise_episodes(stored: DataFrame, changed: DataFrame, high_hours: DataFrame
     since, until = F.col("since"), F.col("until")
     marked = stored.join(changed, "id", "left")
     stale = ((F.col("last_hour") >= since) & (F.col("first_hour") <= until)).eqNullSafe(True)
-    stretches = materialize(
+    stretches = broadcast_if_small(
         changed.union(marked.where(stale).select("id", "first_hour", "last_hour"))
         .groupBy("id")
         .agg(F.min(since).alias("since"), F.max(until).alias("until"))

@@ -1,9 +1,12 @@
+import json
+
 import pytest
 
 from skerry.cli import build_parser, main
 from skerry.jobs import JOBS
+from skerry.sources.tables import read_table
 from tests.builders import station
-from tests.support import at, csv_rows
+from tests.support import at, csv_rows, rows
 
 
 def test_help_lists_every_job():
@@ -36,6 +39,24 @@ def test_a_stream_runs_from_the_command_line(spark, landing, out):
     assert [record["volume"] for record in csv_rows(f"{out}/results/stream_traffic_daily.csv")] == ["12"]
 
 
+def test_listings_become_the_station_list_of_a_first_download(spark, landing, out, tmp_path):
+    first, last = "2024-01-01T01:00:00+01:00", "2024-01-06T00:00:00+01:00"
+    span = {"firstData": first, "latestData": {"volumeByHour": last}}
+    counter = {"id": "P", "location": {"municipality": {"number": 301}}, "dataTimeSpan": span}
+    pages = {"traffic": {"data": {"trafficRegistrationPoints": [counter]}}, "air": [{"id": 9, "latitude": 60.5}]}
+    landing.add("registry_pages", [(n, feed, json.dumps(page)) for n, (feed, page) in enumerate(pages.items())])
+    fresh = str(tmp_path / "fresh")
+    main(["traffic_stations", landing.dir, out])
+    main(["air_stations", landing.dir, out])
+    main(["import", "stations", out, fresh])
+    stations = rows(read_table(spark, fresh, "stations"), "id", "network", "kind", "municipality", "lat")
+    assert stations == [(0, "traffic", "VEHICLE", "0301", None), (9, "air", None, None, 60.5)]
+    windows = rows(JOBS["traffic_request_windows"](spark, fresh), "window_start")
+    assert windows == [(at("2024-01-01"),), (at("2024-01-01", 100),)]
+    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+        main(["import", "stations", out, fresh])
+
+
 def test_an_unreadable_option_is_refused():
     with pytest.raises(SystemExit):
         main(["population_by_age", "in", "out", "--anchor", "soon"])
