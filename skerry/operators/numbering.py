@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skerry.session import materialize
@@ -12,17 +12,22 @@ from skerry.session import materialize
 POSITION_BITS = 33
 
 
+def position_in_partition() -> Column:
+    """A row's position within its partition, counted from zero."""
+    return F.monotonically_increasing_id() % 2**POSITION_BITS
+
+
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 0) -> DataFrame:
     """Add each row's position, counted from ``start``, in the order of columns that together are unique.
 
     The rows are sorted by range and pinned, so a retried task cannot renumber them. Only one count per partition is
     collected, to turn positions within partitions into positions in the table.
     """
-    ranked = materialize(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
-    partition = F.shiftright(name, POSITION_BITS).cast("int")
-    sizes = dict(ranked.groupBy(partition).count().collect())
+    places = {"_partition": F.spark_partition_id(), name: position_in_partition()}
+    ranked = materialize(rows.orderBy(*order).withColumns(places))
+    sizes = dict(ranked.groupBy("_partition").count().collect())
     offsets = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=start)
-    return ranked.withColumn(name, F.get(F.lit(list(offsets)), partition) + F.col(name) % 2**POSITION_BITS)
+    return ranked.withColumn(name, F.get(F.lit(list(offsets)), "_partition") + F.col(name)).drop("_partition")
 
 
 def number_lines(scan: DataFrame, name: str) -> DataFrame:

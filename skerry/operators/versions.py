@@ -5,6 +5,7 @@ task.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -67,3 +68,14 @@ def largest_per_instant(rows: DataFrame, keys: Sequence[str], time: str, value:
     """The largest ``value`` per key and instant, in series whose instants usually lie ``minutes`` apart."""
     column = F.col(value)
     return per_instant(rows, keys, time, {value: lambda picked: F.max(F.when(picked, column))}, 12, minutes)
+
+
+def latest_per_instant(
+    rows: DataFrame, keys: Sequence[str], time: str, version: str, values: Sequence[str]
+) -> DataFrame:
+    """The ``values`` of the highest ``version`` per key and instant, in series that are usually hourly."""
+
+    def latest(value: str, picked: Column) -> Column:
+        return F.max_by(value, F.when(picked, F.col(version)))
+
+    return per_instant(rows, keys, time, {value: partial(latest, value) for value in values}, pack=6)

@@ -1,13 +1,11 @@
 """One version of every station-hour, out of a table that reruns appended to."""
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skerry.functions.aggregates import disagrees
 from skerry.functions.instants import utc_month
-from skerry.operators.versions import latest_rows, latest_values, per_instant
+from skerry.operators.versions import latest_per_instant, latest_rows, latest_values
 from skerry.session import output_folder
 from skerry.sources.incremental import PartitionedTable
 from skerry.sources.responses import settled_responses
@@ -26,11 +24,7 @@ def last_versions(appended: DataFrame, *more: Column) -> DataFrame:
 
 def last_measures(appended: DataFrame) -> DataFrame:
     """The measures of ``last_versions`` from a smaller shuffle, for jobs that go on to regroup the hours."""
-
-    def last(measure: str, in_hour: Column) -> Column:
-        return F.max_by(measure, F.when(in_hour, F.col("line_no")))
-
-    return per_instant(appended, ["id"], "time", {measure: partial(last, measure) for measure in MEASURES}, pack=6)
+    return latest_per_instant(appended, ["id"], "time", "line_no", MEASURES)
 
 
 def counted_hours(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,8 @@ WORK_FOLDER_SETTING = "spark.checkpoint.dir"
 SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The default batch of 4,096 rows does not fit in memory when each holds a body of several megabytes.
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",

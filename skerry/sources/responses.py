@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skerry.operators.numbering import position_in_partition
 from skerry.operators.versions import latest_rows
 from skerry.session import cached
 from skerry.sources.sinks import report
@@ -25,10 +26,9 @@ def balanced(payloads: DataFrame) -> DataFrame:
     work. A look at the ids tells whether one does, or whether many rows are copies. Only then are the bodies shuffled,
     and their copies dropped on the way.
     """
-    splits = payloads.groupBy(F.spark_partition_id()).agg(
-        F.count("*").alias("rows"), F.hll_sketch_estimate(F.hll_sketch_agg("payload_id")).alias("ids")
-    )
-    largest, rows, ids = splits.agg(F.max("rows"), F.sum("rows"), F.sum("ids")).first()
+    distinct_ids = F.hll_sketch_estimate(F.hll_sketch_agg("payload_id"))
+    numbered = payloads.select("payload_id").withColumn("number", position_in_partition() + 1)
+    largest, rows, ids = numbered.agg(F.max("number"), F.count("*"), distinct_ids).first()
     cores = payloads.sparkSession.sparkContext.defaultParallelism
     if not rows or (largest * cores < MAX_IMBALANCE * rows and rows - ids < MAX_COPY_SHARE * rows):
         return payloads

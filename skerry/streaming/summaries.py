@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skerry.functions.instants import utc_date, utc_month
-from skerry.operators.versions import latest_values
-from skerry.plans.traffic.hours import STATION_HOUR
+from skerry.operators.versions import latest_per_instant
 from skerry.session import output_folder
 from skerry.sources.incremental import PartitionedTable
 from skerry.sources.responses import balanced
@@ -59,7 +58,7 @@ def stream_traffic_daily(
     days = PartitionedTable(spark, f"{folder}/days", DAYS_SCHEMA, F.trunc("day", "month"), "id")
 
     def newest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        return latest_values(stored.unionByName(incoming), STATION_HOUR, "line_no", ["volume"])
+        return latest_per_instant(stored.unionByName(incoming), ["id"], "time", "line_no", ["line_no", "volume"])
 
     def update(batch: DataFrame) -> None:
         if months := hours.merge(batch.drop("coverage"), newest):

@@ -1,3 +1,5 @@
+"""Air-quality jobs on small cases worked out by hand. All input, sound or damaged, is made up for the tests."""
+
 import gzip
 import json
 import math

@@ -1,3 +1,5 @@
+"""Electricity jobs on small cases worked out by hand. All input, sound or damaged, is made up for the tests."""
+
 import json
 import os
 from datetime import date

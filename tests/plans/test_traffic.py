@@ -1,3 +1,5 @@
+"""Traffic jobs on small cases worked out by hand. All input, sound or damaged, is made up for the tests."""
+
 import json
 from datetime import date
 

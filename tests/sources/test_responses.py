@@ -16,6 +16,13 @@ def test_evenly_split_bodies_are_not_shuffled(spark):
     assert balanced(even) is even
 
 
+def test_one_split_with_nearly_all_bodies_is_shuffled(spark):
+    lopsided = responses(spark, F.col("id")).where((F.col("payload_id") < 300) | (F.col("payload_id") % 300 == 0))
+    shuffled = balanced(lopsided)
+    assert shuffled is not lopsided or spark.sparkContext.defaultParallelism <= 2
+    assert rows(shuffled) == rows(lopsided)
+
+
 def test_many_copies_are_dropped_before_parsing(spark):
     repetitive = responses(spark, F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")))
     assert rows(balanced(repetitive)) == rows(repetitive.distinct())

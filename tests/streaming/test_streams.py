@@ -1,3 +1,5 @@
+"""Streams under shuffled arrival, repeats and stops. The hand-written responses are made up for the tests."""
+
 import os
 from pathlib import Path
 
