@@ -12,9 +12,12 @@ XML_OPAQUE = r"<!--.*?-->|<!\[CDATA\[.*?\]\]>|<\?.*?\?>"
 XML_PREFIX = r"(?:[^\s<>/:]++:)?"
 XML_ATTRIBUTES = r"""(?:\s(?:[^>"'/]++|"[^"]*+"|'[^']*+')*+)?"""
 
+# What stands before the root, the name of the root, and what may follow the name in its closing tag.
 _XML_DECLARATION = r"\A\uFEFF?(?:<\?xml[^>]*+>)?"
 _XML_ROOT = r"(?s)\A(?:<!--.*?-->|<[?!]|[^<]++)*+<([^\s/>]++)"
 _XML_ENDING = r"(?s)\A\s*+>(?:\s++|<!--.*?-->|<\?.*?\?>)*+\z"
+
+# A record ends at a line break outside quotes; a field is quoted, with quotes doubled, or free of commas.
 _CSV_RECORD = r'((?:"[^"]*+"|[^"\r\n]++|")++)'
 _CSV_FIELD = r'((?:"[^"]*+")++|[^,]*+),'
 
@@ -24,7 +27,7 @@ def with_json(rows: DataFrame, text: Column, schema: str) -> DataFrame:
 
     The text is parsed inside an envelope, because the parser would otherwise overlook whatever follows the first
     value. Spark marks a value of an unexpected type as corrupt just like broken syntax; only such texts are parsed
-    again, without a schema, so that a misfit costs no more than its own field.
+    again, without a schema, and then cast, so that a misfit is converted if it can be and otherwise null.
     """
     envelope = F.concat(F.lit('{"document":'), text, F.lit(',"well_formed":true}'))
     fields = f"document {schema}, well_formed BOOLEAN"

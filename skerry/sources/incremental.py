@@ -11,6 +11,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from skerry.operators.execution import broadcast_if_small
 from skerry.operators.manifest import pending
 from skerry.operators.reshape import conform, empty_table
 from skerry.session import cached
@@ -57,8 +58,14 @@ class AppendTables:
         return _scan(self.spark, self.schemas[name], [f"{self.folder}/{name}/load={load}" for load in self._loads()])
 
     def pending(self, work: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The work whose keys are not in the ledger yet."""
-        return pending(work, self.read(self.ledger), keys) if self._loads() else work
+        """The work whose keys are not in the ledger yet.
+
+        The ledger is first cut down to the keys of this work, so a small batch never shuffles a long history.
+        """
+        if not self._loads():
+            return work
+        asked = broadcast_if_small(work.select(*keys).distinct())
+        return pending(work, self.read(self.ledger).join(asked, list(keys), "left_semi"), keys)
 
     def append(self, tables: Mapping[str, DataFrame]) -> None:
         """Add one load to every table, unless it has no ledger rows."""

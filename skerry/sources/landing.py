@@ -12,7 +12,7 @@ from skerry.sources.csv_files import read_by_header
 from skerry.sources.files import glob
 from skerry.sources.tables import SCHEMAS
 
-# The providers' header names, with the landed columns that they fill.
+# The header names of each kind of file, with the landed columns that they fill.
 CUBE_DIMENSIONS = {
     "Segment": "segment",
     "Region": "region",
@@ -98,20 +98,19 @@ def read_stations(spark: SparkSession, folder: str) -> DataFrame:
 
     This is how a first download gets its station list. The two networks must not share ids.
     """
-    traffic = read_by_header(
-        spark, f"{folder}/traffic_stations.csv", f"{SCHEMAS['stations']}, lasthour STRING, bike BOOLEAN"
+    layout = SCHEMAS["stations"]
+    counters = read_by_header(spark, f"{folder}/traffic_stations.csv", f"{layout}, lasthour STRING, bike BOOLEAN")
+    counters = counters.withColumns(
+        {
+            "network": F.lit("traffic"),
+            "kind": F.when(F.col("bike"), "BICYCLE").otherwise("VEHICLE"),
+            "municipality": F.lpad("municipality", 4, "0"),
+            "lasttime": F.col("lasthour"),
+        }
     )
-    air = read_by_header(
-        spark, f"{folder}/air_stations.csv", ", ".join(f"{name} STRING" for name in AIR_STATION_COLUMNS)
-    )
-    kind = F.when(F.col("bike"), "BICYCLE").otherwise("VEHICLE")
-    networks = [
-        traffic.withColumns({"network": F.lit("traffic"), "kind": kind, "lasttime": F.col("lasthour")}).withColumn(
-            "municipality", F.lpad("municipality", 4, "0")
-        ),
-        air.withColumnsRenamed(AIR_STATION_COLUMNS).withColumn("network", F.lit("air")),
-    ]
-    return stack(conform(network, SCHEMAS["stations"]) for network in networks)
+    texts = ", ".join(f"{name} STRING" for name in AIR_STATION_COLUMNS)
+    monitors = read_by_header(spark, f"{folder}/air_stations.csv", texts).withColumnsRenamed(AIR_STATION_COLUMNS)
+    return conform(counters, layout).union(conform(monitors.withColumn("network", F.lit("air")), layout))
 
 
 def frames_from_wide(wide: DataFrame, frame_id: Column) -> DataFrame:
