@@ -100,6 +100,15 @@ def _report_rejections(vetted: DataFrame, out_dir: str) -> None:
     report(rejected.select(*COUNTRY_DAY, "frame_id", "reason"), out_dir, "rejected_frames")
 
 
+def _export_months(table: DataFrame, out_dir: str) -> None:
+    month = F.substring(utc_date("datetime").cast("string"), 1, 7).alias("month")
+    order = [F.asc_nulls_last(column) for column in SORT_ORDER]
+    ordered = table.repartitionByRange(*order).select("*", month).sortWithinPartitions("month", *order)
+    writer = csv_writer(ordered).partitionBy("month").option("partitionOverwriteMode", "dynamic")
+    writer.save(f"{out_dir}/unit_generation_filled.csv")
+    report(table.groupBy("country", month).agg(F.count("*").alias("rows")), out_dir, "unit_generation_rows")
+
+
 def unit_generation_long(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Reshape the accepted daily frames into long rows, and report each rejected country-day with its reason."""
     vetted = vet_frames(read_table(spark, data_dir, "unit_frames"))
@@ -123,12 +132,7 @@ def unit_generation_filled(
         _report_rejections(vetted, out_dir)
         rows = melt_frames(vetted).unionByName(filler_rows(vetted, rosters, filler_hours))
         table = save_table(rows, out_dir, "unit_generation_filled")
-
-    monthly = table.withColumn("month", F.substring(utc_date("datetime").cast("string"), 1, 7))
-    ordered = monthly.orderBy("month", *map(F.asc_nulls_last, SORT_ORDER))
-    writer = csv_writer(ordered).partitionBy("month").option("partitionOverwriteMode", "dynamic")
-    writer.save(f"{out_dir}/unit_generation_filled.csv")
-    report(monthly.groupBy("country", "month").agg(F.count("*").alias("rows")), out_dir, "unit_generation_rows")
+    _export_months(table, out_dir)
     return table
 
 

@@ -14,6 +14,7 @@ from skerry.sources.sinks import save_table
 from skerry.sources.tables import read_payloads, read_table
 from skerry.sources.traffic import REQUEST, parse_traffic
 
+# Where the plan ends for a station that is still running. It is fixed so that plans repeat; a live download passes now.
 AS_OF = datetime(2024, 4, 15, tzinfo=UTC)
 
 # The provider answers for at most 100 hours at a time, and takes their bounds at the offset +01:00.

@@ -1,5 +1,7 @@
 """Every job with an exact result against the SQL that states it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from skerry.definitions import definition, definition_files
@@ -9,14 +11,27 @@ from tests.support import assert_same_table, run_sql, sample_dir
 STATED = [name for name in JOBS if name in definition_files()]
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_job_returns_what_its_definition_states(spark, name):
+def compare(spark, name):
     data_dir = sample_dir("sf0.01")
     expected = run_sql(definition(name), data_dir)
     assert expected.num_rows > 0
     assert_same_table(JOBS[name](spark, data_dir), expected)
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The selected comparisons, running several at a time: on small tables a job mostly waits for its planning."""
+    selected = [item.callspec.params["name"] for item in request.session.items if "comparisons" in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        yield {name: pool.submit(compare, spark, name) for name in selected}
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_job_returns_what_its_definition_states(comparisons, name):
+    comparisons[name].result()
+
+
 def test_only_estimates_and_file_compaction_lack_a_definition():
     assert JOBS.keys() - STATED == {
         "air_percentiles_approx",
