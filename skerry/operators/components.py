@@ -1,7 +1,8 @@
-"""Connected components by alternating large-star and small-star steps.
+"""Connected components by hooking and pointer jumping.
 
-The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). It needs a number of
-passes that is logarithmic in practice, even for long chains, and never lists the neighbours of a node in one place.
+Each pass hangs every node on its smallest neighbour and then moves it up to that neighbour's own parent, so even a
+long chain needs a logarithmic number of passes. The neighbours of a node are never listed in one place, and both sides
+of every join are stored tables, which lets Spark split the partition of a node that has most of the links.
 """
 
 from pyspark.sql import DataFrame
@@ -10,34 +11,22 @@ from pyspark.sql import functions as F
 from skerry.session import materialize
 
 
-def _smallest_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy(F.col("high").alias("node")).agg(F.min("low").alias("smallest"))
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Attach the larger neighbours of each node to the smallest node around it."""
-    attached = edges.join(_smallest_neighbours(edges), F.col("low") == F.col("node"), "left")
-    return attached.select("high", F.coalesce("smallest", "low").alias("low"))
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Attach each node and its smaller neighbours to the smallest of them."""
-    attached = edges.join(_smallest_neighbours(edges), F.col("high") == F.col("node"))
-    member = F.when(F.col("low") == F.col("smallest"), F.col("high")).otherwise(F.col("low"))
-    return attached.select(member.alias("high"), F.col("smallest").alias("low")).distinct()
-
-
-def _all_stars(edges: DataFrame) -> bool:
-    """Whether each node is either a centre or hangs on a single edge."""
-    ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    nodes = ends.groupBy("node").agg(F.max("is_high").alias("hangs"), F.count("*").alias("edges"))
-    return nodes.where((F.col("hangs") == 1) & (F.col("edges") > 1)).isEmpty()
+def _hook_and_jump(edges: DataFrame) -> DataFrame:
+    """Edges that connect the same nodes by shorter paths, with ``moved`` set on those that changed."""
+    parents = materialize(edges.groupBy("high").agg(F.min("low").alias("parent")))
+    hooked = F.col("low") != F.col("parent")
+    members = edges.join(parents, "high").select(
+        F.when(hooked, F.col("low")).otherwise(F.col("high")).alias("member"), "parent", hooked.alias("hooked")
+    )
+    jumped = members.join(parents.toDF("parent", "grandparent"), "parent", "left")
+    ends = [F.col("member").alias("high"), F.coalesce("grandparent", "parent").alias("low")]
+    return jumped.groupBy(*ends).agg(F.max(F.col("hooked") | F.col("grandparent").isNotNull()).alias("moved"))
 
 
 def connected_components(links: DataFrame, one: str, other: str) -> DataFrame:
     """Each ``node`` that is linked to another, with the smallest node of its ``component``."""
-    edges = links.where(F.col(one) != F.col(other))
-    edges = materialize(edges.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low")).distinct())
-    while not _all_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+    ends = [F.greatest(one, other).alias("high"), F.least(one, other).alias("low")]
+    edges = materialize(links.where(F.col(one) != F.col(other)).select(*ends, F.lit(True).alias("moved")).distinct())
+    while not edges.where("moved").isEmpty():
+        edges = materialize(_hook_and_jump(edges))
     return edges.select(F.explode(F.array("high", "low")).alias("node"), F.col("low").alias("component")).distinct()

@@ -1,5 +1,7 @@
 """Hints about where and how often Spark does a piece of work. None of them changes a result."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,11 @@ def evaluate_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value computed once, even if the body uses it for every element of an array."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def shuffled(rows: DataFrame) -> DataFrame:
     """Keep a join side that grows with the data from being broadcast.
 

@@ -1,6 +1,7 @@
 """The little file-system access that Spark's readers and writers do not cover, on any Hadoop file system."""
 
 import re
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -21,7 +22,13 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.write(content)
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file."""
-    file_system, location = _locate(spark, path)
-    file_system.create(location).close()
+    write_bytes(spark, path, b"")
