@@ -1,5 +1,6 @@
 """Token ids of many texts at once, from a ``tokenizers`` file."""
 
+import os
 from functools import lru_cache
 from itertools import chain
 
@@ -64,5 +65,6 @@ class Encoder:
 
 @lru_cache(maxsize=1)
 def load_encoder(path: str) -> Encoder:
-    """The encoder of a file, shared by the tasks that one worker process runs."""
+    """The encoder of a file, shared by the tasks that one worker process runs. A task has one core to use."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Encoder(path)
