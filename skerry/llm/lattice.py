@@ -2,6 +2,9 @@
 
 from collections import Counter
 from dataclasses import dataclass
+from functools import reduce
+from itertools import accumulate
+from math import isqrt
 
 import numpy as np
 import pandas as pd
@@ -12,6 +15,7 @@ from skerry.llm.batches import running_total
 # Stands before each word in a lattice. No word and no piece contains it, so no edge leads from one word to the next.
 ORIGIN = b"\n"
 END, NO_PIECE = 0, -1
+LONG_WORD_BYTES = 4096
 
 
 @dataclass(frozen=True)
@@ -70,50 +74,78 @@ class PieceTrie:
         return edges[:, :longest]
 
 
+def _forward_in_blocks(weights: np.ndarray) -> np.ndarray:
+    """``_forward`` for one very long word, in steps whose number is the root of its length.
+
+    All blocks first work out side by side how each position before them bears on each of their last ones. Chaining that
+    gives every block its true start, from which it is run once more.
+    """
+    size, spans = weights.shape
+    length = isqrt(size)
+    blocks = np.pad(weights, ((0, -size % length), (0, 0))).reshape(-1, length, 1, spans)
+
+    def advance(latest: np.ndarray, step: int) -> np.ndarray:
+        newest = np.logaddexp.reduce(latest + blocks[:, step], axis=2, keepdims=True)
+        return np.concatenate([newest, latest[..., :-1]], axis=2)
+
+    identity = np.where(np.eye(spans), 0, -np.inf)
+    transfers = reduce(advance, range(length), np.tile(identity, (len(blocks), 1, 1)))
+    starts = [identity[0]]
+    for transfer in transfers[:-1]:
+        starts.append(np.logaddexp.reduce(starts[-1][:, None] + transfer))
+    states = accumulate(range(length), advance, initial=np.array(starts)[:, None])
+    return np.column_stack([latest[:, 0, 0].copy() for latest in states][1:]).ravel()[:size]
+
+
+def _forward(weights: np.ndarray, origins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For each position, the log of the summed probability of all spellings of its word up to there.
+
+    ``weights[p, n]`` is the log-probability of the piece of ``n + 1`` bytes that ends at ``p``. Each step advances all
+    words that are long enough by one byte.
+    """
+    alpha, spans = np.zeros(len(weights)), np.arange(1, weights.shape[1] + 1)
+    is_long = sizes > LONG_WORD_BYTES
+    for first, size in zip(origins[is_long] + 1, sizes[is_long], strict=True):
+        alpha[first : first + size] = _forward_in_blocks(weights[first : first + size])
+    places, ends = origins[~is_long] + 1, (origins + sizes)[~is_long]
+    while len(places):
+        paths = alpha[places[:, None] - spans] + weights[places]
+        best = paths.max(axis=1, keepdims=True)
+        alpha[places] = best[:, 0] + np.log(np.exp(paths - best).sum(axis=1))
+        places, ends = places[places < ends] + 1, ends[places < ends]
+    return alpha
+
+
 class Lattice:
     """The lattices of a batch of words, side by side. The empty word stands for the end of a text."""
 
     def __init__(self, words: list[bytes], trie: PieceTrie):
-        sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
-        self._edges = trie.match(np.frombuffer((ORIGIN + b" ").join([b"", *words]) + ORIGIN * trie.depth, np.uint8))
-        self._spans = np.arange(1, self._edges.shape[1] + 1)
-        self._is_end = sizes == 1
-        origins = running_total(sizes + 1)[:-1]
-        self._ends = origins + sizes
-        self._longest_first = origins[np.argsort(-sizes)]
-        self._at_least = np.cumsum(np.bincount(sizes)[::-1])[::-1]
-
-    def _column(self, step: int) -> np.ndarray:
-        """The position ``step`` bytes into each word that is so long."""
-        return self._longest_first[: self._at_least[step]] + step
-
-    def _forward(self, log_probs: np.ndarray) -> np.ndarray:
-        """For each position, the log of the summed probability of all spellings of its word up to there."""
-        alpha = np.zeros(len(self._edges))
-        for step in range(1, len(self._at_least)):
-            places = self._column(step)
-            paths = alpha[places[:, None] - self._spans] + log_probs[self._edges[places]]
-            best = paths.max(axis=1, keepdims=True)
-            alpha[places] = best[:, 0] + np.log(np.exp(paths - best).sum(axis=1))
-        return alpha
+        self._edges = trie.match(np.frombuffer((ORIGIN + b" ").join([b"", *words]) + ORIGIN, np.uint8))
+        self._sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
+        self._origins = running_total(self._sizes + 1)[:-1]
+        self._lasts, self._is_end = self._origins + self._sizes, self._sizes == 1
+
+    def _weights(self, probabilities: np.ndarray) -> np.ndarray:
+        return np.append(np.log(probabilities), -np.inf)[self._edges]
 
     def log10_likelihoods(self, probabilities: np.ndarray) -> np.ndarray:
         """The probability of each word, summed over all its spellings."""
-        log_probs = np.append(np.log(probabilities), -np.inf)
-        return np.where(self._is_end, log_probs[END], self._forward(log_probs)[self._ends]) / np.log(10)
+        alpha = _forward(self._weights(probabilities), self._origins, self._sizes)
+        return np.where(self._is_end, np.log10(probabilities[END]), alpha[self._lasts] / np.log(10))
 
     def expected_uses(self, probabilities: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """How often each piece is used if every word is spelled ``counts`` times, each way by its probability."""
-        log_probs = np.append(np.log(probabilities), -np.inf)
-        alpha = self._forward(log_probs)
-        arriving, flows = np.zeros(len(self._edges)), np.zeros(self._edges.shape)
-        arriving[self._ends] = np.where(self._is_end, 0, counts)
-        for step in range(len(self._at_least) - 1, 0, -1):
-            places = self._column(step)
-            through = arriving[places] + flows[places[:, None] + self._spans, self._spans - 1].sum(axis=1)
-            paths = alpha[places[:, None] - self._spans] + log_probs[self._edges[places]]
-            flows[places] = np.exp(paths - alpha[places, None]) * through[:, None]
-        used = self._edges != NO_PIECE
-        uses = np.bincount(self._edges[used], flows[used], len(probabilities))
+        """How often each piece is used if every word is spelled ``counts`` times, each way by its probability.
+
+        What follows a piece is summed by the same recursion on the mirrored lattice.
+        """
+        weights = self._weights(probabilities)
+        mirrored = np.column_stack([np.roll(column, -n) for n, column in enumerate(weights.T)])[::-1]
+        alpha = _forward(weights, self._origins, self._sizes)
+        beta = _forward(mirrored, len(weights) - 2 - self._lasts, self._sizes)[::-1]
+        places, extra = np.nonzero(self._edges != NO_PIECE)
+        words = np.repeat(np.arange(len(counts)), self._sizes + 1)[places]
+        paths = alpha[places - extra - 1] + weights[places, extra] + beta[places + 1]
+        flows = np.exp(paths - alpha[self._lasts][words]) * np.where(self._is_end, 0, counts)[words]
+        uses = np.bincount(self._edges[places, extra], flows, len(probabilities))
         uses[END] = counts[self._is_end].sum()
         return uses

@@ -47,8 +47,9 @@ def likelihood_by_hand(word, probabilities):
 def uses_by_hand(counts):
     uses = np.zeros(len(TINY.pieces))
     for word, count in counts.items():
+        total = likelihood_by_hand(word, TINY.probabilities)
         for way in spellings(word):
-            np.add.at(uses, way, count * prod(TINY.probabilities[way]) / likelihood_by_hand(word, TINY.probabilities))
+            np.add.at(uses, way, count * prod(TINY.probabilities[way]) / total)
     return uses
 
 
@@ -62,8 +63,10 @@ def assert_base_matches(found, records, is_held_out):
     assert [row[:6] for row in found] == [(*row[:5], pytest.approx(row[5])) for row in in_order(expected)]
 
 
-def test_the_recursions_equal_a_listing_of_all_spellings():
-    counts = {b"abab": 2, b"": 3, b"b": 1, b"abababba": 5, b"aba": 1}
+@pytest.mark.parametrize("long_word_bytes", [2, 100])
+def test_the_recursions_equal_a_listing_of_all_spellings(monkeypatch, long_word_bytes):
+    monkeypatch.setattr("skerry.llm.lattice.LONG_WORD_BYTES", long_word_bytes)
+    counts = {b"abab": 2, b"": 3, b"b": 1, b"abababba": 5, b"aba": 1, b"ab" * 9: 2}
     lattice = Lattice(list(counts), PieceTrie(TINY.pieces))
     expected = [log10(likelihood_by_hand(word, TINY.probabilities)) for word in counts]
     np.testing.assert_allclose(lattice.log10_likelihoods(TINY.probabilities), expected)
