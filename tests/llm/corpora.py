@@ -70,9 +70,9 @@ def odd_corpus(spark: SparkSession, more: Records = ()) -> DataFrame:
     return with_clashing_columns(corpus(spark, [*ODD_RECORDS, *more]))
 
 
-def sample_records(name: str = "documents", columns: tuple[str, ...] = ("doc_id", "text")) -> list[tuple]:
-    """Some columns of a table in the sample folder that the queries are tested on."""
-    found = pq.read_table(f"{sample_dir('sf0.01')}/{name}.parquet", columns=list(columns))
+def sample_records(name: str = "documents", columns: tuple = ("doc_id", "text"), scale: str = "sf0.01") -> list[tuple]:
+    """Some columns of a table in a sample folder."""
+    found = pq.read_table(f"{sample_dir(scale)}/{name}.parquet", columns=list(columns))
     return [tuple(record.values()) for record in found.to_pylist()]
 
 
@@ -81,3 +81,13 @@ def plain_tokenizer(name: str) -> Callable[[str | None], list[int]]:
     tokenizer = Tokenizer.from_file(tokenizer_path(name))
     tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
+
+
+def edited_by_hand(text: str, edits: Iterable[tuple[int, int, str]]) -> str:
+    """A text after edits given as start, end and replacement."""
+    pieces, done = [], 0
+    for start, end, replacement in sorted(set(edits)):
+        start = max(start, done)
+        pieces += [text[done:start], replacement]
+        done = max(end, start)
+    return "".join(pieces) + text[done:]

@@ -5,21 +5,12 @@ import pytest
 from skerry.llm.corpus import tokenizer_path
 from skerry.llm.queries import TOKENIZER
 from skerry.llm.token_trees import apply_edits, build_token_trees
-from tests.llm.corpora import ODD_RECORDS, corpus, odd_corpus, plain_tokenizer
+from tests.llm.corpora import ODD_RECORDS, corpus, edited_by_hand, odd_corpus, plain_tokenizer
 from tests.support import in_order, rows, table
 
 EDITS = "doc_id BIGINT, start BIGINT, end BIGINT, replacement STRING"
 
 
-def edited_by_hand(text, edits):
-    pieces, done = [], 0
-    for start, end, replacement in sorted(set(edits)):
-        start = max(start, done)
-        pieces += [text[done:start], replacement]
-        done = max(end, start)
-    return "".join(pieces) + text[done:]
-
-
 @pytest.mark.parametrize("name", [TOKENIZER, "byte_bpe_50k.json"])
 def test_counts_stay_exact_through_several_revisions(spark, name):
     draw, path, plain = random.Random(9), tokenizer_path(name), plain_tokenizer(name)
