@@ -1,74 +1,60 @@
 """Following codes through a dated log of mergers, splits and renumberings.
 
 A log has the columns ``source``, ``target``, ``date`` and ``seq``. Changes of one date happen at once, so A to B and
-B to C on the same date send A to B: the outcome is an ordered fold, not a transitive closure. The log is folded into
-one lookup first, and facts are then recoded with a single join.
+B to C on the same date send A to B: the outcome is an ordered fold, not a transitive closure. The maps of all dates
+are composed into one lookup first, and facts are then recoded with a single join.
 """
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skerry.functions.aggregates import in_order_of
-from skerry.session import materialize
 
-MAX_INLINE_MOVES = 10_000
-STEPS_PER_CHECKPOINT = 8
+def _compose_pairs(maps: DataFrame) -> DataFrame:
+    """Turn the maps of the steps ``2n`` and ``2n + 1`` into one, of step ``n``.
+
+    Moves meet ``at`` a code. An earlier move goes to its successor, to follow the later moves from there, and to its
+    own code, to say that the later moves from there no longer concern that code.
+    """
+    earlier, code, successor, at = map(F.col, ("earlier", "code", "successor", "at"))
+    met = (
+        maps.withColumns({"earlier": F.col("step") % 2 == 0, "step": F.shiftright("step", 1)})
+        .withColumn("at", F.explode(F.when(earlier, F.array(code, successor)).otherwise(F.array(code))))
+        .repartition("step", "at")
+        .distinct()
+    )
+    here = Window.partitionBy("step", "at")
+    onward, vacated = F.collect_set(F.when(~earlier, successor)).over(here), F.max(earlier & (code == at)).over(here)
+    counts = F.when(earlier, successor == at).otherwise(~vacated)
+    successors = F.when(counts, F.when(earlier & (F.size(onward) > 0), onward).otherwise(F.array(successor)))
+    return met.withColumn("successors", successors).select("step", "code", F.explode("successors").alias("successor"))
 
 
-def _trace(moves: DataFrame, one_target: bool, max_inline: int) -> DataFrame:
+def _trace(moves: DataFrame, one_target: bool) -> DataFrame:
     """Every ``successor`` that a ``code`` has become after all moves, for each code that moves.
 
     At each ``step`` in ascending order, a ``source`` is replaced by every ``target`` it has, or by the one with the
-    highest ``seq``. A log counted to be small is folded in one expression; a larger one takes one join per step.
+    highest ``seq``. Only the steps are collected, of which there is one per date, and their number halves with each
+    shuffle.
     """
-    fold = _trace_inline if moves.count() <= max_inline else _trace_by_joins
-    targets = F.array(F.max_by("target", "seq")) if one_target else F.collect_set("target")
-    return fold(moves.groupBy("step", "source").agg(targets.alias("targets")))
-
-
-def _trace_inline(moves: DataFrame) -> DataFrame:
-    def advance(members: Column, step: Column) -> Column:
-        return F.array_distinct(
-            F.flatten(F.transform(members, lambda code: F.coalesce(F.try_element_at(step, code), F.array(code))))
-        )
-
-    log = (
-        moves.groupBy("step")
-        .agg(F.collect_list(F.struct("source", "targets")).alias("moves"))
-        .agg(in_order_of("step", "moves").alias("steps"))
-        .select(F.transform("steps", F.map_from_entries).alias("steps"))
-    )
-    codes = log.withColumn("code", F.explode(F.array_distinct(F.flatten(F.transform("steps", F.map_keys)))))
-    return codes.select("code", F.explode(F.aggregate("steps", F.array("code"), advance)).alias("successor"))
-
-
-def _trace_by_joins(moves: DataFrame) -> DataFrame:
-    moves = materialize(moves)
-    steps = sorted(step for (step,) in moves.select("step").distinct().collect())
-    traced = moves.select(F.col("source").alias("code"), F.col("source").alias("successor")).distinct()
-    for number, step in enumerate(steps, start=1):
-        current = moves.where(F.col("step") == step).select(F.col("source").alias("successor"), "targets")
-        traced = (
-            traced.join(current, "successor", "left")
-            .select("code", F.explode(F.coalesce("targets", F.array("successor"))).alias("successor"))
-            .distinct()
-        )
-        if number % STEPS_PER_CHECKPOINT == 0:
-            traced = materialize(traced)
-    return traced
-
-
-def all_successors(log: DataFrame, anchor: date, max_inline: int = MAX_INLINE_MOVES) -> DataFrame:
+    steps = sorted(moves.agg(F.collect_set("step")).first()[0]) or [0]
+    if one_target:
+        moves = moves.groupBy("step", "source").agg(F.max_by("target", "seq").alias("target"))
+    number = F.array_position(F.lit(steps), F.col("step")) - 1
+    maps = moves.select(number, "source", "target").toDF("step", "code", "successor")
+    for _ in range(max(len(steps) - 1, 1).bit_length()):
+        maps = _compose_pairs(maps)
+    return maps.drop("step") if one_target else maps.drop("step").distinct()
+
+
+def all_successors(log: DataFrame, anchor: date) -> DataFrame:
     """Each ``code`` that moves up to the anchor date, with the ``successor`` on every branch of its splits."""
-    moves = log.where(F.col("date") <= F.lit(anchor)).withColumnRenamed("date", "step")
-    return _trace(moves, one_target=False, max_inline=max_inline)
+    moves = log.where(F.col("date") <= F.lit(anchor)).withColumn("step", F.unix_date("date"))
+    return _trace(moves, one_target=False)
 
 
-def codes_at_anchor(
-    log: DataFrame, anchor: date, roll_back: bool = True, max_inline: int = MAX_INLINE_MOVES
-) -> DataFrame:
+def codes_at_anchor(log: DataFrame, anchor: date, roll_back: bool = True) -> DataFrame:
     """The one ``successor`` on the anchor date of each ``code`` that moves.
 
     Changes up to and including the anchor apply oldest first. With ``roll_back``, later ones are then undone, newest
@@ -80,7 +66,7 @@ def codes_at_anchor(
     backward = F.struct((2**32 - day).alias("step"), F.col("target").alias("source"), F.col("source").alias("target"))
     used = log if roll_back else log.where(~later)
     moves = used.select("seq", F.when(later, backward).otherwise(forward).alias("move")).select("seq", "move.*")
-    return _trace(moves, one_target=True, max_inline=max_inline)
+    return _trace(moves, one_target=True)
 
 
 def recode(rows: DataFrame, column: str, successors: DataFrame, name: str | None = None) -> DataFrame:

@@ -125,12 +125,8 @@ def population_by_age(
 
 
 def population_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each year of the population panel against the national total.
-
-    Recoding moves people only within a year, so the sums are taken before it.
-    """
-    cubes = read_table(spark, data_dir, "cube_cells")
-    return reconcile(inhabited(municipal_cells(cubes)), cubes)
+    """Check each year of the harmonised population panel against the national total."""
+    return reconcile(population_panel(spark, data_dir), read_table(spark, data_dir, "cube_cells"))
 
 
 def stable_region_population(spark: SparkSession, data_dir: str) -> DataFrame:
