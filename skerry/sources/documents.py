@@ -4,8 +4,22 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-
-from skerry.operators.execution import evaluate_once
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    DoubleType,
+    IntegralType,
+    MapType,
+    StringType,
+    StructField,
+    StructType,
+)
+
+from skerry.functions.numbers import parse_integer, parse_number
+from skerry.operators.execution import evaluate_once, let
+
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # In well-formed XML: the stretches in which "<" opens no tag, a namespace prefix, and the attributes of a tag.
 XML_OPAQUE = r"<!--.*?-->|<!\[CDATA\[.*?\]\]>|<\?.*?\?>"
@@ -22,23 +36,53 @@ _CSV_RECORD = r'((?:"[^"]*+"|[^"\r\n]++|")++)'
 _CSV_FIELD = r'((?:"[^"]*+")++|[^,]*+),'
 
 
+def _read_whole(text: Column, schema: str) -> Column:
+    """A struct with the ``document`` if the text is exactly one JSON value that fits the type; else null.
+
+    The parser overlooks whatever follows a first value. So the text is put in an envelope whose last key is its own
+    hash, which it cannot forge, and the envelope has to come back with just its two keys.
+    """
+    seal = F.hex(F.xxhash64(text))
+    envelope = F.concat(F.lit('{"envelope":{"document":'), text, F.lit(',"'), seal, F.lit('":null}}'))
+
+    def opened(read: Column) -> Column:
+        intact = read["_corrupt_record"].isNull() & (F.map_keys(read["envelope"]) == F.array(F.lit("document"), seal))
+        return F.when(intact, F.struct(F.map_values(read["envelope"])[0].alias("document")))
+
+    return let(F.from_json(envelope, f"envelope MAP<STRING, {schema}>, _corrupt_record STRING", _STRICT_JSON), opened)
+
+
+def _salvage(text: Column, kind: DataType) -> Column:
+    """Well-formed JSON read one level at a time, as text, so that a value of the wrong type loses only itself."""
+    match kind:
+        case StructType(fields=fields):
+            texts = F.from_json(text, StructType([StructField(field.name, StringType()) for field in fields]))
+            typed = let(texts, lambda row: F.struct(*(_salvage(row[f.name], f.dataType).alias(f.name) for f in fields)))
+            return F.when(text.rlike(r"\A\s*\{"), typed)
+        case MapType():
+            return F.when(text.rlike(r"\A\s*\{"), F.from_json(text, kind))
+        case ArrayType(elementType=element):
+            typed = F.transform(F.from_json(text, "ARRAY<STRING>"), lambda item: _salvage(item, element))
+            return F.when(text.rlike(r"\A\s*\["), typed)
+        case IntegralType():
+            return parse_integer(F.regexp_replace(text, r"\.0+\z", ""), kind.simpleString())
+        case DoubleType():
+            return parse_number(text)
+        case BooleanType():
+            return F.when(text.isin("true", "false"), text == "true")
+    return text.try_cast(kind)
+
+
 def with_json(rows: DataFrame, text: Column, schema: str) -> DataFrame:
     """Add the ``document`` read against a declared type, and whether the text is ``well_formed`` JSON.
 
-    The text is parsed inside an envelope, because the parser would otherwise overlook whatever follows the first
-    value. Spark marks a value of an unexpected type as corrupt just like broken syntax; only such texts are parsed
-    again, without a schema, and then cast, so that a misfit is converted if it can be and otherwise null.
+    Spark marks a value of an unexpected type as corrupt just like broken syntax. Only such texts are read again: once
+    for their syntax, whatever the schema, and once for what can be salvaged. An unreadable value is null.
     """
-    envelope = F.concat(F.lit('{"document":'), text, F.lit(',"well_formed":true}'))
-    fields = f"document {schema}, well_formed BOOLEAN"
-    parsed = F.from_json(envelope, f"{fields}, _corrupt_record STRING", {"allowSingleQuotes": "false"})
-    fitting = F.when(F.col("_parsed._corrupt_record").isNull(), F.struct("_parsed.document", "_parsed.well_formed"))
-    salvaged = F.try_variant_get(F.try_parse_json(envelope), "$", f"STRUCT<{fields}>")
-    read = evaluate_once(evaluate_once(rows, "_parsed", parsed), "_read", F.coalesce(fitting, salvaged))
-    well_formed = F.col("_read.well_formed").eqNullSafe(True)
-    return read.select(
-        *rows.columns, F.when(well_formed, F.col("_read.document")).alias("document"), well_formed.alias("well_formed")
-    )
+    document = _salvage(text, DataType.fromDDL(schema)).alias("document")
+    salvaged = F.when(_read_whole(text, "STRING").isNotNull(), F.struct(document))
+    read = evaluate_once(rows, "_read", F.coalesce(_read_whole(text, schema), salvaged))
+    return read.select(*rows.columns, "_read.document", F.col("_read").isNotNull().alias("well_formed"))
 
 
 def _ends_with_root(text: Column, root: Column) -> Column:
@@ -91,16 +135,20 @@ def csv_fields(record: Column) -> Column:
     return F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_CSV_FIELD)), unquote)
 
 
-def csv_records(documents: DataFrame, columns: Sequence[str]) -> DataFrame:
+def csv_lines(text: Column) -> Column:
+    """The fields of every record in a CSV document of any width, which ``from_csv`` would have to be told."""
+    return F.transform(F.regexp_extract_all(F.regexp_replace(text, r"\A\uFEFF", ""), F.lit(_CSV_RECORD)), csv_fields)
+
+
+def csv_records(documents: DataFrame, columns: Sequence[str], position: str | None = None) -> DataFrame:
     """One row per record of each CSV ``body``, with the named columns as text beside the document's other columns.
 
-    Every document is read by its own header; a column that it lacks is null.
+    Every document is read by its own header; a column that it lacks is null. ``position`` may name a further column
+    for the record's place in its document.
     """
     kept = [column for column in documents.columns if column != "body"]
-    text = F.regexp_replace("body", r"\A\uFEFF", "")
-    split = evaluate_once(documents, "_records", F.regexp_extract_all(text, F.lit(_CSV_RECORD)))
-    headed = evaluate_once(split, "_header", csv_fields(F.get("_records", 0)))
-    records = F.transform(F.slice("_records", 2, F.array_size("_records")), csv_fields)
-    return headed.select(*kept, "_header", F.explode(records).alias("_fields")).select(
-        *kept, *[F.get("_fields", (F.array_position("_header", name) - 1).cast("int")).alias(name) for name in columns]
-    )
+    split = evaluate_once(documents, "_lines", csv_lines(F.col("body")))
+    records = F.posexplode(F.slice("_lines", 2, F.array_size("_lines"))).alias("_position", "_fields")
+    named = [F.get("_fields", (F.array_position("_header", name) - 1).cast("int")).alias(name) for name in columns]
+    headed = evaluate_once(split, "_header", F.get("_lines", 0)).select(*kept, "_header", records)
+    return headed.select(*kept, *named, *([F.col("_position").alias(position)] if position else []))

@@ -49,21 +49,25 @@ def is_product(*products: tuple[str, str]) -> Column:
 
 
 def _read_xml(payloads: DataFrame, fields: str) -> DataFrame:
-    shortened = evaluate_once(payloads, "xml", F.regexp_replace(delivered_body(), _PLAIN_POINT, f"{_MARK}$2 $3;"))
+    """Parse the bodies. One is ``plain``, and shortened, only if its own text cannot give a mark or hide a point."""
+    body = delivered_body()
+    sorted_out = evaluate_once(payloads, "plain", ~(body.contains(_MARK) | body.contains("&#") | body.contains("<!")))
+    xml = F.when(F.col("plain"), F.regexp_replace(body, _PLAIN_POINT, f"{_MARK}$2 $3;")).otherwise(body)
+    shortened = evaluate_once(sorted_out, "xml", xml)
     return with_xml(shortened, F.col("xml"), fields).withColumnRenamed("well_formed", "usable")
 
 
 def parse_market(payloads: DataFrame, *products: tuple[str, str]) -> DataFrame:
-    """The responses for some products, with ``usable`` and their ``series``; an acknowledgement has none."""
+    """The responses for some products, or all, with ``usable`` and their ``series``; an acknowledgement has none."""
     series = F.when(F.col("root") != ACKNOWLEDGEMENT, F.col("document.TimeSeries"))
-    documents = _read_xml(payloads.where(is_product(*products)), SERIES_SCHEMA)
-    return documents.select(*payloads.columns, "usable", series.alias("series"))
+    documents = _read_xml(payloads.where(is_product(*products)) if products else payloads, SERIES_SCHEMA)
+    return documents.select(*payloads.columns, "usable", "plain", series.alias("series"))
 
 
 def check_market(payloads: DataFrame) -> DataFrame:
     """Any market responses with ``usable``, the name of their ``root`` and their number of ``points``, good or bad."""
     xml = F.col("xml")
-    shortened = F.regexp_count(markup(xml), F.lit(rf"{_MARK}\d"))
+    shortened = F.when(F.col("plain"), F.regexp_count(markup(xml), F.lit(_MARK))).otherwise(0)
     points = count_elements(xml, "Point") + shortened
     return _read_xml(payloads, "mRID STRING").select(*payloads.columns, "usable", "root", points.alias("points"))
 
@@ -82,7 +86,8 @@ def _read_period(period: Column) -> Column:
         position, quantity = parse_integer(point["position"], "int"), parse_number(point["quantity"])
         return F.concat(position.cast("string"), F.lit(" "), quantity.cast("string"))
 
-    plain = F.regexp_extract_all(F.concat_ws("", period["_VALUE"]), F.lit(f"{_MARK}([^;]*+);"))
+    marked = F.concat_ws("", F.when(F.col("plain"), period["_VALUE"]))
+    plain = F.regexp_extract_all(marked, F.lit(f"{_MARK}([^;]*+);"))
     others = F.coalesce(F.transform(period["Point"], shorten), F.array())
     return F.struct(
         parse_instant(period["timeInterval"]["start"]).alias("start"),
@@ -91,14 +96,14 @@ def _read_period(period: Column) -> Column:
     )
 
 
-def market_points(responses: DataFrame) -> DataFrame:
+def market_points(responses: DataFrame, *more: str) -> DataFrame:
     """One row per point that has a time and a finite quantity; a bad point loses only itself.
 
-    Beside ``payload_id`` and the request come ``psrtype``, ``quantity``, the true ``timestamp``, and the
-    ``legacy_timestamp`` of older exports, which took every point as hourly from the first start in its series.
+    Beside ``payload_id``, the request and ``more`` columns come ``psrtype``, ``quantity``, the true ``timestamp``, and
+    the ``legacy_timestamp`` of older exports, which took every point as hourly from the first start in its series.
     """
-    keys = ["payload_id", *REQUEST]
-    series = responses.select(*keys, F.inline("series"))
+    keys = ["payload_id", *REQUEST, *more]
+    series = responses.select(*keys, "plain", F.inline("series"))
     points = (
         evaluate_once(series, "periods", F.transform("Period", _read_period))
         .withColumn("first_start", F.get(F.array_compact("periods.start"), 0))

@@ -7,7 +7,9 @@ from datetime import date
 import pytest
 
 from skerry.plans import power
+from skerry.plans.linked.triage import classify_power
 from skerry.sources.market import ACTUAL_LOAD, CAPACITY, DAY_AHEAD_LOAD, GENERATION
+from skerry.sources.tables import read_payloads
 from tests.builders import code_document, document, period, point, power_payload, series
 from tests.support import at, csv_rows, reported, rows
 
@@ -62,6 +64,13 @@ def test_the_request_plan_counts_landed_responses_and_rejects_unknown_names(spar
         power.power_request_plan(spark, landing.dir, products=[("SysLoad", "da")])
 
 
+@pytest.mark.parametrize("text", ["\x7f9 999;", "&#127;9 999;", f"<![CDATA[{point(9, 999)}]]>"])
+def test_text_in_a_period_never_becomes_a_point(spark, landing, text):
+    landing.add("power_payloads", [power_payload(1, GENERATION, hydro(period(START, "PT60M", 5, text)))])
+    assert rows(power.generation_hourly(spark, landing.dir), "hour", "mw") == [(hour(0), 5)]
+    assert rows(classify_power(read_payloads(spark, landing.dir, "power")), "status", "records") == [("ok", 1)]
+
+
 def test_points_are_timed_by_their_own_period(spark, landing):
     bad = [point(2, None), point(0, 1), point("x", 1), point(None, 1), point(4, "n/a"), point(5, "Infinity")]
     periods = [

@@ -30,6 +30,7 @@ def test_json_is_well_formed_exactly_when_python_accepts_it(spark):
     texts += [
         None, whole + "}", whole + whole, whole + " x", " [] ", "5", "null", "{'a': []}", '{"a": tru}', '{"a":[1,]}'
     ]
+    texts += ['[],"x":1', whole + ',"document":{}', whole + ',"x":null}}', '{"a": 1, "a": [{"b": {}}]}']
     read = with_json(numbered(spark, texts), F.col("body"), "STRUCT<a: ARRAY<STRUCT<b: INT>>>")
     assert rows(read, "n", "body", "well_formed") == [
         (n, text, parses(json.loads, text)) for n, text in enumerate(texts)
@@ -43,6 +44,14 @@ def test_a_json_value_of_the_wrong_type_loses_only_itself(spark):
     assert rows(read, "document.b") == [([1, None, None, None, 5],)]
 
 
+def test_numbers_are_not_made_of_other_values_and_the_last_repeated_key_counts(spark):
+    texts = ['[{"b": true}, {"b": 12.7}, {"b": "3"}, {"b": 4.0}, {"b": 1, "b": 2}]', '[{"b": NaN}]', '"[]"']
+    read = with_json(numbered(spark, texts), F.col("body"), "ARRAY<STRUCT<b: INT>>")
+    assert rows(read, "n", "well_formed", "document.b") == [
+        (0, True, [None, None, 3, 4, 2]), (1, False, None), (2, True, None)
+    ]
+
+
 def test_xml_is_well_formed_exactly_when_python_accepts_it(spark):
     whole = '<?xml version="1.0"?><!-- <x> --><g:Doc xmlns:g="u"><g:a k="v">1</g:a><b/></g:Doc >\n<!-- end -->'
     texts = [whole[:end] for end in range(len(whole) + 1)]
