@@ -8,7 +8,7 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import SparkSession
 
-from skerry.jobs import JOBS
+from skerry.jobs import IMPORT_JOBS, JOBS
 from skerry.session import get_session
 from skerry.sources import landing
 from skerry.sources.sinks import publish
@@ -20,14 +20,15 @@ def _instant(text: str) -> datetime:
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
+COMMANDS = IMPORT_JOBS | JOBS
 OPTION_TYPES = {int: int, float: float, str: str, date: date.fromisoformat, datetime: _instant}
+OPTIONAL_TYPES = {kind | None: parse for kind, parse in OPTION_TYPES.items()}
 FILE_READERS = {
     "air_hours": landing.read_air_checkpoints,
     "code_changes": landing.read_change_log,
     "cube_cells": landing.read_cubes,
     "length_lines": landing.read_lines,
     "lookup_docs": landing.read_documents,
-    "stations": landing.read_stations,
     "traffic_hours": landing.read_hourly_totals,
 }
 
@@ -41,6 +42,10 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument("--poll", help='keep running, and look for files at an interval such as "5 minutes"')
     elif type(default) in OPTION_TYPES:
         command.add_argument(flag, type=OPTION_TYPES[type(default)], default=default, help="default: %(default)s")
+    elif parameter.annotation == Sequence[str]:
+        command.add_argument(flag, nargs="+", default=default)
+    elif parameter.kind is parameter.KEYWORD_ONLY and parameter.annotation in OPTIONAL_TYPES:
+        command.add_argument(flag, type=OPTIONAL_TYPES[parameter.annotation])
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -51,7 +56,7 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("table", choices=FILE_READERS)
     command.add_argument("source", help="the file or folder to read")
     command.add_argument("data_dir", help="the data folder, which must not hold this table yet")
-    for name, job in JOBS.items():
+    for name, job in COMMANDS.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("data_dir", help="the folder to read from")
@@ -63,17 +68,18 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def import_files(spark: SparkSession, table: str, source: str, data_dir: str) -> None:
-    """Create one landed table."""
-    FILE_READERS[table](spark, source).write.parquet(f"{data_dir}/{table}.parquet")
+    """Create one landed table. Lines that are not hours are quarantined beside it."""
+    options = {"out_dir": data_dir} if table == "traffic_hours" else {}
+    FILE_READERS[table](spark, source, **options).write.parquet(f"{data_dir}/{table}.parquet")
 
 
 def run_job(spark: SparkSession, name: str, data_dir: str, out_dir: str, export: bool, **options) -> None:
     """Run one job and show its first rows. The result of a job that writes nothing itself is always exported."""
     if "poll" in options:
         options["pace"] = Pace(options.pop("max_files"), options.pop("poll"))
-    if "out_dir" in inspect.signature(JOBS[name]).parameters:
+    if "out_dir" in inspect.signature(COMMANDS[name]).parameters:
         options["out_dir"] = out_dir
-    result = JOBS[name](spark, data_dir, **options)
+    result = COMMANDS[name](spark, data_dir, **options)
     if export or "out_dir" not in options:
         result = publish(result, out_dir, f"results/{name}")
     result.show()

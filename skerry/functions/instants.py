@@ -105,3 +105,17 @@ def hour_stamp(instant: Column, offset_hours: int) -> Column:
     shifted = add_hours(instant, offset_hours)
     hour = F.lpad(F.pmod(hour_number(shifted), F.lit(24)).cast("string"), 2, "0")
     return F.concat(utc_date(shifted).cast("string"), F.lit("T"), hour, F.lit(f":00:00{offset_hours:+03d}:00"))
+
+
+def local_stamp(instant: Column, zone: str = LOCAL_ZONE) -> Column:
+    """The instant to the second on the local clock, with its offset, such as ``2023-10-29T02:00:00+01:00``."""
+    clock = F.unix_seconds(F.from_utc_timestamp(instant, zone))
+    offset = clock - F.unix_seconds(instant)
+
+    def time_of_day(seconds: Column, parts: int) -> Column:
+        numbers = [F.floor(seconds / unit) % 60 for unit in (SECONDS_PER_HOUR, 60, 1)[:parts]]
+        return F.concat_ws(":", *(F.lpad(number.cast("string"), 2, "0") for number in numbers))
+
+    day, sign = local_date(instant, zone).cast("string"), F.when(offset < 0, "-").otherwise("+")
+    time = time_of_day(F.pmod(clock, F.lit(SECONDS_PER_DAY)), 3)
+    return F.concat(day, F.lit("T"), time, sign, time_of_day(F.abs(offset), 2))

@@ -14,3 +14,8 @@ def non_empty(text: Column) -> Column:
 def or_unknown(text: Column) -> Column:
     """``Unknown`` in place of a null or empty name."""
     return F.coalesce(non_empty(text), F.lit(UNKNOWN))
+
+
+def percent_decode(text: Column) -> Column:
+    """Part of a path with its ``%XX`` escapes undone; unchanged if they are not well-formed."""
+    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)

@@ -36,9 +36,14 @@ def cut_windows(rows: DataFrame, start: Column, end: Column, hours: int) -> Data
     )
 
 
+def restrict(work: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``work`` that have one of the wanted keys. While those are few, the work stays where it is read."""
+    return work.join(broadcast_if_small(wanted), wanted.columns, "left_semi").select(*work.columns)
+
+
 def pending(work: DataFrame, done: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of ``work`` whose keys do not occur in ``done``.
+    """The rows of ``work`` whose keys, which are never null, do not occur in ``done``.
 
-    While the finished keys are few enough to broadcast, the work is filtered where it is read, bodies and all.
+    They are found from the key columns alone, so a long history of finished work never causes a body to be shuffled.
     """
-    return work.join(broadcast_if_small(done.select(*keys).distinct()), list(keys), "left_anti")
+    return restrict(work, work.select(*keys).distinct().join(done.select(*keys).distinct(), list(keys), "left_anti"))

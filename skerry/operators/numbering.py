@@ -3,9 +3,10 @@
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skerry.operators.execution import broadcast_if_small
 from skerry.session import materialize
 
 # monotonically_increasing_id holds the position within the partition in its lower 33 bits.
@@ -31,10 +32,13 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 0
 
 
 def number_lines(scan: DataFrame, name: str) -> DataFrame:
-    """Number the rows of a file scan from 1, by file name and position, however the files were split."""
-    order = {
-        "_file": F.col("_metadata.file_path"),
-        "_split": F.col("_metadata.file_block_start"),
-        "_row": F.monotonically_increasing_id(),
-    }
-    return number_rows(scan.withColumns(order), list(order), name, start=1).select(name, *scan.columns)
+    """Number the rows of a file scan from 1, by file name and position, however the files were split.
+
+    A first pass counts the rows of each split, so the rows themselves are neither shuffled nor sorted.
+    """
+    split = {"_file": F.col("_metadata.file_path"), "_split": F.col("_metadata.file_block_start")}
+    placed = scan.withColumns({**split, "_row": position_in_partition()})
+    sizes = placed.groupBy(*split).agg(F.min("_row").alias("first"), F.count("*").alias("rows"))
+    before = F.sum("rows").over(Window.orderBy(*split)) - F.col("rows")
+    shifts = broadcast_if_small(sizes.select(*split, (before - F.col("first") + 1).alias("_shift")))
+    return placed.join(shifts, list(split)).select((F.col("_row") + F.col("_shift")).alias(name), *scan.columns)

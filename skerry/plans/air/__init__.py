@@ -1,5 +1,6 @@
 """Air-quality jobs."""
 
+from skerry.plans.air.fields import air_reading_fields
 from skerry.plans.air.loads import (
     air_failures,
     air_field_drift,
@@ -30,6 +31,7 @@ __all__ = [
     "air_payload_readings",
     "air_pending_years",
     "air_percentiles_approx",
+    "air_reading_fields",
     "air_stations",
     "air_stuck_runs",
     "air_year_refresh",

@@ -20,7 +20,8 @@ from skerry.sources.air import (
     reading_rows,
 )
 from skerry.sources.csv_files import read_by_header
-from skerry.sources.incremental import AppendTables, PartitionedTable
+from skerry.sources.files import glob
+from skerry.sources.incremental import SERIES_BUCKETS, AppendTables, PartitionedTable
 from skerry.sources.responses import counted_responses, settled_responses
 from skerry.sources.sinks import publish, report, save_csv, save_table
 from skerry.sources.tables import SCHEMAS, read_payloads, read_table
@@ -36,9 +37,9 @@ CHECKPOINT_SCHEMAS = {
 
 
 def _save_empty_years(responses: DataFrame, out_dir: str) -> DataFrame:
-    """The station-years whose response has no ``rows``; saved only if there are any."""
+    """The station-years whose response has no ``rows``; saved only if there are any, or were last time."""
     empty = materialize(responses.where(F.col("rows") == 0).select(F.col("id").alias("station_id"), "year"))
-    if not empty.isEmpty():
+    if not empty.isEmpty() or glob(responses.sparkSession, f"{out_dir}/air_failures.csv"):
         save_csv(empty, out_dir, "air_failures")
     return empty
 
@@ -95,21 +96,24 @@ def replace_station_years(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     return stored.join(refreshed, REQUEST, "left_anti").unionByName(fresh)
 
 
-def air_year_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def air_year_refresh(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, buckets: int = SERIES_BUCKETS
+) -> DataFrame:
     """Replace whole station-years in the store by their newest response, and compare the store with the checkpoints.
 
-    The first run creates the store from the checkpoints. Only years with a refreshed station are rewritten, all in
-    one commit.
+    Each run first takes in the checkpoints that are new or have grown, unless a response has replaced them. Only the
+    years and station buckets with such a change are rewritten.
     """
     out_dir = output_folder(spark, out_dir)
     earlier = read_table(spark, data_dir, "air_hours")
     schema = f"payload_id BIGINT, {READINGS_SCHEMA}"
-    store = PartitionedTable(spark, f"{out_dir}/air_store", schema, F.col("year"), "id")
-    if not store.partitions():
-        store.replace(earlier)
+    store = PartitionedTable(spark, f"{out_dir}/air_store", schema, F.col("year"), "id", buckets)
+    held = materialize(store.read().groupBy(*REQUEST, "payload_id").agg(F.count("*").alias("held")))
+    current = held.join(earlier.groupBy(*REQUEST).count(), REQUEST).where("payload_id IS NOT NULL OR held = count")
+    store.merge(conform(pending(earlier, current, REQUEST), schema), replace_station_years)
     parsed = parse_air(read_payloads(spark, data_dir, "air"))
     with settled_responses(parsed, REQUEST, out_dir, "air_year_refresh") as responses:
-        store.merge(reading_rows(responses.where("usable")), replace_station_years)
+        store.merge(reading_rows(pending(responses.where("usable"), held, ["payload_id"])), replace_station_years)
 
     after = store.read().groupBy(*REQUEST).agg(
         F.max("payload_id").alias("payload_id"),

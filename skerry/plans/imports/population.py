@@ -1,0 +1,53 @@
+"""Taking over the yearly population checkpoints of earlier downloads."""
+
+from urllib.parse import urlparse
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from skerry.functions.numbers import parse_code, parse_integer
+from skerry.functions.text import percent_decode
+from skerry.operators.reshape import conform
+from skerry.plans.statistics.population import POPULATION_CUBE
+from skerry.session import cached, output_folder
+from skerry.sources.csv_files import Headers, read_texts_by_header
+from skerry.sources.files import glob
+from skerry.sources.landing import CUBE_HEADERS, land_new_rows
+from skerry.sources.sinks import report
+from skerry.sources.tables import SCHEMAS
+
+HEADERS = {
+    **{name: CUBE_HEADERS[name] for name in ("region", "alder", "contentscode", "tid")},
+    "value": [POPULATION_CUBE, "population"],
+}
+CELL = ["table_id", "segment", "region", "alder", "husholdtype", "contentscode", "tid"]
+
+
+def import_population_checkpoints(
+    spark: SparkSession, source_dir: str, out_dir: str | None = None, *, headers: Headers = HEADERS
+) -> DataFrame:
+    """Add CSV checkpoints of the population to ``cube_cells``, and return its population cells with typed numbers.
+
+    The folder directly below the source, ``<name>`` or ``segment=<name>``, gives a file's segment. Codes keep their
+    text, and cells that have already landed are left alone. A file without a year or population column stops the job.
+    A line without a region or a four-digit year, or with too many fields, is reported.
+    """
+    out_dir, root = output_folder(spark, out_dir), [*glob(spark, source_dir), ""][0]
+    lines = read_texts_by_header(spark, source_dir, headers, required=["tid", "value"])
+    below_root = rf"\A[^/]*(?://[^/]*)?+(?:/[^/]*){{{urlparse(root).path.count('/')}}}/([^/]*)/"
+    folder = percent_decode(percent_decode(F.regexp_extract("file_path", below_root, 1)))
+    segment = F.regexp_replace(folder, r"\Asegment=(?:__HIVE_DEFAULT_PARTITION__\z)?", "")
+    whole = ~F.col("overlong") & F.col("region").isNotNull() & parse_code(F.col("tid"), 4).isNotNull()
+    report(lines.where(~whole).select("file_path", F.to_json("fields").alias("fields")), out_dir, "broken_checkpoints")
+
+    cells = lines.where(whole).withColumns({"table_id": F.lit(POPULATION_CUBE), "segment": segment})
+    with cached(conform(cells, SCHEMAS["cube_cells"]).fillna("", CELL)) as cells:
+        landed = land_new_rows(cells, out_dir, "cube_cells", CELL)
+    return landed.where(F.col("table_id") == POPULATION_CUBE).select(
+        "segment",
+        "region",
+        "alder",
+        "contentscode",
+        parse_code(F.col("tid"), 4).alias("year"),
+        parse_integer(F.col("value")).alias("population"),
+    )

@@ -1,6 +1,7 @@
 """Electricity market jobs."""
 
 from skerry.plans.power.areas import area_codes, power_request_plan
+from skerry.plans.power.build import power_full_load, power_revision_history, unit_zone_reconciliation
 from skerry.plans.power.generation import (
     capacity_factors,
     generation_by_type,
@@ -34,12 +35,15 @@ __all__ = [
     "load_duration_curve",
     "load_forecast_correction",
     "load_forecast_errors",
+    "power_full_load",
     "power_request_plan",
+    "power_revision_history",
     "total_load",
     "unit_generation_filled",
     "unit_generation_long",
     "unit_request_plan",
     "unit_rosters",
     "unit_standstills",
+    "unit_zone_reconciliation",
     "zone_balance_hourly",
 ]

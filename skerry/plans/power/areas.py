@@ -19,6 +19,8 @@ LISTING_SCHEMA = "ARRAY<STRUCT<code: STRING, description: STRING>>"
 # The market's kinds of area, as they are tagged in descriptions: bidding zone, control area and so on.
 AREA_KINDS = ["BZN", "BZA", "CTA", "MBA", "IBA", "IPA", "LFA", "LFB", "REG", "SCA", "SNA"]
 
+FIRST_YEAR, LAST_YEAR = 2014, 2024
+
 # The products to request, as short names of a document type and a process type.
 PRODUCTS = (("ActGenType", "Real"), ("GenType", "YA"), ("GenForecast", "YA"), ("SysLoad", "DA"), ("SysLoad", "Real"))
 
@@ -47,11 +49,20 @@ def power_request_plan(
     spark: SparkSession,
     data_dir: str,
     *,
-    first_year: int = 2014,
-    last_year: int = 2024,
+    zones: Sequence[str] = (),
+    first_year: int = FIRST_YEAR,
+    last_year: int = LAST_YEAR,
     products: Sequence[tuple[str, str]] = PRODUCTS,
 ) -> DataFrame:
-    """List the yearly request for every bidding zone and product, with the number of responses that have landed."""
+    """List the yearly request for every bidding zone and product, with the number of responses that have landed.
+
+    ``zones`` narrows the plan; one that the area table lacks stops the job.
+    """
+    listed = areas(read_table(spark, data_dir, "registry_pages")).where(F.col("bzn").isNotNull())
+    if zones:
+        listed = listed.where(F.col("bzn").isin(*zones))
+        if unknown := set(zones) - set(listed.agg(F.collect_set("bzn")).first()[0]):
+            raise ValueError(f"Unknown bidding zone: {', '.join(sorted(unknown))}")
     docs = read_table(spark, data_dir, "lookup_docs")
     documents = resolve_codes(docs, "document_types", (document for document, _ in products))
     processes = resolve_codes(docs, "process_types", (process for _, process in products))
@@ -60,9 +71,7 @@ def power_request_plan(
         for document, process in products
     ]
     requests = (
-        areas(read_table(spark, data_dir, "registry_pages"))
-        .where(F.col("bzn").isNotNull())
-        .groupBy("bzn")
+        listed.groupBy("bzn")
         .agg(F.min("code").alias("area_code"))
         .select("*", F.inline(F.array(*codes)))
         .withColumn("year", F.explode(integers(F.lit(first_year), F.lit(last_year))))

@@ -58,6 +58,13 @@ def _load(spark: SparkSession, data_dir: str, *products: tuple[str, str]) -> Dat
     return side_quantities(align_sides(market_points(responses)))
 
 
+def publish_load(points: DataFrame, out_dir: str) -> DataFrame:
+    """Write the table of both sides from their points, and report the instants with conflicting values."""
+    with cached(align_sides(points)) as aligned:
+        report(side_quantities(aligned.where("conflicting")), out_dir, "total_load_conflicts")
+        return publish(side_quantities(aligned), out_dir, "total_load")
+
+
 def total_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write day-ahead and actual load side by side per zone and instant, without resampling either.
 
@@ -69,9 +76,7 @@ def total_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
         points = market_points(responses.where("usable"))
         fruitless = responses.select(*REQUEST).distinct().join(points.select(*REQUEST).distinct(), REQUEST, "left_anti")
         report(fruitless, out_dir, "total_load_requests_without_points")
-        with cached(align_sides(points)) as aligned:
-            report(side_quantities(aligned.where("conflicting")), out_dir, "total_load_conflicts")
-            return publish(side_quantities(aligned), out_dir, "total_load")
+        return publish_load(points, out_dir)
 
 
 def load_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,8 @@
 """Hourly generation per unit, from wide daily frames that have one column for each unit."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,7 +36,7 @@ def _rejection() -> Column:
 
 def vet_frames(frames: DataFrame) -> DataFrame:
     """The last frame of each country-day, with the ``reason`` for rejecting it, or null if it is accepted."""
-    return latest_rows(frames.withColumn("reason", _rejection()), COUNTRY_DAY, "frame_id")
+    return latest_rows(frames, COUNTRY_DAY, "frame_id").withColumn("reason", _rejection())
 
 
 def _unit_of(levels: Column) -> Column:
@@ -54,11 +57,17 @@ def melt_frames(vetted: DataFrame) -> DataFrame:
     return numbers.select("datetime", "country", "unit.*", "generation_mw")
 
 
-def _month_grid(frames: DataFrame) -> DataFrame:
-    """Every country with every day of the months that the frames span."""
-    span = frames.agg(F.sequence(F.trunc(F.min("day"), "month"), F.last_day(F.max("day"))))
-    countries = frames.select("country").distinct().withColumn("days", span.scalar())
-    return countries.select("country", F.explode("days").alias("day"))
+def _month_grid(
+    frames: DataFrame, countries: Sequence[str] = (), first_day: date | None = None, last_day: date | None = None
+) -> DataFrame:
+    """Every country with every day; by default the countries of the frames and the months that they span."""
+    first = F.coalesce(F.lit(first_day), F.trunc(F.min("day"), "month"))
+    last = F.coalesce(F.lit(last_day), F.last_day(F.max("day")))
+    span = frames.agg(F.when(first <= last, F.sequence(first, last)))
+    if countries:
+        frames = frames.sparkSession.range(1).select(F.explode(F.lit(list(countries))).alias("country"))
+    days = frames.select("country").distinct().withColumn("days", span.scalar())
+    return days.select("country", F.explode("days").alias("day"))
 
 
 def filler_rows(vetted: DataFrame, rosters: DataFrame, hours_per_day: int = 24) -> DataFrame:
@@ -136,8 +145,18 @@ def unit_generation_filled(
     return table
 
 
-def unit_request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the daily request for every country, and whether its frame is accepted, rejected or still missing."""
+def unit_request_plan(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    countries: Sequence[str] = (),
+    first_day: date | None = None,
+    last_day: date | None = None,
+) -> DataFrame:
+    """List the daily request for every country, and whether its frame is accepted, rejected or still missing.
+
+    A first download has to name its countries and days. Otherwise they default to those of the landed frames.
+    """
     frames = read_table(spark, data_dir, "unit_frames")
     landed = frames.groupBy(*COUNTRY_DAY).agg(
         F.count_distinct("frame_id").alias("attempts"), F.max_by(_rejection().isNull(), "frame_id").alias("accepted")
@@ -148,7 +167,7 @@ def unit_request_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
     accepted = F.col("accepted")
     return (
-        _month_grid(frames)
+        _month_grid(frames, countries, first_day, last_day)
         .join(landed, COUNTRY_DAY, "left")
         .select(
             *COUNTRY_DAY,

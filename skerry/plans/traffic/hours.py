@@ -2,12 +2,15 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skerry.functions.aggregates import disagrees
 from skerry.functions.instants import utc_month
+from skerry.operators.execution import shuffled
+from skerry.operators.reshape import stack
 from skerry.operators.versions import latest_per_instant, latest_rows, latest_values
 from skerry.session import output_folder
-from skerry.sources.incremental import PartitionedTable
+from skerry.sources.incremental import SERIES_BUCKETS, PartitionedTable
 from skerry.sources.responses import settled_responses
 from skerry.sources.sinks import save_table
 from skerry.sources.tables import read_payloads, read_table
@@ -42,20 +45,31 @@ def full_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted_hours(spark, data_dir).where(is_full()).drop("coverage")
 
 
-def upsert_hours(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The stored hours with the incoming ones inserted or put in their place.
+def upsert_measures(path: str, schema: str, lines: DataFrame, incoming: DataFrame, buckets: int) -> DataFrame:
+    """Merge appended lines, and then incoming rows, into a table of one row per key, and return it with ``origin``.
 
-    Each row keeps the ``payload_id`` it came from, so a response that is merged again, or late, changes nothing.
+    The key is all of the schema but the measures. A row keeps the highest ``line_no`` and ``payload_id`` that it has
+    seen, and a response beats any line, so the order of arrival does not matter. Only what is new gets merged, and
+    only the months and station buckets that it touches are rewritten.
     """
-    values = [*MEASURES, "payload_id"]
-    newer = F.coalesce(F.col("new.payload_id") > F.col("payload_id"), F.col("new").isNotNull())
-    was_stored = F.col("origin").isin("stored", "replaced")
-    origin = F.when(~newer, F.col("origin")).when(was_stored, "replaced").otherwise("inserted")
-    return stored.join(incoming.select(*STATION_HOUR, F.struct(*values).alias("new")), STATION_HOUR, "full").select(
-        *STATION_HOUR,
-        *[F.when(newer, F.col("new")[name]).otherwise(F.col(name)).alias(name) for name in values],
-        origin.alias("origin"),
-    )
+    versions = ["line_no", "payload_id"]
+    key = [name for name in StructType.fromDDL(schema).names if name not in MEASURES]
+    layout = f"{schema}, line_no BIGINT, payload_id BIGINT"
+    table = PartitionedTable(lines.sparkSession, path, layout, utc_month("time"), "id", buckets)
+
+    def newest(stored: DataFrame, added: DataFrame) -> DataFrame:
+        unanswered = F.max("payload_id").isNull()
+        measures = [F.when(unanswered, F.max_by(m, "line_no")).otherwise(F.max_by(m, "payload_id")) for m in MEASURES]
+        merged = stack([stored, added]).groupBy(*key).agg(*measures, *map(F.max, versions))
+        return merged.toDF(*key, *MEASURES, *versions)
+
+    last_line = table.read().agg(F.max("line_no")).first()[0]
+    table.merge(lines if last_line is None else lines.where(F.col("line_no") > last_line), newest)
+    answered = table.read().where("payload_id IS NOT NULL").select(*key, F.col("payload_id").alias("stored_id"))
+    compared = incoming.join(shuffled(answered), key, "left")
+    table.merge(compared.where("stored_id IS NULL OR stored_id < payload_id"), newest)
+    origin = F.when(F.isnull("payload_id"), "stored").when(F.isnull("line_no"), "inserted").otherwise("replaced")
+    return table.read().select(*key, *MEASURES, origin.alias("origin"))
 
 
 def traffic_hours_dedup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -68,20 +82,18 @@ def traffic_hours_dedup(spark: SparkSession, data_dir: str, out_dir: str | None
     return save_table(cleaned.drop("line_no"), out_dir, "traffic_hours_dedup")
 
 
-def traffic_hours_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Merge the landed responses into the stored hours, rewriting only the months they touch.
+def traffic_hours_upsert(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, buckets: int = SERIES_BUCKETS
+) -> DataFrame:
+    """Merge the appended hours and the landed responses into one table; a rerun takes in what has come since.
 
-    The first run creates the table from the appended hours. Incoming rows without a time are quarantined.
+    Incoming rows without a time are quarantined.
     """
-    out_dir = output_folder(spark, out_dir)
-    schema = f"{TOTALS_SCHEMA}, payload_id BIGINT, origin STRING"
-    table = PartitionedTable(spark, f"{out_dir}/traffic_hours_merged", schema, utc_month("time"), "id")
-    if not table.partitions():
-        table.replace(counted_hours(spark, data_dir).withColumn("origin", F.lit("stored")))
-
+    out_dir, timed = output_folder(spark, out_dir), F.col("time").isNotNull()
+    lines = read_table(spark, data_dir, "traffic_hours").where(timed)
     parsed = parse_traffic(read_payloads(spark, data_dir, "traffic"), TOTAL)
     with settled_responses(parsed, REQUEST, out_dir, "traffic_hours_upsert") as responses:
-        incoming, timed = total_rows(responses.where("usable")), F.col("time").isNotNull()
+        incoming = total_rows(responses.where("usable"))
         save_table(incoming.where(~timed), out_dir, "quarantine/untimed_incoming_hours")
-        table.merge(latest_rows(incoming.where(timed), STATION_HOUR, "payload_id", "position"), upsert_hours)
-    return table.read().drop("payload_id")
+        winners = latest_rows(incoming.where(timed), STATION_HOUR, "payload_id", "position")
+        return upsert_measures(f"{out_dir}/traffic_hours_merged", TOTALS_SCHEMA, lines, winners, buckets)

@@ -10,11 +10,15 @@ from pyspark.sql import functions as F
 from skerry.functions.instants import local_month, parse_instant
 from skerry.functions.text import non_empty
 from skerry.operators.execution import evaluate_once, shuffled
-from skerry.operators.reshape import pivot_columns
-from skerry.plans.traffic.hours import STATION_HOUR, last_versions
+from skerry.operators.reshape import pivot_columns, stack
+from skerry.operators.versions import latest_rows
+from skerry.plans.traffic.hours import STATION_HOUR, last_versions, upsert_measures
 from skerry.session import output_folder
+from skerry.sources import traffic
+from skerry.sources.incremental import SERIES_BUCKETS
+from skerry.sources.responses import settled_responses
 from skerry.sources.sinks import save_table
-from skerry.sources.tables import read_table
+from skerry.sources.tables import read_payloads, read_table
 from skerry.sources.traffic import FINE_BINS, LENGTH_BINS, LONG_BIN, SHORT_BIN
 
 # id, time, length label, volume and coverage. A CSV reader would shift the last two, or accept a torn line.
@@ -54,12 +58,36 @@ def _hours_by_bin(lines: DataFrame, labels: Sequence[str]) -> DataFrame:
     )
 
 
+def repaired_lines(lines: DataFrame, out_dir: str) -> DataFrame:
+    """The good lines as typed rows. Every other line is quarantined unchanged."""
+    parsed = parse_lines(lines)
+    save_table(parsed.where(~F.col("good")).select("line_no", "line"), out_dir, "quarantine/length_lines")
+    return parsed.where("good").drop("line", "good")
+
+
 def length_lines_repair(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the old by-length file as a typed table, and quarantine every other line unchanged."""
     out_dir = output_folder(spark, out_dir)
-    lines = parse_lines(read_table(spark, data_dir, "length_lines"))
-    save_table(lines.where(~F.col("good")).select("line_no", "line"), out_dir, "quarantine/length_lines")
-    return save_table(lines.where("good").drop("line", "good"), out_dir, "length_lines_repaired")
+    repaired = repaired_lines(read_table(spark, data_dir, "length_lines"), out_dir)
+    return save_table(repaired, out_dir, "length_lines_repaired")
+
+
+def traffic_length_upsert(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, buckets: int = SERIES_BUCKETS
+) -> DataFrame:
+    """Merge the repaired by-length lines and the landed responses into one table; a rerun takes in what has come since.
+
+    Broken lines, and rows of either side without a time or a length, are quarantined.
+    """
+    out_dir, keyed = output_folder(spark, out_dir), F.col("time").isNotNull() & F.col("length").isNotNull()
+    lines = repaired_lines(read_table(spark, data_dir, "length_lines"), out_dir)
+    parsed = traffic.parse_traffic(read_payloads(spark, data_dir, "traffic"), traffic.BY_LENGTH)
+    with settled_responses(parsed, traffic.REQUEST, out_dir, "traffic_length_upsert") as responses:
+        incoming = traffic.length_rows(responses.where("usable"))
+        save_table(stack([lines, incoming]).where(~keyed), out_dir, "quarantine/unkeyed_length_rows")
+        winners = latest_rows(incoming.where(keyed), [*STATION_HOUR, "length"], "payload_id", "position", "at")
+        path = f"{out_dir}/traffic_lengths_merged"
+        return upsert_measures(path, traffic.BY_LENGTH_SCHEMA, lines.where(keyed), winners, buckets)
 
 
 def heavy_vehicle_share(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Resumable loads of landed responses into the hourly traffic tables.
 
 A ledger lists the requests that are in the tables, and commits together with their rows. A run parses only the
-responses to other requests, so it can be repeated, or stopped at any point, without losing or doubling a row.
+responses to other requests, so it can be repeated, or stopped at any point, without losing or doubling a row. A
+request whose answer held no hours, such as a list of errors, stays open to later responses.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,18 +12,20 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skerry.operators.manifest import window_count
+from skerry.operators.manifest import restrict, window_count
 from skerry.plans.traffic.requests import AS_OF, WINDOW_HOURS, from_index, planned_responses, station_spans
 from skerry.session import output_folder
 from skerry.sources import traffic
 from skerry.sources.incremental import AppendTables
 from skerry.sources.responses import settled_responses
-from skerry.sources.sinks import save_csv
 from skerry.sources.tables import read_payloads, read_table
 from skerry.sources.traffic import REQUEST
 
 LEDGER = "requests"
-LEDGER_SCHEMA = "id BIGINT, window_start TIMESTAMP, window_end TIMESTAMP, payload_id BIGINT"
+# A row lists a response and its number of hours, or an appended source table and the last line taken from it.
+LEDGER_SCHEMA = """
+    id BIGINT, window_start TIMESTAMP, window_end TIMESTAMP, payload_id BIGINT, hours INT, source STRING, line_no BIGINT
+"""
 
 
 @dataclass(frozen=True)
@@ -39,32 +42,56 @@ TOTALS = HourlyTable("aggvol", traffic.TOTALS_SCHEMA, traffic.TOTAL, traffic.tot
 BY_LENGTH = HourlyTable("lengthvol", traffic.BY_LENGTH_SCHEMA, traffic.BY_LENGTH, traffic.length_rows)
 
 
+def unloaded(payloads: DataFrame, store: AppendTables) -> DataFrame:
+    """The responses that may still add rows: all but those to a request with rows, or with a later empty answer."""
+    if not store.loads():
+        return payloads
+    loaded = store.ledger_for(payloads).select(*REQUEST, "hours", F.col("payload_id").alias("loaded_id"))
+    asked = payloads.select("payload_id", *REQUEST).distinct()
+    settles = ~F.col("hours").eqNullSafe(0) | (F.col("loaded_id") >= F.col("payload_id"))
+    still_open = asked.join(loaded, [*(asked[key] == loaded[key] for key in REQUEST), settles], "left_anti")
+    return restrict(payloads, still_open.select("payload_id"))
+
+
+def open_store(spark: SparkSession, tables: Sequence[HourlyTable], out_dir: str, name: str) -> AppendTables:
+    """The hourly tables and their ledger in the folder ``name``."""
+    schemas = {LEDGER: LEDGER_SCHEMA, **{table.name: table.schema for table in tables}}
+    return AppendTables(spark, f"{out_dir}/{name}", LEDGER, schemas)
+
+
 def load_responses(payloads: DataFrame, tables: Sequence[HourlyTable], out_dir: str, name: str) -> AppendTables:
     """Append the requests that are not loaded yet to the tables in the folder ``name``, and report failed responses."""
-    schemas = {LEDGER: LEDGER_SCHEMA, **{table.name: table.schema for table in tables}}
-    store = AppendTables(payloads.sparkSession, f"{out_dir}/{name}", LEDGER, schemas)
-    parsed = traffic.parse_traffic(store.pending(payloads, REQUEST), *[table.part for table in tables])
+    store = open_store(payloads.sparkSession, tables, out_dir, name)
+    parsed = traffic.parse_traffic(unloaded(payloads, store), *[table.part for table in tables])
     with settled_responses(parsed, REQUEST, out_dir, name) as responses:
         counted = responses.where("usable")
-        store.append({LEDGER: counted, **{table.name: table.rows(counted) for table in tables}})
+        listed = counted.withColumn("hours", F.coalesce(F.array_size("hours"), F.lit(0)))
+        store.append({LEDGER: listed, **{table.name: table.rows(counted) for table in tables}})
     return store
 
 
-def traffic_hourly_totals(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load the landed responses into the table of hourly volume and coverage."""
-    payloads = read_payloads(spark, data_dir, "traffic")
-    return load_responses(payloads, [TOTALS], output_folder(spark, out_dir), "traffic_hourly_totals").read(TOTALS.name)
+def _load_table(
+    spark: SparkSession, data_dir: str, out_dir: str | None, table: HourlyTable, name: str, export_csv: bool
+) -> DataFrame:
+    out_dir = output_folder(spark, out_dir)
+    store = load_responses(read_payloads(spark, data_dir, "traffic"), [table], out_dir, name)
+    if export_csv:
+        store.export_csv(table.name, f"{out_dir}/{name}.csv")
+    return store.read(table.name)
+
+
+def traffic_hourly_totals(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, export_csv: bool = True
+) -> DataFrame:
+    """Load the landed responses into the table of hourly volume and coverage, and add them to its CSV export."""
+    return _load_table(spark, data_dir, out_dir, TOTALS, "traffic_hourly_totals", export_csv)
 
 
 def traffic_hourly_by_length(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, export_csv: bool = True
 ) -> DataFrame:
-    """Load the landed responses into the table of hourly volume by vehicle length, and export it with quoted labels."""
-    out_dir, name = output_folder(spark, out_dir), "traffic_hourly_by_length"
-    table = load_responses(read_payloads(spark, data_dir, "traffic"), [BY_LENGTH], out_dir, name).read(BY_LENGTH.name)
-    if export_csv:
-        save_csv(table, out_dir, name)
-    return table
+    """Load the landed responses into the table of hourly volume by vehicle length, and add them to its CSV export."""
+    return _load_table(spark, data_dir, out_dir, BY_LENGTH, "traffic_hourly_by_length", export_csv)
 
 
 def traffic_full_load(
@@ -87,7 +114,7 @@ def traffic_full_load(
     return (
         spans.select("id", window_count(F.col("start"), F.col("end"), window_hours).alias("planned"))
         .where(F.col("planned") > 0)
-        .join(store.read(LEDGER).groupBy("id").agg(rows.alias("answered")), "id", "left")
+        .join(store.read(LEDGER).select(*REQUEST).distinct().groupBy("id").agg(rows.alias("answered")), "id", "left")
         .join(store.read(TOTALS.name).groupBy("id").agg(*totals), "id", "left")
         .join(store.read(BY_LENGTH.name).groupBy("id").agg(rows.alias("length_rows")), "id", "left")
         .fillna(0, ["answered", "total_rows", "length_rows"])

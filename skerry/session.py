@@ -18,10 +18,6 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
-}
-
-# For any session that runs a job. They decide only how work is divided into tasks.
-TASK_SIZING = {
     # Spark never splits a scan below this size. Its default of 4 MB holds millions of these rows.
     "spark.sql.files.openCostInBytes": "128k",
     # Without this, a small cached result keeps every shuffle partition and writes as many files.
@@ -30,18 +26,11 @@ TASK_SIZING = {
 
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. Jobs accept any other session too, in any time zone."""
+    """Start or join a session. Jobs accept any other session too, in any time zone, and leave its settings alone."""
     builder = SparkSession.builder.appName("skerry").config(map={**SESSION_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def size_tasks(spark: SparkSession) -> None:
-    """Apply those ``TASK_SIZING`` settings for which the session has no value of its own."""
-    for name, value in TASK_SIZING.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
-
-
 def work_folder(spark: SparkSession) -> str:
     """The folder that all executors share, as named by ``spark.checkpoint.dir``.
 

@@ -3,56 +3,77 @@
 import csv
 import logging
 import re
-from collections import defaultdict
-from collections.abc import Sequence
-from urllib.parse import unquote
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from skerry.operators.reshape import conform, empty_table, stack
-from skerry.sources.files import escape_glob, glob
+from skerry.operators.execution import broadcast_if_small
+from skerry.operators.reshape import conform, empty_table
+from skerry.session import materialize
+from skerry.sources.files import glob
 
 log = logging.getLogger(__name__)
 
+# The header names under which each column may come, in order of preference.
+Headers = Mapping[str, Sequence[str]]
 
-def files_by_header(spark: SparkSession, folder: str, columns: Sequence[str]) -> dict[str, list[str]]:
-    """The CSV files below a folder, grouped by their header: the first line that names one of the columns.
 
-    The executors read the headers, and return no more than one line per file.
-    """
-    if not glob(spark, folder):
-        return {}
-    names = "|".join(map(re.escape, columns))
-    line = F.col("value")
+def _file_headers(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
+    """Every file below a path with its ``header``: the first line that has one of the names, or null."""
+    line, file = F.col("value"), F.col("_metadata.file_path")
     headers = (
-        spark.read.text(folder, recursiveFileLookup=True, pathGlobFilter="*.csv*")
-        .where(F.greatest(F.lit(False), *[line.contains(name) for name in columns]))
-        .where(line.rlike(rf'(?:\A|,)"?(?:{names})"?(?:,|\z)'))
-        .select(F.col("_metadata.file_path").alias("path"), line, F.monotonically_increasing_id().alias("order"))
-        .groupBy("path")
-        .agg(F.min_by(line, "order"))
+        spark.read.text(path, recursiveFileLookup=True)
+        .where(F.greatest(F.lit(False), *[line.contains(name) for name in names]))
+        .where(line.rlike(rf'(?:\A|,)"?(?:{"|".join(map(re.escape, names))})"?(?:,|\z)'))
+        .select(file, line, F.monotonically_increasing_id().alias("order"))
+        .groupBy("file_path")
+        .agg(F.min_by(line, "order").alias("header"))
     )
-    groups = defaultdict(list)
-    for path, header in headers.collect():
-        groups[header].append(escape_glob(unquote(path)))
-    return groups
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True).select(file)
+    return materialize(files.join(headers, "file_path", "left"))
 
 
-def read_by_header(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """All CSV files below a folder, plain or compressed, with columns matched by name and cast to the declared types.
+def read_texts_by_header(spark: SparkSession, path: str, headers: Headers, required: Sequence[str] = ()) -> DataFrame:
+    """The records of all files below a path, plain or compressed, with each column as text; null if empty or absent.
 
-    Spark binds one header to all files of a scan by position, so there is one scan for each distinct header. The schema
-    may ask for a column ``file_name``.
+    Each record also has its ``file_path``, its ``fields`` as they stand, and whether it is ``overlong`` for its header.
+    No file is skipped: one without a known header, or without a ``required`` column, stops the job.
     """
-    layouts = files_by_header(spark, folder, StructType.fromDDL(schema).names)
-    log.info("%d files with %d different headers in %s", sum(map(len, layouts.values())), len(layouts), folder)
+    layout = ", ".join(f"`{name}` STRING" for name in headers)
+    nothing = empty_table(spark, f"{layout}, file_path STRING, fields ARRAY<STRING>, overlong BOOLEAN")
+    if not glob(spark, path):
+        return nothing
+    files, layouts = _file_headers(spark, path, [name for names in headers.values() for name in names]), {}
+    for header, count, example in files.groupBy("header").agg(F.count("*"), F.min("file_path")).collect():
+        names = layouts[header] = next(csv.reader([header or ""]))
+        absent = ["/".join(headers[column]) for column in required if not set(headers[column]) & set(names)]
+        if absent or not header:
+            raise ValueError(f"{example} and {count - 1} other files have no header {' or '.join(absent)}".rstrip())
+        log.info("%d files in %s have the header %s", count, path, header)
+    if not layouts:
+        return nothing
+
+    def place(spellings: Sequence[str]) -> Column:
+        places = [next((names.index(name) for name in spellings if name in names), -1) for names in layouts.values()]
+        return F.get(F.lit(places), "layout")
+
+    # One field more shows overlong records. Leaving a last one unread makes Spark pad short records without an error.
+    fields = [f"_{n}" for n in range(max(map(len, layouts.values())) + 2)]
+    schema = ", ".join(f"{name} STRING" for name in fields)
+    records = spark.read.csv(path, schema, header=True, escape='"', multiLine=True, recursiveFileLookup=True)
+    number = (F.array_position(F.lit(list(layouts)), F.col("header")) - 1).cast("int").alias("layout")
+    width = F.get(F.lit([len(names) for names in layouts.values()]), "layout")
+    return (
+        records.select("_metadata.file_path", F.array(*fields[:-1]).alias("fields"))
+        .join(broadcast_if_small(files.select("file_path", number)), "file_path")
+        .withColumns({column: F.get("fields", place(spellings)) for column, spellings in headers.items()})
+        .select(*headers, "file_path", "fields", F.get("fields", width).isNotNull().alias("overlong"))
+    )
 
-    def scan(header: str, paths: list[str]) -> DataFrame:
-        names = next(csv.reader([header]))
-        texts = StructType([StructField(name or f"_{place}", StringType()) for place, name in enumerate(names)])
-        records = spark.read.csv(paths, texts, header=True, escape='"', multiLine=True, recursiveFileLookup=True)
-        return records.select("*", "_metadata.file_name")
 
-    return stack([empty_table(spark, schema), *(conform(scan(*layout), schema) for layout in layouts.items())])
+def read_by_header(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """``read_texts_by_header`` with the columns cast to declared types. The schema may ask for the ``file_path``."""
+    headers = {name: [name] for name in StructType.fromDDL(schema).names if name != "file_path"}
+    return conform(read_texts_by_header(spark, path, headers), schema)

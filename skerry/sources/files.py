@@ -32,3 +32,10 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file."""
     write_bytes(spark, path, b"")
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a new path, at which nothing may exist yet."""
+    (file_system, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    if file_system.exists(new) or not (file_system.mkdirs(new.getParent()) and file_system.rename(old, new)):
+        raise OSError(f"Could not move {source} to {target}")

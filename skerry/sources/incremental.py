@@ -1,24 +1,29 @@
 """Parquet tables that grow from run to run and stay whole when a run is stopped.
 
-Every write goes to a new folder ``load=<n>`` and counts only once its marker file exists, so these tables must be read
-through their class. Nothing is ever changed or removed. A table expects one writer at a time.
+Every write goes to a new folder and counts only once its marker file exists. No file is ever changed or deleted. A
+table expects one writer at a time.
 """
 
 import re
+import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from posixpath import basename, dirname
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from skerry.operators.execution import broadcast_if_small
 from skerry.operators.manifest import pending
 from skerry.operators.reshape import conform, empty_table
 from skerry.session import cached
-from skerry.sources.files import glob, touch
+from skerry.sources.files import escape_glob, glob, move, touch
+from skerry.sources.sinks import csv_writer
 
 MARKER = "_COMMITTED"
 COMPRESSION = "snappy"
+LOADS_PER_COMPACTION = 16
+SERIES_BUCKETS = 4
 
 
 def _load_number(path: str) -> int:
@@ -29,20 +34,17 @@ def _committed_loads(spark: SparkSession, folder: str) -> set[int]:
     return set(map(_load_number, glob(spark, f"{folder}/load=*/{MARKER}")))
 
 
-def _next_load(spark: SparkSession, folders: str) -> str:
-    return f"load={max(map(_load_number, glob(spark, f'{folders}/load=*')), default=0) + 1}"
-
-
 def _scan(spark: SparkSession, schema: str, paths: Sequence[str]) -> DataFrame:
     return spark.read.schema(schema).parquet(*paths) if paths else empty_table(spark, schema)
 
 
 @dataclass(frozen=True)
 class AppendTables:
-    """Append-only tables that gain each load together or not at all.
+    """Append-only tables that gain each ``load=<n>`` folder together or not at all.
 
     ``ledger`` names the table that lists the units of work in each load. Its marker is set last and commits all
-    tables, so a unit is listed exactly when its rows are in all of them.
+    tables, so a unit is listed exactly when its rows are in all of them. Its first column is a number, by which a
+    compacted copy of it is sorted.
     """
 
     spark: SparkSession
@@ -50,60 +52,99 @@ class AppendTables:
     ledger: str
     schemas: Mapping[str, str]
 
-    def _loads(self) -> set[int]:
+    def loads(self) -> set[int]:
+        """The numbers of the committed loads."""
         return _committed_loads(self.spark, f"{self.folder}/{self.ledger}")
 
+    def _paths(self, name: str) -> list[str]:
+        compacted = max(_committed_loads(self.spark, f"{self.folder}/_compacted/{name}"), default=0)
+        recent = [f"{self.folder}/{name}/load={load}" for load in self.loads() if load > compacted]
+        return [f"{self.folder}/_compacted/{name}/load={compacted}", *recent] if compacted else recent
+
     def read(self, name: str) -> DataFrame:
         """The committed rows of one table; none before the first load."""
-        return _scan(self.spark, self.schemas[name], [f"{self.folder}/{name}/load={load}" for load in self._loads()])
+        return _scan(self.spark, self.schemas[name], self._paths(name))
 
-    def pending(self, work: DataFrame, keys: Sequence[str]) -> DataFrame:
-        """The work whose keys are not in the ledger yet.
+    def ledger_for(self, work: DataFrame) -> DataFrame:
+        """The stretch of the ledger that can list this work. The scan skips the rest of the compacted copy."""
+        ledger = self.read(self.ledger)
+        key = ledger.columns[0]
+        return ledger.where(F.col(key).between(*map(F.lit, work.agg(F.min(key), F.max(key)).first())))
 
-        The ledger is first cut down to the keys of this work, so a small batch never shuffles a long history.
-        """
-        if not self._loads():
-            return work
-        asked = broadcast_if_small(work.select(*keys).distinct())
-        return pending(work, self.read(self.ledger).join(asked, list(keys), "left_semi"), keys)
+    def pending(self, work: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The work whose keys are not in the ledger yet."""
+        return pending(work, self.ledger_for(work), keys) if self.loads() else work
 
     def append(self, tables: Mapping[str, DataFrame]) -> None:
         """Add one load to every table, unless it has no ledger rows."""
         if tables[self.ledger].isEmpty():
             return
-        load = _next_load(self.spark, f"{self.folder}/*")
+        load = f"load={max(map(_load_number, glob(self.spark, f'{self.folder}/*/load=*')), default=0) + 1}"
         for name, schema in self.schemas.items():
             conform(tables[name], schema).write.parquet(f"{self.folder}/{name}/{load}", compression=COMPRESSION)
         touch(self.spark, f"{self.folder}/{self.ledger}/{load}/{MARKER}")
+        if len(self._paths(self.ledger)) > LOADS_PER_COMPACTION:
+            ledger, path = self.read(self.ledger), f"{self.folder}/_compacted/{self.ledger}/{load}"
+            ledger.orderBy(*ledger.columns).write.parquet(path, compression=COMPRESSION)
+            touch(self.spark, f"{path}/{MARKER}")
+
+    def export_csv(self, name: str, path: str, formats: Mapping[str, Column] | None = None) -> None:
+        """Add to a plain folder of CSV files the loads of a table that it lacks, with some columns formatted.
+
+        Files are written to a hidden folder and moved in when their load is complete, so none ever comes twice.
+        """
+        staged, loads = f"{path}/_loads", self.loads()
+        for load in sorted((loads or {0}) - _committed_loads(self.spark, staged)):
+            rows = _scan(self.spark, self.schemas[name], [f"{self.folder}/{name}/load={load}"] if load else [])
+            csv_writer(rows.withColumns(dict(formats or {}))).save(f"{staged}/load={load}")
+            touch(self.spark, f"{staged}/load={load}/{MARKER}")
+        for file in glob(self.spark, f"{staged}/load=*/part-*"):
+            move(self.spark, file, f"{path}/part-{_load_number(file):06d}{basename(file).removeprefix('part')}")
 
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """A table that changes by replacing whole partitions, all those of one write at once.
+    """A plain Parquet table in ``part=<name>`` folders, which changes by replacing whole partitions.
 
-    ``partition`` computes a row's partition, which must not be null. The table consists of the newest committed copy of
-    each partition. A partition is divided into files by the column ``series``.
+    A partition holds one ``period``, which must not be null, of the ``series`` that hash to one of so many ``buckets``.
+    More buckets make a small merge cheaper and the files smaller. New partitions are written under ``_staged`` and
+    moved in once all are complete; if that is interrupted, the next use of the table finishes it. What they replace
+    goes to ``_replaced``, which readers ignore and a retention policy may expire at any time.
     """
 
     spark: SparkSession
     folder: str
     schema: str
-    partition: Column
+    period: Column
     series: str
-
-    def _copies(self) -> list[str]:
-        return sorted(glob(self.spark, f"{self.folder}/load=*/part=*"), key=_load_number)
+    buckets: int = 1
+
+    def _partition(self) -> Column:
+        if self.buckets == 1:
+            return self.period.cast("string")
+        bucket = F.pmod(F.xxhash64(self.series), F.lit(self.buckets))
+        return F.concat_ws("_", self.period, bucket, F.lit(f"of_{self.buckets}"))
+
+    def _move_in(self) -> None:
+        for write in map(dirname, glob(self.spark, f"{self.folder}/_staged/*/{MARKER}")):
+            current = {basename(path): path for path in glob(self.spark, f"{self.folder}/part=*")}
+            for path in glob(self.spark, f"{escape_glob(write)}/part=*"):
+                if (name := basename(path)) in current:
+                    move(self.spark, current[name], f"{write}/old/{name}")
+                move(self.spark, path, f"{self.folder}/{name}")
+            move(self.spark, write, f"{self.folder}/_replaced/{basename(write)}")
 
     def partitions(self) -> dict[str, str]:
-        """The folder that holds each partition now, by partition name."""
-        committed = _committed_loads(self.spark, self.folder)
-        copies = (path for path in self._copies() if _load_number(path) in committed)
-        return {unquote(path.rpartition("/part=")[2]): path for path in copies}
+        """The folder of each partition, by partition name."""
+        self._move_in()
+        stored = {unquote(path.rpartition("/part=")[2]): path for path in glob(self.spark, f"{self.folder}/part=*")}
+        if others := {int(name.partition("_of_")[2] or 1) for name in stored} - {self.buckets}:
+            raise ValueError(f"{self.folder} was created with {others.pop()} buckets, not {self.buckets}")
+        return stored
 
-    def unused(self) -> list[str]:
-        """The folders that were replaced or never committed, which a retention policy may expire between runs."""
-        current = set(self.partitions().values())
-        return [path for path in self._copies() if path not in current]
+    def touched_by(self, rows: DataFrame) -> list[str]:
+        """The names of the partitions that the rows fall in."""
+        return [name for (name,) in rows.select(self._partition()).distinct().collect()]
 
     def read(self, names: Iterable[str] | None = None) -> DataFrame:
         """The whole table, or only the named partitions."""
@@ -113,10 +154,12 @@ class PartitionedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Let the rows take the place of the partitions they fall in. A large partition is written by many tasks."""
-        path = f"{self.folder}/{_next_load(self.spark, self.folder)}"
-        placed = conform(rows, self.schema).withColumn("part", self.partition).hint("rebalance", "part", self.series)
+        self._move_in()
+        path = f"{self.folder}/_staged/{uuid.uuid4().hex}"
+        placed = conform(rows, self.schema).withColumn("part", self._partition()).hint("rebalance", "part")
         placed.write.parquet(path, partitionBy="part", compression=COMPRESSION)
         touch(self.spark, f"{path}/{MARKER}")
+        self._move_in()
 
     def merge(self, incoming: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> list[str]:
         """Rewrite only the partitions that incoming rows touch, as ``combine(stored, incoming)``, and name them."""
@@ -124,7 +167,6 @@ class PartitionedTable:
             self.replace(combine(self.read(), incoming))
             return list(self.partitions())
         with cached(incoming):
-            touched = [name for (name,) in incoming.select(self.partition.cast("string")).distinct().collect()]
-            if touched:
+            if touched := self.touched_by(incoming):
                 self.replace(combine(self.read(touched), incoming))
         return touched

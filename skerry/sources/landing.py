@@ -1,25 +1,34 @@
 """Bringing downloaded files into the layouts of the landed tables."""
 
+import logging
+from collections.abc import Sequence
+from posixpath import basename
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skerry.functions.instants import parse_instant, utc_date
 from skerry.functions.numbers import parse_integer, parse_number, require_integer
 from skerry.operators.execution import evaluate_once
+from skerry.operators.manifest import pending
 from skerry.operators.numbering import number_lines
 from skerry.operators.reshape import conform, empty_table, stack
-from skerry.sources.csv_files import read_by_header
-from skerry.sources.files import glob
-from skerry.sources.tables import SCHEMAS
-
-# The header names of each kind of file, with the landed columns that they fill.
-CUBE_DIMENSIONS = {
-    "Segment": "segment",
-    "Region": "region",
-    "Alder": "alder",
-    "HusholdType": "husholdtype",
-    "ContentsCode": "contentscode",
-    "Tid": "tid",
+from skerry.session import output_folder
+from skerry.sources.csv_files import read_by_header, read_texts_by_header
+from skerry.sources.files import escape_glob, glob
+from skerry.sources.sinks import save_table
+from skerry.sources.tables import SCHEMAS, read_table
+
+log = logging.getLogger(__name__)
+
+# The header names that fill each landed column: the provider's, then those of older population checkpoints.
+CUBE_HEADERS = {
+    "segment": ["Segment"],
+    "region": ["Region"],
+    "alder": ["Alder", "age"],
+    "husholdtype": ["HusholdType"],
+    "contentscode": ["ContentsCode"],
+    "tid": ["Tid", "year"],
 }
 CHANGE_COLUMNS = {
     "oldCode": "old_code",
@@ -28,16 +37,28 @@ CHANGE_COLUMNS = {
     "newName": "new_name",
     "changeOccurred": "change_occurred",
 }
-AIR_STATION_COLUMNS = {
-    "id": "id",
-    "eoi": "point_id",
-    "station": "name",
-    "type": "kind",
-    "latitude": "lat",
-    "longitude": "lon",
-    "first_measurement": "firsttime",
-    "last_measurement": "lasttime",
-}
+
+
+def read_landed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A landed table, which is empty before anything has landed."""
+    landed = glob(spark, f"{data_dir}/{name}.parquet")
+    return read_table(spark, data_dir, name) if landed else empty_table(spark, SCHEMAS[name])
+
+
+def land_new_rows(rows: DataFrame, data_dir: str, name: str, keys: Sequence[str]) -> DataFrame:
+    """Append the rows whose keys a landed table lacks, and return the table. A rerun adds only what a stop left out."""
+    spark, path = rows.sparkSession, f"{data_dir}/{name}.parquet"
+    new = pending(rows, read_table(spark, data_dir, name), keys) if glob(spark, path) else rows
+    conform(new, SCHEMAS[name]).write.parquet(path, mode="append")
+    return read_table(spark, data_dir, name)
+
+
+def read_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path`` and the unchanged ``body`` of every file below a folder, except empty and hidden ones."""
+    if not glob(spark, folder):
+        return empty_table(spark, "path STRING, body STRING")
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    return files.select("path", F.col("content").cast("string").alias("body"))
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
@@ -51,17 +72,24 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return number_lines(spark.read.text(path), "line_no").withColumnRenamed("value", "line")
 
 
-def read_hourly_totals(spark: SparkSession, path: str) -> DataFrame:
-    """An appended file of ``id,time,volume,coverage`` as ``traffic_hours``, without its header and broken lines."""
-    fields = F.col("fields")
-    typed = evaluate_once(read_lines(spark, path), "fields", F.split("line", ",")).select(
+def read_hourly_totals(spark: SparkSession, path: str, out_dir: str | None = None) -> DataFrame:
+    """An appended file of ``id,time,volume,coverage`` as ``traffic_hours``.
+
+    Every other line, such as a header or a torn or glued one, is counted and quarantined in the output folder.
+    """
+    out_dir, fields = output_folder(spark, out_dir), F.col("fields")
+    lines = evaluate_once(read_lines(spark, path), "fields", F.split("line", ","))
+    lines = lines.withColumn("id", F.when(F.size(fields) == 4, parse_integer(fields[0])))
+    others = save_table(lines.where("id IS NULL").select("line_no", "line"), out_dir, "quarantine/traffic_lines")
+    if count := others.count():
+        log.warning("%d lines of %s are not hours; see %s/quarantine", count, path, out_dir)
+    return lines.where("id IS NOT NULL").select(
         "line_no",
-        F.when(F.size(fields) == 4, parse_integer(fields[0])).alias("id"),
+        "id",
         parse_instant(F.get(fields, 1)).alias("time"),
         parse_integer(F.get(fields, 2)).alias("volume"),
         parse_number(F.get(fields, 3)).alias("coverage"),
     )
-    return typed.where(F.col("id").isNotNull())
 
 
 def read_change_log(spark: SparkSession, path: str) -> DataFrame:
@@ -71,46 +99,26 @@ def read_change_log(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_cube(spark: SparkSession, folder: str, table_id: str) -> DataFrame:
-    """The CSV files of one statistics cube as ``cube_cells``; its values stand in the column named after it."""
-    cells = read_by_header(spark, folder, ", ".join(f"`{header}` STRING" for header in (*CUBE_DIMENSIONS, table_id)))
-    return cells.select(
-        F.lit(table_id).alias("table_id"),
-        *[F.coalesce(header, F.lit("")).alias(name) for header, name in CUBE_DIMENSIONS.items()],
-        F.col(table_id).alias("value"),
-    )
+    """The CSV files of one statistics cube as ``cube_cells``; its values stand in the column named after it.
+
+    A file without a period or a value column stops the job.
+    """
+    headers = {**CUBE_HEADERS, "value": [table_id, "population"]}
+    cells = read_texts_by_header(spark, folder, headers, required=["tid", "value"]).fillna("", list(CUBE_HEADERS))
+    return cells.select(F.lit(table_id).alias("table_id"), *headers)
 
 
 def read_cubes(spark: SparkSession, folder: str) -> DataFrame:
-    """All cubes in a folder that has one subfolder for each, named after it."""
-    cubes = (read_cube(spark, path, path.rpartition("/")[2]) for path in glob(spark, f"{folder}/[0-9]*"))
+    """All cubes in a folder that has one subfolder for each, named after it. Anything else there stops the job."""
+    cubes = (read_cube(spark, escape_glob(path), basename(path)) for path in glob(spark, f"{folder}/[^._]*"))
     return stack([empty_table(spark, SCHEMAS["cube_cells"]), *cubes])
 
 
 def read_air_checkpoints(spark: SparkSession, folder: str) -> DataFrame:
     """CSV checkpoints of one station-year each, whose names end in the year, as ``air_hours``."""
-    readings = read_by_header(spark, folder, f"{SCHEMAS['air_hours']}, file_name STRING")
-    year = require_integer(F.regexp_replace("file_name", r".*(\d{4})\.csv.*", "$1"), "The year in a checkpoint's name")
-    return readings.withColumn("year", year).drop("file_name")
-
-
-def read_stations(spark: SparkSession, folder: str) -> DataFrame:
-    """The CSV tables of ``traffic_stations`` and ``air_stations`` in an output folder as ``stations``.
-
-    This is how a first download gets its station list. The two networks must not share ids.
-    """
-    layout = SCHEMAS["stations"]
-    counters = read_by_header(spark, f"{folder}/traffic_stations.csv", f"{layout}, lasthour STRING, bike BOOLEAN")
-    counters = counters.withColumns(
-        {
-            "network": F.lit("traffic"),
-            "kind": F.when(F.col("bike"), "BICYCLE").otherwise("VEHICLE"),
-            "municipality": F.lpad("municipality", 4, "0"),
-            "lasttime": F.col("lasthour"),
-        }
-    )
-    texts = ", ".join(f"{name} STRING" for name in AIR_STATION_COLUMNS)
-    monitors = read_by_header(spark, f"{folder}/air_stations.csv", texts).withColumnsRenamed(AIR_STATION_COLUMNS)
-    return conform(counters, layout).union(conform(monitors.withColumn("network", F.lit("air")), layout))
+    readings = read_by_header(spark, folder, f"{SCHEMAS['air_hours']}, file_path STRING")
+    year = F.regexp_replace("file_path", r".*(\d{4})\.[^/]*\z", "$1")
+    return readings.withColumn("year", require_integer(year, "The year in a checkpoint's name")).drop("file_path")
 
 
 def frames_from_wide(wide: DataFrame, frame_id: Column) -> DataFrame:

@@ -1,7 +1,7 @@
 """What the three feeds share: which responses are usable, and which one counts for a request.
 
-A body is parsed once, as a rule in the task that reads it. The parsed records are shuffled to settle retries and
-repeated deliveries, and are exploded into rows only after that.
+A body is parsed once, in the task that reads it. The parsed records are shuffled to settle retries and repeated
+deliveries, and are exploded into rows only after that.
 """
 
 from collections.abc import Iterator, Sequence
@@ -10,31 +10,10 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skerry.operators.numbering import position_in_partition
 from skerry.operators.versions import latest_rows
 from skerry.session import cached
 from skerry.sources.sinks import report
 
-MAX_IMBALANCE = 2
-MAX_COPY_SHARE = 0.2
-
-
-def balanced(payloads: DataFrame) -> DataFrame:
-    """The responses, placed so that parsing them keeps all cores evenly busy.
-
-    Bodies compress so well, and copies of one body so much better still, that a single split can hold most of the
-    work. A look at the ids tells whether one does, or whether many rows are copies. Only then are the bodies shuffled,
-    and their copies dropped on the way.
-    """
-    distinct_ids = F.hll_sketch_estimate(F.hll_sketch_agg("payload_id"))
-    numbered = payloads.select("payload_id").withColumn("number", position_in_partition() + 1)
-    largest, rows, ids = numbered.agg(F.max("number"), F.count("*"), distinct_ids).first()
-    cores = payloads.sparkSession.sparkContext.defaultParallelism
-    if not rows or (largest * cores < MAX_IMBALANCE * rows and rows - ids < MAX_COPY_SHARE * rows):
-        return payloads
-    # Naming the request columns among the keys lets filters on them pass below the shuffle.
-    return latest_rows(payloads, [name for name in payloads.columns if name != "body"], "payload_id")
-
 
 def delivered() -> Column:
     """Whether the provider answered with status 200; false after a timeout."""

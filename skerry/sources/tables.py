@@ -2,9 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skerry.session import size_tasks
-from skerry.sources.responses import balanced
-
 _RESPONSE = "fetched_at TIMESTAMP, http_status INT, body STRING"
 
 SCHEMAS = {
@@ -39,10 +36,9 @@ SCHEMAS = {
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan a landed table against its declared schema."""
-    size_tasks(spark)
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_payloads(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
-    """The responses of the ``traffic``, ``air`` or ``power`` feed, ready to be parsed."""
-    return balanced(read_table(spark, data_dir, f"{feed}_payloads"))
+    """The responses of the ``traffic``, ``air`` or ``power`` feed."""
+    return read_table(spark, data_dir, f"{feed}_payloads")

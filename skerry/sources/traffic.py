@@ -49,7 +49,8 @@ def total_rows(responses: DataFrame) -> DataFrame:
 
 
 def length_rows(responses: DataFrame) -> DataFrame:
-    """One row per reported hour and bin. An hour without any bin gets all seven with null measures."""
+    """One row per reported hour and bin, with their places in the body. An hour without bins gets seven null rows."""
     bins = _hours(responses).select("*", F.posexplode_outer("hour.byLengthRange").alias("at", "bin"))
     labels = F.when(F.col("at").isNull(), F.lit(LENGTH_BINS)).otherwise(F.array("bin.lengthRange.representation"))
-    return bins.select("payload_id", "id", "time", F.explode(labels).alias("length"), *_measures(F.col("bin.total")))
+    length = F.explode(labels).alias("length")
+    return bins.select("payload_id", "position", "at", "id", "time", length, *_measures(F.col("bin.total")))

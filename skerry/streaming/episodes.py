@@ -3,17 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skerry.functions.instants import add_hours, hour_number, hour_start, utc_month
+from skerry.functions.instants import add_hours, hour_number, hour_start, midnight, utc_month
 from skerry.functions.numbers import is_finite
 from skerry.operators.execution import broadcast_if_small
 from skerry.operators.series import runs
 from skerry.session import output_folder
-from skerry.sources.incremental import PartitionedTable
+from skerry.sources.incremental import SERIES_BUCKETS, PartitionedTable
 from skerry.streaming.runner import UNTIL_DRAINED, Pace, follow
 
 HIGH_HOURS_SCHEMA = "id BIGINT, time TIMESTAMP, value DOUBLE"
 EPISODES_SCHEMA = "id BIGINT, first_hour TIMESTAMP, last_hour TIMESTAMP, high_hours BIGINT, peak DOUBLE"
-STATION_BUCKETS = 16
+# Episodes are not divided by period, so they get more station buckets than the hours.
+EPISODE_BUCKET_FACTOR = 4
 
 
 def _highest(readings: DataFrame) -> DataFrame:
@@ -31,7 +32,7 @@ def find_episodes(high_hours: DataFrame, max_gap: int) -> DataFrame:
     )
 
 
-def revise_episodes(stored: DataFrame, changed: DataFrame, high_hours: DataFrame, max_gap: int) -> DataFrame:
+def revise_episodes(stored: DataFrame, changed: DataFrame, high_hours: PartitionedTable, max_gap: int) -> DataFrame:
     """Find the episodes anew where a station ``changed`` between ``since`` and ``until``, and keep all others.
 
     That stretch is first widened to take in the stored episodes it overlaps, so none is cut in two.
@@ -44,8 +45,9 @@ def revise_episodes(stored: DataFrame, changed: DataFrame, high_hours: DataFrame
         .groupBy("id")
         .agg(F.min(since).alias("since"), F.max(until).alias("until"))
     )
-    bounds = stretches.agg(F.unix_micros(F.min(since)), F.unix_micros(F.max(until))).first()
-    recent = high_hours.where(F.col("time").between(*[F.timestamp_micros(F.lit(bound)) for bound in bounds]))
+    spanned = F.sequence(utc_month(since), utc_month(until), F.expr("INTERVAL 1 MONTH"))
+    months = stretches.select("id", F.explode(spanned).alias("month"))
+    recent = high_hours.read(high_hours.touched_by(months.withColumn("time", midnight("month"))))
     revised = find_episodes(recent.join(stretches, "id").where(F.col("time").between(since, until)), max_gap)
     return marked.where(~stale).drop("since", "until").unionByName(revised)
 
@@ -58,20 +60,21 @@ def stream_air_episodes(
     component: str = "PM10",
     threshold: float = 50.0,
     max_gap: int = 3,
+    buckets: int = SERIES_BUCKETS,
     pace: Pace = UNTIL_DRAINED,
 ) -> DataFrame:
     """Track each station's episodes above a threshold as readings arrive; no reading is too late to count."""
     folder = f"{output_folder(spark, out_dir)}/stream_air_episodes"
-    hours = PartitionedTable(spark, f"{folder}/high_hours", HIGH_HOURS_SCHEMA, utc_month("time"), "id")
-    bucket = F.pmod(F.xxhash64("id"), F.lit(STATION_BUCKETS))
-    episodes = PartitionedTable(spark, f"{folder}/episodes", EPISODES_SCHEMA, bucket, "id")
+    hours = PartitionedTable(spark, f"{folder}/high_hours", HIGH_HOURS_SCHEMA, utc_month("time"), "id", buckets)
+    finer = EPISODE_BUCKET_FACTOR * buckets
+    episodes = PartitionedTable(spark, f"{folder}/episodes", EPISODES_SCHEMA, F.lit("all"), "id", finer)
 
     def update(batch: DataFrame) -> None:
         if hours.merge(_highest(batch), lambda stored, incoming: _highest(stored.unionByName(incoming))):
             reach = batch.groupBy("id").agg(
                 add_hours(F.min("time"), -max_gap).alias("since"), add_hours(F.max("time"), max_gap).alias("until")
             )
-            episodes.merge(reach, lambda stored, changed: revise_episodes(stored, changed, hours.read(), max_gap))
+            episodes.merge(reach, lambda stored, changed: revise_episodes(stored, changed, hours, max_gap))
 
     high = (F.col("component") == component) & (F.col("value") > threshold) & is_finite("value")
     follow(spark, data_dir, "air_hours", folder, update, pace, high & F.col("time").isNotNull())

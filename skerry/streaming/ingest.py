@@ -10,7 +10,7 @@ from skerry.plans.traffic.loads import BY_LENGTH, TOTALS
 from skerry.session import cached, output_folder
 from skerry.sources.air import parse_air, reading_rows
 from skerry.sources.incremental import AppendTables
-from skerry.sources.responses import balanced, distinct_responses, failure
+from skerry.sources.responses import distinct_responses, failure
 from skerry.sources.tables import SCHEMAS
 from skerry.sources.traffic import parse_traffic
 from skerry.streaming.runner import UNTIL_DRAINED, Pace, follow
@@ -37,7 +37,7 @@ def ingest(
     store = AppendTables(spark, folder, "responses", schemas)
 
     def append(batch: DataFrame) -> None:
-        with cached(distinct_responses(parse(store.pending(balanced(batch), ["payload_id"])))) as responses:
+        with cached(distinct_responses(parse(store.pending(batch, ["payload_id"])))) as responses:
             failed = responses.where(~F.col("usable")).withColumn("status", failure())
             rows = {name: transform(responses.where("usable")) for name, (_, transform) in targets.items()}
             store.append({"responses": responses, "quarantine": failed, **rows})

@@ -11,9 +11,8 @@ from skerry.functions.instants import utc_month
 from skerry.functions.text import or_unknown
 from skerry.plans.power.load import INSTANT, SIDES, align_sides, side_quantities
 from skerry.session import output_folder
-from skerry.sources.incremental import PartitionedTable
+from skerry.sources.incremental import SERIES_BUCKETS, PartitionedTable
 from skerry.sources.market import ACTUAL_LOAD, DAY_AHEAD_LOAD, GENERATION, is_product, market_points, parse_market
-from skerry.sources.responses import balanced
 from skerry.streaming.runner import UNTIL_DRAINED, Pace, follow
 
 WINNER = "STRUCT<payload_id: BIGINT, quantity: DOUBLE>"
@@ -21,16 +20,21 @@ GENERATION_KEY = ["bzn", "psrtype", "timestamp"]
 
 
 def _points(batch: DataFrame, *products: tuple[str, str]) -> DataFrame:
-    return market_points(parse_market(balanced(batch), *products).where("usable"))
+    return market_points(parse_market(batch, *products).where("usable"))
 
 
 def stream_generation_upsert(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = UNTIL_DRAINED
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    buckets: int = SERIES_BUCKETS,
+    pace: Pace = UNTIL_DRAINED,
 ) -> DataFrame:
     """Keep a table of generation points current as first and revised documents arrive in any order."""
     folder = f"{output_folder(spark, out_dir)}/stream_generation_upsert"
     schema = f"bzn STRING, psrtype STRING, timestamp TIMESTAMP, winner {WINNER}"
-    table = PartitionedTable(spark, f"{folder}/points", schema, utc_month("timestamp"), "bzn")
+    table = PartitionedTable(spark, f"{folder}/points", schema, utc_month("timestamp"), "bzn", buckets)
 
     def newest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         return stored.unionByName(incoming).groupBy(*GENERATION_KEY).agg(F.max("winner").alias("winner"))
@@ -49,12 +53,17 @@ def stream_generation_upsert(
 
 
 def stream_load_alignment(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = UNTIL_DRAINED
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    buckets: int = SERIES_BUCKETS,
+    pace: Pace = UNTIL_DRAINED,
 ) -> DataFrame:
     """Pair day-ahead and actual load as they arrive; a row is stored with its first side and completed later."""
     folder = f"{output_folder(spark, out_dir)}/stream_load_alignment"
     schema = f"bzn STRING, datetime TIMESTAMP, day_ahead {WINNER}, actual {WINNER}"
-    table = PartitionedTable(spark, f"{folder}/load", schema, utc_month("datetime"), "bzn")
+    table = PartitionedTable(spark, f"{folder}/load", schema, utc_month("datetime"), "bzn", buckets)
 
     def newest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         return stored.unionByName(incoming).groupBy(*INSTANT).agg(*[F.max(side).alias(side) for side in SIDES.values()])

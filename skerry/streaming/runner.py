@@ -5,7 +5,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from skerry.session import size_tasks
 from skerry.sources.tables import SCHEMAS
 
 # By default Spark ignores files a week older than the newest one, which a copied backfill easily is.
@@ -40,7 +39,6 @@ def follow(
 
     A batch that was interrupted is handled again after a restart, so ``handle`` must be idempotent.
     """
-    size_tasks(spark)
     # Braces make the path a pattern, which a table that is a single file matches as well as a folder does.
     arrivals = (
         spark.readStream.schema(SCHEMAS[table])

@@ -1,7 +1,7 @@
 """Streams that keep a summary of traffic data up to date.
 
 A count cannot be corrected without knowing what went into it. Each stream therefore merges its batch into a table of
-details, in which repeats collapse, and then summarises the months of that table that the batch touched.
+details, in which repeats collapse, and then summarises the partitions of that table that the batch touched.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from skerry.functions.instants import utc_date, utc_month
 from skerry.operators.versions import latest_per_instant
 from skerry.session import output_folder
-from skerry.sources.incremental import PartitionedTable
-from skerry.sources.responses import balanced
+from skerry.sources.incremental import SERIES_BUCKETS, PartitionedTable
 from skerry.sources.traffic import REQUEST, parse_traffic
 from skerry.streaming.runner import UNTIL_DRAINED, Pace, follow
 
@@ -50,37 +49,47 @@ def request_states(attempts: DataFrame) -> DataFrame:
 
 
 def stream_traffic_daily(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = UNTIL_DRAINED
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    buckets: int = SERIES_BUCKETS,
+    pace: Pace = UNTIL_DRAINED,
 ) -> DataFrame:
     """Maintain daily totals per station from hourly rows that include repeats, revisions and old backfills."""
     folder = f"{output_folder(spark, out_dir)}/stream_traffic_daily"
-    hours = PartitionedTable(spark, f"{folder}/hours", HOURS_SCHEMA, utc_month("time"), "id")
-    days = PartitionedTable(spark, f"{folder}/days", DAYS_SCHEMA, F.trunc("day", "month"), "id")
+    hours = PartitionedTable(spark, f"{folder}/hours", HOURS_SCHEMA, utc_month("time"), "id", buckets)
+    days = PartitionedTable(spark, f"{folder}/days", DAYS_SCHEMA, F.trunc("day", "month"), "id", buckets)
 
     def newest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         return latest_per_instant(stored.unionByName(incoming), ["id"], "time", "line_no", ["line_no", "volume"])
 
     def update(batch: DataFrame) -> None:
-        if months := hours.merge(batch.drop("coverage"), newest):
-            days.replace(daily_totals(hours.read(months)))
+        if touched := hours.merge(batch.drop("coverage"), newest):
+            days.replace(daily_totals(hours.read(touched)))
 
     follow(spark, data_dir, "traffic_hours", folder, update, pace, F.col("time").isNotNull())
     return days.read()
 
 
 def stream_request_ledger(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = UNTIL_DRAINED
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    buckets: int = SERIES_BUCKETS,
+    pace: Pace = UNTIL_DRAINED,
 ) -> DataFrame:
     """Keep a ledger of traffic requests with their attempts and outcome, so that a download knows what to retry."""
     folder = f"{output_folder(spark, out_dir)}/stream_request_ledger"
-    attempts = PartitionedTable(spark, f"{folder}/attempts", ATTEMPTS_SCHEMA, utc_month("window_start"), "id")
-    ledger = PartitionedTable(spark, f"{folder}/ledger", LEDGER_SCHEMA, utc_month("window_start"), "id")
+    attempts = PartitionedTable(spark, f"{folder}/attempts", ATTEMPTS_SCHEMA, utc_month("window_start"), "id", buckets)
+    ledger = PartitionedTable(spark, f"{folder}/ledger", LEDGER_SCHEMA, utc_month("window_start"), "id", buckets)
 
     def update(batch: DataFrame) -> None:
-        parsed = parse_traffic(balanced(batch))
+        parsed = parse_traffic(batch)
         tried = parsed.select(*REQUEST, "payload_id", "fetched_at", F.array_size("hours").alias("hours"))
-        if months := attempts.merge(tried, lambda stored, incoming: stored.unionByName(incoming).distinct()):
-            ledger.replace(request_states(attempts.read(months)))
+        if touched := attempts.merge(tried, lambda stored, incoming: stored.unionByName(incoming).distinct()):
+            ledger.replace(request_states(attempts.read(touched)))
 
     follow(spark, data_dir, "traffic_payloads", folder, update, pace)
     return ledger.read()

@@ -92,3 +92,7 @@ def income_cells(region, year, households, income, kind="0000", segment="S") ->
 
 def code_document(name, **codes) -> tuple:
     return (name, json.dumps([{"code": code, "description": "", "short_name": short} for code, short in codes.items()]))
+
+
+def centrality_document(code, centrality) -> tuple:
+    return ("centrality", json.dumps({"correspondenceItems": [{"sourceCode": code, "targetCode": centrality}]}))

@@ -80,6 +80,7 @@ def test_measurements_skip_finished_years_and_redo_half_written_ones(spark, land
     )
     assert rows(air.air_measurements(spark, landing.dir, out), "id", "value") == [(1, 1), (1, 1), (2, 2), (3, 7)]
     assert len(csv_rows(f"{out}/air_measurements.csv")) == 4
+    assert csv_rows(f"{out}/air_failures.csv") == []
 
 
 def test_a_refresh_replaces_only_its_station_years_and_survives_a_stop(spark, landing, out):
@@ -96,6 +97,10 @@ def test_a_refresh_replaces_only_its_station_years_and_survives_a_stop(spark, la
     assert rows(air.air_year_refresh(spark, landing.dir, out)) == expected
     assert rows(air.air_year_refresh(spark, landing.dir, out)) == expected
 
+    landing.add("air_hours", [row for number in (1, 2, 3) for row in stored("NO2", [(2, 6.0)], station_id=number)])
+    later = [(1, 2024, "replaced", 3, 1, 0, 9), (2, 2024, "kept", 3, 3, 3, 6), (3, 2024, "kept", 1, 1, 1, 6)]
+    assert rows(air.air_year_refresh(spark, landing.dir, out)) == [expected[0], *later]
+
 
 def test_checkpoints_are_compacted_by_name(spark, tmp_path, out, caplog):
     folder = tmp_path / "raw"

@@ -126,6 +126,16 @@ def test_a_full_load_survives_a_stop_and_a_partial_run(spark, landing, out):
     assert run() == [(1, 2, 2, 2, 8, 10, hour(1)), second]
 
 
+@pytest.mark.parametrize("job", ["traffic_hourly_totals", "traffic_hourly_by_length", "traffic_full_load"])
+def test_a_good_retry_after_an_error_body_gives_the_result_of_a_fresh_run(spark, landing, out, job):
+    load = getattr(traffic, job)
+    landing.add("stations", [station(1)])
+    landing.add("traffic_payloads", [traffic_payload(1, '{"errors": [{"message": "busy"}]}')])
+    before = rows(load(spark, landing.dir, out))
+    landing.add("traffic_payloads", [traffic_payload(2, traffic_body(node(MIDNIGHT, 4)))])
+    assert rows(load(spark, landing.dir, out)) == rows(load(spark, landing.dir)) != before
+
+
 def test_deduplication_accounts_for_every_row(spark, landing, out):
     records = [
         (1, hour(0), 5, 1.0), (1, hour(0), None, 1.0), (1, hour(1), 7, None), (1, hour(1), 7, None), (1, None, 3, 1.0)
@@ -151,6 +161,10 @@ def test_an_upsert_survives_a_stop_and_a_repeat(spark, landing, out):
     assert rows(traffic.traffic_hours_upsert(spark, landing.dir, out)) == expected
     assert rows(spark.read.parquet(f"{out}/quarantine/untimed_incoming_hours.parquet"), "volume") == [(3,)]
 
+    landing.add("traffic_hours", [(3, 1, hour(1), 5, 1.0), (4, 1, hour(2), 6, 1.0)])
+    appended_later = [(1, hour(1), 7, 1.0, "replaced"), (1, hour(2), 6, 1.0, "stored")]
+    assert rows(traffic.traffic_hours_upsert(spark, landing.dir, out)) == expected[:2] + appended_later
+
 
 def test_every_line_is_repaired_or_quarantined(spark, landing, out):
     good = [f"7,{MIDNIGHT},[5.6,7.6),12,1.0", "7,,None,,"]

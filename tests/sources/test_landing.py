@@ -2,6 +2,7 @@
 
 import gzip
 
+import pytest
 from pyspark.sql import functions as F
 
 from skerry.plans.power.units import melt_frames, vet_frames
@@ -23,10 +24,12 @@ def test_lines_are_numbered_in_order_across_files_and_splits(spark, tmp_path):
     assert rows(landing.read_lines(spark, str(tmp_path))) == list(enumerate(lines, start=1))
 
 
-def test_hourly_totals_keep_their_line_and_turn_bad_times_into_null(spark, tmp_path):
+def test_hourly_totals_keep_their_line_and_turn_bad_times_into_null(spark, tmp_path, out):
     (tmp_path / "old.csv").write_text("id,time,volume,coverage\n7,2024-01-01T01:00:00+01:00,0,0.5\n7,junk,,\n7,2024\n")
     expected = [(2, 7, at("2024-01-01"), 0, 0.5), (3, 7, None, None, None)]
-    assert rows(landing.read_hourly_totals(spark, str(tmp_path))) == expected
+    assert rows(landing.read_hourly_totals(spark, f"{tmp_path}/old.csv", out)) == expected
+    quarantined = spark.read.parquet(f"{out}/quarantine/traffic_lines.parquet")
+    assert rows(quarantined) == [(1, "id,time,volume,coverage"), (4, "7,2024")]
 
 
 def test_the_change_log_keeps_leading_zeros_and_line_order(spark, tmp_path):
@@ -47,6 +50,16 @@ def test_a_cube_is_read_by_header_from_plain_and_compressed_files(spark, tmp_pat
     ]
 
 
+def test_older_checkpoints_keep_their_values_and_no_file_is_skipped(spark, tmp_path):
+    (tmp_path / "people").mkdir()
+    (tmp_path / "people" / "2020.txt").write_text("Region,age,ContentsCode,year,population\n0301,000,P,2020,7\n")
+    assert rows(landing.read_cubes(spark, str(tmp_path))) == [("people", "", "0301", "000", "", "P", "2020", "7")]
+    for content, complaint in [("Region,Tid\n0301,2021\n", "people/population"), ("notes\n", "Tid")]:
+        (tmp_path / "people" / "other.csv").write_text(content)
+        with pytest.raises(ValueError, match=f"other.csv .* no header {complaint}"):
+            landing.read_cubes(spark, str(tmp_path))
+
+
 def test_air_checkpoints_take_their_year_from_their_name(spark, tmp_path):
     (tmp_path / "station_1234_2024.csv").write_text("id,time,value\n1234,2023-12-31 23:00:00+00:00,2.5\n")
     expected = [(1234, 2024, None, at("2023-12-31T23"), 2.5, None)]

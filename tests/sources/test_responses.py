@@ -1,28 +1,25 @@
-from pyspark.sql import functions as F
-
-from skerry.sources.responses import balanced
-from tests.support import rows
+"""How responses travel to the parser. The bodies are made up for the tests."""
 
+import re
 
-def responses(spark, payload_id):
-    cores = spark.sparkContext.defaultParallelism
-    return spark.range(300 * cores, numPartitions=cores).select(
-        payload_id.alias("payload_id"), F.lit("{}").alias("body")
-    )
-
+from pyspark.sql import functions as F
 
-def test_evenly_split_bodies_are_not_shuffled(spark):
-    even = responses(spark, F.col("id"))
-    assert balanced(even) is even
+from skerry.operators.execution import MAX_BROADCAST_ROWS
+from skerry.operators.manifest import pending
+from skerry.sources.tables import read_payloads
+from tests.builders import traffic_payload
+from tests.support import rows
 
 
-def test_one_split_with_nearly_all_bodies_is_shuffled(spark):
-    lopsided = responses(spark, F.col("id")).where((F.col("payload_id") < 300) | (F.col("payload_id") % 300 == 0))
-    shuffled = balanced(lopsided)
-    assert shuffled is not lopsided or spark.sparkContext.defaultParallelism <= 2
-    assert rows(shuffled) == rows(lopsided)
+def test_all_deliveries_are_read_in_place_however_many_are_copies(spark, landing):
+    landing.add("traffic_payloads", [traffic_payload(1, "{}")] * 30)
+    payloads = read_payloads(spark, landing.dir, "traffic")
+    assert payloads.count() == 30 and "Exchange" not in payloads._jdf.queryExecution().executedPlan().toString()
 
 
-def test_many_copies_are_dropped_before_parsing(spark):
-    repetitive = responses(spark, F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id")))
-    assert rows(balanced(repetitive)) == rows(repetitive.distinct())
+def test_no_body_is_shuffled_when_the_finished_work_is_too_much_to_broadcast(spark, landing):
+    finished = spark.range(MAX_BROADCAST_ROWS + 1).select((-F.col("id")).alias("payload_id"))
+    landing.add("traffic_payloads", [traffic_payload(number, "{}") for number in (-5, 0, 7)])
+    work = pending(read_payloads(spark, landing.dir, "traffic"), finished, ["payload_id"])
+    assert rows(work, "payload_id", "body") == [(7, "{}")]
+    assert re.findall(r"\w*Exchange", work._jdf.queryExecution().executedPlan().toString()) == ["BroadcastExchange"]

@@ -2,10 +2,12 @@
 
 import logging
 import os
+from unittest.mock import DEFAULT, patch
 
 import pytest
 from pyspark.sql import functions as F
 
+from skerry.sources import incremental
 from skerry.sources.incremental import AppendTables, PartitionedTable
 from skerry.sources.sinks import publish, report, save_csv
 from tests.support import at, csv_rows, rows, stopped_at_commit, table
@@ -62,20 +64,41 @@ class TestAppendTables:
         assert rows(store.read("left")) == rows(store.read("right")) == [(1, "a")]
         assert sorted(os.listdir(f"{out}/left")) == ["load=1", "load=2"]
 
+    def test_the_ledger_is_read_from_few_folders_after_many_loads(self, store, monkeypatch):
+        monkeypatch.setattr(incremental, "LOADS_PER_COMPACTION", 2)
+        for number in range(1, 7):
+            self.load(store, [(key, "a") for key in range(number)])
+            assert len({os.path.dirname(file) for file in store.read("ledger").inputFiles()}) <= 2
+        assert rows(store.read("ledger")) == rows(store.read("left"), "key") == [(key,) for key in range(6)]
+
 
 class TestPartitionedTable:
     @pytest.fixture
     def stored(self, spark, out):
-        stored = PartitionedTable(spark, out, PAIRS, F.col("key") % 10, F.col("key"))
+        stored = PartitionedTable(spark, out, PAIRS, F.col("key") % 10, "key")
         stored.replace(table(spark, PAIRS, [(1, "a"), (11, "b"), (2, "c")]))
         return stored
 
-    def test_a_merge_rewrites_only_touched_partitions(self, spark, stored):
-        before = stored.partitions()
+    def test_a_merge_rewrites_only_touched_partitions_and_any_reader_gets_the_table(self, spark, stored, out):
+        before = stored.read(["2"]).inputFiles()
         assert stored.merge(table(spark, PAIRS, [(21, "d")]), lambda old, new: old.union(new)) == ["1"]
-        assert rows(stored.read()) == [(1, "a"), (2, "c"), (11, "b"), (21, "d")]
-        assert stored.partitions()["2"] == before["2"]
-        assert stored.unused() == [before["1"]]
+        expected = [(1, "a"), (2, "c"), (11, "b"), (21, "d")]
+        assert rows(stored.read()) == rows(spark.read.parquet(out), "key", "value") == expected
+        assert stored.read(["2"]).inputFiles() == before
+
+    def test_one_late_row_rewrites_one_bucket_and_the_buckets_cannot_change(self, spark, out):
+        bucketed = PartitionedTable(spark, out, PAIRS, F.col("value"), "key", buckets=10)
+        bucketed.replace(table(spark, PAIRS, [(key, period) for key in range(500) for period in "ab"]))
+        touched = bucketed.merge(table(spark, PAIRS, [(7, "a")]), lambda old, new: old.union(new))
+        assert bucketed.read(touched).count() < 75 and bucketed.read().count() == 1001
+        with pytest.raises(ValueError, match="with 10 buckets, not 5"):
+            PartitionedTable(spark, out, PAIRS, F.col("value"), "key", buckets=5).read()
+
+    def test_a_stop_while_partitions_are_moved_in_is_made_good(self, spark, stored):
+        failing = patch.object(incremental, "move", wraps=incremental.move, side_effect=[DEFAULT, OSError("stopped")])
+        with failing, pytest.raises(OSError, match="stopped"):
+            stored.replace(table(spark, PAIRS, [(1, "new"), (2, "new")]))
+        assert rows(stored.read()) == [(1, "new"), (2, "new")]
 
     def test_an_uncommitted_write_stays_invisible(self, spark, stored):
         with stopped_at_commit():

@@ -87,6 +87,8 @@ def evaluate(spark: SparkSession, function: Callable[[Column], Column], data_typ
 
 def sample_dir(scale: str) -> str:
     """The folder of sample tables at one scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 

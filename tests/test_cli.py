@@ -48,13 +48,24 @@ def test_listings_become_the_station_list_of_a_first_download(spark, landing, ou
     fresh = str(tmp_path / "fresh")
     main(["traffic_stations", landing.dir, out])
     main(["air_stations", landing.dir, out])
-    main(["import", "stations", out, fresh])
+    main(["import_stations", out, fresh])
     stations = rows(read_table(spark, fresh, "stations"), "id", "network", "kind", "municipality", "lat")
     assert stations == [(0, "traffic", "VEHICLE", "0301", None), (9, "air", None, None, 60.5)]
     windows = rows(JOBS["traffic_request_windows"](spark, fresh), "window_start")
     assert windows == [(at("2024-01-01"),), (at("2024-01-01", 100),)]
+
+
+def test_an_import_never_replaces_a_landed_table(spark, landing, tmp_path):
+    (tmp_path / "old.csv").write_text("a line\n")
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
-        main(["import", "stations", out, fresh])
+        main(["import", "length_lines", f"{tmp_path}/old.csv", landing.dir])
+
+
+def test_a_first_download_is_planned_from_lists_and_dates(spark, landing, out):
+    days = ["--first-day", "2024-02-29", "--last-day", "2024-02-29"]
+    main(["unit_request_plan", landing.dir, out, "--countries", "X", "Y", *days])
+    planned = sorted(tuple(record.values()) for record in csv_rows(f"{out}/results/unit_request_plan.csv"))
+    assert planned == [(country, "2024-02-29", "202402290000", "202403010000", "0", "missing") for country in "XY"]
 
 
 def test_an_unreadable_option_is_refused():

@@ -2,7 +2,8 @@ from unittest.mock import Mock
 
 import pytest
 
-from skerry.session import output_folder, size_tasks, work_folder
+from skerry.plans.traffic import traffic_hourly_totals
+from skerry.session import output_folder, work_folder
 
 
 def cluster_session(setting):
@@ -25,8 +26,9 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
         work_folder(cluster_session(None))
 
 
-def test_a_split_size_that_the_user_set_is_kept(spark):
+def test_a_job_leaves_the_settings_of_its_session_alone(spark, landing):
     session = spark.newSession()
-    session.conf.set("spark.sql.files.openCostInBytes", "8m")
-    size_tasks(session)
-    assert session.conf.get("spark.sql.files.openCostInBytes") == "8m"
+    session.conf.unset("spark.sql.files.openCostInBytes")
+    before = session.conf.getAll
+    traffic_hourly_totals(session, landing.dir)
+    assert session.conf.getAll == before
