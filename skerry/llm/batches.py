@@ -38,9 +38,19 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    """Pass each partition through a function of this package, as a stream of Arrow batches."""
+    """Pass each partition through a function of this package, as a stream of Arrow batches.
+
+    Workers outlive their tasks, so Arrow is told to give back freed memory, which it would keep from NumPy and the JVM.
+    """
+
+    def frugal(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for result in function(batches):
+            yield result
+            pa.default_memory_pool().release_unused()
+        pa.default_memory_pool().release_unused()
+
     ship_package(rows.sparkSession)
-    return rows.mapInArrow(function, schema)
+    return rows.mapInArrow(frugal, schema)
 
 
 def map_texts(
