@@ -19,6 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from skerry.llm.batches import map_batches, map_texts
 from skerry.llm.corpus import keyed_rows, keyed_texts
+from skerry.llm.joins import salted_join
 from skerry.llm.repeat_tasks import FINDING, SLICE_WINDOWS, anchor_runs, merge_shards, search_shards
 from skerry.llm.suffix_arrays import MAX_BYTES
 from skerry.operators.execution import broadcast_if_small, let, shuffled
@@ -37,8 +38,7 @@ def _shared_runs(texts: DataFrame, window: int) -> DataFrame:
     schema = f"doc {texts.schema['doc'].dataType.simpleString()}, runs {RUNS}"
     runs = materialize(map_texts(texts, partial(anchor_runs, window=window), schema)).select("doc", F.inline("runs"))
     counted = runs.groupBy("anchor").agg(F.sum(1 + F.col("recurs").cast("int")).alias("count"))
-    shared = materialize(counted.where(F.col("count") > 1).select("anchor"))
-    return runs.drop("recurs").join(shuffled(shared), "anchor", "left_semi")
+    return salted_join(runs.drop("recurs"), counted.where(F.col("count") > 1), "anchor")
 
 
 def _excerpts(runs: DataFrame, window: int, shard_bytes: int) -> DataFrame:
@@ -64,8 +64,9 @@ def _shards(texts: DataFrame, excerpts: DataFrame, part_windows: int) -> DataFra
     anchors = runs.groupBy("anchor").agg(
         (F.min("shard") < F.max("shard")).alias("crosses"),
         F.ceil(F.sum(F.col("end") - F.col("first")) / part_windows).alias("parts"),
+        F.count("*").alias("count"),
     )
-    crossing = runs.join(shuffled(materialize(anchors.where("crosses"))), "anchor").groupBy("shard")
+    crossing = salted_join(runs, anchors.where("crosses"), "anchor").groupBy("shard")
     crossing = crossing.agg(F.collect_list(F.struct("excerpt", "anchor", "first", "end", "parts")).alias("crossing"))
 
     data = texts.select("doc", F.col("text").cast("binary").alias("data"))

@@ -20,8 +20,9 @@ from xxhash import xxh64_intdigest
 
 from skerry.llm.batches import Batches, map_batches, map_texts, running_total
 from skerry.llm.corpus import constant, keyed_rows, keyed_texts
+from skerry.llm.joins import salted_join
 from skerry.operators.components import connected_components
-from skerry.operators.execution import broadcast_if_small
+from skerry.operators.execution import broadcast_if_small, shuffled
 from skerry.session import materialize
 
 SEED = 42
@@ -135,8 +136,9 @@ def _members(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFram
     texts = keyed_texts(docs)
     schema = f"doc {texts.schema['doc'].dataType.simpleString()}, fingerprint BIGINT"
     prints = materialize(map_texts(texts, partial(_fingerprints, shingle_words=shingle_words), schema))
-    members = prints.join(materialize(fingerprint_components(prints, max_distance)), "fingerprint", "left")
-    return materialize(members.withColumn("root", F.coalesce("root", "fingerprint")))
+    counted = materialize(prints.groupBy("fingerprint").count())
+    roots = counted.join(shuffled(fingerprint_components(counted, max_distance)), "fingerprint", "left")
+    return materialize(salted_join(prints, roots.withColumn("root", F.coalesce("root", "fingerprint")), "fingerprint"))
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
@@ -147,8 +149,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance:
     share an id are not linked by it, and a component has a null id only if all its rows do.
     """
     members = _members(docs, shingle_words, max_distance)
-    smallest = materialize(members.groupBy("root").agg(F.min("doc.doc_id").alias("component_id")))
-    return members.join(smallest, "root").select("doc.doc_id", "fingerprint", "component_id")
+    smallest = members.groupBy("root").agg(F.min("doc.doc_id").alias("component_id"), F.count("*").alias("count"))
+    return salted_join(members, smallest, "root").select("doc.doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:

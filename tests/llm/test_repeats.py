@@ -9,9 +9,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from skerry.llm import joins
 from skerry.llm.queries import repeat_report
 from skerry.llm.repeats import cut_repeats, remove_repeats
 from skerry.llm.suffix_arrays import common_prefixes, suffix_array
+from skerry.operators.execution import broadcast_if_small
 from tests.llm.corpora import ODD_RECORDS, corpus, odd_corpus, prose, sample_records
 from tests.support import in_order, rows, sample_dir
 
@@ -65,6 +67,13 @@ def test_shards_and_parts_change_no_result(spark, limits):
     assert cut(corpus(spark, records), 11, **limits) == in_order(cut_by_hand(records, 11))
 
 
+def test_salted_anchors_and_joins_beyond_the_broadcast_bound_change_no_result(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 4)
+    monkeypatch.setattr(broadcast_if_small, "__defaults__", (0,))
+    records = [(n, prose(n, 20) + prose(99, 30) * (n % 3 == 0) + prose(100 + n, 20)) for n in range(90)]
+    assert cut(corpus(spark, records), 50, shard_bytes=1000) == in_order(cut_by_hand(records, 50))
+
+
 def test_odd_rows_and_passages_around_the_window_length(spark):
     passage, long_text = prose(20, 200), prose(6, 50_000)
     more = [

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
+from skerry.llm import joins
 from skerry.llm.queries import near_duplicate_report
 from skerry.llm.simhash import drop_near_duplicates, fingerprint_components, near_duplicate_groups
 from tests.llm.corpora import ODD_RECORDS, corpus, odd_corpus, prose, sample_records
@@ -45,6 +46,13 @@ def test_odd_rows(spark):
     assert in_order((doc_id, value % 2**64, group) for doc_id, value, group in found) == groups_by_hand(ODD_RECORDS)
 
 
+def test_a_salted_group_of_copies_stays_one_group(spark, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 4)
+    records = [(n, prose(n, 40) if n % 3 else prose(0, 2000) + " more" * (n % 2)) for n in range(90)]
+    found = rows(near_duplicate_groups(corpus(spark, records)))
+    assert [(doc_id, value % 2**64, group) for doc_id, value, group in found] == groups_by_hand(records)
+
+
 @pytest.mark.parametrize(("max_distance", "slice_rows"), [(3, 1024), (3, 16), (5, 1024)])
 def test_no_link_is_lost_in_chains_or_at_crowded_anchors(spark, max_distance, slice_rows):
     draw, prints = random.Random(max_distance), set()
