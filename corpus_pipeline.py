@@ -27,8 +27,12 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def passage_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages of 400 bytes that repeat, and drop texts that consist of them. Null and short texts stay."""
-    return remove_repeats(docs, window=400)
+    """Cut out repeated stretches of over 50 words or of 400 bytes, and drop texts that consist of them.
+
+    The window fits into 51 words of three letters, the shortest mean that the quality rules accept. Null and short
+    texts stay.
+    """
+    return remove_repeats(docs, window=200, enough_bytes=400, enough_words=51)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

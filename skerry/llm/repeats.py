@@ -22,7 +22,7 @@ from skerry.llm.corpus import keyed_rows, keyed_texts
 from skerry.llm.joins import salted_join
 from skerry.llm.repeat_tasks import FINDING, SLICE_WINDOWS, anchor_runs, merge_shards, search_shards
 from skerry.llm.suffix_arrays import MAX_BYTES
-from skerry.operators.execution import broadcast_if_small, let, shuffled
+from skerry.operators.execution import broadcast_if_small, evaluate_once, let, shuffled
 from skerry.operators.numbering import POSITION_BITS
 from skerry.session import materialize
 
@@ -125,6 +125,19 @@ def _whole_characters(data: Column, spans: Column) -> Column:
     )
 
 
+def _long_enough(data: Column, spans: Column, enough_bytes: int, enough_words: int | None) -> Column:
+    """The spans that reach either size. Words lie between ASCII white space, and count if the span has part of them."""
+
+    def reaches(span: Column) -> Column:
+        size = span.end - span.start
+        if enough_words is None:
+            return size >= enough_bytes
+        words = F.regexp_count(F.substring(data, span.start + 1, size).cast("string"), F.lit(r"\S+"))
+        return (size >= enough_bytes) | (words >= enough_words)
+
+    return F.filter(spans, reaches)
+
+
 def cut_repeats(docs: DataFrame, window: int = WINDOW, **limits: int) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_bytes``, the ``spans`` of ``find_repeats`` and the ``kept`` bytes.
 
@@ -137,15 +150,23 @@ def cut_repeats(docs: DataFrame, window: int = WINDOW, **limits: int) -> DataFra
     return found.select("doc.doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "spans", kept.alias("kept"))
 
 
-def remove_repeats(docs: DataFrame, window: int = WINDOW, **limits: int) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, window: int = WINDOW, enough_bytes: int = 0, enough_words: int | None = None, **limits: int
+) -> DataFrame:
     """The documents with all their columns, and the spans of ``find_repeats`` cut out of their texts.
 
+    A span is cut if it has ``enough_bytes``, as all have by default, or ``enough_words``. So a short window can find
+    passages of many short words without taking every stock phrase along.
+
     A character that is cut in two goes whole, so texts stay valid. ``n_chars``, if there is such a column, follows a
     text that changed. A row of which only white space is left is dropped; rows without repeats stay as they are, also
     those with a null or blank text.
     """
     found = keyed_rows(docs).join(shuffled(find_repeats(docs, window, **limits)), "doc", "left")
-    rest = let(F.col("row.text").cast("binary"), lambda data: _outside(data, _whole_characters(data, F.col("spans"))))
+    whole = F.col("row.text").cast("binary")
+    long_spans = let(whole, lambda data: _long_enough(data, F.col("spans"), enough_bytes, enough_words))
+    found = evaluate_once(found, "cuts", F.when(F.col("spans").isNotNull(), long_spans))
+    rest = let(whole, lambda data: _outside(data, _whole_characters(data, F.col("cuts"))))
 
     def shortened(text: Column) -> Column:
         row = F.col("row").withField("text", text)
@@ -153,5 +174,5 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, **limits: int) -> Data
             row = row.withField("n_chars", F.length(text).cast(docs.schema["n_chars"].dataType))
         return F.when(text.rlike(r"\S"), F.array(row))
 
-    rows = F.when(F.col("spans").isNull(), F.array("row")).otherwise(let(rest, shortened))
+    rows = F.when(F.array_size("cuts") > 0, let(rest, shortened)).otherwise(F.array("row"))
     return found.select(F.inline(rows))

@@ -39,6 +39,18 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path, out
     assert found == {doc_id: [*plain(text), END_ID] for doc_id, text in texts.items()}
 
 
+def test_passages_go_from_51_words_or_400_bytes_and_shorter_ones_stay(spark):
+    passages = {
+        "51 short words": " ".join(f"a{n:02d}" for n in range(51)),
+        "50 words": " ".join(f"word{n:02d}" for n in range(50)),
+        "400 bytes": "".join(f"b{n:03d}" for n in range(100)),
+        "399 bytes": "".join(f"c{n:06d}" for n in range(57)),
+    }
+    texts = [f"{mark}{passage}{mark}" for passage in passages.values() for mark in "XY"]
+    left = rows(corpus_pipeline.passage_dedup(spark, corpus(spark, enumerate(texts)), ""), "doc_id", "text")
+    assert [text for _, text in left] == ["XX", "YY", *texts[2:4], "XX", "YY", *texts[6:]]
+
+
 def test_odd_rows_and_clashing_columns_pass_through_all_stages(spark, tmp_path):
     docs = given = odd_corpus(spark)
     data_dir = land(spark, tmp_path, given)
