@@ -22,6 +22,8 @@ from skerry.session import materialize
 
 CAPACITY = 4096
 ID_TYPE = np.dtype("<u4")
+# Tokenizing takes about ten times the memory of the text.
+CHUNK_BYTES = 3 * 2**20
 
 
 def cuts(tokens: int, capacity: int, max_slack: float) -> Iterator[tuple[int, int]]:
@@ -63,7 +65,8 @@ def cut_documents(
         raise ValueError("capacity must be positive, and max_slack at least 0 and below 1")
     cut = partial(_cut, tokenizer_file=tokenizer_file, end_id=end_id, capacity=capacity, max_slack=max_slack)
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    return map_texts(texts, cut, "doc_id BIGINT, start BIGINT, length BIGINT, ids BINARY, doc_tokens BIGINT")
+    schema = "doc_id BIGINT, start BIGINT, length BIGINT, ids BINARY, doc_tokens BIGINT"
+    return map_texts(texts, cut, schema, CHUNK_BYTES)
 
 
 def _plan_classes(sizes: dict[int, int], capacity: int) -> list[dict[str, int]]:

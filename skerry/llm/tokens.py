@@ -55,13 +55,22 @@ class Encoder:
         # Lower case and detached stops leave fewer distinct words. An accent may combine with one case only.
         lowered = pc.if_else(pc.match_substring_regex(texts, r"\pM"), texts, pc.ascii_lower(texts))
         words = pc.ascii_split_whitespace(pc.replace_substring_regex(lowered, r"([a-z])([.,])", r"\1 \2"))
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words.flatten()]).dictionary_encode()
-        word_ids = pa.concat_arrays([self._word_ids, self._whole(coded.dictionary[known:])])
-        self._words, self._word_ids = coded.dictionary[:REMEMBERED_WORDS], word_ids[:REMEMBERED_WORDS]
-        ids = word_ids.take(coded.indices[known:])
+        coded = words.flatten().dictionary_encode()
+        ids = self._recall(coded.dictionary).take(coded.indices)
         return pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
 
+    def _recall(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct words. The remembered words are looked up among them, which keeps the hash table small."""
+        places = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        entries = np.full(len(words), -1)
+        entries[places[places >= 0]] = np.flatnonzero(places >= 0)
+        new = words.filter(entries < 0)
+        entries[entries < 0] = len(self._words) + np.arange(len(new))
+        word_ids = pa.concat_arrays([self._word_ids, self._whole(new)])
+        self._words = pa.concat_arrays([self._words, new])[:REMEMBERED_WORDS]
+        self._word_ids = word_ids[:REMEMBERED_WORDS]
+        return word_ids.take(entries)
+
 
 @lru_cache(maxsize=1)
 def load_encoder(path: str) -> Encoder:
