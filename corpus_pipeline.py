@@ -4,6 +4,8 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder,
 it kept. All but the last return the columns that they were given, whatever their names. An empty table stays empty.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skerry.llm.corpus import read_corpus
@@ -13,6 +15,7 @@ from skerry.llm.quality_rules import drop_low_quality
 from skerry.llm.queries import PIECE_COLUMNS, checksummed_pieces
 from skerry.llm.repeats import remove_repeats
 from skerry.llm.simhash import drop_near_duplicates
+from skerry.llm.stages import stored_stage
 from skerry.session import output_folder
 
 
@@ -55,10 +58,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``, writing each result to a new table in the output folder; return the last."""
+    """Apply the stages to ``documents``, writing each result to a table in the output folder; return the last.
+
+    Given the same output folder again, a run takes over the stages that are finished there, even if the documents
+    have changed since.
+    """
     docs, folder = read_corpus(spark, sf_dir), output_folder(spark, out_dir)
     for name, stage in STAGES:
-        result, path = stage(spark, docs, sf_dir), f"{folder}/{name}.parquet"
-        result.write.parquet(path)
-        docs = spark.read.schema(result.schema).parquet(path)
+        docs = stored_stage(spark, folder, name, partial(stage, spark, docs, sf_dir))
     return docs

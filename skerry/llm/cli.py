@@ -35,7 +35,7 @@ def build_parser() -> argparse.ArgumentParser:
         if "tokenizer_dir" in parameters:
             command.add_argument("--tokenizer-dir", help="the folder of vocabulary files; default: $TOKENIZER_DIR")
         if "shards" in parameters:
-            command.add_argument("--shards", type=int, default=parameters["shards"].default, help="default: %(default)s")
+            command.add_argument("--shards", type=int, default=parameters["shards"].default)
     return parser
 
 

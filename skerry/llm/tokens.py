@@ -60,7 +60,7 @@ class Encoder:
         return pa.ListArray.from_arrays(ids.offsets.take(words.offsets), ids.values)
 
     def _recall(self, words: pa.Array) -> pa.ListArray:
-        """The ids of distinct words. The remembered words are looked up among them, which keeps the hash table small."""
+        """The ids of distinct words. Remembered words are looked up among them, which keeps the hash table small."""
         places = pc.index_in(self._words, words).fill_null(-1).to_numpy()
         entries = np.full(len(words), -1)
         entries[places[places >= 0]] = np.flatnonzero(places >= 0)

@@ -1,6 +1,7 @@
 from collections import defaultdict
 
 import numpy as np
+import pytest
 
 import corpus_pipeline
 from skerry.llm.corpus import SCHEMAS
@@ -61,6 +62,26 @@ def test_odd_rows_and_clashing_columns_pass_through_all_stages(spark, tmp_path):
     assert rows(docs.where("start = 0"), "doc_id") == [(None,), (None,), (4,), (5,), (5,), (7,)]
 
 
+def test_a_stopped_run_goes_on_with_the_stage_that_it_had_begun(spark, tmp_path, out, monkeypatch):
+    data_dir, begun = land(spark, tmp_path, corpus(spark, [(1, "a"), (2, "b"), (3, "c")])), []
+
+    def keeping(condition):
+        def stage(spark, docs, sf_dir):
+            begun.append(condition)
+            return docs.where(condition)
+
+        return stage
+
+    first = ("first", keeping("doc_id > 1"))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, ("second", keeping("raise_error(text) IS NULL"))])
+    with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
+        corpus_pipeline.run(spark, data_dir, out)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, ("second", keeping("doc_id < 3"))])
+    for _ in range(2):
+        assert rows(corpus_pipeline.run(spark, data_dir, out), "doc_id") == [(2,)]
+    assert begun == ["doc_id > 1", "raise_error(text) IS NULL", "doc_id < 3"]
+
+
 def test_an_empty_corpus(spark, tmp_path):
     packed = corpus_pipeline.run(spark, land(spark, tmp_path, corpus(spark, [])))
     assert packed.columns == [*PIECE_COLUMNS, "ids"] and rows(packed) == []
