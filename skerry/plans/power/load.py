@@ -11,7 +11,7 @@ from skerry.functions.numbers import integers
 from skerry.operators.reshape import pivot_columns
 from skerry.plans.power.generation import generation_hourly
 from skerry.session import cached, output_folder
-from skerry.sources.market import ACTUAL_LOAD, DAY_AHEAD_LOAD, REQUEST, market_points, parse_market
+from skerry.sources.market import ACTUAL_LOAD, DAY_AHEAD_LOAD, REQUEST, has_points, market_points, parse_market
 from skerry.sources.responses import counted_responses, settled_responses
 from skerry.sources.sinks import publish, report, save_table
 from skerry.sources.tables import read_payloads
@@ -73,10 +73,9 @@ def total_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     out_dir = output_folder(spark, out_dir)
     parsed = parse_market(read_payloads(spark, data_dir, "power"), DAY_AHEAD_LOAD, ACTUAL_LOAD)
     with settled_responses(parsed, REQUEST, out_dir, "total_load") as responses:
-        points = market_points(responses.where("usable"))
-        fruitless = responses.select(*REQUEST).distinct().join(points.select(*REQUEST).distinct(), REQUEST, "left_anti")
-        report(fruitless, out_dir, "total_load_requests_without_points")
-        return publish_load(points, out_dir)
+        requests = responses.groupBy(*REQUEST).agg(F.max(F.col("usable") & has_points()).alias("fruitful"))
+        report(requests.where(~F.col("fruitful")).select(*REQUEST), out_dir, "total_load_requests_without_points")
+        return publish_load(market_points(responses.where("usable")), out_dir)
 
 
 def load_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:

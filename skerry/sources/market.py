@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from skerry.functions.instants import add_minutes, parse_instant
 from skerry.functions.numbers import parse_integer, parse_number
-from skerry.operators.execution import evaluate_once
+from skerry.operators.execution import evaluate_once, let
 from skerry.sources.documents import count_elements, markup, with_xml
 from skerry.sources.responses import delivered_body
 
@@ -96,6 +96,26 @@ def _read_period(period: Column) -> Column:
     )
 
 
+def _steps(point: Column) -> Column:
+    return F.substring_index(point, " ", 1).try_cast("bigint") - 1
+
+
+def _point_time(point: Column, start: Column, minutes: Column) -> Column:
+    return F.when(_steps(point) >= 0, add_minutes(start, _steps(point) * minutes))
+
+
+def has_points() -> Column:
+    """Whether a parsed response gives any ``market_points``. The search ends at the first."""
+
+    def any_timed(period: Column) -> Column:
+        return F.exists(period.points, lambda point: _point_time(point, period.start, period.minutes).isNotNull())
+
+    def in_series(series: Column) -> Column:
+        return F.exists(series["Period"], lambda period: let(_read_period(period), any_timed))
+
+    return F.exists("series", in_series).eqNullSafe(True)
+
+
 def market_points(responses: DataFrame, *more: str) -> DataFrame:
     """One row per point that has a time and a finite quantity; a bad point loses only itself.
 
@@ -110,16 +130,15 @@ def market_points(responses: DataFrame, *more: str) -> DataFrame:
         .select(*keys, F.col("MktPSRType.psrType").alias("psrtype"), "first_start", F.inline("periods"))
         .withColumn("point", F.explode("points"))
     )
-    steps = F.substring_index("point", " ", 1).try_cast("bigint") - 1
-    timestamp = F.when(steps >= 0, add_minutes(F.col("start"), steps * F.col("minutes")))
+    point = F.col("point")
     return (
-        evaluate_once(points, "timestamp", timestamp)
+        evaluate_once(points, "timestamp", _point_time(point, F.col("start"), F.col("minutes")))
         .where(F.col("timestamp").isNotNull())
         .select(
             *keys,
             "psrtype",
             F.substring_index("point", " ", -1).try_cast("double").alias("quantity"),
             "timestamp",
-            add_minutes(F.col("first_start"), steps * 60).alias("legacy_timestamp"),
+            add_minutes(F.col("first_start"), _steps(point) * 60).alias("legacy_timestamp"),
         )
     )
