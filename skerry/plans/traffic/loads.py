@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skerry.operators.manifest import restrict, window_count
@@ -22,24 +22,28 @@ from skerry.sources.tables import read_payloads, read_table
 from skerry.sources.traffic import REQUEST
 
 LEDGER = "requests"
-# A row lists a response and its number of hours, or an appended source table and the last line taken from it.
-LEDGER_SCHEMA = """
-    id BIGINT, window_start TIMESTAMP, window_end TIMESTAMP, payload_id BIGINT, hours INT, source STRING, line_no BIGINT
+# A row lists a response and a summary of its rows, or an appended source table and the last line taken from it.
+LEDGER_SCHEMA = f"""
+    id BIGINT, window_start TIMESTAMP, window_end TIMESTAMP, payload_id BIGINT,
+    hours INT, volume {traffic.VOLUME_SUM}, last_time TIMESTAMP, length_rows INT, source STRING, line_no BIGINT
 """
 
 
 @dataclass(frozen=True)
 class HourlyTable:
-    """A table fed by traffic responses: the part of each hour that it needs parsed, and how that becomes rows."""
+    """A table fed by traffic responses: the part of each hour that it needs, its rows, and their ledger columns."""
 
     name: str
     schema: str
     part: str
     rows: Callable[[DataFrame], DataFrame]
+    summary: Callable[[], dict[str, Column]]
 
 
-TOTALS = HourlyTable("aggvol", traffic.TOTALS_SCHEMA, traffic.TOTAL, traffic.total_rows)
-BY_LENGTH = HourlyTable("lengthvol", traffic.BY_LENGTH_SCHEMA, traffic.BY_LENGTH, traffic.length_rows)
+TOTALS = HourlyTable("aggvol", traffic.TOTALS_SCHEMA, traffic.TOTAL, traffic.total_rows, traffic.total_summary)
+BY_LENGTH = HourlyTable(
+    "lengthvol", traffic.BY_LENGTH_SCHEMA, traffic.BY_LENGTH, traffic.length_rows, traffic.length_summary
+)
 
 
 def unloaded(payloads: DataFrame, store: AppendTables) -> DataFrame:
@@ -65,7 +69,8 @@ def load_responses(payloads: DataFrame, tables: Sequence[HourlyTable], out_dir:
     parsed = traffic.parse_traffic(unloaded(payloads, store), *[table.part for table in tables])
     with settled_responses(parsed, REQUEST, out_dir, name) as responses:
         counted = responses.where("usable")
-        listed = counted.withColumn("hours", F.coalesce(F.array_size("hours"), F.lit(0)))
+        summaries = {column: value for table in tables for column, value in table.summary().items()}
+        listed = counted.withColumns(summaries).withColumn("hours", F.coalesce(F.array_size("hours"), F.lit(0)))
         store.append({LEDGER: listed, **{table.name: table.rows(counted) for table in tables}})
     return store
 
@@ -103,20 +108,27 @@ def traffic_full_load(
     as_of: datetime = AS_OF,
     window_hours: int = WINDOW_HOURS,
 ) -> DataFrame:
-    """Load the responses to all planned windows into both hourly tables, and summarise the tables per station."""
+    """Load the responses to all planned windows into both hourly tables, and summarise the tables per station.
+
+    The summary comes from the ledger, which commits with the rows, so a rerun reads neither table.
+    """
     spans = station_spans(read_table(spark, data_dir, "stations"), as_of)
     spans = from_index(spans, start_index) if start_index else spans
     payloads = planned_responses(read_payloads(spark, data_dir, "traffic"), spans, window_hours)
     store = load_responses(payloads, [TOTALS, BY_LENGTH], output_folder(spark, out_dir), "traffic_full_load")
 
-    rows = F.count("*")
-    totals = [rows.alias("total_rows"), F.sum("volume").alias("volume"), F.max("time").alias("last_time")]
+    loaded = store.read(LEDGER).groupBy("id")
+    loaded = loaded.agg(
+        F.count_distinct("window_start", "window_end").alias("answered"),
+        F.sum("hours").alias("total_rows"),
+        F.sum("length_rows").alias("length_rows"),
+        F.sum("volume").cast("bigint").alias("volume"),
+        F.max("last_time").alias("last_time"),
+    )
     return (
         spans.select("id", window_count(F.col("start"), F.col("end"), window_hours).alias("planned"))
         .where(F.col("planned") > 0)
-        .join(store.read(LEDGER).select(*REQUEST).distinct().groupBy("id").agg(rows.alias("answered")), "id", "left")
-        .join(store.read(TOTALS.name).groupBy("id").agg(*totals), "id", "left")
-        .join(store.read(BY_LENGTH.name).groupBy("id").agg(rows.alias("length_rows")), "id", "left")
+        .join(loaded, "id", "left")
         .fillna(0, ["answered", "total_rows", "length_rows"])
         .select("id", "planned", "answered", "total_rows", "length_rows", "volume", "last_time")
     )

@@ -14,6 +14,8 @@ REQUEST = ["id", "window_start", "window_end"]
 LENGTH_BINS = ["[...,5.6)", "[5.6,...)", "[5.6,7.6)", "[7.6,12.5)", "[12.5,16.0)", "[16.0,24.0)", "[24.0,..)"]
 SHORT_BIN, LONG_BIN, *FINE_BINS = LENGTH_BINS
 
+# No volume that a body holds can make a sum of this type overflow and stop a load.
+VOLUME_SUM = "DECIMAL(38, 0)"
 TOTALS_SCHEMA = "id BIGINT, time TIMESTAMP, volume BIGINT, coverage DOUBLE"
 BY_LENGTH_SCHEMA = "id BIGINT, time TIMESTAMP, length STRING, volume BIGINT, coverage DOUBLE"
 
@@ -43,6 +45,24 @@ def _hours(responses: DataFrame) -> DataFrame:
     return evaluate_once(hours, "time", parse_instant(F.col("hour.from")))
 
 
+def total_summary() -> dict[str, Column]:
+    """The summed ``volume`` and the ``last_time`` of the ``total_rows`` of a response, each null if there is none."""
+    volumes, nothing = F.col("hours.total.volumeNumbers.volume"), F.lit(None).cast(VOLUME_SUM)
+    return {
+        "volume": F.aggregate(volumes, nothing, lambda total, volume: F.coalesce(total + volume, total, volume)),
+        "last_time": F.array_max(F.transform("hours.from", lambda text: parse_instant(text))),
+    }
+
+
+def length_summary() -> dict[str, Column]:
+    """The number of the ``length_rows`` of a response; null if it has no list of hours."""
+
+    def add(rows: Column, bins: Column) -> Column:
+        return rows + F.when(F.array_size(bins) > 0, F.array_size(bins)).otherwise(len(LENGTH_BINS))
+
+    return {"length_rows": F.aggregate("hours.byLengthRange", F.lit(0), add)}
+
+
 def total_rows(responses: DataFrame) -> DataFrame:
     """One row per reported hour, with its ``payload_id`` and ``position`` in the body; what is missing is null."""
     return _hours(responses).select("payload_id", "position", "id", "time", *_measures(F.col("hour.total")))
