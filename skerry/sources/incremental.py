@@ -8,6 +8,7 @@ import re
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from posixpath import basename, dirname
 from urllib.parse import unquote
 
@@ -38,6 +39,14 @@ def _scan(spark: SparkSession, schema: str, paths: Sequence[str]) -> DataFrame:
     return spark.read.schema(schema).parquet(*paths) if paths else empty_table(spark, schema)
 
 
+@dataclass
+class _Progress:
+    """What a writer has to know of its tables: the last load that was begun, and the folders of the ledger."""
+
+    last_load: int
+    ledger_paths: list[str]
+
+
 @dataclass(frozen=True)
 class AppendTables:
     """Append-only tables that gain each ``load=<n>`` folder together or not at all.
@@ -45,6 +54,9 @@ class AppendTables:
     ``ledger`` names the table that lists the units of work in each load. Its marker is set last and commits all
     tables, so a unit is listed exactly when its rows are in all of them. Its first column is a number, by which a
     compacted copy of it is sorted.
+
+    A writer lists the folders once and then keeps track of its own loads, so a stream lists nothing per batch. If it is
+    overtaken by another writer, its next load fails on the folder that exists. ``read`` always lists afresh.
     """
 
     spark: SparkSession
@@ -61,32 +73,50 @@ class AppendTables:
         recent = [f"{self.folder}/{name}/load={load}" for load in self.loads() if load > compacted]
         return [f"{self.folder}/_compacted/{name}/load={compacted}", *recent] if compacted else recent
 
+    @cached_property
+    def _progress(self) -> _Progress:
+        begun = map(_load_number, glob(self.spark, f"{self.folder}/*/load=*"))
+        return _Progress(max(begun, default=0), self._paths(self.ledger))
+
+    def _known_ledger(self) -> DataFrame:
+        return _scan(self.spark, self.schemas[self.ledger], self._progress.ledger_paths)
+
     def read(self, name: str) -> DataFrame:
         """The committed rows of one table; none before the first load."""
         return _scan(self.spark, self.schemas[name], self._paths(name))
 
     def ledger_for(self, work: DataFrame) -> DataFrame:
         """The stretch of the ledger that can list this work. The scan skips the rest of the compacted copy."""
-        ledger = self.read(self.ledger)
+        ledger = self._known_ledger()
         key = ledger.columns[0]
         return ledger.where(F.col(key).between(*map(F.lit, work.agg(F.min(key), F.max(key)).first())))
 
     def pending(self, work: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The work whose keys are not in the ledger yet."""
-        return pending(work, self.ledger_for(work), keys) if self.loads() else work
+        return pending(work, self.ledger_for(work), keys) if self._progress.ledger_paths else work
 
     def append(self, tables: Mapping[str, DataFrame]) -> None:
-        """Add one load to every table, unless it has no ledger rows."""
+        """Add one load to every table, unless it has no ledger rows. After a failure the folders are listed anew."""
         if tables[self.ledger].isEmpty():
             return
-        load = f"load={max(map(_load_number, glob(self.spark, f'{self.folder}/*/load=*')), default=0) + 1}"
+        try:
+            self._write(tables, self._progress)
+        except BaseException:
+            vars(self).pop("_progress", None)
+            raise
+
+    def _write(self, tables: Mapping[str, DataFrame], progress: _Progress) -> None:
+        progress.last_load += 1
+        load = f"load={progress.last_load}"
         for name, schema in self.schemas.items():
             conform(tables[name], schema).write.parquet(f"{self.folder}/{name}/{load}", compression=COMPRESSION)
         touch(self.spark, f"{self.folder}/{self.ledger}/{load}/{MARKER}")
-        if len(self._paths(self.ledger)) > LOADS_PER_COMPACTION:
-            ledger, path = self.read(self.ledger), f"{self.folder}/_compacted/{self.ledger}/{load}"
+        progress.ledger_paths.append(f"{self.folder}/{self.ledger}/{load}")
+        if len(progress.ledger_paths) > LOADS_PER_COMPACTION:
+            ledger, path = self._known_ledger(), f"{self.folder}/_compacted/{self.ledger}/{load}"
             ledger.orderBy(*ledger.columns).write.parquet(path, compression=COMPRESSION)
             touch(self.spark, f"{path}/{MARKER}")
+            progress.ledger_paths = [path]
 
     def export_csv(self, name: str, path: str, formats: Mapping[str, Column] | None = None) -> None:
         """Add to a plain folder of CSV files the loads of a table that it lacks, with some columns formatted.

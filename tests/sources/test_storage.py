@@ -2,6 +2,7 @@
 
 import logging
 import os
+from dataclasses import replace
 from unittest.mock import DEFAULT, patch
 
 import pytest
@@ -55,6 +56,23 @@ class TestAppendTables:
         assert rows(store.read("left")) == rows(store.read("right")) == [(1, "a"), (2, "b")]
         assert sorted(os.listdir(f"{out}/left")) == ["load=1", "load=2"]
 
+    def test_a_writer_lists_no_folder_after_its_first_load_and_a_new_one_takes_over(self, store, monkeypatch):
+        monkeypatch.setattr(incremental, "LOADS_PER_COMPACTION", 2)
+        self.load(store, [(0, "new")])
+        with patch.object(incremental, "glob", side_effect=AssertionError("listed")):
+            for key in (1, 2, 3):
+                self.load(store, [(0, "again"), (key - 1, "again"), (key, "new")])
+        self.load(replace(store), [(1, "again"), (3, "again"), (4, "new")])
+        assert rows(store.read("left")) == [(key, "new") for key in range(5)]
+
+    def test_an_overtaken_writer_fails_once_and_doubles_nothing(self, store):
+        self.load(store, [(1, "a")])
+        self.load(replace(store), [(2, "b")])
+        with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+            self.load(store, [(2, "again"), (3, "c")])
+        self.load(store, [(2, "again"), (3, "c")])
+        assert rows(store.read("left")) == [(1, "a"), (2, "b"), (3, "c")]
+
     def test_a_failure_between_two_tables_neither_loses_nor_doubles(self, spark, store, out):
         new = table(spark, PAIRS, [(1, "a")])
         with pytest.raises(Exception, match="lost"):
