@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from skerry.functions.instants import MICROS_PER_HOUR, add_hours
 from skerry.functions.numbers import integers
-from skerry.operators.execution import broadcast_if_small
+from skerry.operators.execution import MAX_BROADCAST_ROWS, shuffled
+from skerry.operators.key_filters import may_have_key
+from skerry.session import materialize
 
 
 def _windows_between(start: Column, end: Column, hours: int) -> Column:
@@ -37,8 +39,17 @@ def cut_windows(rows: DataFrame, start: Column, end: Column, hours: int) -> Data
 
 
 def restrict(work: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows of ``work`` that have one of the wanted keys. While those are few, the work stays where it is read."""
-    return work.join(broadcast_if_small(wanted), wanted.columns, "left_semi").select(*work.columns)
+    """The rows of ``work`` that have one of the wanted keys.
+
+    While those are few they are broadcast, and the work stays where it is read. Beyond that a Bloom filter drops
+    nearly all other rows there, so that the exact join shuffles little more than it returns.
+    """
+    wanted = materialize(wanted)
+    if wanted.count() <= MAX_BROADCAST_ROWS:
+        candidates, keys = work, F.broadcast(wanted)
+    else:
+        candidates, keys = work.where(may_have_key(wanted)), shuffled(wanted)
+    return candidates.join(keys, wanted.columns, "left_semi").select(*work.columns)
 
 
 def pending(work: DataFrame, done: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -1,11 +1,12 @@
 """Changing a table's columns: pivots, unions and declared layouts."""
 
+import json
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 
 def stack(tables: Iterable[DataFrame]) -> DataFrame:
@@ -28,6 +29,13 @@ def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     return conform(spark.range(1).limit(0).drop("id"), schema)
 
 
+def literal_table(spark: SparkSession, schema: str, records: Iterable[Sequence]) -> DataFrame:
+    """A few records of plain values as a table that, unlike one from ``createDataFrame``, needs no Python worker."""
+    columns = StructType.fromDDL(schema)
+    text = json.dumps([dict(zip(columns.names, record, strict=True)) for record in records])
+    return spark.tvf.inline(F.from_json(F.lit(text), ArrayType(columns)))
+
+
 def pivot_columns(
     label: str, value: Column, names: Mapping[str, str], aggregate: Callable[[Column], Column]
 ) -> list[Column]:

@@ -1,7 +1,7 @@
 """What the three feeds share: which responses are usable, and which one counts for a request.
 
-A body is parsed once, in the task that reads it. The parsed records are shuffled to settle retries and repeated
-deliveries, and are exploded into rows only after that.
+A body is parsed once, in the task that reads it. Retries and repeated deliveries are settled on the parsed records,
+which are exploded into rows only after that.
 """
 
 from collections.abc import Iterator, Sequence
@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skerry.operators.key_filters import may_have_key
 from skerry.operators.versions import latest_rows
 from skerry.session import cached
 from skerry.sources.sinks import report
@@ -45,9 +46,13 @@ def settled_responses(parsed: DataFrame, request: Sequence[str], out_dir: str, n
     """Report the failed responses as ``<name>_failed_responses``, from the same pass that parses the others.
 
     Yields the response that counts for each request, for which ``usable`` is true, and one copy of each failed one.
+    Most requests are answered once. A pass over the keys finds the others, and only their documents are shuffled.
     """
     contest = [*request, F.when(~F.col("usable"), F.col("payload_id"))]
-    with cached(latest_rows(parsed.drop("body"), contest, "payload_id")) as settled:
-        failed = settled.where(~F.col("usable")).withColumn("status", failure())
-        report(failed.select("payload_id", *request, "http_status", "status"), out_dir, f"{name}_failed_responses")
-        yield settled
+    with cached(parsed.drop("body")) as responses:
+        contested = may_have_key(responses.groupBy(*contest).count().where(F.col("count") > 1).select(*request))
+        failed = responses.where(~F.col("usable")).withColumn("status", failure())
+        failed = failed.select("payload_id", *request, "http_status", "status").distinct()
+        report(failed, out_dir, f"{name}_failed_responses")
+        with cached(latest_rows(responses.where(contested), contest, "payload_id")) as winners:
+            yield responses.where(~contested).unionByName(winners)

@@ -1,3 +1,5 @@
+import gzip
+
 import pytest
 
 from skerry.session import get_session
@@ -27,3 +29,18 @@ def landing(tmp_path):
 def out(tmp_path):
     """An output folder that does not exist yet."""
     return str(tmp_path / "out")
+
+
+@pytest.fixture
+def download(tmp_path):
+    """Writes a file below the source folder, and gives that folder. Text is compressed if the name says so."""
+
+    def write(name: str, content: str | bytes) -> str:
+        path = tmp_path / "source" / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        if isinstance(content, str):
+            content = gzip.compress(content.encode()) if name.endswith(".gz") else content.encode()
+        path.write_bytes(content)
+        return str(tmp_path / "source")
+
+    return write

@@ -2,13 +2,17 @@
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
+from skerry.operators import key_filters, manifest
 from skerry.operators.execution import MAX_BROADCAST_ROWS
 from skerry.operators.manifest import pending
+from skerry.sources.market import GENERATION, REQUEST, parse_market
+from skerry.sources.responses import counted_responses, settled_responses
 from skerry.sources.tables import read_payloads
-from tests.builders import traffic_payload
-from tests.support import rows
+from tests.builders import document, period, power_payload, series, traffic_payload
+from tests.support import reported, rows, shuffle_sizes
 
 
 def test_all_deliveries_are_read_in_place_however_many_are_copies(spark, landing):
@@ -23,3 +27,31 @@ def test_no_body_is_shuffled_when_the_finished_work_is_too_much_to_broadcast(spa
     work = pending(read_payloads(spark, landing.dir, "traffic"), finished, ["payload_id"])
     assert rows(work, "payload_id", "body") == [(7, "{}")]
     assert re.findall(r"\w*Exchange", work._jdf.queryExecution().executedPlan().toString()) == ["BroadcastExchange"]
+
+
+def test_beyond_the_broadcast_bound_the_shuffled_bytes_follow_the_pending_share(spark, monkeypatch):
+    monkeypatch.setattr(manifest, "MAX_BROADCAST_ROWS", 10)
+    monkeypatch.setattr(key_filters, "MAX_LISTED_KEYS", 10)
+    body = F.concat(*(F.sha2((F.col("id") * 8 + n).cast("string"), 512) for n in range(8)))
+    work, shuffled = spark.range(10_000).withColumn("body", body), {}
+    for percent in (2, 20, 100):
+        left = pending(work, spark.range(10_000).where(F.col("id") % 100 >= percent), ["id"])
+        shuffled[percent] = sum(shuffle_sizes(left, "shuffleBytesWritten"))
+        assert rows(left, "id") == [(n,) for n in range(10_000) if n % 100 < percent]
+    assert all(shuffled[percent] < (percent + 3) / 100 * shuffled[100] for percent in (2, 20))
+
+
+@pytest.mark.parametrize("listed_keys", [100, 0])
+def test_only_contested_documents_are_exchanged(spark, landing, out, monkeypatch, listed_keys):
+    def response(payload_id, zone, status=200):
+        body = document(series("B01", period("2024-01-01T00:00Z", "PT60M", payload_id)))
+        return power_payload(payload_id, GENERATION, body, status, area=f"Z{zone}")
+
+    monkeypatch.setattr(key_filters, "MAX_LISTED_KEYS", listed_keys)
+    landing.add("power_payloads", [response(n, n) for n in range(200)])
+    landing.add("power_payloads", [response(200, 1), response(2, 2), response(203, 3, status=503)])
+    parsed = parse_market(read_payloads(spark, landing.dir, "power"))
+    with settled_responses(parsed, REQUEST, out, "power") as responses:
+        assert shuffle_sizes(responses, "shuffleRecordsWritten") == [4]
+        assert rows(responses.where("usable")) == rows(counted_responses(parsed, REQUEST))
+    assert reported(out, "power_failed_responses", "payload_id") == [("203",)]

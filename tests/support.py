@@ -2,12 +2,13 @@
 
 import csv
 import os
+import re
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from itertools import count
 from pathlib import Path
-from unittest.mock import patch
+from unittest.mock import DEFAULT, patch
 
 import duckdb
 import numpy as np
@@ -60,6 +61,54 @@ def stopped_at_commit(number: int = 1) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def stopped_at_move(number: int) -> Iterator[None]:
+    """Kill the enclosed job after its commit, just before it moves its nth file or folder into place."""
+    effects = [DEFAULT] * (number - 1) + [Stopped("Stopped between two moves")]
+    with patch.object(incremental, "move", wraps=incremental.move, side_effect=effects), pytest.raises(Stopped):
+        yield
+
+
+def count_bytes_read(spark: SparkSession) -> Callable[[], int]:
+    """A function that tells how many bytes a local session has read from files since this call."""
+
+    def total() -> int:
+        counters = spark.sparkContext._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+        return sum(counter.getBytesRead() for counter in counters)
+
+    before = total()
+    return lambda: total() - before
+
+
+def shuffle_sizes(result: DataFrame, metric: str) -> list[int]:
+    """Run a plan, and give a metric of each exchange in it, those behind cached results included."""
+    execution = result._jdf.queryExecution()
+    execution.toRdd().count()
+
+    def visit(node) -> Iterator[int]:
+        name = node.nodeName()
+        if name == "Exchange":
+            yield node.metrics().apply(metric).value()
+        if name == "AdaptiveSparkPlan":
+            below = [node.executedPlan()]
+        elif name.endswith("QueryStage"):
+            below = [node.plan()]
+        elif name == "InMemoryTableScan":
+            below = [node.relation().cachedPlan()]
+        else:
+            below = [node.children().apply(n) for n in range(node.children().size())]
+        for child in below:
+            yield from visit(child)
+
+    return list(visit(execution.executedPlan()))
+
+
+def data_files(folder: str) -> dict[str, bytes]:
+    """The content of each file that a reader sees below a folder."""
+    paths = (path.relative_to(folder) for path in Path(folder).rglob("*") if path.is_file())
+    return {str(path): Path(folder, path).read_bytes() for path in paths if not re.search(r"(^|/)[._]", str(path))}
+
+
 def csv_rows(folder: str) -> list[dict[str, str]]:
     """The records of a CSV output as a standard reader sees them, in file name order."""
     records = []
