@@ -25,7 +25,8 @@ MEASURE_NAME = "Actual Aggregated"
 SORT_ORDER = ["datetime", "country", *UNIT]
 
 
-def _rejection() -> Column:
+def rejection() -> Column:
+    """Why a frame cannot be used, or null."""
     holds_error = F.exists("hours", lambda hour: F.concat_ws("\n", hour["cells"]).rlike(f"(?i){ERROR_MARKER}"))
     return (
         F.when(F.coalesce(F.array_size("labels"), F.lit(0)) == 0, "no_labels")
@@ -36,7 +37,7 @@ def _rejection() -> Column:
 
 def vet_frames(frames: DataFrame) -> DataFrame:
     """The last frame of each country-day, with the ``reason`` for rejecting it, or null if it is accepted."""
-    return latest_rows(frames, COUNTRY_DAY, "frame_id").withColumn("reason", _rejection())
+    return latest_rows(frames, COUNTRY_DAY, "frame_id").withColumn("reason", rejection())
 
 
 def _unit_of(levels: Column) -> Column:
@@ -70,10 +71,10 @@ def _month_grid(
     return days.select("country", F.explode("days").alias("day"))
 
 
-def filler_rows(vetted: DataFrame, rosters: DataFrame, hours_per_day: int = 24) -> DataFrame:
-    """Rows with null generation for each country-day without an accepted frame.
+def gap_units(vetted: DataFrame, rosters: DataFrame) -> DataFrame:
+    """The units of each country-day without an accepted frame, with the ``midnight`` at which it starts.
 
-    Their units are those of the month's latest accepted day so far, else those of its first roster so far, else a
+    They are those of the month's latest accepted day so far, else those of its first roster so far, else a
     single null unit. That choice is made on one row per day; units are joined on only afterwards.
     """
     accepted = vetted.where(F.col("reason").isNull())
@@ -96,9 +97,13 @@ def filler_rows(vetted: DataFrame, rosters: DataFrame, hours_per_day: int = 24)
         F.coalesce(latest_frame, first_roster).alias("day"),
         latest_frame.isNotNull().alias("framed"),
     ).where(~F.col("has_frame").eqNullSafe(True))
+    return gaps.join(shuffled(units), [*COUNTRY_DAY, "framed"], "left").select("country", "midnight", *UNIT)
+
+
+def filler_rows(gaps: DataFrame, hours_per_day: int = 24) -> DataFrame:
+    """A row with null generation for each hour of the ``gap_units``."""
     return (
-        gaps.join(shuffled(units), [*COUNTRY_DAY, "framed"], "left")
-        .withColumn("hour", F.explode(F.lit(list(range(hours_per_day)))))
+        gaps.withColumn("hour", F.explode(F.lit(list(range(hours_per_day)))))
         .withColumn("datetime", add_hours(F.col("midnight"), F.col("hour")))
         .select(*SORT_ORDER, F.lit(None).cast("double").alias("generation_mw"))
     )
@@ -109,13 +114,26 @@ def _report_rejections(vetted: DataFrame, out_dir: str) -> None:
     report(rejected.select(*COUNTRY_DAY, "frame_id", "reason"), out_dir, "rejected_frames")
 
 
+def month_label(day: Column) -> Column:
+    """The month of a day as the monthly files name it, such as ``2024-01``."""
+    return F.substring(day.cast("string"), 1, 7)
+
+
+def _monthly_rows(vetted: DataFrame, gaps: DataFrame, filler_hours: int) -> DataFrame:
+    """The rows per country and month, worked out from the sizes of frames and rosters instead of counted one by one."""
+    framed = vetted.where(F.col("reason").isNull()).select(
+        "country", F.array_size("labels"), F.explode("hours.datetime")
+    )
+    hours = framed.union(gaps.select("country", F.lit(filler_hours), "midnight")).toDF("country", "rows", "datetime")
+    return hours.groupBy("country", month_label(utc_date("datetime")).alias("month")).agg(F.sum("rows").alias("rows"))
+
+
 def _export_months(table: DataFrame, out_dir: str) -> None:
-    month = F.substring(utc_date("datetime").cast("string"), 1, 7).alias("month")
+    month = month_label(utc_date("datetime")).alias("month")
     order = [F.asc_nulls_last(column) for column in SORT_ORDER]
     ordered = table.repartitionByRange(*order).select("*", month).sortWithinPartitions("month", *order)
     writer = csv_writer(ordered).partitionBy("month").option("partitionOverwriteMode", "dynamic")
     writer.save(f"{out_dir}/unit_generation_filled.csv")
-    report(table.groupBy("country", month).agg(F.count("*").alias("rows")), out_dir, "unit_generation_rows")
 
 
 def unit_generation_long(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -137,10 +155,12 @@ def unit_generation_filled(
     with (
         cached(vet_frames(read_table(spark, data_dir, "unit_frames"))) as vetted,
         cached(unit_rosters(spark, data_dir)) as rosters,
+        cached(gap_units(vetted, rosters)) as gaps,
     ):
         _report_rejections(vetted, out_dir)
-        rows = melt_frames(vetted).unionByName(filler_rows(vetted, rosters, filler_hours))
+        rows = melt_frames(vetted).unionByName(filler_rows(gaps, filler_hours))
         table = save_table(rows, out_dir, "unit_generation_filled")
+        report(_monthly_rows(vetted, gaps, filler_hours), out_dir, "unit_generation_rows")
     _export_months(table, out_dir)
     return table
 
@@ -159,7 +179,7 @@ def unit_request_plan(
     """
     frames = read_table(spark, data_dir, "unit_frames")
     landed = frames.groupBy(*COUNTRY_DAY).agg(
-        F.count_distinct("frame_id").alias("attempts"), F.max_by(_rejection().isNull(), "frame_id").alias("accepted")
+        F.count_distinct("frame_id").alias("attempts"), F.max_by(rejection().isNull(), "frame_id").alias("accepted")
     )
 
     def stamp(day: Column) -> Column:

@@ -5,12 +5,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skerry.operators.reshape import stack
+from skerry.operators.reshape import literal_table
 from skerry.plans.statistics.codes import ANCHOR, CONTINUITY_EDITS, LogEdits, centrality_2020, code_snapshots
 from skerry.plans.statistics.income import household_income
 from skerry.plans.statistics.population import FIRST_YEAR, LAST_YEAR, population_by_age
 from skerry.session import output_folder
-from skerry.sources.sinks import report
+from skerry.sources.sinks import report, row_counts
 
 
 def municipal_panel(
@@ -28,16 +28,17 @@ def municipal_panel(
     Population and income are recoded through the same edited log. A restart reuses finished population years.
     """
     out_dir = output_folder(spark, out_dir)
-    outputs = {
-        "centrality_2020": centrality_2020(spark, data_dir, out_dir),
-        "population_by_age": population_by_age(
-            spark, data_dir, out_dir, first_year=first_year, last_year=last_year, anchor=anchor, edits=edits
-        ),
-        "household_income": household_income(spark, data_dir, out_dir, anchor=anchor, edits=edits),
-        "code_snapshots": code_snapshots(spark, data_dir, out_dir, edits=edits),
-    }
-    sizes = (table.agg(F.lit(name).alias("output"), F.count("*").alias("rows")) for name, table in outputs.items())
-    report(stack(sizes), out_dir, "municipal_outputs")
+    with row_counts() as written:
+        outputs = {
+            "centrality_2020": centrality_2020(spark, data_dir, out_dir),
+            "population_by_age": population_by_age(
+                spark, data_dir, out_dir, first_year=first_year, last_year=last_year, anchor=anchor, edits=edits
+            ),
+            "household_income": household_income(spark, data_dir, out_dir, anchor=anchor, edits=edits),
+            "code_snapshots": code_snapshots(spark, data_dir, out_dir, edits=edits),
+        }
+    sizes = {output: sum(rows for name, rows in written.items() if name.startswith(output)) for output in outputs}
+    report(literal_table(spark, "output STRING, rows BIGINT", sizes.items()), out_dir, "municipal_outputs")
     return (
         outputs["population_by_age"]
         .groupBy("year", "munid")

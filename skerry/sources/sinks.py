@@ -1,8 +1,15 @@
-"""Tables that a job rewrites whole: Parquet for further work, CSV for export, and reports for people."""
+"""Tables that a job rewrites whole: Parquet for further work, CSV for export, and reports for people.
+
+Rows are counted as they are written, so no output is read again to tell its size.
+"""
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 log = logging.getLogger(__name__)
@@ -11,11 +18,39 @@ log = logging.getLogger(__name__)
 CSV_DIALECT = {"header": True, "escape": '"', "lineSep": "\n", "timeZone": "UTC"}
 CSV_TIMESTAMP = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
+_row_counts: ContextVar[dict[str, int] | None] = ContextVar("row_counts", default=None)
+
+
+@contextmanager
+def row_counts() -> Iterator[dict[str, int]]:
+    """Yield a dictionary that gains the number of rows of each table and report written meanwhile, under its name."""
+    counts: dict[str, int] = {}
+    token = _row_counts.set(counts)
+    try:
+        yield counts
+    finally:
+        _row_counts.reset(token)
+
+
+@contextmanager
+def _counted(rows: DataFrame, name: str, path: str) -> Iterator[DataFrame]:
+    """Yield the rows for one write, which counts them if the log or ``row_counts`` asks for that."""
+    counts = _row_counts.get()
+    if counts is None and not log.isEnabledFor(logging.INFO):
+        yield rows
+        return
+    written = Observation()
+    yield rows.observe(written, F.count("*").alias("rows"))
+    log.info("%d rows in %s", written.get["rows"], path)
+    if counts is not None:
+        counts[name] = written.get["rows"]
+
 
 def save_table(rows: DataFrame, out_dir: str, name: str) -> DataFrame:
     """Overwrite ``<name>.parquet`` and return a scan of it."""
     path = f"{out_dir}/{name}.parquet"
-    rows.write.mode("overwrite").parquet(path)
+    with _counted(rows, name, path) as counted:
+        counted.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -38,7 +73,9 @@ def load_csv(spark: SparkSession, out_dir: str, name: str, schema: StructType |
 
 def save_csv(rows: DataFrame, out_dir: str, name: str) -> DataFrame:
     """Overwrite ``<name>.csv``, a folder of files with headers, and return a scan of it."""
-    csv_writer(rows).save(f"{out_dir}/{name}.csv")
+    path = f"{out_dir}/{name}.csv"
+    with _counted(rows, name, path) as counted:
+        csv_writer(counted).save(path)
     return load_csv(rows.sparkSession, out_dir, name, rows.schema)
 
 
@@ -51,6 +88,4 @@ def publish(rows: DataFrame, out_dir: str, name: str) -> DataFrame:
 
 def report(rows: DataFrame, out_dir: str, name: str) -> None:
     """Write findings to ``reports/<name>.csv``, and log how many there are."""
-    written = save_csv(rows, out_dir, f"reports/{name}")
-    if log.isEnabledFor(logging.INFO):
-        log.info("%d rows in %s/reports/%s.csv", written.count(), out_dir, name)
+    save_csv(rows, out_dir, f"reports/{name}")

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from skerry.sources import incremental
 from skerry.sources.incremental import AppendTables, PartitionedTable
-from skerry.sources.sinks import publish, report, save_csv
-from tests.support import at, csv_rows, rows, stopped_at_commit, table
+from skerry.sources.sinks import publish, report, row_counts, save_csv, save_table
+from tests.support import at, count_bytes_read, csv_rows, rows, stopped_at_commit, table
 
 PAIRS = "key INT, value STRING"
 
@@ -38,6 +38,14 @@ def test_a_report_logs_its_size(spark, out, caplog):
     assert caplog.messages == [f"3 rows in {out}/reports/some.csv", f"0 rows in {out}/reports/none.csv"]
 
 
+def test_rows_are_counted_without_reading_what_was_written(spark, out):
+    read = count_bytes_read(spark)
+    with row_counts() as counts:
+        save_table(spark.range(1000), out, "table")
+        report(spark.range(7).groupBy(F.col("id") % 2).count(), out, "findings")
+    assert counts == {"table": 1000, "reports/findings": 2} and read() == 0
+
+
 class TestAppendTables:
     @pytest.fixture
     def store(self, spark, out):
