@@ -3,7 +3,7 @@
 import re
 from contextlib import closing
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -17,6 +17,34 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [match.getPath().toString() for match in file_system.globStatus(location) or []]
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at a path."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def overlap(spark: SparkSession, *paths: str) -> bool:
+    """Whether two paths are the same, or one lies below the other."""
+    located = (_locate(spark, path) for path in paths)
+    outer, inner = sorted(f"{file_system.makeQualified(location).toString()}/" for file_system, location in located)
+    return inner.startswith(outer)
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of all files at or below a path."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
+def input_files(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of every file that Spark listed for a scan, empty ones too. The list never leaves the JVM."""
+    spark = scan.sparkSession
+    jvm = spark.sparkContext._jvm
+    listed = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    uris = spark._jsparkSession.createDataset(listed, jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(uris.toDF(), spark).toDF("uri")
+
+
 def escape_glob(path: str) -> str:
     """A pattern that matches only the given path."""
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)

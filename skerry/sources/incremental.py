@@ -4,9 +4,9 @@ Every write goes to a new folder and counts only once its marker file exists. No
 table expects one writer at a time.
 """
 
-import re
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
 from posixpath import basename, dirname
@@ -18,33 +18,64 @@ from pyspark.sql import functions as F
 from skerry.operators.manifest import pending
 from skerry.operators.reshape import conform, empty_table
 from skerry.session import cached
-from skerry.sources.files import escape_glob, glob, move, touch
+from skerry.sources.files import escape_glob, exists, glob, move, size_of, touch
+from skerry.sources.segments import COMPRESSION, LOAD, Segment, outermost, scan_loads, worth_merging, write_merged
 from skerry.sources.sinks import csv_writer
 
 MARKER = "_COMMITTED"
-COMPRESSION = "snappy"
 LOADS_PER_COMPACTION = 16
+# A compaction looks at so many of a table's newest folders.
+COMPACTED_SEGMENTS = 128
 SERIES_BUCKETS = 4
 
 
-def _load_number(path: str) -> int:
-    return int(re.findall(r"/load=(\d+)", path)[-1])
-
-
-def _committed_loads(spark: SparkSession, folder: str) -> set[int]:
-    return set(map(_load_number, glob(spark, f"{folder}/load=*/{MARKER}")))
+def _marked(spark: SparkSession, folder: str) -> list[Segment]:
+    return [Segment.at(path) for path in glob(spark, f"{folder}/load=*/{MARKER}")]
 
 
 def _scan(spark: SparkSession, schema: str, paths: Sequence[str]) -> DataFrame:
     return spark.read.schema(schema).parquet(*paths) if paths else empty_table(spark, schema)
 
 
+@dataclass(frozen=True)
+class Staging:
+    """Files or folders, matching the pattern ``entries``, that enter a folder all together or not at all.
+
+    They are written under ``_staged`` and moved in once all are complete; if that is interrupted, ``finish`` completes
+    it. What they replace goes to ``_replaced``, which readers ignore and a retention policy may expire at any time.
+    """
+
+    spark: SparkSession
+    folder: str
+    entries: str
+
+    def finish(self) -> None:
+        """Move in whatever has been committed."""
+        for write in map(dirname, glob(self.spark, f"{self.folder}/_staged/*/{MARKER}")):
+            for path in glob(self.spark, f"{escape_glob(write)}/{self.entries}"):
+                name = path.removeprefix(f"{write}/")
+                if exists(self.spark, f"{self.folder}/{name}"):
+                    move(self.spark, f"{self.folder}/{name}", f"{write}/old/entries/{name}")
+                move(self.spark, path, f"{self.folder}/{name}")
+            move(self.spark, write, f"{self.folder}/_replaced/{basename(write)}")
+
+    @contextmanager
+    def write(self) -> Iterator[str]:
+        """Yield a new folder to write the entries to, and commit them at the end."""
+        self.finish()
+        path = f"{self.folder}/_staged/{uuid.uuid4().hex}"
+        yield path
+        touch(self.spark, f"{path}/{MARKER}")
+        self.finish()
+
+
 @dataclass
 class _Progress:
-    """What a writer has to know of its tables: the last load that was begun, and the folders of the ledger."""
+    """What a writer has to know: the last load that was begun, and which folders of each table count."""
 
     last_load: int
-    ledger_paths: list[str]
+    visible: dict[str, list[Segment]]
+    hidden: dict[str, set[Segment]]
 
 
 @dataclass(frozen=True)
@@ -52,8 +83,9 @@ class AppendTables:
     """Append-only tables that gain each ``load=<n>`` folder together or not at all.
 
     ``ledger`` names the table that lists the units of work in each load. Its marker is set last and commits all
-    tables, so a unit is listed exactly when its rows are in all of them. Its first column is a number, by which a
-    compacted copy of it is sorted.
+    tables, so a unit is listed exactly when its rows are in all of them. Its first column is a number, by which its
+    merged files are sorted. Every ``LOADS_PER_COMPACTION`` loads, small folders are merged into files of
+    ``file_bytes``.
 
     A writer lists the folders once and then keeps track of its own loads, so a stream lists nothing per batch. If it is
     overtaken by another writer, its next load fails on the folder that exists. ``read`` always lists afresh.
@@ -63,73 +95,107 @@ class AppendTables:
     folder: str
     ledger: str
     schemas: Mapping[str, str]
+    file_bytes: int = 2**27
 
     def loads(self) -> set[int]:
-        """The numbers of the committed loads."""
-        return _committed_loads(self.spark, f"{self.folder}/{self.ledger}")
+        """The numbers that committed loads may have."""
+        committed = _marked(self.spark, f"{self.folder}/{self.ledger}")
+        return {load for segment in committed for load in range(segment.first, segment.last + 1)}
 
-    def _paths(self, name: str) -> list[str]:
-        compacted = max(_committed_loads(self.spark, f"{self.folder}/_compacted/{name}"), default=0)
-        recent = [f"{self.folder}/{name}/load={load}" for load in self.loads() if load > compacted]
-        return [f"{self.folder}/_compacted/{name}/load={compacted}", *recent] if compacted else recent
+    def _folders(self, name: str) -> list[Segment]:
+        return [Segment.at(path) for path in glob(self.spark, f"{self.folder}/{name}/load=*")]
+
+    def _segments(self, name: str) -> list[Segment]:
+        loads = self.loads()
+        single = [segment for segment in self._folders(name) if segment.first == segment.last and segment.last in loads]
+        return outermost([*single, *_marked(self.spark, f"{self.folder}/{name}")])
 
     @cached_property
     def _progress(self) -> _Progress:
-        begun = map(_load_number, glob(self.spark, f"{self.folder}/*/load=*"))
-        return _Progress(max(begun, default=0), self._paths(self.ledger))
+        visible = {name: self._segments(name) for name in self.schemas}
+        hidden = {name: set(self._folders(name)).difference(visible[name]) for name in self.schemas}
+        return _Progress(max((segment.last for segment in self._folders("*")), default=0), visible, hidden)
 
-    def _known_ledger(self) -> DataFrame:
-        return _scan(self.spark, self.schemas[self.ledger], self._progress.ledger_paths)
+    @contextmanager
+    def _changing(self) -> Iterator[_Progress]:
+        """After a failure the folders are listed anew."""
+        try:
+            yield self._progress
+        except BaseException:
+            vars(self).pop("_progress", None)
+            raise
+
+    def _rows(self, name: str, segments: Sequence[Segment]) -> DataFrame:
+        return _scan(self.spark, self.schemas[name], [segment.path for segment in segments])
 
     def read(self, name: str) -> DataFrame:
         """The committed rows of one table; none before the first load."""
-        return _scan(self.spark, self.schemas[name], self._paths(name))
+        return self._rows(name, self._segments(name))
 
     def ledger_for(self, work: DataFrame) -> DataFrame:
-        """The stretch of the ledger that can list this work. The scan skips the rest of the compacted copy."""
-        ledger = self._known_ledger()
+        """The stretch of the ledger that can list this work. The scan skips the rest of its merged files."""
+        ledger = self._rows(self.ledger, self._progress.visible[self.ledger])
         key = ledger.columns[0]
         return ledger.where(F.col(key).between(*map(F.lit, work.agg(F.min(key), F.max(key)).first())))
 
     def pending(self, work: DataFrame, keys: Sequence[str]) -> DataFrame:
         """The work whose keys are not in the ledger yet."""
-        return pending(work, self.ledger_for(work), keys) if self._progress.ledger_paths else work
+        return pending(work, self.ledger_for(work), keys) if self._progress.visible[self.ledger] else work
 
     def append(self, tables: Mapping[str, DataFrame]) -> None:
-        """Add one load to every table, unless it has no ledger rows. After a failure the folders are listed anew."""
+        """Add one load to every table, unless it has no ledger rows."""
         if tables[self.ledger].isEmpty():
             return
-        try:
-            self._write(tables, self._progress)
-        except BaseException:
-            vars(self).pop("_progress", None)
-            raise
-
-    def _write(self, tables: Mapping[str, DataFrame], progress: _Progress) -> None:
-        progress.last_load += 1
-        load = f"load={progress.last_load}"
-        for name, schema in self.schemas.items():
-            conform(tables[name], schema).write.parquet(f"{self.folder}/{name}/{load}", compression=COMPRESSION)
-        touch(self.spark, f"{self.folder}/{self.ledger}/{load}/{MARKER}")
-        progress.ledger_paths.append(f"{self.folder}/{self.ledger}/{load}")
-        if len(progress.ledger_paths) > LOADS_PER_COMPACTION:
-            ledger, path = self._known_ledger(), f"{self.folder}/_compacted/{self.ledger}/{load}"
-            ledger.orderBy(*ledger.columns).write.parquet(path, compression=COMPRESSION)
-            touch(self.spark, f"{path}/{MARKER}")
-            progress.ledger_paths = [path]
+        with self._changing() as progress:
+            progress.last_load += 1
+            paths = {name: f"{self.folder}/{name}/load={progress.last_load}" for name in self.schemas}
+            for name, path in paths.items():
+                conform(tables[name], self.schemas[name]).write.parquet(path, compression=COMPRESSION)
+                progress.visible[name].append(Segment.at(path))
+            touch(self.spark, f"{paths[self.ledger]}/{MARKER}")
+        if progress.last_load % LOADS_PER_COMPACTION == 0:
+            self.compact()
+
+    def compact(self) -> None:
+        """Merge the small folders of each table, and move them and those of stopped loads to ``_replaced``.
+
+        The ledger comes last, because a merged ledger no longer tells which loads in its range were stopped.
+        """
+        with self._changing() as progress:
+            for name in sorted(self.schemas, key=lambda name: name == self.ledger):
+                self._retire(name, progress.hidden.pop(name, ()))
+                newest = progress.visible[name][-COMPACTED_SEGMENTS:]
+                sizes = {segment: size_of(self.spark, segment.path) for segment in newest}
+                for run in worth_merging(sizes, self.file_bytes):
+                    path = f"{self.folder}/{name}/load={run[0].first}-{run[-1].last}"
+                    rows = scan_loads(self.spark, self.schemas[name], run)
+                    write_merged(rows, sum(map(sizes.get, run)), self.file_bytes, path)
+                    touch(self.spark, f"{path}/{MARKER}")
+                    progress.visible[name] = outermost([*progress.visible[name], Segment.at(path)])
+                    self._retire(name, run)
+
+    def _retire(self, name: str, segments: Iterable[Segment]) -> None:
+        aside = f"{self.folder}/_replaced/{uuid.uuid4().hex}/{name}"
+        for segment in segments:
+            move(self.spark, segment.path, f"{aside}/{basename(segment.path)}")
 
     def export_csv(self, name: str, path: str, formats: Mapping[str, Column] | None = None) -> None:
         """Add to a plain folder of CSV files the loads of a table that it lacks, with some columns formatted.
 
-        Files are written to a hidden folder and moved in when their load is complete, so none ever comes twice.
+        Files are written to a hidden folder and moved in when they are complete, so no row ever comes twice.
         """
-        staged, loads = f"{path}/_loads", self.loads()
-        for load in sorted((loads or {0}) - _committed_loads(self.spark, staged)):
-            rows = _scan(self.spark, self.schemas[name], [f"{self.folder}/{name}/load={load}"] if load else [])
-            csv_writer(rows.withColumns(dict(formats or {}))).save(f"{staged}/load={load}")
-            touch(self.spark, f"{staged}/load={load}/{MARKER}")
+        staged, newest = f"{path}/_loads", max(self.loads(), default=0)
+        exported = max((segment.last for segment in _marked(self.spark, staged)), default=-1)
+        if newest > exported:
+            segments = [segment for segment in self._segments(name) if segment.last > exported]
+            rows = scan_loads(self.spark, self.schemas[name], segments)
+            rows = rows.where(F.col(LOAD) > exported) if segments and segments[0].first <= exported else rows
+            csv_writer(rows.drop(LOAD).withColumns(dict(formats or {}))).save(f"{staged}/load={newest}")
+            touch(self.spark, f"{staged}/load={newest}/{MARKER}")
+        complete = set(_marked(self.spark, staged))
         for file in glob(self.spark, f"{staged}/load=*/part-*"):
-            move(self.spark, file, f"{path}/part-{_load_number(file):06d}{basename(file).removeprefix('part')}")
+            if (segment := Segment.at(file)) in complete:
+                move(self.spark, file, f"{path}/part-{segment.last:06d}{basename(file).removeprefix('part')}")
 
 
 @dataclass(frozen=True)
@@ -137,9 +203,8 @@ class PartitionedTable:
     """A plain Parquet table in ``part=<name>`` folders, which changes by replacing whole partitions.
 
     A partition holds one ``period``, which must not be null, of the ``series`` that hash to one of so many ``buckets``.
-    More buckets make a small merge cheaper and the files smaller. New partitions are written under ``_staged`` and
-    moved in once all are complete; if that is interrupted, the next use of the table finishes it. What they replace
-    goes to ``_replaced``, which readers ignore and a retention policy may expire at any time.
+    More buckets make a small merge cheaper and the files smaller. New partitions enter by ``Staging``; if that is
+    interrupted, the next use of the table finishes it.
     """
 
     spark: SparkSession
@@ -155,18 +220,13 @@ class PartitionedTable:
         bucket = F.pmod(F.xxhash64(self.series), F.lit(self.buckets))
         return F.concat_ws("_", self.period, bucket, F.lit(f"of_{self.buckets}"))
 
-    def _move_in(self) -> None:
-        for write in map(dirname, glob(self.spark, f"{self.folder}/_staged/*/{MARKER}")):
-            current = {basename(path): path for path in glob(self.spark, f"{self.folder}/part=*")}
-            for path in glob(self.spark, f"{escape_glob(write)}/part=*"):
-                if (name := basename(path)) in current:
-                    move(self.spark, current[name], f"{write}/old/{name}")
-                move(self.spark, path, f"{self.folder}/{name}")
-            move(self.spark, write, f"{self.folder}/_replaced/{basename(write)}")
+    @property
+    def _staging(self) -> Staging:
+        return Staging(self.spark, self.folder, "part=*")
 
     def partitions(self) -> dict[str, str]:
         """The folder of each partition, by partition name."""
-        self._move_in()
+        self._staging.finish()
         stored = {unquote(path.rpartition("/part=")[2]): path for path in glob(self.spark, f"{self.folder}/part=*")}
         if others := {int(name.partition("_of_")[2] or 1) for name in stored} - {self.buckets}:
             raise ValueError(f"{self.folder} was created with {others.pop()} buckets, not {self.buckets}")
@@ -184,12 +244,9 @@ class PartitionedTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Let the rows take the place of the partitions they fall in. A large partition is written by many tasks."""
-        self._move_in()
-        path = f"{self.folder}/_staged/{uuid.uuid4().hex}"
         placed = conform(rows, self.schema).withColumn("part", self._partition()).hint("rebalance", "part")
-        placed.write.parquet(path, partitionBy="part", compression=COMPRESSION)
-        touch(self.spark, f"{path}/{MARKER}")
-        self._move_in()
+        with self._staging.write() as path:
+            placed.write.parquet(path, partitionBy="part", compression=COMPRESSION)
 
     def merge(self, incoming: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> list[str]:
         """Rewrite only the partitions that incoming rows touch, as ``combine(stored, incoming)``, and name them."""
