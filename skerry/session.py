@@ -22,6 +22,11 @@ SESSION_SETTINGS = {
     "spark.sql.files.openCostInBytes": "128k",
     # Without this, a small cached result keeps every shuffle partition and writes as many files.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # The ids that a stream has seen then lie on disk instead of the heap, and a batch saves only its own.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -13,7 +13,8 @@ from skerry.sources.incremental import AppendTables
 from skerry.sources.responses import distinct_responses, failure
 from skerry.sources.tables import SCHEMAS
 from skerry.sources.traffic import parse_traffic
-from skerry.streaming.runner import UNTIL_DRAINED, Pace, follow
+from skerry.streaming.file_sink import SinkTables
+from skerry.streaming.runner import UNTIL_DRAINED, Pace, arrivals, follow
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -46,13 +47,46 @@ def ingest(
     return store
 
 
+def first_deliveries(payloads: DataFrame, salts: int) -> DataFrame:
+    """Each response of a stream the first time it comes. Spark's state store remembers the ids, and nothing else.
+
+    There is no watermark, since a backfill may be decades old. The copies of a response first meet in so many
+    ``salts``, each of which passes one on, so that one delivered a million times does not flood a single task.
+    """
+    salted = payloads.withColumn("salt", F.spark_partition_id() % salts).dropDuplicates(["payload_id", "salt"])
+    return salted.drop("salt").dropDuplicates(["payload_id"])
+
+
+def air_ingest_tables(spark: SparkSession, out_dir: str) -> SinkTables:
+    """The ``readings`` and the ``quarantine`` that ``stream_air_ingest`` keeps in an output folder."""
+    schemas = {
+        "readings": f"payload_id BIGINT, {SCHEMAS['air_hours']}",
+        "quarantine": f"{SCHEMAS['air_payloads']}, status STRING",
+    }
+    return SinkTables(spark, f"{out_dir}/stream_air_ingest", schemas)
+
+
+def _readings_and_failures(responses: DataFrame) -> DataFrame:
+    """The rows of both tables from one pass. A failed response travels as a single blank reading."""
+    usable = F.col("usable")
+    blank = F.from_json(F.lit('[{"values": [{}]}]'), responses.schema["blocks"].dataType)
+    failed = F.when(~usable, F.struct("fetched_at", "http_status", "body", failure().alias("status")))
+    padded = responses.withColumns({"blocks": F.when(usable, F.col("blocks")).otherwise(blank), "failed": failed})
+    target = F.when(F.col("failed").isNull(), "readings").otherwise("quarantine")
+    return reading_rows(padded, "failed").select("*", "failed.*", target.alias("target")).drop("failed")
+
+
 def stream_air_ingest(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, pace: Pace = UNTIL_DRAINED
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, salts: int = 16, pace: Pace = UNTIL_DRAINED
 ) -> DataFrame:
-    """Append the readings of arriving air-quality responses to one table."""
-    folder = f"{output_folder(spark, out_dir)}/stream_air_ingest"
-    targets = {"readings": (SCHEMAS["air_hours"], reading_rows)}
-    return ingest(spark, data_dir, "air_payloads", folder, parse_air, targets, pace).read("readings")
+    """Append the readings of arriving air-quality responses to one table, and quarantine the failed responses.
+
+    A batch reads nothing that earlier ones wrote, and a response that was seen before is not parsed again.
+    """
+    tables = air_ingest_tables(spark, output_folder(spark, out_dir))
+    responses = parse_air(first_deliveries(arrivals(spark, data_dir, "air_payloads", pace), salts))
+    tables.fill(_readings_and_failures(responses), pace)
+    return tables.read("readings")
 
 
 def stream_traffic_fan_out(

@@ -4,11 +4,13 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from skerry.sources.tables import SCHEMAS
 
 # By default Spark ignores files a week older than the newest one, which a copied backfill easily is.
 MAX_FILE_AGE = "36500d"
+UPKEEP_SECONDS = 600
 
 
 @dataclass(frozen=True)
@@ -26,6 +28,28 @@ class Pace:
 UNTIL_DRAINED = Pace()
 
 
+def arrivals(spark: SparkSession, data_dir: str, table: str, pace: Pace) -> DataFrame:
+    """A landed table as a stream, read against its declared schema."""
+    # Braces make the path a pattern, which a table that is a single file matches as well as a folder does.
+    return (
+        spark.readStream.schema(SCHEMAS[table])
+        .options(maxFilesPerTrigger=pace.max_files, maxFileAge=MAX_FILE_AGE)
+        .parquet(f"{data_dir}/{{{table}.parquet}}")
+    )
+
+
+def run(writer: DataStreamWriter, checkpoint: str, pace: Pace, upkeep: Callable[[], object] = lambda: None) -> None:
+    """Run a stream at its pace. ``upkeep`` is called now and then beside it, and once more when it has ended."""
+    trigger = {"processingTime": pace.poll} if pace.poll else {"availableNow": True}
+    query = writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    try:
+        while not query.awaitTermination(UPKEEP_SECONDS):
+            upkeep()
+    finally:
+        query.stop()
+    upkeep()
+
+
 def follow(
     spark: SparkSession,
     data_dir: str,
@@ -39,21 +63,6 @@ def follow(
 
     A batch that was interrupted is handled again after a restart, so ``handle`` must be idempotent.
     """
-    # Braces make the path a pattern, which a table that is a single file matches as well as a folder does.
-    arrivals = (
-        spark.readStream.schema(SCHEMAS[table])
-        .options(maxFilesPerTrigger=pace.max_files, maxFileAge=MAX_FILE_AGE)
-        .parquet(f"{data_dir}/{{{table}.parquet}}")
-    )
-    trigger = {"processingTime": pace.poll} if pace.poll else {"availableNow": True}
-    query = (
-        (arrivals if where is None else arrivals.where(where))
-        .writeStream.foreachBatch(lambda batch, _: handle(batch))
-        .option("checkpointLocation", f"{folder}/progress")
-        .trigger(**trigger)
-        .start()
-    )
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
+    rows = arrivals(spark, data_dir, table, pace)
+    wanted = rows if where is None else rows.where(where)
+    run(wanted.writeStream.foreachBatch(lambda batch, _: handle(batch)), f"{folder}/progress", pace)

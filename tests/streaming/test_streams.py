@@ -1,29 +1,48 @@
 """Streams under shuffled arrival, repeats and stops. The hand-written responses are made up for the tests."""
 
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from skerry import streaming
 from skerry.definitions import definition
 from skerry.sources.market import ACTUAL_LOAD, DAY_AHEAD_LOAD
+from skerry.streaming import file_sink
+from skerry.streaming.ingest import air_ingest_tables
 from skerry.streaming.runner import Pace
 from tests.builders import air_body, air_payload, document, period, power_payload, reading, series
 from tests.support import assert_same_table, at, rows, run_sql, sample_dir, stopped_at_commit
 
-# Each stream's source, and the number of commits that one batch takes.
+# Each stream's source, and the number of commits that one batch takes; none if Spark's file sink makes them.
 STREAMS = {
     "stream_air_episodes": ("air_hours", 2),
-    "stream_air_ingest": ("air_payloads", 1),
+    "stream_air_ingest": ("air_payloads", None),
     "stream_generation_upsert": ("power_payloads", 1),
     "stream_load_alignment": ("power_payloads", 1),
     "stream_request_ledger": ("traffic_payloads", 2),
     "stream_traffic_daily": ("traffic_hours", 2),
     "stream_traffic_fan_out": ("traffic_payloads", 1),
 }
+SINK_LOG, COMMIT_LOG = "sink/_spark_metadata", "checkpoint/commits"
+
+
+@contextmanager
+def last_batch_uncommitted(out, *logs):
+    """Leave the air stream as if it was killed after the files and state of its last batch, but before these logs."""
+    yield
+    for log in logs:
+        entry = max(Path(out, "stream_air_ingest", log).glob("[0-9]*"), key=lambda path: int(path.stem))
+        entry.unlink()
+        entry.with_name(f".{entry.name}.crc").unlink(missing_ok=True)
+
+
+def numbered_response(number):
+    return air_payload(number, air_body(reading("2024-01-01T00:00Z", number)) if number % 10 else "[{")
 
 
 @pytest.mark.parametrize("name", STREAMS)
@@ -36,7 +55,7 @@ def test_order_repeats_batches_and_stops_make_no_difference(spark, landing, out,
     job(spark, landing.dir, out)
     landing.add(source, sample.take(second))
     landing.add(source, sample.take(np.concatenate([third, first])))
-    with stopped_at_commit(commits):
+    with stopped_at_commit(commits) if commits else last_batch_uncommitted(out, SINK_LOG, COMMIT_LOG):
         job(spark, landing.dir, out, pace=Pace(max_files=1))
     result = job(spark, landing.dir, out, pace=Pace(max_files=1))
     assert_same_table(result, run_sql(definition(name), sample_dir("sf0.01")))
@@ -78,5 +97,34 @@ def test_an_old_file_is_still_ingested_and_failures_are_quarantined_once(spark,
     landing.add("air_payloads", [*failures, air_payload(3, air_body(reading("1978-01-01T00:00Z", 4)))])
     os.utime(max(Path(landing.dir, "air_payloads.parquet").iterdir()), (1e9, 1e9))
     assert rows(streaming.stream_air_ingest(spark, landing.dir, out), "payload_id", "time") == [(3, at("1978-01-01"))]
-    quarantined = rows(spark.read.parquet(f"{out}/stream_air_ingest/quarantine"), "payload_id", "body", "status")
+    quarantined = rows(air_ingest_tables(spark, out).read("quarantine"), "payload_id", "body", "status")
     assert quarantined == [(1, "[{", "malformed"), (2, "Busy", "http_error")]
+
+
+def test_a_batch_that_reached_the_sink_but_not_the_checkpoint_is_neither_doubled_nor_forgotten(spark, landing, out):
+    landing.add("air_payloads", [numbered_response(1)] * 3)
+    with last_batch_uncommitted(out, COMMIT_LOG):
+        streaming.stream_air_ingest(spark, landing.dir, out)
+    landing.add("air_payloads", [numbered_response(1), numbered_response(2)])
+    assert rows(streaming.stream_air_ingest(spark, landing.dir, out), "value") == [(1,), (2,)]
+
+
+def test_fifty_batches_take_equal_time_and_are_read_from_few_files(spark, landing, out, monkeypatch):
+    monkeypatch.setattr(file_sink, "MAX_RECENT_FILES", 20)
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 1)
+    for number in range(50):
+        landing.add("air_payloads", [numbered_response(number), numbered_response(number // 2)])
+    with stopped_at_commit():
+        streaming.stream_air_ingest(session, landing.dir, out, pace=Pace(max_files=1))
+    ends = [Path(out, "stream_air_ingest", COMMIT_LOG, str(batch)).stat().st_mtime for batch in range(50)]
+    assert np.median(np.diff(ends[35:])) < 2 * np.median(np.diff(ends[:15]))
+
+    tables, expected = air_ingest_tables(session, out), [(number,) for number in range(52) if number % 10]
+    assert rows(tables.read("readings"), "value") == expected[:-1]
+    tables.consolidate()
+    landing.add("air_payloads", [numbered_response(51), numbered_response(7)])
+    readings = streaming.stream_air_ingest(session, landing.dir, out)
+    assert rows(readings, "value") == expected and len(set(rows(readings.select(F.input_file_name())))) == 2
+    assert rows(session.read.parquet(f"{out}/stream_air_ingest/sink").where("target = 'readings'"), "value") == expected
+    assert rows(tables.read("quarantine"), "payload_id") == [(number,) for number in range(0, 50, 10)]
