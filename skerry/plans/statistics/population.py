@@ -4,7 +4,7 @@ import logging
 from collections.abc import Iterable
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skerry.functions.aggregates import total
@@ -12,6 +12,7 @@ from skerry.functions.numbers import parse_code, parse_integer
 from skerry.functions.periods import parse_year
 from skerry.operators.components import connected_components
 from skerry.operators.crosswalk import recode
+from skerry.operators.reshape import literal_table
 from skerry.plans.statistics.codes import (
     ANCHOR,
     CODE_DIGITS,
@@ -34,30 +35,75 @@ NATION = "0"
 FIRST_YEAR, LAST_YEAR = 1986, 2024
 YEARS = range(FIRST_YEAR, LAST_YEAR + 1)
 TOP_AGE = 105
-CELLS_SCHEMA = "year INT, munid INT, age INT, population BIGINT"
+CHECKPOINT_SCHEMA = "year INT, munid INT, age INT, population BIGINT, fingerprint BIGINT"
 
 
-def municipal_cells(cubes: DataFrame, years: Iterable[int] = YEARS) -> DataFrame:
-    """Population per year, original municipality code and age, summed over segments; a placeholder counts as 0.
+def _municipal_input(cubes: DataFrame, years: Iterable[int]) -> DataFrame:
+    municipal = (F.col("table_id") == POPULATION_CUBE) & (F.length("region") == CODE_DIGITS)
+    return cubes.where(municipal & F.col("tid").isin([str(year) for year in years]))
 
-    Cells are summed under their text keys, so that each key is parsed once and not once per segment.
-    """
+
+def _fingerprint() -> Column:
+    """A sum of 40-bit hashes of landed cells. It adds up over any grouping of them, in any order."""
+    return F.sum(F.shiftright(F.xxhash64("region", "alder", "value"), 24)).alias("fingerprint")
+
+
+def _summed_cells(cubes: DataFrame, years: Iterable[int]) -> DataFrame:
+    """Cells are summed under their text keys, so that each key is parsed once and not once per segment."""
     age = F.when(F.col("alder") == f"{TOP_AGE}+", TOP_AGE).otherwise(parse_code(F.col("alder")))
     return (
-        cubes.where((F.col("table_id") == POPULATION_CUBE) & (F.length("region") == CODE_DIGITS))
-        .where(F.col("tid").isin([str(year) for year in years]))
+        _municipal_input(cubes, years)
         .groupBy("tid", "region", "alder")
-        .agg(total(parse_integer(F.col("value"))).alias("population"))
+        .agg(total(parse_integer(F.col("value"))).alias("population"), _fingerprint())
         .select(
             F.col("tid").cast("int").alias("year"),
             municipality_code("region").alias("munid"),
             age.alias("age"),
             "population",
+            "fingerprint",
         )
-        .dropna()
     )
 
 
+def municipal_cells(cubes: DataFrame, years: Iterable[int] = YEARS) -> DataFrame:
+    """Population per year, original municipality code and age, summed over segments; a placeholder counts as 0."""
+    return _summed_cells(cubes, years).drop("fingerprint").dropna()
+
+
+def _year_states(checkpoints: PartitionedTable, cubes: DataFrame, years: Iterable[int]) -> dict[int, str]:
+    """For each year with a checkpoint, whether its landed cells are ``unchanged``, ``changed`` or ``gone``."""
+    finished = checkpoints.partitions().keys() & set(map(str, years))
+    if not finished:
+        return {}
+    stored = checkpoints.read(finished).groupBy("year").agg(F.sum("fingerprint")).collect()
+    landed = dict(_municipal_input(cubes, map(int, finished)).groupBy("tid").agg(_fingerprint()).collect())
+    return {
+        year: "gone" if str(year) not in landed else "unchanged" if landed[str(year)] == fingerprint else "changed"
+        for year, fingerprint in stored
+    }
+
+
+def checkpointed_cells(cubes: DataFrame, years: range, out_dir: str, rebuild_changed: bool = True) -> DataFrame:
+    """The ``municipal_cells`` from one checkpoint per year, which holds a fingerprint of the cells it was built from.
+
+    Only missing years are built, and changed ones unless that is turned off. A year whose landed cells are gone keeps
+    its checkpoint. Every checkpoint that no longer matches the landed cells is reported.
+    """
+    spark = cubes.sparkSession
+    checkpoints = PartitionedTable(spark, f"{out_dir}/population_checkpoints", CHECKPOINT_SCHEMA, F.col("year"), "year")
+    states = _year_states(checkpoints, cubes, years)
+    rebuilt = {year for year, state in states.items() if rebuild_changed and state == "changed"}
+    if wanted := [year for year in years if year not in states or year in rebuilt]:
+        checkpoints.replace(_summed_cells(cubes, wanted))
+    if states:
+        outdated = [(year, state, year in rebuilt) for year, state in sorted(states.items()) if state != "unchanged"]
+        for finding in outdated:
+            log.warning("The landed cells of %d are %s since its checkpoint was written; rebuilt: %s", *finding)
+        findings = literal_table(spark, "year INT, cells STRING, rebuilt BOOLEAN", outdated)
+        report(findings, out_dir, "outdated_population_years")
+    return checkpoints.read(map(str, years)).drop("fingerprint").dropna()
+
+
 def inhabited(cells: DataFrame) -> DataFrame:
     """Drop the years in which a code held nobody, which is how the cube shows a code outside its lifetime."""
     residents = F.sum("population").over(Window.partitionBy("year", "munid"))
@@ -104,21 +150,18 @@ def population_by_age(
     last_year: int = LAST_YEAR,
     anchor: date = ANCHOR,
     edits: LogEdits = CONTINUITY_EDITS,
+    rebuild_changed: bool = True,
 ) -> DataFrame:
     """Write population by year, municipality and age, with older and newer codes moved to those of the anchor date.
 
-    Municipal cells are checkpointed per year under their original codes, so a restart reads only the missing years
-    and another anchor reads none. Differences from the national total are reported and never fail the job.
+    Municipal cells are checkpointed per year under their original codes, so a restart builds only the years that are
+    missing or whose cells have changed, and another anchor builds none. Changed years are reported, also if they are
+    not rebuilt. Differences from the national total are reported and never fail the job.
     """
     out_dir = output_folder(spark, out_dir)
     cubes, changes = read_table(spark, data_dir, "cube_cells"), read_table(spark, data_dir, "code_changes")
-    checkpoints = PartitionedTable(spark, f"{out_dir}/population_checkpoints", CELLS_SCHEMA, F.col("year"), "year")
-    finished = checkpoints.partitions()
-    if missing := [year for year in range(first_year, last_year + 1) if str(year) not in finished]:
-        checkpoints.replace(municipal_cells(cubes, missing))
-
+    cells = checkpointed_cells(cubes, range(first_year, last_year + 1), out_dir, rebuild_changed)
     save_unedited_log(changes, out_dir)
-    cells = checkpoints.read().where(F.col("year").between(first_year, last_year))
     panel = publish(harmonise(cells, anchor_codes(changes, anchor, edits)), out_dir, "population_by_age")
     report(reconcile(panel, cubes), out_dir, "population_reconciliation")
     return panel

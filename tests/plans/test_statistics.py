@@ -10,7 +10,7 @@ import pytest
 from skerry.plans import statistics
 from skerry.plans.statistics.codes import LogEdits
 from tests.builders import change, income_cells, population_cell
-from tests.support import csv_rows, reported, rows, stopped_at_commit
+from tests.support import Landing, csv_rows, data_files, reported, rows, stopped_at_commit
 
 LOG = [
     change(1, "1001", "1002", "2000-01-01"),
@@ -104,8 +104,25 @@ def test_a_restart_reuses_finished_years_only(spark, landing, out):
     assert sizes == {"centrality_2020": "1", "code_snapshots": "0", "household_income": "1", "population_by_age": "2"}
 
     landing.add("cube_cells", [population_cell("1005", "002", year, "40") for year in (2018, 2019)])
-    assert rows(statistics.population_by_age(spark, landing.dir, out), "year", "population") == [
-        (2018, 1), (2018, 2), (2019, 40)
+    kept = statistics.population_by_age(spark, landing.dir, out, rebuild_changed=False)
+    assert rows(kept, "year", "population") == [(2018, 1), (2018, 2), (2019, 40)]
+    assert reported(out, "outdated_population_years", "year", "cells", "rebuilt") == [("2018", "changed", "false")]
+
+
+def test_only_the_years_whose_cells_changed_are_rebuilt(spark, landing, out, tmp_path):
+    def cells(values):
+        return [population_cell("0301", f"00{age}", year, value) for year in values for age, value in enumerate(values[year])]
+
+    landing.add("cube_cells", cells({2016: "12", 2017: "12", 2018: "12", 2019: "12"}))
+    statistics.population_by_age(spark, landing.dir, out)
+    unchanged = data_files(f"{out}/population_checkpoints/part=2017")
+    relanded = Landing(tmp_path / "relanded")
+    relanded.add("cube_cells", cells({2017: "12", 2018: "21", 2019: "123"})[::-1])
+    panel = rows(statistics.population_by_age(spark, relanded.dir, out), "year", "age", "population")
+    assert [population for *_, population in panel] == [1, 2, 1, 2, 2, 1, 1, 2, 3]
+    assert data_files(f"{out}/population_checkpoints/part=2017") == unchanged
+    assert reported(out, "outdated_population_years", "year", "cells", "rebuilt") == [
+        ("2016", "gone", "false"), ("2018", "changed", "true"), ("2019", "changed", "true")
     ]
 
 
