@@ -4,10 +4,12 @@ import json
 
 import pytest
 
+import pyarrow.parquet as pq
+
 from skerry.plans import air, linked
 from skerry.plans.linked.triage import classify_air
 from skerry.sources.tables import read_payloads
-from tests.builders import air_payload, centrality_document, change, population_cell, station
+from tests.builders import air_body, air_payload, centrality_document, change, population_cell, station
 from tests.support import at, rows
 
 
@@ -80,3 +82,14 @@ def test_every_field_keeps_its_value_and_its_type(spark, landing, out, skipped):
     assert rows(spark.read.parquet(f"{out}/air_readings_wide.parquet"), "reading_no", "Value_", "ok", "value") == [
         (1, None, None, None), (2, "12", True, "1.5"), (3, None, None, '[2,{"a":"é"}]')
     ]
+
+
+def test_thousands_of_fields_are_all_returned_and_spread_over_wide_tables(spark, landing, out):
+    odd = {f"key {n:04d}": n for n in range(2000)}
+    landing.add("air_payloads", [air_payload(1, air_body({"value": 1}, {"value": 2, **odd}))])
+    values = air.air_reading_fields(spark, landing.dir, out)
+    assert rows(values, "field", "number_value") == [*odd.items(), ("value", 1), ("value", 2)]
+    places = dict(rows(spark.read.parquet(f"{out}/air_field_columns.parquet"), "field", "table"))
+    wide = {name: pq.read_table(f"{out}/{name}.parquet").sort_by("reading_no") for name in set(places.values())}
+    assert sorted(map(len, wide.values())) == [1, 1, 2] and wide["air_readings_wide"]["value"].to_pylist() == [1, 2]
+    assert {field: wide[places[field]][field][-1].as_py() for field in odd} == odd
