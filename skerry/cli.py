@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from skerry.jobs import IMPORT_JOBS, JOBS
 from skerry.session import get_session
 from skerry.sources import landing
+from skerry.sources.csv_files import Headers
 from skerry.sources.sinks import publish
 from skerry.streaming.runner import Pace
 
@@ -20,13 +21,23 @@ def _instant(text: str) -> datetime:
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
+class _Aliases(argparse.Action):
+    """Gathers arguments such as ``point_id=code`` as the header names of each column."""
+
+    def __call__(self, parser, namespace, values, option_string=None):
+        aliases = dict(getattr(namespace, self.dest))
+        for column, separator, header in (value.partition("=") for value in values):
+            if not separator:
+                parser.error(f"{option_string} takes COLUMN=HEADER, not {column}")
+            aliases[column] = [*aliases.get(column, []), header]
+        setattr(namespace, self.dest, aliases)
+
+
 COMMANDS = IMPORT_JOBS | JOBS
 OPTION_TYPES = {int: int, float: float, str: str, date: date.fromisoformat, datetime: _instant}
 OPTIONAL_TYPES = {kind | None: parse for kind, parse in OPTION_TYPES.items()}
 FILE_READERS = {
-    "air_hours": landing.read_air_checkpoints,
     "code_changes": landing.read_change_log,
-    "cube_cells": landing.read_cubes,
     "length_lines": landing.read_lines,
     "lookup_docs": landing.read_documents,
     "traffic_hours": landing.read_hourly_totals,
@@ -42,6 +53,9 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument("--poll", help='keep running, and look for files at an interval such as "5 minutes"')
     elif type(default) in OPTION_TYPES:
         command.add_argument(flag, type=OPTION_TYPES[type(default)], default=default, help="default: %(default)s")
+    elif parameter.annotation == Headers:
+        about = f"other header names for any of: {', '.join(default)}"
+        command.add_argument(flag, action=_Aliases, nargs="+", default={}, metavar="COLUMN=HEADER", help=about)
     elif parameter.annotation == Sequence[str]:
         command.add_argument(flag, nargs="+", default=default)
     elif parameter.kind is parameter.KEYWORD_ONLY and parameter.annotation in OPTIONAL_TYPES:
@@ -59,10 +73,13 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in COMMANDS.items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
-        command.add_argument("data_dir", help="the folder to read from")
+        _, *parameters = inspect.signature(job).parameters.values()
+        for parameter in parameters:
+            if parameter.default is parameter.empty:
+                command.add_argument(parameter.name, help="a path to read from")
         command.add_argument("out_dir", help="the folder for tables, reports and progress; reuse it to resume")
         command.add_argument("--export", action="store_true", help="also write the returned table under results/")
-        for parameter in inspect.signature(job).parameters.values():
+        for parameter in parameters:
             _add_options(command, parameter)
     return parser
 
@@ -73,13 +90,13 @@ def import_files(spark: SparkSession, table: str, source: str, data_dir: str) ->
     FILE_READERS[table](spark, source, **options).write.parquet(f"{data_dir}/{table}.parquet")
 
 
-def run_job(spark: SparkSession, name: str, data_dir: str, out_dir: str, export: bool, **options) -> None:
+def run_job(spark: SparkSession, name: str, out_dir: str, export: bool, **options) -> None:
     """Run one job and show its first rows. The result of a job that writes nothing itself is always exported."""
     if "poll" in options:
         options["pace"] = Pace(options.pop("max_files"), options.pop("poll"))
     if "out_dir" in inspect.signature(COMMANDS[name]).parameters:
         options["out_dir"] = out_dir
-    result = COMMANDS[name](spark, data_dir, **options)
+    result = COMMANDS[name](spark, **options)
     if export or "out_dir" not in options:
         result = publish(result, out_dir, f"results/{name}")
     result.show()

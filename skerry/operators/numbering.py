@@ -31,14 +31,28 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str, start: int = 0
     return ranked.withColumn(name, F.get(F.lit(list(offsets)), "_partition") + F.col(name)).drop("_partition")
 
 
-def number_lines(scan: DataFrame, name: str) -> DataFrame:
-    """Number the rows of a file scan from 1, by file name and position, however the files were split.
+def line_places() -> dict[str, Column]:
+    """Where a row of a file scan lies: the ``uri`` of its file, its ``split``, and a ``place`` that counts up there."""
+    return {
+        "uri": F.col("_metadata.file_path"),
+        "split": F.col("_metadata.file_block_start"),
+        "place": position_in_partition(),
+    }
+
+
+def number_placed_lines(placed: DataFrame, name: str) -> DataFrame:
+    """Add to rows with ``line_places`` their number from 1, by file name and position.
 
     A first pass counts the rows of each split, so the rows themselves are neither shuffled nor sorted.
     """
-    split = {"_file": F.col("_metadata.file_path"), "_split": F.col("_metadata.file_block_start")}
-    placed = scan.withColumns({**split, "_row": position_in_partition()})
-    sizes = placed.groupBy(*split).agg(F.min("_row").alias("first"), F.count("*").alias("rows"))
+    split = ["uri", "split"]
+    sizes = placed.groupBy(*split).agg(F.min("place").alias("first"), F.count("*").alias("rows"))
     before = F.sum("rows").over(Window.orderBy(*split)) - F.col("rows")
     shifts = broadcast_if_small(sizes.select(*split, (before - F.col("first") + 1).alias("_shift")))
-    return placed.join(shifts, list(split)).select((F.col("_row") + F.col("_shift")).alias(name), *scan.columns)
+    return placed.join(shifts, split).withColumn(name, F.col("place") + F.col("_shift")).drop("_shift")
+
+
+def number_lines(scan: DataFrame, name: str) -> DataFrame:
+    """Number the rows of a file scan from 1, by file name and position, however the files were split."""
+    placed = scan.select(F.struct("*").alias("row"), *(place.alias(key) for key, place in line_places().items()))
+    return number_placed_lines(placed, name).select(name, "row.*")

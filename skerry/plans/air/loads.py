@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from skerry.functions.numbers import is_finite
 from skerry.operators.execution import broadcast_if_small
 from skerry.operators.manifest import pending
-from skerry.operators.reshape import conform
+from skerry.operators.reshape import conform, empty_table
 from skerry.session import materialize, output_folder
 from skerry.sources.air import (
     OPEN_READING,
@@ -19,9 +19,10 @@ from skerry.sources.air import (
     reading_count,
     reading_rows,
 )
-from skerry.sources.csv_files import read_by_header
+from skerry.sources.csv_files import Layout, scan_csv
 from skerry.sources.files import glob
 from skerry.sources.incremental import SERIES_BUCKETS, AppendTables, PartitionedTable
+from skerry.sources.inventory import Folder
 from skerry.sources.responses import counted_responses, settled_responses
 from skerry.sources.sinks import publish, report, save_csv, save_table
 from skerry.sources.tables import SCHEMAS, read_payloads, read_table
@@ -81,13 +82,17 @@ def air_measurements(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def compact_checkpoints(spark: SparkSession, checkpoint_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild the table of measurements from a folder of CSV checkpoints, whatever their headers.
 
-    If the folder holds no checkpoint, earlier outputs are left alone.
+    Each file is read once. Lines that do not fit their header or their types are quarantined, and files that are empty,
+    cut off or without a known header are reported. If the folder holds no checkpoint, earlier tables are left alone.
     """
-    readings = read_by_header(spark, checkpoint_dir, MEASUREMENTS_SCHEMA)
-    if not readings.inputFiles():
-        log.warning("No checkpoints in %s; nothing was written", checkpoint_dir)
-        return readings
-    return publish(readings, output_folder(spark, out_dir), "air_measurements")
+    with scan_csv(Folder(spark, checkpoint_dir), Layout(MEASUREMENTS_SCHEMA)) as scan:
+        out_dir = output_folder(spark, out_dir)
+        if not scan.files.isEmpty():
+            scan.set_aside(out_dir, "air_checkpoints")
+        if scan.files.where("fault IS NULL").isEmpty():
+            log.warning("No checkpoints in %s; no table was written", checkpoint_dir)
+            return empty_table(spark, MEASUREMENTS_SCHEMA)
+        return publish(scan.records.drop("file"), out_dir, "air_measurements")
 
 
 def replace_station_years(stored: DataFrame, fresh: DataFrame) -> DataFrame:

@@ -1,56 +1,93 @@
 """Landing wide daily CSV tables of generation per unit as ``unit_frames``."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skerry.functions.instants import parse_instant
-from skerry.functions.numbers import integers, parse_integer
+from skerry.functions.numbers import DECIMAL, integers, parse_integer
 from skerry.functions.periods import parse_date
-from skerry.functions.text import non_empty, percent_decode
+from skerry.functions.text import non_empty
 from skerry.operators.execution import evaluate_once
-from skerry.session import cached, output_folder
+from skerry.operators.manifest import restrict
+from skerry.operators.reshape import stack
+from skerry.session import cached, materialize, output_folder
 from skerry.sources.documents import csv_lines
-from skerry.sources.landing import land_new_rows, read_files
+from skerry.sources.inventory import Folder, folder_value
+from skerry.sources.landing import land_new_rows, read_landed
 from skerry.sources.sinks import report
 
-# What the first field of a header line may hold. In all later lines it is the time.
-HEADER_CORNERS = ("", "datetime")
+# The first field of a header line is empty or has this name. In all later lines it is the time, which may be empty too.
+TIME_HEADER = "datetime"
+# How a cell without a value is written.
+MISSING_CELLS = ("", "nan", "n/a")
 
 
-def _from_path(key: str) -> Column:
-    return percent_decode(F.get(F.regexp_extract_all("path", F.lit(rf".*/{key}=([^/]*)/")), 0))
+def _keys() -> dict[str, Column]:
+    frame_id, country, day = (folder_value("file", key) for key in ("frame_id", "country", "day"))
+    return {"frame_id": parse_integer(frame_id), "country": country, "day": parse_date(day)}
 
 
-def import_unit_frames(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Add wide CSV files to ``unit_frames``, skipping frames that have landed, and return that table.
+def _cells(line: Column) -> Column:
+    return F.slice(line, 2, F.size(line))
 
-    Each file lies below folders ``frame_id=``, ``country=`` and ``day=``. It has one header line per label level and
-    then one line per hour, with any number of columns. A file whose path lacks a key, or that has no header or lines
-    of different widths, is reported.
-    """
-    out_dir, lines = output_folder(spark, out_dir), F.col("lines")
-    files = evaluate_once(read_files(spark, source_dir), "lines", csv_lines(F.col("body")))
-    is_header = F.transform(lines, lambda line: line[0].isin(*HEADER_CORNERS))
-    files = evaluate_once(files, "depth", (F.array_position(F.array_append(is_header, False), False) - 1).cast("int"))
-    files = evaluate_once(files, "header", F.slice(lines, 1, F.col("depth")))
+
+def _is_header(line: Column, number: Column) -> Column:
+    has_label = F.exists(_cells(line), lambda cell: ~cell.rlike(DECIMAL) & ~F.lower(cell).isin(*MISSING_CELLS))
+    return (line[0] == TIME_HEADER) | ((line[0] == "") & ((number == 0) | has_label))
+
+
+def _is_doubtful(lines: Column, header: Column) -> Column:
+    """Whether a line without a time could be a header level as well as an hour."""
+    levels = F.filter(header, lambda line, number: (number > 0) & (line[0] == ""))
+    has_number = F.exists(levels, lambda line: F.exists(line, lambda cell: cell.rlike(DECIMAL)))
+    unnamed = F.get(lines, F.size(header) - 1)[0] == ""
+    return has_number | (unnamed & (F.get(lines, F.size(header))[0] == ""))
+
+
+def _read_frames(files: DataFrame, header_lines: int | None) -> DataFrame:
+    """Each file as a frame, with its ``fault`` if it cannot be one."""
+    lines = F.col("lines")
+    files = evaluate_once(files, "lines", csv_lines(F.col("text")))
+    leading = F.array_position(F.array_append(F.transform(lines, _is_header), False), False) - 1
+    depth = leading.cast("int") if header_lines is None else F.lit(header_lines)
+    files = evaluate_once(files, "header", F.slice(lines, 1, depth))
     width = F.array_size(F.get(lines, 0))
 
     def label(column: Column) -> Column:
         return F.transform("header", lambda line: F.get(line, column))
 
     def hour(line: Column) -> Column:
-        cells = F.transform(F.slice(line, 2, width), non_empty)
-        return F.struct(parse_instant(line[0]).alias("datetime"), cells.alias("cells"))
+        return F.struct(parse_instant(line[0]).alias("datetime"), F.transform(_cells(line), non_empty).alias("cells"))
 
-    keys = [parse_integer(_from_path("frame_id")), _from_path("country"), parse_date(_from_path("day"))]
     fault = (
-        F.when(F.greatest(*map(F.isnull, keys)), "path")
-        .when(F.col("depth") == 0, "no_header")
+        F.when(F.size("header") < (header_lines or 1), "no_header")
         .when(F.exists(lines, lambda line: F.size(line) != width), "ragged")
+        .when(F.lit(header_lines is None) & _is_doubtful(lines, F.col("header")), "doubtful_header")
     )
     labels = F.transform(integers(F.lit(1), width - 1), label)
-    hours = F.transform(F.slice(lines, F.col("depth") + 1, F.size(lines)), hour)
-    frames = files.select("path", fault, *keys, labels, hours)
-    with cached(frames.toDF("path", "fault", "frame_id", "country", "day", "labels", "hours")) as frames:
-        report(frames.where("fault IS NOT NULL").select("path", "fault"), out_dir, "unreadable_frames")
-        return land_new_rows(frames.where("fault IS NULL"), out_dir, "unit_frames", ["frame_id"])
+    hours = F.transform(F.slice(lines, F.size("header") + 1, F.size(lines)), hour)
+    return files.select("file", fault.alias("fault"), labels.alias("labels"), hours.alias("hours")).withColumns(_keys())
+
+
+def import_unit_frames(
+    spark: SparkSession, source_dir: str, out_dir: str | None = None, *, header_lines: int | None = None
+) -> DataFrame:
+    """Add wide CSV files to ``unit_frames``, without opening those of landed frames, and return that table.
+
+    Each file lies below folders ``frame_id=``, ``country=`` and ``day=``. It has one header line per label level and
+    then one line per hour, with any number of columns. A file is reported, and tried again next time, if its path lacks
+    a key, or if it is empty, has no header or has lines of different widths. So is one in which a line without a time
+    may belong to either part; ``header_lines`` settles that. Of several files for a frame the last by name lands.
+    """
+    out_dir, folder = output_folder(spark, out_dir), Folder(spark, source_dir)
+    unusable = F.when(F.greatest(*map(F.isnull, _keys())), "path").when(F.col("size") == 0, "empty")
+    landed = read_landed(spark, out_dir, "unit_frames").select("frame_id")
+    files = materialize(folder.files().withColumns(_keys()).join(landed, "frame_id", "left_anti"))
+    with cached(_read_frames(folder.contents(files.where(unusable.isNull())), header_lines)) as frames:
+        last = F.max("file").over(Window.partitionBy("frame_id", "fault"))
+        fault = F.coalesce("fault", F.when(F.col("file") != last, "repeated_frame"))
+        verdicts = materialize(frames.select("file", fault.alias("fault")))
+        faults = stack([files.select("file", unusable.alias("fault")), verdicts])
+        report(faults.where("fault IS NOT NULL"), out_dir, "unreadable_frames")
+        accepted = restrict(frames, verdicts.where("fault IS NULL").select("file"))
+        return land_new_rows(accepted, out_dir, "unit_frames", ["frame_id"])

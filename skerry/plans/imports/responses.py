@@ -1,13 +1,15 @@
 """Landing a folder of downloaded responses as the payload and listing tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skerry.operators.execution import broadcast_if_small
 from skerry.operators.manifest import pending
 from skerry.operators.reshape import conform, stack
+from skerry.plans.imports.station_ids import has_given_ids, under_air_ids
 from skerry.session import cached, materialize, output_folder
-from skerry.sources.landing import read_files, read_landed
+from skerry.sources.inventory import Folder
+from skerry.sources.landing import read_landed
 from skerry.sources.sinks import report
 from skerry.sources.tables import SCHEMAS
 
@@ -42,27 +44,62 @@ def _read_log(spark: SparkSession, source_dir: str, out_dir: str) -> DataFrame:
     return materialize(lines.where(known).select("entry.*").distinct())
 
 
+def _find_files(log: DataFrame, files: DataFrame) -> DataFrame:
+    """Each log entry with its ``fault`` and what was ``found`` at its path, or else by that name in any folder."""
+    found = F.struct("file", "uri", "size")
+    names = F.array_distinct(F.array("file", F.substring_index("file", "/", -1)))
+    exact = F.max(F.when(F.col("found.file") == F.col("file"), F.col("found")))
+    named = files.select(found.alias("found"), F.explode(names).alias("file")).groupBy("file")
+    named = named.agg(
+        F.coalesce(exact, F.when(F.count("*") == 1, F.max("found"))).alias("found"), F.count("*").alias("files")
+    )
+    size, logged_size = F.col("found.size"), F.col("size")
+    fault = (
+        F.when(F.col("file").isNotNull() & F.col("files").isNull(), "absent")
+        .when(F.col("file").isNotNull() & F.col("found").isNull(), "ambiguous_name")
+        .when(size < logged_size, "half_written")
+        .when(size > logged_size, "oversized")
+    )
+    entries = log.join(named, "file", "left").withColumn("fault", fault)
+    rivals = F.count_if(F.col("fault").isNull()).over(Window.partitionBy(*RESPONSE))
+    return materialize(entries.withColumn("fault", F.coalesce("fault", F.when(rivals > 1, "logged_twice"))))
+
+
+def _report_files(entries: DataFrame, new: DataFrame, files: DataFrame, out_dir: str) -> None:
+    report(
+        files.join(entries.select("found.file"), "file", "left_anti").select("file", "size"), out_dir, "unlogged_files"
+    )
+    report(entries.where("fault = 'absent'").select(*RESPONSE, "file"), out_dir, "absent_files")
+    finding = F.coalesce("fault", F.when(F.col("found.size") == 0, "empty"))
+    doubtful = new.select(*RESPONSE, "file", F.col("size").alias("logged_size"), "found.size", finding.alias("fault"))
+    report(doubtful.where("fault != 'absent'"), out_dir, "doubtful_files")
+
+
 def import_responses(spark: SparkSession, source_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add downloaded responses to the four tables that jobs start from, and list those with a digest of each body.
 
-    ``bodies`` in the source folder holds one file per response, each with a name of its own, and ``log`` one line of
-    JSON per response, with the fields of ``LOG_SCHEMA``. A response without a ``file`` has no body, and one of ``size``
-    0 an empty one. Bodies land byte for byte, and a response that has landed is skipped. Files that are not in the
-    log, and logged files that are absent, are reported and wait for a later run.
+    ``bodies`` in the source folder holds one file per response, and ``log`` one line of JSON per response, with the
+    fields of ``LOG_SCHEMA``. Its ``file`` is a path below ``bodies`` or a name that only one file has; without one it
+    has no body. Bodies land byte for byte, and the file of a response that has landed is not opened again.
+
+    These are reported and wait for a later run: files that are not in the log, logged files that are absent or differ
+    from their logged ``size``, names that several files have, and responses that are logged in different ways. An
+    empty file is reported too, and lands unless the log gives it a size.
     """
-    out_dir = output_folder(spark, out_dir)
-    log = _read_log(spark, source_dir, out_dir)
-    files = read_files(spark, f"{source_dir}/bodies").select(F.substring_index("path", "/", -1).alias("file"), "body")
-    has_content = F.col("file").isNotNull() & ~F.col("size").eqNullSafe(0)
-    report(files.select("file").join(log, "file", "left_anti"), out_dir, "unlogged_files")
-    absent = log.where(has_content).join(files, "file", "left_anti")
-    report(absent.select(*RESPONSE, "file"), out_dir, "absent_files")
-
-    new = materialize(pending(log, _landed_responses(spark, out_dir), RESPONSE))
-    without_content = new.where(~has_content).withColumn("body", F.when(F.col("file").isNotNull(), ""))
-    with cached(files.join(broadcast_if_small(new.where(has_content)), "file").unionByName(without_content)) as rows:
+    out_dir, folder = output_folder(spark, out_dir), Folder(spark, f"{source_dir}/bodies")
+    files = folder.files()
+    entries = _find_files(_read_log(spark, source_dir, out_dir), files)
+    new = materialize(pending(entries, _landed_responses(spark, out_dir), RESPONSE))
+    _report_files(entries, new, files, out_dir)
+
+    ready = new.where("fault IS NULL").drop("file", "size").select("*", "found.uri", "found.size")
+    filled = ready.where("uri IS NOT NULL")
+    bodies = folder.contents(filled).select("uri", F.octet_length("text").alias("size"), F.col("text").alias("body"))
+    blank = ready.where("uri IS NULL").withColumn("body", F.when(F.col("size") == 0, ""))
+    with cached(bodies.join(broadcast_if_small(filled), ["uri", "size"]).unionByName(blank)) as rows:
         for name, key in TARGETS.items():
             own = rows.where(F.col("target") == name).withColumnRenamed("payload_id", key)
+            own = under_air_ids(own, out_dir) if name == "air_payloads" and has_given_ids(spark, out_dir) else own
             conform(own, SCHEMAS[name]).write.parquet(f"{out_dir}/{name}.parquet", mode="append")
     digests = {"body_bytes": F.octet_length("body"), "body_sha256": F.sha2("body", 256)}
     listing = _landed_responses(spark, out_dir).withColumns(digests)

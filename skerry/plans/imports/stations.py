@@ -1,20 +1,26 @@
 """Taking over the saved station files of both networks as one table with unique ids."""
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skerry.functions.instants import parse_instant
-from skerry.functions.numbers import parse_number, require_integer
-from skerry.operators.numbering import number_rows
+from skerry.functions.numbers import parse_integer, parse_number
 from skerry.operators.reshape import conform, stack
+from skerry.operators.versions import latest_rows
+from skerry.plans.imports.station_ids import SAVED, assign_ids, has_given_ids
 from skerry.plans.statistics.codes import listed_codes, snapshot_documents
 from skerry.session import materialize, output_folder
-from skerry.sources.csv_files import Headers, read_texts_by_header
-from skerry.sources.incremental import AppendTables
+from skerry.sources.csv_files import CsvScan, Headers, Layout, scan_csv, with_aliases
+from skerry.sources.inventory import Folder
 from skerry.sources.landing import read_landed
 from skerry.sources.sinks import report, save_table
 from skerry.sources.tables import SCHEMAS
 
+log = logging.getLogger(__name__)
+
+TRAFFIC_FILE, AIR_FILE = "traffic_stations.csv", "air_stations.csv"
 # The header names of the two files, as the provider and the station jobs spell them.
 TRAFFIC_HEADERS = {
     "saved_id": ["id"],
@@ -38,7 +44,6 @@ AIR_HEADERS = {
     "firsttime": ["firstMeasurment", "first_measurement"],
     "lasttime": ["lastMeasurment", "last_measurement"],
 }
-SAVED = ["network", "saved_id"]
 
 
 def _with_municipality(monitors: DataFrame, docs: DataFrame) -> DataFrame:
@@ -49,25 +54,42 @@ def _with_municipality(monitors: DataFrame, docs: DataFrame) -> DataFrame:
     return monitors.join(codes, "place", "left")
 
 
-def _assign_ids(stations: DataFrame, out_dir: str) -> DataFrame:
-    """The ``id`` of every saved id, which never changes once it is given.
+def _saved_id() -> Column:
+    return parse_integer(F.col("saved_id"))
 
-    A traffic station keeps its saved id. So does an air station, unless that is taken; then it gets one below all
-    others and below zero, where no later station of either network can claim it.
-    """
-    schemas = {"ids": "id BIGINT, network STRING, saved_id BIGINT"}
-    store = AppendTables(stations.sparkSession, f"{out_dir}/station_ids", "ids", schemas)
-    given = store.read("ids")
-    new = stations.select(*SAVED).distinct().join(given, SAVED, "left_anti").withColumn("id", F.col("saved_id"))
-    counters, monitors = new.where("network = 'traffic'"), new.where("network = 'air'")
-    if clash := counters.join(given, "id", "left_semi").first():
-        raise ValueError(f"The new traffic station {clash.id} has an id that an air station was given earlier")
-    taken = given.select("id").union(counters.select("id"))
-    lowest = min(given.select("id").union(new.select("id")).agg(F.min("id")).first()[0] or 0, 0)
-    moved = number_rows(monitors.join(taken, "id", "left_semi"), ["saved_id"], "id", start=1)
-    moved = moved.withColumn("id", lowest - F.col("id"))
-    store.append({"ids": stack([counters, monitors.join(taken, "id", "left_anti"), moved])})
-    return store.read("ids")
+
+def _layout(defaults: Headers, aliases: Headers) -> Layout:
+    headers = with_aliases(defaults, aliases)
+    return Layout.of_texts(headers, required=["saved_id"], condition=lambda: _saved_id().isNotNull())
+
+
+def _vet_files(scans: dict[str, CsvScan], source_dir: str, out_dir: str) -> None:
+    """Report what the files lack and quarantine their broken lines. Without any file there is nothing to import."""
+    files = stack(scan.files.withColumn("network", F.lit(network)) for network, scan in scans.items())
+    if files.isEmpty():
+        raise FileNotFoundError(f"There is no station file in {source_dir}")
+    for network, scan in scans.items():
+        scan.require_headers()
+        scan.set_aside(out_dir, f"{network}_stations")
+    absent = files.where("fault IS NULL").select("network", "file", F.explode("absent").alias("column"))
+    report(absent, out_dir, "absent_station_columns")
+    for network, column in sorted(absent.select("network", "column").distinct().collect()):
+        names = " or ".join(scans[network].layout.spellings(column))
+        log.warning("The %s stations have no header %s, so their %s is empty", network, names, column)
+
+
+def _typed_stations(counters: DataFrame, monitors: DataFrame, docs: DataFrame) -> DataFrame:
+    number = F.regexp_extract("municipality", r"\A(\d{1,4})(?:\.0)?\z", 1)
+    counters = counters.withColumns(
+        {
+            "network": F.lit("traffic"),
+            "kind": F.when(F.col("bike").try_cast("boolean"), "BICYCLE").otherwise("VEHICLE"),
+            "municipality": F.when(number != "", F.lpad(number, 4, "0")),
+        }
+    )
+    monitors = _with_municipality(monitors, docs).withColumn("network", F.lit("air"))
+    numbers = {name: parse_number(F.col(name)) for name in ("lat", "lon")}
+    return stack([counters, monitors]).withColumns({**numbers, "saved_id": _saved_id()}).drop("file")
 
 
 def import_stations(
@@ -75,8 +97,8 @@ def import_stations(
     source_dir: str,
     out_dir: str | None = None,
     *,
-    traffic_file: str = "traffic_stations.csv",
-    air_file: str = "air_stations.csv",
+    traffic_file: str = TRAFFIC_FILE,
+    air_file: str = AIR_FILE,
     traffic_headers: Headers = TRAFFIC_HEADERS,
     air_headers: Headers = AIR_HEADERS,
     lookup_dir: str | None = None,
@@ -84,24 +106,26 @@ def import_stations(
     """Write ``stations`` from the saved CSV files of both networks, and return it with saved ids and typed times.
 
     Air stations name their municipality, which is looked up in the code lists of ``lookup_docs``, by default those in
-    the output folder. Stations that are left without a code are reported. ``station_ids`` keeps the ids given.
+    the output folder. Stations that are left without a code are reported, and so are absent columns and repeated ids.
+
+    Air stations get ids of their own, which ``station_ids`` keeps and later imports apply to readings and responses.
+    So stations come first: a folder that already holds readings under saved ids is refused.
     """
     out_dir = output_folder(spark, out_dir)
-    number = F.regexp_extract("municipality", r"\A(\d{1,4})(?:\.0)?\z", 1)
-    counters = read_texts_by_header(spark, f"{source_dir}/{traffic_file}", traffic_headers, ["saved_id"]).withColumns(
-        {
-            "network": F.lit("traffic"),
-            "kind": F.when(F.col("bike").try_cast("boolean"), "BICYCLE").otherwise("VEHICLE"),
-            "municipality": F.when(number != "", F.lpad(number, 4, "0")),
-        }
-    )
-    monitors = read_texts_by_header(spark, f"{source_dir}/{air_file}", air_headers, ["saved_id"])
-    monitors = _with_municipality(monitors, read_landed(spark, lookup_dir or out_dir, "lookup_docs"))
-    numbers = {name: parse_number(F.col(name)) for name in ("lat", "lon")}
-    saved = stack([counters, monitors.withColumn("network", F.lit("air"))]).withColumns(numbers)
-    saved = materialize(saved.withColumn("saved_id", require_integer(F.col("saved_id"), "A station's id", "bigint")))
+    air_tables = (read_landed(spark, out_dir, name) for name in ("air_hours", "air_payloads"))
+    if not has_given_ids(spark, out_dir) and not all(table.isEmpty() for table in air_tables):
+        raise ValueError(f"{out_dir} holds air readings under their saved ids; take them over with import_air_archive")
+    with (
+        scan_csv(Folder(spark, f"{source_dir}/{traffic_file}"), _layout(TRAFFIC_HEADERS, traffic_headers)) as counters,
+        scan_csv(Folder(spark, f"{source_dir}/{air_file}"), _layout(AIR_HEADERS, air_headers)) as monitors,
+    ):
+        _vet_files({"traffic": counters, "air": monitors}, source_dir, out_dir)
+        docs = read_landed(spark, lookup_dir or out_dir, "lookup_docs")
+        records = materialize(_typed_stations(counters.records, monitors.records, docs))
+    report(records.groupBy(*SAVED).count().where(F.col("count") > 1), out_dir, "repeated_station_ids")
 
-    stations = saved.join(_assign_ids(saved, out_dir), SAVED)
+    saved = latest_rows(records, SAVED, *records.columns)
+    stations = materialize(saved.join(assign_ids(records, out_dir), SAVED))
     save_table(conform(stations, SCHEMAS["stations"]), out_dir, "stations")
     unplaced = stations.where("network = 'air' AND municipality IS NULL")
     report(unplaced.select("id", "saved_id", "name", "place"), out_dir, "air_stations_without_municipality")

@@ -26,8 +26,8 @@ GOOD_LINE = r"\A\d{1,18},[^,]*+,(?:None|\[[\d.]++,[\d.]++\)),\d{0,18},(?:\d++(?:
 BIN_COLUMNS = {label: f"bin_{number}" for number, label in enumerate(LENGTH_BINS)}
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Every line with whether it is ``good`` and, if it is, its typed fields."""
+def parse_lines(lines: DataFrame, *more: str) -> DataFrame:
+    """Every line with whether it is ``good`` and, if it is, its typed fields, beside ``more`` of its columns."""
     line, fields = F.col("line"), F.col("fields")
     split = evaluate_once(lines, "fields", F.when(line.rlike(GOOD_LINE), F.split(line, ",")))
     timed = evaluate_once(split, "time", parse_instant(fields[1]))
@@ -40,6 +40,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         non_empty(F.element_at(fields, -1)).cast("double").alias("coverage"),
         "line",
         (F.col("time").isNotNull() | fields[1].eqNullSafe("")).alias("good"),
+        *more,
     )
 
 

@@ -1,79 +1,240 @@
-"""Many CSV files as one table, when their headers differ."""
+"""Many CSV files as one typed table, when their headers differ and some of their lines are broken.
 
-import csv
-import logging
-import re
-from collections.abc import Mapping, Sequence
+The data is read once. Every record ends up as a row or as a misfit, and every file as read or with a fault.
+"""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, field
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType, TimestampType
 
+from skerry.functions.instants import parse_instant
+from skerry.functions.text import non_empty
 from skerry.operators.execution import broadcast_if_small
-from skerry.operators.reshape import conform, empty_table
-from skerry.session import materialize
-from skerry.sources.files import glob
-
-log = logging.getLogger(__name__)
+from skerry.operators.numbering import number_placed_lines
+from skerry.operators.reshape import stack
+from skerry.session import cached, materialize
+from skerry.sources.csv_records import (
+    ends_with_line,
+    is_large,
+    large_files,
+    small_files,
+    spanning_records,
+    well_quoted,
+    without_return,
+)
+from skerry.sources.documents import csv_fields
+from skerry.sources.inventory import Folder
+from skerry.sources.sinks import report, save_table
 
 # The header names under which each column may come, in order of preference.
 Headers = Mapping[str, Sequence[str]]
 
+HEADER, RECORD = "header", "record"
 
-def _file_headers(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
-    """Every file below a path with its ``header``: the first line that has one of the names, or null."""
-    line, file = F.col("value"), F.col("_metadata.file_path")
-    headers = (
-        spark.read.text(path, recursiveFileLookup=True)
-        .where(F.greatest(F.lit(False), *[line.contains(name) for name in names]))
-        .where(line.rlike(rf'(?:\A|,)"?(?:{"|".join(map(re.escape, names))})"?(?:,|\z)'))
-        .select(file, line, F.monotonically_increasing_id().alias("order"))
-        .groupBy("file_path")
-        .agg(F.min_by(line, "order").alias("header"))
-    )
-    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True).select(file)
-    return materialize(files.join(headers, "file_path", "left"))
 
+def with_aliases(defaults: Headers, aliases: Headers) -> Headers:
+    """The default headers, with other names for some of their columns."""
+    if unknown := sorted(aliases.keys() - defaults.keys()):
+        raise ValueError(f"There is no column {', '.join(unknown)}; choose from {', '.join(defaults)}")
+    return {**defaults, **aliases}
 
-def read_texts_by_header(spark: SparkSession, path: str, headers: Headers, required: Sequence[str] = ()) -> DataFrame:
-    """The records of all files below a path, plain or compressed, with each column as text; null if empty or absent.
 
-    Each record also has its ``file_path``, its ``fields`` as they stand, and whether it is ``overlong`` for its header.
-    No file is skipped: one without a known header, or without a ``required`` column, stops the job.
+@dataclass(frozen=True)
+class Layout:
+    """What to take from each file.
+
+    A column of the ``schema`` is found under its ``headers``, or else under its own name, and is null where it is empty
+    or absent. A file must have all ``required`` columns, and at least one of any kind. A record must meet the
+    ``condition``, which can use the columns and ``file``. With ``further`` it keeps its other cells that are not empty.
     """
-    layout = ", ".join(f"`{name}` STRING" for name in headers)
-    nothing = empty_table(spark, f"{layout}, file_path STRING, fields ARRAY<STRING>, overlong BOOLEAN")
-    if not glob(spark, path):
-        return nothing
-    files, layouts = _file_headers(spark, path, [name for names in headers.values() for name in names]), {}
-    for header, count, example in files.groupBy("header").agg(F.count("*"), F.min("file_path")).collect():
-        names = layouts[header] = next(csv.reader([header or ""]))
-        absent = ["/".join(headers[column]) for column in required if not set(headers[column]) & set(names)]
-        if absent or not header:
-            raise ValueError(f"{example} and {count - 1} other files have no header {' or '.join(absent)}".rstrip())
-        log.info("%d files in %s have the header %s", count, path, header)
-    if not layouts:
-        return nothing
-
-    def place(spellings: Sequence[str]) -> Column:
-        places = [next((names.index(name) for name in spellings if name in names), -1) for names in layouts.values()]
-        return F.get(F.lit(places), "layout")
-
-    # One field more shows overlong records. Leaving a last one unread makes Spark pad short records without an error.
-    fields = [f"_{n}" for n in range(max(map(len, layouts.values())) + 2)]
-    schema = ", ".join(f"{name} STRING" for name in fields)
-    records = spark.read.csv(path, schema, header=True, escape='"', multiLine=True, recursiveFileLookup=True)
-    number = (F.array_position(F.lit(list(layouts)), F.col("header")) - 1).cast("int").alias("layout")
-    width = F.get(F.lit([len(names) for names in layouts.values()]), "layout")
-    return (
-        records.select("_metadata.file_path", F.array(*fields[:-1]).alias("fields"))
-        .join(broadcast_if_small(files.select("file_path", number)), "file_path")
-        .withColumns({column: F.get("fields", place(spellings)) for column, spellings in headers.items()})
-        .select(*headers, "file_path", "fields", F.get("fields", width).isNotNull().alias("overlong"))
+
+    schema: str
+    headers: Headers = field(default_factory=dict)
+    required: Sequence[str] = ()
+    condition: Callable[[], Column] | None = None
+    further: bool = False
+
+    @classmethod
+    def of_texts(cls, headers: Headers, **rules) -> "Layout":
+        """A layout whose columns all stay text."""
+        return cls(", ".join(f"`{name}` STRING" for name in headers), headers, **rules)
+
+    @property
+    def columns(self) -> StructType:
+        return StructType.fromDDL(self.schema)
+
+    def spellings(self, column: str) -> Sequence[str]:
+        """The header names of a column."""
+        return self.headers.get(column, [column])
+
+
+@dataclass(frozen=True)
+class CsvScan:
+    """What a read of CSV files found.
+
+    ``records`` has the ``file``, the layout's columns and, if asked for, the ``further`` cells as ``field`` and
+    ``text``. ``misfits`` has the ``file``, the unchanged ``line`` and its ``fault``: quotes, short, overlong, value or
+    invalid. ``files`` has the ``file``, its ``size`` and ``header``, the columns ``absent`` from it and the ``further``
+    ones, its numbers of ``records`` and ``misfits``, whether it is known to have ``ended``, and its ``fault``: empty,
+    unreadable, no_header or null. A file with a fault gives neither records nor misfits.
+    """
+
+    layout: Layout
+    files: DataFrame
+    records: DataFrame
+    misfits: DataFrame
+
+    def require_headers(self) -> None:
+        """Stop the job if a file lacks a required column, or has no known one at all."""
+        headless = self.files.where(F.col("fault") == "no_header")
+        if example := headless.orderBy("file").first():
+            absent = ["/".join(self.layout.spellings(name)) for name in example.absent if name in self.layout.required]
+            others = headless.count() - 1
+            raise ValueError(f"{example.file} and {others} other files have no header {' or '.join(absent)}".rstrip())
+
+    def faulty_files(self) -> DataFrame:
+        """The ``file``, ``size`` and ``fault`` of those that gave nothing."""
+        return self.files.where("fault IS NOT NULL").select("file", "size", "fault")
+
+    def set_aside(self, out_dir: str, name: str) -> None:
+        """Report the faulty files as ``unreadable_<name>``, and quarantine the misfits as ``<name>``."""
+        report(self.faulty_files(), out_dir, f"unreadable_{name}")
+        save_table(self.misfits, out_dir, f"quarantine/{name}")
+
+
+def _fields(line: Column) -> Column:
+    return F.when(line.contains('"'), csv_fields(line)).otherwise(F.split(line, ","))
+
+
+def _with_places(files: DataFrame, layout: Layout) -> DataFrame:
+    """Add, once per file, the ``header`` that its heading gives, the ``places`` of the columns there, and the rest."""
+    header, names = F.col("header"), layout.columns.names
+
+    def place(column: str) -> Column:
+        found = (F.nullifzero(F.array_position(header, name)) for name in layout.spellings(column))
+        return (F.coalesce(*found) - 1).cast("int")
+
+    placed = files.withColumn("header", _fields(F.col("heading"))).withColumn("places", F.array(*map(place, names)))
+    absent = F.filter(F.lit(names), lambda _, n: F.get("places", n).isNull())
+    lacking = F.arrays_overlap(absent, F.lit(list(layout.required)).cast("ARRAY<STRING>"))
+    return placed.withColumns(
+        {
+            "absent": absent,
+            "others": F.array_except(F.transform(header, lambda _, n: n), "places"),
+            "usable": ~lacking & (F.size(absent) < len(names)),
+        }
+    )
+
+
+def _typed(text: Column, column: StructField) -> Column:
+    return parse_instant(text) if column.dataType == TimestampType() else text.try_cast(column.dataType)
+
+
+def _judged(lines: DataFrame, layout: Layout, *kept: str) -> DataFrame:
+    """The ``kind`` of each ``text``: a header, a record with its ``row``, or a fault. Only a record loses its text."""
+    line, fields, columns = F.col("line"), F.col("fields"), layout.columns
+    texts = [non_empty(F.get(fields, F.get("places", n))) for n in range(len(columns))]
+    cells = [_typed(text, column).alias(column.name) for text, column in zip(texts, columns, strict=True)]
+    if layout.further:
+        filled = F.filter("others", lambda n: F.get(fields, n) != "")
+        pairs = F.transform(
+            filled, lambda n: F.struct(F.get("header", n).alias("field"), F.get(fields, n).alias("text"))
+        )
+        cells.append(pairs.alias("further"))
+    lost = [text.isNotNull() & F.col("row")[name].isNull() for text, name in zip(texts, columns.names, strict=True)]
+    kind = (
+        F.when(line == F.col("heading"), HEADER)
+        .when(~well_quoted(line), "quotes")
+        .when(F.size(fields) < F.size("header"), "short")
+        .when(F.size(fields) > F.size("header"), "overlong")
+        .when(F.greatest(F.lit(False), *lost), "value")
+        .otherwise(RECORD)
+    )
+    judged = (
+        lines.withColumn("line", without_return(F.col("text")))
+        .where(F.col("usable") | (line == F.col("heading")))
+        .withColumn("fields", _fields(line))
+        .withColumn("row", F.struct(*cells))
+        .select("file", "row.*", F.struct("size", "text", "row", kind.alias("kind"), *kept).alias("_read"))
+    )
+    read = F.col("_read")
+    valid = layout.condition().eqNullSafe(True) if layout.condition else F.lit(True)
+    kind = F.when((read["kind"] == RECORD) & ~valid, "invalid").otherwise(read["kind"])
+    return judged.select(
+        "file",
+        *(read[name].alias(name) for name in ("size", "row", *kept)),
+        kind.alias("kind"),
+        F.when(kind != RECORD, read["text"]).alias("text"),
+        (F.octet_length(read["text"]) + 1).alias("bytes"),
     )
 
 
-def read_by_header(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """``read_texts_by_header`` with the columns cast to declared types. The schema may ask for the ``file_path``."""
-    headers = {name: [name] for name in StructType.fromDDL(schema).names if name != "file_path"}
-    return conform(read_texts_by_header(spark, path, headers), schema)
+def _rejoined(lines: DataFrame, headers: DataFrame, layout: Layout) -> DataFrame:
+    """The judged lines, with each record that spans several lines of a large file in the place of those."""
+    leftover = F.col("uri").isNotNull() & ~F.col("kind").isin(HEADER, RECORD)
+    if lines.where(leftover & (F.col("kind") == "quotes")).isEmpty():
+        return lines
+    leftovers = materialize(number_placed_lines(lines.where("uri IS NOT NULL"), "line_no").where(leftover))
+    spans = _judged(spanning_records(leftovers).join(headers, "uri"), layout, "first", "last")
+    spans = materialize(spans.where(F.col("kind").isin(HEADER, RECORD)))
+    spans = spans.join(spans.select(F.col("last").alias("first")), "first", "left_anti")
+    used = spans.select(F.explode(F.sequence("first", "last")).alias("line_no"))
+    return stack([lines.where(~leftover), leftovers.join(used, "line_no", "left_anti"), spans]).select(*lines.columns)
+
+
+def _file_summary(listed: DataFrame, lines: DataFrame, layout: Layout) -> DataFrame:
+    kind = F.col("kind")
+    read = lines.groupBy("file").agg(
+        F.max("size").alias("read_size"),
+        without_return(F.max(F.when(kind == HEADER, F.col("text")))).alias("heading"),
+        F.count_if(kind == RECORD).alias("records"),
+        F.count_if(~kind.isin(HEADER, RECORD)).alias("misfits"),
+        F.sum("bytes").alias("bytes"),
+    )
+    files = _with_places(listed.join(read, "file", "full").withColumn("size", F.coalesce("read_size", "size")), layout)
+    fault = (
+        F.when(F.col("size") == 0, "empty")
+        .when(F.col("heading").isNull(), "unreadable")
+        .when(~F.col("usable"), "no_header")
+    )
+    return files.fillna(0, ["records", "misfits"]).select(
+        "file",
+        "size",
+        "header",
+        "absent",
+        F.transform("others", lambda n: F.get("header", n)).alias("further"),
+        "records",
+        "misfits",
+        ends_with_line(F.col("bytes")).alias("ended"),
+        fault.alias("fault"),
+    )
+
+
+@contextmanager
+def scan_csv(folder: Folder, layout: Layout, only: DataFrame | None = None) -> Iterator[CsvScan]:
+    """Read the files of a folder, or ``only`` some of its ``files``, and hold the result while it is written out.
+
+    Files may be compressed, start with a byte-order mark, and repeat their header. A time needs an offset. A compressed
+    file that is cut off is unreadable if it is small; if it is large, the job fails. A quoted field may hold line
+    breaks, but in a large file a line that is a whole record by itself is taken as one even there, and the lines around
+    it become misfits.
+    """
+    listed, headers, parts = folder.files() if only is None else only, None, []
+    if not listed.where(is_large()).isEmpty():
+        headers = broadcast_if_small(_with_places(large_files(folder), layout))
+        split = folder.lines(only, is_large()).drop("file").join(headers, "uri")
+        parts.append(_judged(split, layout, "uri", "split", "place"))
+    whole = _with_places(small_files(folder, only), layout).withColumn("text", F.explode("records"))
+    with cached(stack([*parts, _judged(whole, layout)])) as lines:
+        lines = lines if headers is None else _rejoined(lines, headers, layout)
+        misfits = lines.where(~F.col("kind").isin(HEADER, RECORD))
+        yield CsvScan(
+            layout,
+            materialize(_file_summary(listed, lines, layout)),
+            lines.where(F.col("kind") == RECORD).select("file", "row.*"),
+            misfits.select("file", without_return(F.col("text")).alias("line"), F.col("kind").alias("fault")),
+        )

@@ -1,35 +1,26 @@
 """Bringing downloaded files into the layouts of the landed tables."""
 
 import logging
-from collections.abc import Sequence
-from posixpath import basename
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skerry.functions.instants import parse_instant, utc_date
-from skerry.functions.numbers import parse_integer, parse_number, require_integer
+from skerry.functions.numbers import parse_integer, parse_number
 from skerry.operators.execution import evaluate_once
 from skerry.operators.manifest import pending
 from skerry.operators.numbering import number_lines
-from skerry.operators.reshape import conform, empty_table, stack
+from skerry.operators.reshape import conform, empty_table
 from skerry.session import output_folder
-from skerry.sources.csv_files import read_by_header, read_texts_by_header
-from skerry.sources.files import escape_glob, glob
+from skerry.sources.files import exists, glob
+from skerry.sources.incremental import Staging
 from skerry.sources.sinks import save_table
 from skerry.sources.tables import SCHEMAS, read_table
 
 log = logging.getLogger(__name__)
 
-# The header names that fill each landed column: the provider's, then those of older population checkpoints.
-CUBE_HEADERS = {
-    "segment": ["Segment"],
-    "region": ["Region"],
-    "alder": ["Alder", "age"],
-    "husholdtype": ["HusholdType"],
-    "contentscode": ["ContentsCode"],
-    "tid": ["Tid", "year"],
-}
 CHANGE_COLUMNS = {
     "oldCode": "old_code",
     "oldName": "old_name",
@@ -53,12 +44,38 @@ def land_new_rows(rows: DataFrame, data_dir: str, name: str, keys: Sequence[str]
     return read_table(spark, data_dir, name)
 
 
-def read_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``path`` and the unchanged ``body`` of every file below a folder, except empty and hidden ones."""
-    if not glob(spark, folder):
-        return empty_table(spark, "path STRING, body STRING")
-    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
-    return files.select("path", F.col("content").cast("string").alias("body"))
+@dataclass(frozen=True)
+class LandedTables:
+    """Plain Parquet tables ``<name>.parquet`` in a data folder that gain their files all together or not at all.
+
+    An import keeps its ledger in one of them, which therefore lists exactly what the others hold.
+    """
+
+    spark: SparkSession
+    folder: str
+    schemas: Mapping[str, str]
+
+    @property
+    def _staging(self) -> Staging:
+        return Staging(self.spark, self.folder, "{*,*/*}.parquet/part-*")
+
+    def exist(self) -> bool:
+        """Whether all tables have been created."""
+        return all(exists(self.spark, f"{self.folder}/{name}.parquet") for name in self.schemas)
+
+    def read(self, name: str) -> DataFrame:
+        """One table, after an append that a stop interrupted has been completed. It is empty before the first."""
+        self._staging.finish()
+        path, schema = f"{self.folder}/{name}.parquet", self.schemas[name]
+        if not exists(self.spark, path):
+            return empty_table(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(path)
+
+    def append(self, tables: Mapping[str, DataFrame]) -> None:
+        """Add rows to every table, without touching the files that are there."""
+        with self._staging.write() as path:
+            for name, schema in self.schemas.items():
+                conform(tables[name], schema).write.parquet(f"{path}/{name}.parquet")
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
@@ -98,29 +115,6 @@ def read_change_log(spark: SparkSession, path: str) -> DataFrame:
     return changes.select("seq", *[F.col(header).alias(name) for header, name in CHANGE_COLUMNS.items()])
 
 
-def read_cube(spark: SparkSession, folder: str, table_id: str) -> DataFrame:
-    """The CSV files of one statistics cube as ``cube_cells``; its values stand in the column named after it.
-
-    A file without a period or a value column stops the job.
-    """
-    headers = {**CUBE_HEADERS, "value": [table_id, "population"]}
-    cells = read_texts_by_header(spark, folder, headers, required=["tid", "value"]).fillna("", list(CUBE_HEADERS))
-    return cells.select(F.lit(table_id).alias("table_id"), *headers)
-
-
-def read_cubes(spark: SparkSession, folder: str) -> DataFrame:
-    """All cubes in a folder that has one subfolder for each, named after it. Anything else there stops the job."""
-    cubes = (read_cube(spark, escape_glob(path), basename(path)) for path in glob(spark, f"{folder}/[^._]*"))
-    return stack([empty_table(spark, SCHEMAS["cube_cells"]), *cubes])
-
-
-def read_air_checkpoints(spark: SparkSession, folder: str) -> DataFrame:
-    """CSV checkpoints of one station-year each, whose names end in the year, as ``air_hours``."""
-    readings = read_by_header(spark, folder, f"{SCHEMAS['air_hours']}, file_path STRING")
-    year = F.regexp_replace("file_path", r".*(\d{4})\.[^/]*\z", "$1")
-    return readings.withColumn("year", require_integer(year, "The year in a checkpoint's name")).drop("file_path")
-
-
 def frames_from_wide(wide: DataFrame, frame_id: Column) -> DataFrame:
     """A table of ``country``, ``datetime`` and one column per unit, such as ``Hydro | G1``, as ``unit_frames``."""
     labels = [name for name in wide.columns if name not in ("country", "datetime")]

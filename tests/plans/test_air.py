@@ -148,3 +148,12 @@ def test_ozone_windows_reach_into_the_next_year(spark, landing):
     assert rows(air.air_ozone_eight_hour_max(spark, landing.dir)) == [
         (1, date(2023, 12, 31), 1, 3.5), (1, date(2024, 1, 1), 2, 3.5)
     ]
+
+
+def test_compaction_sets_aside_what_it_cannot_read(spark, download, out):
+    glued, torn = "7,2024-01-01T01:00Z8,2024-01-01T02:00Z", "9,2024-01-01T0"
+    download("a.csv.gz", f"id,time\n6,{MIDNIGHT}\n{glued}\n{torn}")
+    assert rows(air.compact_checkpoints(spark, download("b.csv", ""), out), "id", "time") == [(6, hour(0))]
+    quarantined = rows(spark.read.parquet(f"{out}/quarantine/air_checkpoints.parquet"))
+    assert quarantined == [("a.csv.gz", glued, "overlong"), ("a.csv.gz", torn, "value")]
+    assert reported(out, "unreadable_air_checkpoints", "file", "fault") == [("b.csv", "empty")]

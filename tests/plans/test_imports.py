@@ -1,6 +1,5 @@
 """Landing downloaded files. Their contents, sound or damaged, are made up for the tests."""
 
-import gzip
 import json
 from datetime import date
 
@@ -8,6 +7,7 @@ import pytest
 
 from skerry.plans import imports
 from skerry.plans.air import air_payload_readings
+from skerry.plans.imports.station_ids import AIR_ID_ORIGIN
 from skerry.plans.power import unit_generation_long
 from skerry.plans.statistics import population_by_age
 from skerry.sources.tables import read_table
@@ -15,19 +15,6 @@ from tests.builders import air_body, reading
 from tests.support import at, reported, rows
 
 
-@pytest.fixture
-def download(tmp_path):
-    """Writes a file below the source folder, and gives that folder."""
-
-    def write(name: str, text: str) -> str:
-        path = tmp_path / "source" / name
-        path.parent.mkdir(parents=True, exist_ok=True)
-        path.write_bytes(gzip.compress(text.encode()) if name.endswith(".gz") else text.encode())
-        return str(tmp_path / "source")
-
-    return write
-
-
 def test_population_checkpoints_feed_the_population_build(spark, download, landing):
     lines = ["Region,age,ContentsCode,year,population", "0301,105+,P,2020,7", "0301,000", "0301,001,P,2020,10301,002"]
     download("a b/2020.csv.gz", "\n".join(lines))
@@ -35,7 +22,7 @@ def test_population_checkpoints_feed_the_population_build(spark, download, landi
     for _ in range(2):
         cells = rows(imports.import_population_checkpoints(spark, source, landing.dir))
         assert cells == [("a b", "0301", "105+", "P", 2020, 7), ("x/y", "0301", "", " P ", 2021, None)]
-    assert len(reported(landing.dir, "broken_checkpoints", "fields")) == 2
+    assert reported(landing.dir, "broken_checkpoints", "line", "fault") == [(lines[2], "short"), (lines[3], "overlong")]
     assert rows(population_by_age(spark, landing.dir)) == [(2020, 301, 105, 7)]
     with pytest.raises(ValueError, match="2022.csv .* no header Tid/year"):
         imports.import_population_checkpoints(spark, download("a b/2022.csv", "Region,population\n"), landing.dir)
@@ -85,11 +72,85 @@ def test_station_ids_are_unique_and_stay_as_given(spark, download, landing):
 
     first = run("2,Nes\n7,Nowhere\n")
     assert first == [
-        ("air", 2, -1, "3034", None, None),
-        ("air", 7, 7, None, None, None),
+        ("air", 2, AIR_ID_ORIGIN - 2, "3034", None, None),
+        ("air", 7, AIR_ID_ORIGIN - 7, None, None, None),
         ("traffic", 1, 1, "0301", "BICYCLE", ' a,\n"b" '),
         ("traffic", 2, 2, None, "VEHICLE", None),
     ]
     assert reported(landing.dir, "air_stations_without_municipality", "place") == [("Nowhere",)]
-    assert run("1,Old\n2,Nes\n7,Nowhere\n") == [("air", 1, -2, "0301", None, None), *first]
-    assert rows(read_table(spark, landing.dir, "stations"), "id") == [(-2,), (-1,), (1,), (2,), (7,)]
+    assert run("1,Old\n2,Nes\n7,Nowhere\n") == [("air", 1, AIR_ID_ORIGIN - 1, "0301", None, None), *first]
+    download("counters.csv", "id\n1\n2\n7\n7\n")
+    assert run("2,Nes\n7,Nowhere\n")[:2] == first[:2]
+    ids = [AIR_ID_ORIGIN - 7, AIR_ID_ORIGIN - 2, 1, 2, 7]
+    assert rows(read_table(spark, landing.dir, "stations"), "id") == [(number,) for number in ids]
+    assert reported(landing.dir, "repeated_station_ids", "network", "saved_id") == [("traffic", "7")]
+
+
+def test_stations_are_not_renumbered_behind_the_back_of_landed_readings(spark, download, landing):
+    landing.add("air_hours", [(2, 2024, "NO2", None, 1.0, True)])
+    with pytest.raises(ValueError, match="under their saved ids"):
+        imports.import_stations(spark, download("air_stations.csv", "id\n2\n"), landing.dir)
+
+
+def test_cubes_are_read_by_header_from_plain_and_compressed_files(spark, download, out):
+    download("07459/2019 [old].csv", '"Region","Alder","Tid","07459"\r\n"0301","105+","2019",.\r\n')
+    download("07459/year=2020.csv.gz", "07459,Tid,Region,Alder\n7,2020,0301,000\n8,2020,0301,0019,2020\n")
+    source = download("people/2020.txt", "Region,age,ContentsCode,year,population\n0301,000,P,2020,7\n")
+    assert rows(imports.import_cubes(spark, source, out)) == [
+        ("07459", "", "0301", "000", "", "", "2020", "7"),
+        ("07459", "", "0301", "105+", "", "", "2019", "."),
+        ("people", "", "0301", "000", "", "P", "2020", "7"),
+    ]
+    assert rows(spark.read.parquet(f"{out}/quarantine/cube_files.parquet"), "line") == [("8,2020,0301,0019,2020",)]
+    complaints = {"Region,Tid\n0301,2021\n": "people/population", "notes\n": "no header Tid", "Tid,07459\n": "its cube"}
+    for content, complaint in complaints.items():
+        with pytest.raises(ValueError, match=f"other.csv .*{complaint}"):
+            imports.import_cubes(spark, download("people/other.csv", content), out)
+
+
+def test_a_cell_under_both_headers_lands_once_and_conflicts_are_reported(spark, download, landing):
+    download("s/a.csv", "Region,age,ContentsCode,year,population\n0301,000,P,2020,7\n0301,001,P,2020,1\n")
+    source = download("s/b.csv", "07459,Tid,ContentsCode,Alder,Region\n7,2020,P,000,0301\n2,2020,P,001,0301\n")
+    imports.import_population_checkpoints(spark, source, landing.dir)
+    assert rows(population_by_age(spark, landing.dir), "age", "population") == [(0, 7), (1, 2)]
+    conflicts = reported(landing.dir, "conflicting_cells", "file", "alder", "value", "kept")
+    assert conflicts == [("s/a.csv", "001", "1", "2"), ("s/b.csv", "001", "2", "2")]
+
+
+def test_doubtful_bodies_are_reported_and_land_once_they_are_sound(spark, download, out):
+    files = [("gone", 0), ("twin", 1), ("x/twin", 1), ("half", 5), ("empty", 0), ("begun", 3), ("deep", 1), ("long", 1)]
+    entries = [(n, *file) for n, file in enumerate(files)] + [(8, "x/twin", 1), (8, "y/twin", 1)]
+    lines = (json.dumps({"target": "air_payloads", "payload_id": n, "file": f, "size": size}) for n, f, size in entries)
+    source = download("log/1.jsonl", "\n".join(lines))
+    bodies = {"x/twin": "x", "y/twin": "y", "half": "12", "empty": "", "begun": "", "a b/100%/deep": "d", "long": "12"}
+    for name, body in bodies.items():
+        download(f"bodies/{name}", body)
+
+    def landed():
+        imports.import_responses(spark, source, out)
+        return rows(read_table(spark, out, "air_payloads"), "payload_id", "body")
+
+    assert landed() == [(2, "x"), (4, ""), (6, "d")]
+    assert reported(out, "absent_files", "file") == [("gone",)]
+    assert reported(out, "doubtful_files", "payload_id", "fault") == [
+        ("1", "ambiguous_name"),
+        ("3", "half_written"),
+        ("4", "empty"),
+        ("5", "half_written"),
+        ("7", "oversized"),
+        *[("8", "logged_twice")] * 2,
+    ]
+    download("bodies/half", "12345")
+    assert landed() == [(2, "x"), (3, "12345"), (4, ""), (6, "d")]
+
+
+def test_a_first_hour_without_a_time_is_never_taken_for_a_header(spark, download, out):
+    hours = ",5\n2024-01-01T01:00Z,6\n"
+    texts = {"1/a": f",Hydro\n,G1\n{hours}", "2/a": f"datetime,Hydro\ndatetime,G1\n{hours}", "2/0": ",Old\n", "3/a": ""}
+    for name, text in texts.items():
+        source = download(f"country=X/day=2024-01-01/frame_id={name}.csv", text)
+    frame = [["Hydro", "G1"]], [["5"], ["6"]]
+    assert rows(imports.import_unit_frames(spark, source, out), "frame_id", "labels", "hours.cells") == [(2, *frame)]
+    assert reported(out, "unreadable_frames", "fault") == [("doubtful_header",), ("empty",), ("repeated_frame",)]
+    settled = imports.import_unit_frames(spark, source, out, header_lines=2)
+    assert rows(settled, "frame_id", "labels", "hours.cells") == [(1, *frame), (2, *frame)]

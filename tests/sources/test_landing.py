@@ -1,8 +1,5 @@
 """Reading downloaded files. Their contents are made up for the tests."""
 
-import gzip
-
-import pytest
 from pyspark.sql import functions as F
 
 from skerry.plans.power.units import melt_frames, vet_frames
@@ -41,31 +38,6 @@ def test_the_change_log_keeps_leading_zeros_and_line_order(spark, tmp_path):
     ]
 
 
-def test_a_cube_is_read_by_header_from_plain_and_compressed_files(spark, tmp_path):
-    (tmp_path / "2019 [old].csv").write_text('"Region","Alder","Tid","07459"\r\n"0301","105+","2019",.\r\n')
-    (tmp_path / "year=2020.csv.gz").write_bytes(gzip.compress(b"07459,Tid,Region,Alder\n7,2020,0301,000\n"))
-    assert rows(landing.read_cube(spark, str(tmp_path), "07459")) == [
-        ("07459", "", "0301", "000", "", "", "2020", "7"),
-        ("07459", "", "0301", "105+", "", "", "2019", "."),
-    ]
-
-
-def test_older_checkpoints_keep_their_values_and_no_file_is_skipped(spark, tmp_path):
-    (tmp_path / "people").mkdir()
-    (tmp_path / "people" / "2020.txt").write_text("Region,age,ContentsCode,year,population\n0301,000,P,2020,7\n")
-    assert rows(landing.read_cubes(spark, str(tmp_path))) == [("people", "", "0301", "000", "", "P", "2020", "7")]
-    for content, complaint in [("Region,Tid\n0301,2021\n", "people/population"), ("notes\n", "Tid")]:
-        (tmp_path / "people" / "other.csv").write_text(content)
-        with pytest.raises(ValueError, match=f"other.csv .* no header {complaint}"):
-            landing.read_cubes(spark, str(tmp_path))
-
-
-def test_air_checkpoints_take_their_year_from_their_name(spark, tmp_path):
-    (tmp_path / "station_1234_2024.csv").write_text("id,time,value\n1234,2023-12-31 23:00:00+00:00,2.5\n")
-    expected = [(1234, 2024, None, at("2023-12-31T23"), 2.5, None)]
-    assert rows(landing.read_air_checkpoints(spark, str(tmp_path))) == expected
-
-
 def test_a_wide_table_of_units_melts_into_long_rows(spark):
     schema = "country STRING, datetime TIMESTAMP, `Hydro | Unit No. 1` DOUBLE, `Wind Actual Aggregated` STRING"
     frames = landing.frames_from_wide(table(spark, schema, [("X", at("2024-01-01"), 12.5, "n/a")]), F.lit(1))

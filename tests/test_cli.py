@@ -4,9 +4,10 @@ import pytest
 
 from skerry.cli import build_parser, main
 from skerry.jobs import JOBS
+from skerry.plans.imports.station_ids import AIR_ID_ORIGIN
 from skerry.sources.tables import read_table
 from tests.builders import station
-from tests.support import at, csv_rows, rows
+from tests.support import at, csv_rows, reported, rows
 
 
 def test_help_lists_every_job():
@@ -50,11 +51,29 @@ def test_listings_become_the_station_list_of_a_first_download(spark, landing, ou
     main(["air_stations", landing.dir, out])
     main(["import_stations", out, fresh])
     stations = rows(read_table(spark, fresh, "stations"), "id", "network", "kind", "municipality", "lat")
-    assert stations == [(0, "traffic", "VEHICLE", "0301", None), (9, "air", None, None, 60.5)]
+    assert stations == [(AIR_ID_ORIGIN - 9, "air", None, None, 60.5), (0, "traffic", "VEHICLE", "0301", None)]
     windows = rows(JOBS["traffic_request_windows"](spark, fresh), "window_start")
     assert windows == [(at("2024-01-01"),), (at("2024-01-01", 100),)]
 
 
+def test_an_absent_column_is_reported_and_found_under_an_alias(spark, download, out):
+    source = download(
+        "traffic_stations.csv", "id,agency_id,name,municipality,lat,lon,firsttime,lasthour,bike\n4,P,,,,,,,\n"
+    )
+    main(["import_stations", source, out])
+    assert reported(out, "absent_station_columns", "network", "column") == [("traffic", "point_id")]
+    main(["import_stations", source, out, "--traffic-headers", "point_id=other", "point_id=agency_id"])
+    assert rows(read_table(spark, out, "stations"), "id", "point_id") == [(4, "P")]
+    assert reported(out, "absent_station_columns") == []
+    with pytest.raises(ValueError, match="no column code"):
+        main(["import_stations", source, out, "--traffic-headers", "code=agency_id"])
+
+
+def test_a_job_takes_as_many_paths_as_it_reads():
+    options = build_parser().parse_args(["sync_traffic_files", "totals.csv", "lengths.csv", "data"])
+    assert (options.totals_path, options.lengths_path, options.out_dir) == ("totals.csv", "lengths.csv", "data")
+
+
 def test_an_import_never_replaces_a_landed_table(spark, landing, tmp_path):
     (tmp_path / "old.csv").write_text("a line\n")
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
