@@ -67,6 +67,18 @@ def map_texts(
     return map_batches(rows, chunk_by_chunk, schema)
 
 
+def whole_groups(batches: Batches, key: str) -> Iterator[pa.RecordBatch]:
+    """Cut batches that are sorted by a numeric key anew, so that no key is divided between two."""
+    rest: list[pa.RecordBatch] = []
+    for batch in batches:
+        rows = pa.concat_batches([*rest, batch])
+        keys = rows[key].to_numpy()
+        last = np.searchsorted(keys, keys[-1])
+        yield rows.slice(0, last)
+        rest = [rows.slice(last)]
+    yield from rest
+
+
 def run_bounds(*keys: np.ndarray) -> np.ndarray:
     """Where each run of equal keys starts, followed by the end of the last run."""
     starts = np.zeros(len(keys[0]) + 1, bool)

@@ -7,7 +7,6 @@ radius plus that threshold, 16 anchors for ``d = 3``, and so reaches the nearest
 See Afrati et al., "Anchor-Points Algorithms for Hamming and Edit Distances Using MapReduce" (2014).
 """
 
-from collections.abc import Iterator
 from functools import partial, reduce
 from itertools import combinations, repeat
 from operator import xor
@@ -18,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from skerry.llm.batches import Batches, map_batches, map_texts, running_total
+from skerry.llm.batches import Batches, map_batches, map_texts, running_total, whole_groups
 from skerry.llm.corpus import constant, keyed_rows, keyed_texts
 from skerry.llm.joins import salted_join
 from skerry.operators.components import connected_components
@@ -80,18 +79,6 @@ def _cells(prints: DataFrame, max_distance: int, slice_rows: int) -> DataFrame:
     return visits.select(F.shiftleft(pair, 32).bitwiseOR(F.col("anchor")).alias("cell"), "fingerprint", "home")
 
 
-def _whole_cells(batches: Batches) -> Iterator[pa.RecordBatch]:
-    """Cut sorted batches anew, so that no cell is divided between two."""
-    rest: list[pa.RecordBatch] = []
-    for batch in batches:
-        rows = pa.concat_batches([*rest, batch])
-        cells = rows["cell"].to_numpy()
-        last = np.searchsorted(cells, cells[-1])
-        yield rows.slice(0, last)
-        rest = [rows.slice(last)]
-    yield from rest
-
-
 def _unite(roots: np.ndarray, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
     """The root of every row once the given pairs of rows are joined."""
     while (roots[ones] != roots[others]).any():
@@ -103,7 +90,7 @@ def _unite(roots: np.ndarray, ones: np.ndarray, others: np.ndarray) -> np.ndarra
 
 def _compare_in_cells(batches: Batches, max_distance: int) -> Batches:
     """Compare the fingerprints at home in each cell with all others there, and give a spanning forest of the links."""
-    for batch in _whole_cells(batches):
+    for batch in whole_groups(batches, "cell"):
         cells, prints = batch["cell"].to_numpy(), batch["fingerprint"].to_numpy()
         at_home = np.flatnonzero(batch["home"].to_numpy(zero_copy_only=False))
         roots = np.arange(len(cells))
