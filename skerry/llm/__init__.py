@@ -1,6 +1,7 @@
 """Operators that prepare a text corpus for training language models.
 
-Every operator takes a DataFrame with ``doc_id`` and ``text``. Unless its docstring says otherwise:
+Those for conversations and embeddings state their own rules. Every other operator takes a DataFrame with ``doc_id`` and
+``text``, and unless its docstring says otherwise:
 
 - a null text is an empty text, and no text is ever shortened;
 - ``doc_id`` may be null or repeated, and a report has one row for each input row, repeats included;

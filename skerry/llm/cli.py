@@ -19,6 +19,9 @@ REPORTS = (
     queries.likelihood_scores,
     queries.packing_manifest,
     queries.shard_manifest,
+    queries.chat_sequences,
+    queries.prefix_report,
+    queries.training_triplets,
 )
 
 
@@ -30,12 +33,13 @@ def build_parser() -> argparse.ArgumentParser:
         about, parameters = inspect.getdoc(report), inspect.signature(report).parameters
         command = commands.add_parser(report.__name__, help=about.splitlines()[0], description=about)
         command.set_defaults(report=report)
-        command.add_argument("data_dir", help="the folder that holds documents.parquet")
+        command.add_argument("data_dir", help="the folder that holds the tables, such as documents.parquet")
         command.add_argument("out_dir", help=f"the folder for {report.__name__}.parquet, which must not exist yet")
         if "tokenizer_dir" in parameters:
             command.add_argument("--tokenizer-dir", help="the folder of vocabulary files; default: $TOKENIZER_DIR")
-        if "shards" in parameters:
-            command.add_argument("--shards", type=int, default=parameters["shards"].default)
+        for name, parameter in parameters.items():
+            if parameter.annotation is int:
+                command.add_argument(f"--{name.replace('_', '-')}", type=int, default=parameter.default)
     return parser
 
 

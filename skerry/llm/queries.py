@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skerry.llm.chat import format_chats
 from skerry.llm.corpus import read_corpus, tokenizer_path, whole_text
 from skerry.llm.decontamination import flag_contamination
+from skerry.llm.hard_negatives import mine_hard_negatives
 from skerry.llm.lattice import Vocabulary
 from skerry.llm.licenses import scan_licenses
 from skerry.llm.likelihood import score_likelihood
 from skerry.llm.packing import cut_documents, place_pieces
+from skerry.llm.prefix_trie import build_prefix_trie, describe_nodes
 from skerry.llm.quality_model import train_quality_classifier
 from skerry.llm.quality_rules import BASE_RULES, judge_quality
 from skerry.llm.repeats import cut_repeats
@@ -18,6 +21,7 @@ from skerry.session import output_folder
 
 TOKENIZER, END_ID = "word_bpe_49k.json", 2
 SUBWORD_VOCABULARY = "piece_bpe_32k.model"
+CHAT_VOCABULARY = "byte_bpe_50k.tiktoken"
 PIECE_COLUMNS = ("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 
@@ -105,3 +109,18 @@ def repeat_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document contains a benchmark item, verbatim or with other numbers, names and units."""
     return flag_contamination(read_corpus(spark, data_dir), read_corpus(spark, data_dir, "benchmark"))
+
+
+def chat_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The token ids and the loss mask of each conversation."""
+    return format_chats(read_corpus(spark, data_dir, "conversations"), tokenizer_path(CHAT_VOCABULARY, tokenizer_dir))
+
+
+def prefix_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every distinct beginning of a conversation, with how many share it and what computing it once would save."""
+    return describe_nodes(build_prefix_trie(read_corpus(spark, data_dir, "conversations")))
+
+
+def training_triplets(spark: SparkSession, data_dir: str, anchor_every: int = 100) -> DataFrame:
+    """Positives and hard negatives among all embeddings, for each one whose id is a multiple of ``anchor_every``."""
+    return mine_hard_negatives(read_corpus(spark, data_dir, "embeddings"), F.col("vec_id") % anchor_every == 0)
