@@ -14,7 +14,7 @@ from skerry.llm.packing import cut_documents, place_pieces
 from skerry.llm.prefix_trie import build_prefix_trie, describe_nodes
 from skerry.llm.quality_model import train_quality_classifier
 from skerry.llm.quality_rules import BASE_RULES, judge_quality
-from skerry.llm.repeats import cut_repeats
+from skerry.llm.repeats import LONG_PASSAGES, cut_repeats
 from skerry.llm.sharding import stored_size, write_shards
 from skerry.llm.simhash import near_duplicate_groups
 from skerry.session import output_folder
@@ -49,12 +49,13 @@ def packing_manifest(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 
 
 def shard_manifest(spark: SparkSession, data_dir: str, out_dir: str | None = None, shards: int = 24) -> DataFrame:
-    """Write the documents in shards of equal bytes by language and length, and list what the files hold.
+    """Write the documents in shards of equal bytes by script and length, and list what the files hold.
 
-    Both dimensions follow from the text, so equal texts part only where a cut falls among them. Adding a shard moves
-    the cuts, so no ``grown_shard`` can be promised.
+    The bytes per character stand for the script. Both dimensions are taken from the text itself, so equal texts part
+    only where shards would otherwise be uneven. Adding a shard moves the cuts, so no ``grown_shard`` can be promised.
     """
-    dimensions = [F.col("lang"), F.log1p("n_chars")]
+    characters = F.length(whole_text())
+    dimensions = [F.try_divide(F.octet_length(whole_text()), characters), F.log1p(characters)]
     written = write_shards(read_corpus(spark, data_dir), f"{output_folder(spark, out_dir)}/shards", dimensions, shards)
     return written.select(
         "doc_id",
@@ -96,13 +97,19 @@ def likelihood_scores(spark: SparkSession, data_dir: str, tokenizer_dir: str | N
 
 
 def repeat_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in repeated passages of 400 bytes or more, and a digest of the rest."""
-    return cut_repeats(read_corpus(spark, data_dir)).select(
+    """How much of each document lies in repeated passages of 400 bytes or more, and a digest of the rest.
+
+    Over 50 words often take fewer bytes. So the last columns give each ``text`` without such passages too.
+    """
+    return cut_repeats(read_corpus(spark, data_dir), passages=LONG_PASSAGES).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        F.size("passages").cast("long").alias("n_passages"),
+        (F.col("n_bytes") - F.octet_length("text")).alias("n_passage_bytes"),
+        "text",
     )
 
 

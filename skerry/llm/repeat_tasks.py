@@ -1,26 +1,32 @@
 """What the tasks of the repeat search do with their rows: find anchors, search a shard, and merge across shards."""
 
 from collections import Counter
-from collections.abc import Iterator
-from itertools import groupby, islice, pairwise
+from collections.abc import Sequence
+from itertools import pairwise
+from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from skerry.llm.batches import Batches, rolling_hashes, run_bounds, running_total
-from skerry.llm.suffix_arrays import SortedWindows, common_prefixes, suffix_array, tags_of_shared_windows
+from skerry.llm.batches import Batches, rolling_hashes, run_bounds, running_total, whole_groups
+from skerry.llm.suffix_arrays import SortedWindows, common_prefixes, merge_windows, suffix_array
 
 # A long text is taken this many windows at a time.
 SLICE_WINDOWS = 2**18
-ROWS_PER_BATCH = 256
+MERGED_AT_ONCE = 2**13
 # The excerpt of a window that is known to repeat, and goes to other shards only for them to find.
 SETTLED = -1
 
 SPAN = pa.struct([("excerpt", pa.int64()), ("start", pa.int32()), ("end", pa.int32())])
+# A row has either finished spans, or sorted windows to be merged with the others at its meeting, which is a hash of
+# their anchor, part and salt. If that is not their last meeting, the union goes on to the one without a salt.
 FINDING = pa.schema(
     [
-        ("anchor", pa.int64()),
-        ("part", pa.int64()),
+        ("meeting", pa.int64()),
+        ("last_meeting", pa.int64()),
+        ("window", pa.int32()),
         ("data", pa.binary()),
         ("suffixes", pa.list_(pa.int32())),
         ("excerpts", pa.list_(pa.int64())),
@@ -64,107 +70,168 @@ def anchor_runs(batch: pa.RecordBatch, window: int) -> Batches:
         yield pa.record_batch({"doc": batch["doc"].take(rows), "runs": pa.ListArray.from_arrays(offsets, runs)})
 
 
-def _spans(excerpts: np.ndarray, starts: np.ndarray, window: int) -> pa.StructArray:
-    """The stretches that windows cover, given in order of excerpt and start."""
-    bounds = run_bounds(excerpts, np.cumsum(np.diff(starts, prepend=0) > window))
-    columns = [excerpts[bounds[:-1]], starts[bounds[:-1]], starts[bounds[1:] - 1] + window]
-    return pa.StructArray.from_arrays(columns, SPAN.names).cast(SPAN)
+def _findings(**columns: pa.Array | np.ndarray | list) -> pa.RecordBatch:
+    size = len(columns["meeting"])
+    return pa.record_batch({name: columns.get(name, pa.nulls(size)) for name in FINDING.names}).cast(FINDING)
+
+
+def _stretches(owners: np.ndarray, starts: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bounds of the runs of touching windows, given in order of owner and start, and their starts and ends."""
+    bounds = run_bounds(owners, np.cumsum(np.diff(starts, prepend=0) > window))
+    return bounds, starts[bounds[:-1]], starts[bounds[1:] - 1] + window
+
+
+class _Windows(NamedTuple):
+    """Windows of one length at ``places`` in some bytes, each with its excerpt and its start in that one's text."""
+
+    data: np.ndarray
+    window: int
+    places: np.ndarray
+    excerpts: np.ndarray
+    starts: np.ndarray
+
+    def take(self, chosen: np.ndarray) -> "_Windows":
+        return self._replace(places=self.places[chosen], excerpts=self.excerpts[chosen], starts=self.starts[chosen])
+
+    def spans(self) -> pa.RecordBatch:
+        """A row for each stretch that the windows cover. They must be in order of excerpt and start."""
+        bounds, starts, ends = _stretches(self.excerpts, self.starts, self.window)
+        excerpts = self.excerpts[bounds[:-1]]
+        spans = pa.StructArray.from_arrays([excerpts, starts, ends], SPAN.names)
+        lists = pa.ListArray.from_arrays(np.arange(len(bounds)), spans)
+        return _findings(meeting=excerpts, window=np.full(len(excerpts), self.window), spans=lists)
+
+    def packed(self, rows: np.ndarray, meetings: np.ndarray, last_meetings: np.ndarray) -> pa.RecordBatch:
+        """The windows between each two bounds as a row: the bytes that they cover, their starts there, the way back."""
+        row_of = np.repeat(np.arange(len(rows) - 1), np.diff(rows))
+        ascending = np.argsort(row_of << 32 | self.places)
+        bounds, starts, ends = _stretches(row_of, self.places[ascending], self.window)
+        offsets = running_total(ends - starts)
+        row_offsets = offsets[np.searchsorted(bounds, rows)]
+        suffixes = np.empty(len(ascending), np.int64)
+        suffixes[ascending] = self.places[ascending] + np.repeat(offsets[:-1] - starts, np.diff(bounds))
+        suffixes -= row_offsets[row_of]
+        data = b"".join(map(self.data.data.__getitem__, map(slice, starts.tolist(), ends.tolist())))
+        lists = {"suffixes": suffixes, "excerpts": self.excerpts, "shifts": self.starts - suffixes}
+        return _findings(
+            meeting=meetings[rows[:-1]],
+            last_meeting=last_meetings[rows[:-1]],
+            window=np.full(len(rows) - 1, self.window),
+            data=[data[start:end] for start, end in pairwise(row_offsets.tolist())],
+            **{name: pa.ListArray.from_arrays(rows, values) for name, values in lists.items()},
+        )
 
 
 class Shard:
-    """Excerpts laid end to end, each distinct one once, and the windows that repeat among them."""
-
-    def __init__(self, excerpts: list[dict], window: int):
-        self.window = window
-        copies = Counter(excerpt["data"] for excerpt in excerpts for _ in range(1 + excerpt["repeated_row"]))
-        self.copied = [excerpt for excerpt in excerpts if copies[excerpt["data"]] > 1]
-        distinct = list({excerpt["data"]: excerpt for excerpt in excerpts}.values())
-        self.text = b"".join(excerpt["data"] for excerpt in distinct)
-        self.ids = np.array([excerpt["excerpt"] for excerpt in distinct])
+    """Excerpts laid end to end, each distinct one once, with one suffix array for all lengths of window.
+
+    Windows begin only at the first ``n_starts`` bytes of an excerpt. The next excerpt of its text may hold the others.
+    """
+
+    def __init__(self, excerpts: list[dict], crossing: pa.StructArray, longest_window: int):
+        content = itemgetter("data", "n_starts")
+        copies = Counter(content(excerpt) for excerpt in excerpts for _ in range(1 + excerpt["repeated_row"]))
+        distinct = list({content(excerpt): excerpt for excerpt in excerpts}.values())
         offsets = running_total([len(excerpt["data"]) for excerpt in distinct])
+        self.copied = [excerpt for excerpt in excerpts if copies[content(excerpt)] > 1]
+        self.is_copied = np.array([copies[content(excerpt)] > 1 for excerpt in distinct])
+        self.ids = np.array([excerpt["excerpt"] for excerpt in distinct])
         self.shifts = np.array([excerpt["start"] for excerpt in distinct]) - offsets[:-1]
         self.owners = np.repeat(np.arange(len(distinct), dtype=np.int32), np.diff(offsets))
 
-        data = np.frombuffer(self.text, np.uint8)
-        order = suffix_array(data)
-        classes = np.cumsum(common_prefixes(data, order, window) < window, dtype=np.int32)
-        within_excerpt = order + window <= offsets[1:][self.owners[order]]
-        order, bounds = order[within_excerpt], run_bounds(classes[within_excerpt])
-        self.distinct_windows = order[bounds[:-1]]
-        self.repeated = np.zeros(len(data), bool)
-        self.repeated[order] = np.repeat(np.diff(bounds) > 1, np.diff(bounds))
-        self.is_copied = np.array([copies[excerpt["data"]] > 1 for excerpt in distinct])
-
-    def spans(self) -> list[dict]:
-        """What repeats within the shard, in the byte positions of the whole texts."""
-        places = np.flatnonzero(self.repeated)
+        self.data = np.frombuffer(b"".join(excerpt["data"] for excerpt in distinct), np.uint8)
+        self.order = suffix_array(self.data)
+        self.common = common_prefixes(self.data, self.order, longest_window)
+        room = np.zeros(len(self.data), np.int32)
+        for offset, (data, n_starts) in zip(offsets, map(content, distinct)):
+            room[offset : offset + n_starts] = len(data) - np.arange(n_starts)
+        self.room = room[self.order]
+
+        self.crossing = {field.name: crossing.field(field.name).to_numpy() for field in crossing.type}
+        self.run_at, shifts = np.full(len(self.data), -1, np.int32), dict(zip(self.ids, self.shifts, strict=True))
+        for run, (excerpt, first, end) in enumerate(zip(*itemgetter("excerpt", "first", "end")(self.crossing))):
+            if excerpt in shifts:
+                self.run_at[first - shifts[excerpt] : end - shifts[excerpt]] = run
+
+    def _windows(self, window: int, places: np.ndarray) -> _Windows:
         owners = self.owners[places]
-        wholes = [{**excerpt, "end": excerpt["start"] + len(excerpt["data"])} for excerpt in self.copied]
-        return wholes + _spans(self.ids[owners], places + self.shifts[owners], self.window).to_pylist()
-
-    def exports(self, runs: list[dict]) -> Iterator[dict]:
-        """For each anchor and part of the given runs, the shard's suffix array thinned out to its distinct windows."""
-        shifts = dict(zip(self.ids.tolist(), self.shifts.tolist(), strict=True))
-        anchors, part_counts = np.zeros(len(self.text), np.int64), np.zeros(len(self.text), np.uint32)
-        for run in runs:
-            if (shift := shifts.get(run["excerpt"])) is not None:
-                windows = slice(run["first"] - shift, run["end"] - shift)
-                anchors[windows], part_counts[windows] = run["anchor"], run["parts"]
-        places = self.distinct_windows[part_counts[self.distinct_windows] > 0]
-        hashes = rolling_hashes(np.frombuffer(self.text, np.uint8), self.window)
-        parts = (hashes[places] >> 32) % part_counts[places]
-        grouped = np.lexsort((parts, anchors[places]))
-        places, parts = places[grouped], parts[grouped]
-        for first, end in pairwise(run_bounds(anchors[places], parts)):
-            yield {"anchor": anchors[places[first]], "part": int(parts[first]), **self._extract(places[first:end])}
-
-    def _extract(self, places: np.ndarray) -> dict:
-        """The bytes that some windows cover, the windows' starts in them, and the way back to their texts."""
-        ascending = np.sort(places)
-        bounds = run_bounds(np.cumsum(np.diff(ascending, prepend=0) > self.window))
-        starts, ends = ascending[bounds[:-1]], ascending[bounds[1:] - 1] + self.window
-        stretch = np.searchsorted(starts, places, side="right") - 1
-        suffixes = places - starts[stretch] + running_total(ends - starts)[stretch]
-        owners = self.owners[places]
-        settled = self.repeated[places] | self.is_copied[owners]
-        return {
-            "data": b"".join(self.text[start:end] for start, end in zip(starts.tolist(), ends.tolist(), strict=True)),
-            "suffixes": suffixes.astype(np.int32),
-            "excerpts": np.where(settled, SETTLED, self.ids[owners]),
-            "shifts": np.where(settled, 0, places + self.shifts[owners] - suffixes).astype(np.int32),
-        }
+        return _Windows(self.data, window, places, self.ids[owners], places + self.shifts[owners])
+
+    def findings(self, window: int) -> Batches:
+        """The spans that repeat within the shard, then its suffix array thinned out to what other shards may have."""
+        fits = self.room >= window
+        order, bounds = self.order[fits], run_bounds(np.cumsum(self.common < window, dtype=np.int32)[fits])
+        repeated = np.zeros(len(self.data), bool)
+        repeated[order] = np.repeat(np.diff(bounds) > 1, np.diff(bounds))
+        yield self._windows(window, np.flatnonzero(repeated)).spans()
+        wholes = [
+            {**excerpt, "end": excerpt["start"] + min(len(excerpt["data"]), excerpt["n_starts"] + window - 1)}
+            for excerpt in self.copied
+            if len(excerpt["data"]) >= window
+        ]
+        yield _findings(meeting=self.ids[:1], window=[window], spans=pa.array([wholes], pa.list_(SPAN)))
+
+        places = order[bounds[:-1]]
+        windows = self._windows(window, places[self.run_at[places] >= 0])
+        windows.excerpts[repeated[windows.places] | self.is_copied[self.owners[windows.places]]] = SETTLED
+        meetings, last_meetings = self._meetings(windows)
+        grouped = np.argsort(meetings, kind="stable")
+        yield windows.take(grouped).packed(run_bounds(meetings[grouped]), meetings[grouped], last_meetings[grouped])
+
+    def _meetings(self, windows: _Windows) -> tuple[np.ndarray, np.ndarray]:
+        """Equal windows get the same last meeting. Different ones may too, since they are compared byte by byte."""
+        runs = self.run_at[windows.places]
+        anchors, part_counts, salts = (self.crossing[name][runs] for name in ("anchor", "parts", "salt"))
+        last_meetings = anchors + (windows.window << 32)
+        if (part_counts > 1).any():
+            hashes = rolling_hashes(self.data, windows.window)[windows.places]
+            last_meetings += (hashes >> 32).view(np.int64) % part_counts
+        return last_meetings + (salts << 44), last_meetings
+
+
+def search_shards(batches: Batches, windows: Sequence[int]) -> Batches:
+    """The findings of each shard, for each length of window."""
+    for batch in batches:
+        for number, excerpts in enumerate(batch["excerpts"]):
+            distinct = {excerpt["excerpt"]: excerpt for excerpt in excerpts.as_py()}
+            shard = Shard(list(distinct.values()), batch["crossing"].slice(number, 1).flatten(), max(windows))
+            for window in windows:
+                yield from shard.findings(window)
 
 
-def search_shards(batches: Batches, window: int) -> Batches:
-    """For each shard one row of finished ``spans``, and rows of suffixes to be merged with those of other shards."""
-    for batch in batches:
-        for number, excerpts, runs in zip(batch["shard"], batch["excerpts"], batch["crossing"], strict=True):
-            shard = Shard(list({excerpt["excerpt"]: excerpt for excerpt in excerpts.as_py()}.values()), window)
-            yield pa.RecordBatch.from_pylist([{"anchor": number.as_py(), "spans": shard.spans()}], FINDING)
-            exports = shard.exports(runs.as_py() or [])
-            while rows := list(islice(exports, ROWS_PER_BATCH)):
-                yield pa.RecordBatch.from_pylist(rows, FINDING)
-
-
-def _sorted_windows(row: pa.StructScalar, window: int) -> SortedWindows:
-    suffixes, excerpts, shifts = (row[name].values.to_numpy() for name in ("suffixes", "excerpts", "shifts"))
-    tags = np.column_stack([excerpts, suffixes + shifts])
-    return SortedWindows.from_suffixes(row["data"].as_py(), suffixes, window, tags)
-
-
-def _merged_spans(batches: Batches, window: int) -> Iterator[pa.StructArray]:
-    rows = (row for batch in batches for row in batch.to_struct_array())
-    for (_, part), group in groupby(rows, key=lambda row: (row["anchor"].as_py(), row["part"].as_py())):
-        if part is None:
-            yield from (row["spans"].values.cast(SPAN) for row in group)
-            continue
-        for tags in tags_of_shared_windows(_sorted_windows(row, window) for row in group):
-            if len(news := tags[tags[:, 0] != SETTLED]):
-                yield _spans(*news[np.lexsort(news.T[::-1])].T, window)
-
-
-def merge_shards(batches: Batches, window: int) -> Batches:
-    """The spans found within shards and those found between them, from rows sorted by anchor and part."""
-    spans = _merged_spans(batches, window)
-    while some := list(islice(spans, ROWS_PER_BATCH)):
-        yield pa.RecordBatch.from_struct_array(pa.concat_arrays(some))
+def _merge(rows: pa.RecordBatch, window: int) -> Batches:
+    """The spans that the rows of each meeting share, and the unions that go on to another.
+
+    The first rows of all meetings make one sorted list, the second rows another, and so on, so all merge at once.
+    """
+    suffixes, excerpts, shifts = (rows[name].flatten().to_numpy() for name in ("suffixes", "excerpts", "shifts"))
+    meetings, last_meetings = rows["meeting"].to_numpy(), rows["last_meeting"].to_numpy()
+    row_of, texts = np.repeat(np.arange(len(rows)), rows["suffixes"].value_lengths()), rows["data"].to_pylist()
+    places = suffixes + running_total(list(map(len, texts)))[row_of]
+    windows = _Windows(np.frombuffer(b"".join(texts), np.uint8), window, places, excerpts.copy(), suffixes + shifts)
+    bounds = run_bounds(meetings, last_meetings)
+    first_row = np.repeat(bounds[:-1], np.diff(bounds))[row_of]
+    layered = np.argsort(row_of - first_row, kind="stable")
+    union, shared = merge_windows(
+        SortedWindows.of_groups(windows.data, places[layer], window, first_row[layer], layer)
+        for layer in np.split(layered, run_bounds((row_of - first_row)[layered])[1:-1])
+    )
+    news = shared[excerpts[shared] != SETTLED]
+    yield windows.take(news[np.lexsort((windows.starts[news], excerpts[news]))]).spans()
+    windows.excerpts[shared] = SETTLED
+    onward = union.tags[(meetings != last_meetings)[row_of[union.tags]]]
+    if len(onward):
+        targets = last_meetings[row_of[onward]]
+        yield windows.take(onward).packed(run_bounds(first_row[onward]), targets, targets)
+
+
+def merge_shards(batches: Batches) -> Batches:
+    """One level of the merge across shards, from findings sorted by meeting. After two, only spans are left."""
+    for batch in whole_groups(batches, "meeting"):
+        yield batch.filter(batch["spans"].is_valid())
+        for window in np.unique(batch["window"]).tolist():
+            rows = batch.filter(pc.and_(pc.equal(batch["window"], window), batch["spans"].is_null()))
+            bounds = run_bounds(rows["meeting"].to_numpy())
+            sizes = running_total(rows["suffixes"].value_lengths().to_numpy())[bounds[:-1]]
+            for start, end in pairwise(bounds[run_bounds(sizes // MERGED_AT_ONCE)]):
+                yield from _merge(rows.slice(start, end - start), window)

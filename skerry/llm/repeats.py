@@ -8,10 +8,16 @@ A *window* is a string of a fixed number of bytes within one text. The search ha
    size. However many copies a passage has, they only fill more shards.
 3. Each shard builds its suffix array and common prefixes, which show the windows that repeat within it.
 4. Where an anchor lies in several shards, their suffix arrays are merged by binary search, for that anchor's windows
-   alone. The windows of a frequent anchor are first dealt into parts by their content.
+   alone. The windows of a frequent anchor are first dealt into parts by their content. If it lies in many shards, those
+   are merged in salted groups first, and then the groups' distinct windows.
+
+One search serves several lengths of window. A longer one has the anchor of the shortest that it starts with, and the
+common prefixes of one suffix array tell which of each length repeat.
 """
 
+from collections.abc import Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,32 +26,50 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from skerry.llm.batches import map_batches, map_texts
 from skerry.llm.corpus import keyed_rows, keyed_texts
 from skerry.llm.joins import salted_join
-from skerry.llm.repeat_tasks import FINDING, SLICE_WINDOWS, anchor_runs, merge_shards, search_shards
+from skerry.llm.repeat_tasks import FINDING, MERGED_AT_ONCE, SLICE_WINDOWS, anchor_runs, merge_shards, search_shards
 from skerry.llm.suffix_arrays import MAX_BYTES
 from skerry.operators.execution import broadcast_if_small, evaluate_once, let, shuffled
+from skerry.operators.key_filters import may_have_key
 from skerry.operators.numbering import POSITION_BITS
+from skerry.operators.reshape import stack
 from skerry.session import materialize
 
 WINDOW = 400
 # The shared runs that start within one such block of a text make one excerpt.
 BLOCK_BYTES = 2**13
+# An anchor that lies in more shards than this is merged in two levels.
+MAX_UNSALTED_SHARDS = 16
 RUNS = "ARRAY<STRUCT<anchor: BIGINT, first: INT, end: INT, recurs: BOOLEAN>>"
 SPANS = "ARRAY<STRUCT<start: INT, end: INT>>"
 
 
+class Passages(NamedTuple):
+    """Which repeats are cut from a text: spans of windows that reach ``enough_bytes`` or ``enough_words``."""
+
+    window: int
+    enough_bytes: int = 0
+    enough_words: int | None = None
+
+
+# Over 50 words, or 400 bytes. The window fits into 51 words of three letters.
+LONG_PASSAGES = Passages(window=200, enough_bytes=400, enough_words=51)
+
+
 def _shared_runs(texts: DataFrame, window: int) -> DataFrame:
     """The runs of windows whose anchor comes more than once in the corpus."""
     schema = f"doc {texts.schema['doc'].dataType.simpleString()}, runs {RUNS}"
     runs = materialize(map_texts(texts, partial(anchor_runs, window=window), schema)).select("doc", F.inline("runs"))
     counted = runs.groupBy("anchor").agg(F.sum(1 + F.col("recurs").cast("int")).alias("count"))
-    return salted_join(runs.drop("recurs"), counted.where(F.col("count") > 1), "anchor")
+    shared = materialize(counted.where(F.col("count") > 1))
+    return salted_join(runs.drop("recurs").where(may_have_key(shared.select("anchor"))), shared, "anchor")
 
 
 def _excerpts(runs: DataFrame, window: int, shard_bytes: int) -> DataFrame:
-    """One row per ``excerpt``: its text's key, its ``start`` and ``size`` there, its ``runs`` and its ``shard``."""
+    """One row per ``excerpt``: its text's key, its ``start`` and ``n_starts`` there, its ``runs`` and its ``shard``."""
     excerpts = runs.groupBy("doc", F.floor(F.col("first") / BLOCK_BYTES).alias("block")).agg(
         F.min("anchor").alias("home"),
         F.min("first").alias("start"),
+        (F.max("end") - F.min("first")).alias("n_starts"),
         (F.max("end") + window - 1 - F.min("first")).alias("size"),
         F.collect_set(F.struct("anchor", "first", "end")).alias("runs"),
         F.count("*").alias("count"),
@@ -55,54 +79,76 @@ def _excerpts(runs: DataFrame, window: int, shard_bytes: int) -> DataFrame:
     partition = F.shiftleft(F.shiftright("excerpt", POSITION_BITS), POSITION_BITS)
     before = F.sum("size").over(Window.partitionBy(partition).orderBy("excerpt")) - F.col("size")
     sharded = numbered.withColumn("shard", partition + F.floor(before / shard_bytes))
-    return materialize(sharded.select("shard", "excerpt", "doc", "start", "size", "repeated_row", "runs"))
+    return materialize(sharded.select("shard", "excerpt", "doc", "start", "n_starts", "repeated_row", "runs"))
 
 
-def _shards(texts: DataFrame, excerpts: DataFrame, part_windows: int) -> DataFrame:
+def _shards(texts: DataFrame, excerpts: DataFrame, window: int, part_windows: int) -> DataFrame:
     """One row per shard: its ``excerpts`` with their bytes, and the runs ``crossing`` to other shards."""
     runs = excerpts.select("shard", "excerpt", F.inline("runs"))
     anchors = runs.groupBy("anchor").agg(
         (F.min("shard") < F.max("shard")).alias("crosses"),
         F.ceil(F.sum(F.col("end") - F.col("first")) / part_windows).alias("parts"),
+        F.approx_count_distinct("shard", rsd=0.2).alias("shards"),
         F.count("*").alias("count"),
     )
-    crossing = salted_join(runs, anchors.where("crosses"), "anchor").groupBy("shard")
-    crossing = crossing.agg(F.collect_list(F.struct("excerpt", "anchor", "first", "end", "parts")).alias("crossing"))
+    salts = F.ceil(F.sqrt("shards"))
+    salt = F.when(F.col("shards") > MAX_UNSALTED_SHARDS, 1 + F.pmod(F.xxhash64("shard"), salts)).otherwise(0)
+    run = F.struct("excerpt", "anchor", "first", "end", "parts", salt.alias("salt"))
+    crossing = salted_join(runs, anchors.where("crosses"), "anchor")
+    crossing = crossing.groupBy("shard").agg(F.collect_list(run).alias("crossing"))
 
     data = texts.select("doc", F.col("text").cast("binary").alias("data"))
     cut = data.join(broadcast_if_small(excerpts.drop("runs")), "doc")
-    content = F.substring("data", F.col("start") + 1, F.col("size")).alias("data")
-    excerpt = F.struct("excerpt", "start", "repeated_row", content)
+    content = F.substring("data", F.col("start") + 1, F.col("n_starts") + window - 1).alias("data")
+    excerpt = F.struct("excerpt", "start", "n_starts", "repeated_row", content)
     filled = cut.groupBy("shard").agg(F.collect_set(excerpt).alias("excerpts"))
     return filled.join(shuffled(crossing), "shard", "left")
 
 
-def _maximal_spans(spans: DataFrame) -> DataFrame:
-    along = Window.partitionBy("doc").orderBy("start", "end")
+def _maximal_spans(spans: DataFrame, windows: Sequence[int]) -> DataFrame:
+    along = Window.partitionBy("doc", "window").orderBy("start", "end")
     reached = F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
-    islands = spans.withColumn("opens", F.col("start") > reached).withColumn("island", F.count_if("opens").over(along))
-    merged = islands.groupBy("doc", "island").agg(F.min("start").alias("start"), F.max("end").alias("end"))
-    return merged.groupBy("doc").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans"))
+    islands = spans.repartition("doc").withColumn("opens", F.col("start") > reached)
+    islands = islands.withColumn("island", F.count_if("opens").over(along)).groupBy("doc", "window", "island")
+    merged = islands.agg(F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("span"))
+    lists = (F.sort_array(F.collect_list(F.when(F.col("window") == window, F.col("span")))) for window in windows)
+    return merged.groupBy("doc").agg(F.array(*lists).alias("spans"))
 
 
-def find_repeats(
-    docs: DataFrame, window: int = WINDOW, shard_bytes: int = 2**19, part_windows: int = 50_000
+def find_repeats_by_window(
+    docs: DataFrame, windows: Sequence[int], shard_bytes: int = 2**19, part_windows: int = MERGED_AT_ONCE
 ) -> DataFrame:
+    """``find_repeats`` for several windows in one search: ``spans`` has a list for each, in their order.
+
+    ``shard_bytes`` and ``part_windows`` bound what a task holds at a time and change no result.
+    """
+    shortest, longest = min(windows), max(windows)
+    if shortest < 1 or not 0 < shard_bytes <= MAX_BYTES - SLICE_WINDOWS - longest:
+        raise ValueError(f"A window must be positive, and with shard_bytes at most {MAX_BYTES - SLICE_WINDOWS}")
+    texts = keyed_texts(docs).where(F.octet_length("text") >= shortest)
+    excerpts = _excerpts(_shared_runs(texts, shortest), longest, shard_bytes)
+    search, schema = partial(search_shards, windows=sorted(set(windows))), from_arrow_schema(FINDING).toDDL()
+    findings = map_batches(_shards(texts, excerpts, longest, part_windows), search, schema)
+    for _ in range(2):
+        gathered = findings.repartition("meeting").sortWithinPartitions("meeting", "last_meeting")
+        findings = map_batches(gathered, merge_shards, schema)
+    spans = findings.select("window", F.inline("spans")).join(shuffled(excerpts.select("excerpt", "doc")), "excerpt")
+    return materialize(_maximal_spans(spans, windows))
+
+
+def find_repeats(docs: DataFrame, window: int = WINDOW, **limits: int) -> DataFrame:
     """The key (``doc``) of each text that has repeats, with its maximal ``spans`` of UTF-8 bytes, ends exclusive.
 
     A byte is in a span if a window that covers it also starts anywhere else, in the same text or another. The first
-    occurrence is no exception, and a repeated row repeats its text. ``shard_bytes`` and ``part_windows`` bound what a
-    task holds at a time and change no result.
+    occurrence is no exception, and a repeated row repeats its text.
     """
-    if window < 1 or not 0 < shard_bytes <= MAX_BYTES - SLICE_WINDOWS - window:
-        raise ValueError(f"window must be positive, and with shard_bytes at most {MAX_BYTES - SLICE_WINDOWS}")
-    texts = keyed_texts(docs).where(F.octet_length("text") >= window)
-    excerpts = _excerpts(_shared_runs(texts, window), window, shard_bytes)
-    shards = _shards(texts, excerpts, part_windows)
-    findings = map_batches(shards, partial(search_shards, window=window), from_arrow_schema(FINDING).toDDL())
-    findings = findings.repartition("anchor", "part").sortWithinPartitions("anchor", "part")
-    spans = map_batches(findings, partial(merge_shards, window=window), "excerpt BIGINT, start INT, end INT")
-    return materialize(_maximal_spans(spans.join(shuffled(excerpts.select("excerpt", "doc")), "excerpt")))
+    return find_repeats_by_window(docs, [window], **limits).withColumn("spans", F.col("spans")[0])
+
+
+def _with_spans(rows: DataFrame, found: DataFrame) -> DataFrame:
+    """A left join by ``doc`` in which nearly all rows without repeats stay where they are read."""
+    affected = may_have_key(found.select("doc"))
+    return stack([rows.where(affected).join(shuffled(found), "doc", "left"), rows.where(~affected)])
 
 
 def _outside(data: Column, spans: Column) -> Column:
@@ -138,16 +184,25 @@ def _long_enough(data: Column, spans: Column, enough_bytes: int, enough_words: i
     return F.filter(spans, reaches)
 
 
-def cut_repeats(docs: DataFrame, window: int = WINDOW, **limits: int) -> DataFrame:
+def cut_repeats(docs: DataFrame, window: int = WINDOW, passages: Passages | None = None, **limits: int) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_bytes``, the ``spans`` of ``find_repeats`` and the ``kept`` bytes.
 
     A null text is empty, and a text shorter than the window is never touched. Rows that share an id, or have none, are
-    each cut by their own spans. A cut may fall inside a character.
+    each cut by their own spans. A cut may fall inside a character. Given a rule for ``passages``, the same search also
+    gives their spans, and the ``text`` without them as ``remove_repeats`` leaves it.
     """
-    found = keyed_texts(docs).join(shuffled(find_repeats(docs, window, **limits)), "doc", "left")
-    found = found.withColumn("spans", F.coalesce("spans", F.array().cast(SPANS)))
-    kept = let(F.col("text").cast("binary"), lambda data: _outside(data, F.col("spans"))).cast("binary")
-    return found.select("doc.doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "spans", kept.alias("kept"))
+    windows = [window, passages.window] if passages else [window]
+    found = _with_spans(keyed_texts(docs), find_repeats_by_window(docs, windows, **limits))
+    whole = F.col("text").cast("binary")
+    spans = [F.coalesce(F.get("spans", n), F.array().cast(SPANS)) for n in range(len(windows))]
+    kept = let(whole, lambda data: _outside(data, spans[0])).cast("binary")
+    columns = {"n_bytes": F.octet_length("text").cast("long"), "spans": spans[0], "kept": kept}
+    if passages:
+        sizes = passages.enough_bytes, passages.enough_words
+        cuts = let(whole, lambda data: _whole_characters(data, _long_enough(data, spans[1], *sizes)))
+        found = evaluate_once(found, "passages", cuts)
+        columns |= {"passages": F.col("passages"), "text": let(whole, lambda data: _outside(data, F.col("passages")))}
+    return found.select("doc.doc_id", *columns.values()).toDF("doc_id", *columns)
 
 
 def remove_repeats(
@@ -162,7 +217,7 @@ def remove_repeats(
     text that changed. A row of which only white space is left is dropped; rows without repeats stay as they are, also
     those with a null or blank text.
     """
-    found = keyed_rows(docs).join(shuffled(find_repeats(docs, window, **limits)), "doc", "left")
+    found = _with_spans(keyed_rows(docs), find_repeats(docs, window, **limits))
     whole = F.col("row.text").cast("binary")
     long_spans = let(whole, lambda data: _long_enough(data, F.col("spans"), enough_bytes, enough_words))
     found = evaluate_once(found, "cuts", F.when(F.col("spans").isNotNull(), long_spans))

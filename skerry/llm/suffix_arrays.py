@@ -1,6 +1,6 @@
 """Suffix arrays of one shard of text, and the merge of sorted windows from several shards."""
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
@@ -75,8 +75,13 @@ class SortedWindows(NamedTuple):
     tags: np.ndarray
 
     @classmethod
-    def from_suffixes(cls, data: bytes, starts: np.ndarray, window: int, tags: np.ndarray) -> "SortedWindows":
-        return cls(np.ndarray(len(data) - window + 1, f"S{window}", data, strides=1)[starts], tags)
+    def of_groups(
+        cls, data: np.ndarray, starts: np.ndarray, window: int, groups: np.ndarray, tags: np.ndarray
+    ) -> "SortedWindows":
+        """The windows at some starts, each behind the number of its group, so that one list can serve many groups."""
+        keys = np.empty(len(starts), [("group", ">u4"), ("bytes", f"V{window}")])
+        keys["group"], keys["bytes"] = groups, np.ndarray(len(data) - window + 1, f"V{window}", data, strides=1)[starts]
+        return cls(keys.view(f"V{keys.itemsize}"), tags)
 
     def merge(self, other: "SortedWindows") -> tuple["SortedWindows", np.ndarray]:
         """The union, with the other's windows placed by binary search, and the tags of windows that are in both."""
@@ -86,18 +91,23 @@ class SortedWindows(NamedTuple):
         return SortedWindows(*union), np.concatenate([self.tags[places[same]], other.tags[same]])
 
 
-def tags_of_shared_windows(lists: Iterable[SortedWindows]) -> Iterator[np.ndarray]:
-    """Merge a stream of lists, those of like size first, holding no more than twice the distinct windows."""
+def merge_windows(lists: Iterable[SortedWindows]) -> tuple[SortedWindows, np.ndarray]:
+    """The union of one or more lists, and the tags of the windows that are in several.
+
+    Lists of like size are merged first, which holds no more than twice the distinct windows at a time.
+    """
     stack: list[SortedWindows] = []
+    shared: list[np.ndarray] = []
 
-    def merge_top() -> np.ndarray:
+    def merge_top() -> None:
         top = stack.pop()
-        stack[-1], shared = stack[-1].merge(top)
-        return shared
+        stack[-1], tags = stack[-1].merge(top)
+        shared.append(tags)
 
     for windows in lists:
         stack.append(windows)
         while len(stack) > 1 and len(stack[-2].tags) <= 2 * len(stack[-1].tags):
-            yield merge_top()
+            merge_top()
     while len(stack) > 1:
-        yield merge_top()
+        merge_top()
+    return stack[0], np.concatenate([stack[0].tags[:0], *shared])

@@ -9,9 +9,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from skerry.llm import joins
+from skerry.llm import joins, repeats
 from skerry.llm.queries import repeat_report
-from skerry.llm.repeats import cut_repeats, remove_repeats
+from skerry.llm.repeats import cut_repeats, find_repeats_by_window, remove_repeats
 from skerry.llm.suffix_arrays import common_prefixes, suffix_array
 from skerry.operators.execution import broadcast_if_small
 from tests.llm.corpora import ODD_RECORDS, corpus, odd_corpus, prose, sample_records
@@ -48,12 +48,35 @@ def test_suffixes_are_sorted_and_their_common_prefixes_counted(parts, limit):
     assert common_prefixes(data, order, limit).tolist() == [0, *shared]
 
 
+def passages_by_hand(records):
+    """For each text the number of repeats of over 50 words or 400 bytes, their bytes, and the text without them."""
+    for (_, text), (_, size, spans, _) in zip(records, cut_by_hand(records, 200), strict=True):
+        data = (text or "").encode()
+        cuts = [(start, end) for start, end in spans if end - start >= 400 or len(data[start:end].split()) > 50]
+        edges = [0, *(edge for cut in cuts for edge in cut), size]
+        rest = "".join(data[start:end].decode(errors="ignore") for start, end in zip(edges[::2], edges[1::2]))
+        yield len(cuts), size - len(rest.encode()), rest
+
+
 def test_the_sample_corpus_matches_a_count_of_all_windows(spark):
+    records = sample_records()
     expected = [
-        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
-        for doc_id, size, spans, kept in cut_by_hand(sample_records(), 400)
+        (doc_id, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest(), *passages)
+        for (doc_id, size, spans, kept), passages in zip(cut_by_hand(records, 400), passages_by_hand(records))
     ]
     assert rows(repeat_report(spark, sample_dir("sf0.01"))) == sorted(expected)
+    assert any(row[6] > row[2] == 0 for row in expected)
+
+
+def test_one_search_serves_several_windows_also_when_merged_in_two_levels(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "MAX_UNSALTED_SHARDS", 2)
+    monkeypatch.setattr(repeats, "BLOCK_BYTES", 32)
+    draw, windows = random.Random(3), [25, 9, 14]
+    records = [(n, "".join(draw.choices(["a", "b", "c", "a common passage"], k=draw.randrange(60)))) for n in range(80)]
+    found = find_repeats_by_window(corpus(spark, records), windows, shard_bytes=200, part_windows=50).collect()
+    for number, window in enumerate(windows):
+        expected = {doc_id: spans for doc_id, _, spans, _ in cut_by_hand(records, window) if spans}
+        assert {row.doc.doc_id: list(map(tuple, row.spans[number])) for row in found if row.spans[number]} == expected
 
 
 @pytest.mark.parametrize("limits", [{}, {"shard_bytes": 1, "part_windows": 20}])
