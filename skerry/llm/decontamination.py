@@ -1,76 +1,99 @@
 """Benchmark decontamination by template canonicalisation.
 
-Documents and benchmark items become templates, and the hashes of their windows are joined. Windows that lie on one
-diagonal align a stretch of a document with an item. An alignment counts if it fills the placeholders consistently, so a
-question is found with other numbers, names and units as well as verbatim.
+Documents and benchmark items become templates, and the hashes of their windows are joined. Windows that lie on
+neighbouring diagonals align a stretch of a document with an item. An alignment counts if it fills the placeholders
+consistently, so a question is found with other numbers, names and units. Every text is also read word for word, so a
+verbatim copy is found whatever the item consists of.
 
 A Bloom filter of bounded size keeps most windows of the corpus out of the join. It never holds back a match, and no
 text is shuffled.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skerry.llm.batches import Batches, map_texts, rolling_hashes, running_total
+from skerry.llm.batches import Batches, map_texts, rolling_hashes
 from skerry.llm.corpus import keyed_rows, keyed_texts, row_key, whole_text
-from skerry.llm.templates import LITERAL, NUMBER, PLACEHOLDERS, Templates
+from skerry.llm.templates import LITERAL, NUMBER, PLACEHOLDERS, Reading, Templates
 from skerry.operators.execution import broadcast_if_small
 from skerry.session import materialize
 
+log = logging.getLogger(__name__)
+
+WINDOW_WORDS, MIN_TEMPLATE_WORDS = 8, 5
 CHUNK_BYTES = 4 * 2**20
 WINDOWS_PER_BATCH = 2**16
 FILTER_BITS_PER_WINDOW, MAX_FILTER_BITS = 256, 2**29
 # The filter has one bit for each of these stretches of a window's hash.
 FILTER_SHIFTS = (3, 33)
 
-Selection = Callable[[Templates, np.ndarray, np.ndarray, int], np.ndarray]
+# Given the hashes of all windows, their size, the number of tokens in the text of each, and whether they are verbatim.
+Selection = Callable[[np.ndarray, int, np.ndarray, bool], np.ndarray]
 
 
 def _window_rows(batch: pa.RecordBatch, sizes: Sequence[int], select: Selection) -> Batches:
-    """The selected windows of each text, in both readings where those differ."""
+    """The selected windows of each text that have a literal word, in every reading that says something new."""
     templates = Templates(batch["text"])
-    for size in sizes:
-        last_hashes = None
-        for kinds in templates.readings():
-            hashes = rolling_hashes(templates.codes(kinds), size)
-            chosen = select(templates, kinds, hashes, size)
-            chosen = chosen[templates.owners[chosen] == templates.owners[chosen + size - 1]]
-            if last_hashes is not None:
-                chosen = chosen[hashes[chosen] != last_hashes[chosen]]
-            last_hashes = hashes
-            for places in np.split(chosen, range(WINDOWS_PER_BATCH, len(chosen), WINDOWS_PER_BATCH)):
-                owners = templates.owners[places]
-                values = templates.values(kinds, (places[:, None] + np.arange(size)).ravel())
-                columns = {
-                    "n_words": np.diff(templates.starts)[owners],
-                    "place": places - templates.starts[owners],
-                    "hash": hashes[places].view(np.int64),
-                    "values": pa.ListArray.from_arrays(np.arange(len(places) + 1) * size, values),
-                }
-                yield pa.record_batch({"key": batch["key"].take(owners), **columns})
+    for reading in templates.readings():
+        if not np.isin(reading.kinds, reading.news).any():
+            continue
+        codes, owners = templates.codes(reading), templates.owners[reading.places[:-1]]
+        text_tokens = np.bincount(owners)[owners]
+        for size in sizes:
+            hashes = rolling_hashes(codes, size)
+            chosen = select(hashes, size, text_tokens[: len(hashes)], LITERAL in reading.news)
+            chosen = chosen[(owners[chosen] == owners[chosen + size - 1]) & ((size > 1) | (text_tokens[chosen] == 1))]
+            for firsts in np.split(chosen, range(WINDOWS_PER_BATCH, len(chosen), WINDOWS_PER_BATCH)):
+                yield _described(batch["key"], templates, reading, firsts[:, None] + np.arange(size), hashes[firsts])
+
+
+def _described(
+    keys: pa.Array, templates: Templates, reading: Reading, tokens: np.ndarray, hashes: np.ndarray
+) -> pa.RecordBatch:
+    """Windows with their words from ``place`` to before ``end``. One is ``telling`` if half its tokens are literal."""
+    literals = (reading.kinds[tokens] == LITERAL).sum(axis=1)
+    kept = (literals > 0) & np.isin(reading.kinds[tokens], reading.news).any(axis=1)
+    first, end = reading.places[tokens[kept, 0]], reading.places[tokens[kept, -1] + 1]
+    owners = templates.owners[first]
+    columns = {
+        "key": keys.take(owners),
+        "hash": hashes[kept].view(np.int64),
+        "size": np.full(len(first), tokens.shape[1]),
+        "token": tokens[kept, 0] - np.searchsorted(reading.places, templates.starts[owners]),
+        "place": first - templates.starts[owners],
+        "end": end - templates.starts[owners],
+        "values": templates.values(reading, tokens[kept]),
+        "telling": 2 * literals[kept] >= tokens.shape[1],
+        "n_words": np.diff(templates.starts)[owners],
+        "n_unspaced": templates.unspaced_words[owners],
+    }
+    return pa.record_batch(columns)
 
 
 def _windows(texts: DataFrame, sizes: Sequence[int], select: Selection) -> DataFrame:
     texts = texts.toDF("key", "text")
-    columns = "n_words BIGINT, place BIGINT, hash BIGINT, values ARRAY<STRING>"
-    schema = f"key {texts.schema['key'].dataType.simpleString()}, {columns}"
+    schema = f"""
+        key {texts.schema['key'].dataType.simpleString()}, hash BIGINT, size BIGINT, token BIGINT, place BIGINT,
+        end BIGINT, values ARRAY<STRING>, telling BOOLEAN, n_words BIGINT, n_unspaced BIGINT
+    """
     return map_texts(texts, partial(_window_rows, sizes=sizes, select=select), schema, CHUNK_BYTES)
 
 
-def _telling(templates: Templates, kinds: np.ndarray, hashes: np.ndarray, size: int, window_words: int) -> np.ndarray:
-    """The windows of items in which at least half the words are literal. A short item is one window."""
-    literals = running_total(kinds == LITERAL)
-    own_size = np.minimum(np.diff(templates.starts), window_words)[templates.owners[: len(hashes)]]
-    return np.flatnonzero((own_size == size) & (2 * (literals[size:] - literals[:-size]) >= size))
+def _of_items(
+    hashes: np.ndarray, size: int, text_tokens: np.ndarray, verbatim: bool, window_words: int, min_template_words: int
+) -> np.ndarray:
+    """A short item is one window. With slots, a very short one could not be told from ordinary text."""
+    return np.flatnonzero((np.minimum(text_tokens, window_words) == size) & (verbatim or size >= min_template_words))
 
 
-def _in_filter(templates: Templates, kinds: np.ndarray, hashes: np.ndarray, size: int, bloom: Broadcast) -> np.ndarray:
+def _in_filter(hashes: np.ndarray, size: int, text_tokens: np.ndarray, verbatim: bool, bloom: Broadcast) -> np.ndarray:
     places = np.arange(len(hashes))
     for shift in FILTER_SHIFTS:
         bits = (hashes[places] >> shift).view(np.int64) & (64 * len(bloom.value) - 1)
@@ -102,29 +125,71 @@ def _consistency(fillings: Column) -> Column:
     return F.greatest(1 - (repeats(fillings.asked) + repeats(words)) / F.greatest(F.size(fillings), F.lit(1)), F.lit(0))
 
 
-def _alignments(docs: DataFrame, benchmark: DataFrame, window_words: int, min_item_words: int) -> DataFrame:
-    """Per document, item and diagonal: the item's ``places`` that are matched, and the ``fillings`` of its slots."""
-    items = benchmark.select(row_key("item_id"), whole_text()).distinct()
-    all_sizes = range(min(min_item_words, window_words), window_words + 1)
-    asked = materialize(_windows(items, all_sizes, partial(_telling, window_words=window_words)))
-    sizes = dict(asked.groupBy(F.size("values")).count().collect())
-    bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(asked, sum(sizes.values())))
-
-    found = _windows(keyed_texts(docs), sorted(sizes), partial(_in_filter, bloom=bloom))
-    found = found.drop("n_words").toDF("doc", "word", "hash", "found")
-    hits = found.join(broadcast_if_small(asked.toDF("item", "item_words", "place", "hash", "asked")), "hash")
-    words = hits.select("*", F.posexplode(F.arrays_zip("asked", "found")).alias("nth", "filling"))
-    return words.groupBy("doc", "item", "item_words", (F.col("word") - F.col("place")).alias("diagonal")).agg(
-        F.collect_set(F.col("place") + F.col("nth")).alias("places"),
-        F.collect_set(F.when(F.col("filling.asked").isNotNull(), F.col("filling"))).alias("fillings"),
+def _item_windows(benchmark: DataFrame, window_words: int, min_template_words: int) -> tuple[DataFrame, DataFrame]:
+    """The windows of all items, and the ``item_id`` and ``text`` of those that have none."""
+    items = benchmark.select(row_key("item_id").alias("key"), whole_text().alias("text")).distinct()
+    select = partial(_of_items, window_words=window_words, min_template_words=min(min_template_words, window_words))
+    windows = materialize(_windows(items, range(1, window_words + 1), select))
+    return windows, items.join(windows, "key", "left_anti").select("key.item_id", "text")
+
+
+def unmatchable_items(benchmark: DataFrame) -> DataFrame:
+    """The ``item_id`` and ``text`` of the items that no document can be found to contain, since they have no word."""
+    return _item_windows(benchmark, WINDOW_WORDS, MIN_TEMPLATE_WORDS)[1]
+
+
+def _hits(docs: DataFrame, benchmark: DataFrame, window_words: int, min_template_words: int) -> DataFrame:
+    """Each window of an ``item`` that a ``doc`` has too, with its diagonals and the ``fillings`` of its slots."""
+    asked, unmatchable = _item_windows(benchmark, window_words, min_template_words)
+    if count := unmatchable.count():
+        log.warning("%d benchmark items have no word and cannot be searched for; see unmatchable_items", count)
+    counts = dict(asked.groupBy("size").count().collect())
+    bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(asked, sum(counts.values())))
+
+    found = _windows(keyed_texts(docs), sorted(counts), partial(_in_filter, bloom=bloom))
+    found = found.select("key", "hash", "place", "token", "values").toDF("doc", "hash", "word", "nth", "found")
+    hits = found.join(broadcast_if_small(asked.withColumnsRenamed({"key": "item", "values": "asked"})), "hash")
+    diagonals = {"diagonal": F.col("word") - F.col("place"), "token_diagonal": F.col("nth") - F.col("token")}
+    return hits.withColumns({**diagonals, "fillings": F.arrays_zip("asked", "found")})
+
+
+def _union(lists: Column) -> Column:
+    return F.array_distinct(F.flatten(F.collect_set(lists)))
+
+
+def _alignments(hits: DataFrame, window_words: int) -> DataFrame:
+    """Per run of neighbouring diagonals: the item's ``places`` that are matched, and the ``fillings`` of its slots.
+
+    An added word or a longer name only moves a quote to a nearby diagonal, so those are judged together. If an item
+    repeats itself, a window matches in several places; the match on the fullest diagonal of tokens fills its slots.
+    """
+    along = Window.partitionBy("doc", "item").orderBy("diagonal")
+    step = F.col("diagonal") - F.lag("diagonal").over(along)
+    strongest = F.max("strength").over(Window.partitionBy("doc", "item", "alignment", "place", "hash"))
+    places = F.sequence("place", F.col("end") - 1)
+    return (
+        hits.withColumn("opens", step > F.least(F.lit(window_words), F.col("n_words") / 2))
+        .withColumn(
+            "strength", F.count_if(F.size("asked") > 0).over(Window.partitionBy("doc", "item", "token_diagonal"))
+        )
+        .withColumn("alignment", F.count_if("opens").over(along))
+        .withColumn("prevails", F.col("strength") == strongest)
+        .groupBy("doc", "item", "n_words", "n_unspaced", "alignment")
+        .agg(
+            F.min("word").alias("first_word"),
+            F.max("telling").alias("telling"),
+            _union(places).alias("places"),
+            _union(F.when(F.col("prevails"), F.col("fillings"))).alias("fillings"),
+            (F.size(_union(F.when(F.size("asked") == 0, places))) == F.col("n_words")).alias("verbatim"),
+        )
     )
 
 
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
-    window_words: int = 8,
-    min_item_words: int = 5,
+    window_words: int = WINDOW_WORDS,
+    min_template_words: int = MIN_TEMPLATE_WORDS,
     enough_words: int = 13,
     enough_share: float = 0.8,
     min_consistency: float = 0.7,
@@ -134,18 +199,24 @@ def find_leaks(
     An item is contained if consistent alignments cover ``enough_words`` of it, or ``enough_share`` of a short one.
     Returns ``doc`` (the row's key), ``item_id``, ``first_word``, ``matched_words``, ``coverage`` and
     ``reparameterised``, which says that some slot holds another value than in the item. Case and punctuation do not
-    matter. Items with fewer than ``min_item_words``, null ones included, cannot be told from ordinary text and match
-    nothing. Repeated rows on either side count once.
+    matter, and repeated rows on either side count once.
+
+    A verbatim copy of a whole item is always found, even if it is all numbers. In scripts without spaces a character
+    counts as a word, and twice as many are enough. An item under ``min_template_words`` is found only verbatim, and one
+    of a single word only as a whole text. Items without a word are logged, and listed by ``unmatchable_items``.
     """
-    alignments = _alignments(docs, benchmark, window_words, min_item_words)
-    consistent = alignments.where(_consistency(F.col("fillings")) >= min_consistency)
-    pairs = consistent.groupBy("doc", "item", "item_words").agg(
-        F.min(F.col("diagonal") + F.array_min("places")).alias("first_word"),
-        F.size(F.array_distinct(F.flatten(F.collect_set("places")))).cast("long").alias("matched_words"),
-        F.max(F.exists("fillings", lambda filling: filling.asked != filling.found)).alias("reparameterised"),
+    alignments = _alignments(_hits(docs, benchmark, window_words, min_template_words), window_words)
+    verbatim, consistent = F.col("verbatim"), _consistency(F.col("fillings")) >= min_consistency
+    varied = ~verbatim & F.exists("fillings", lambda filling: filling.asked != filling.found)
+    pairs = alignments.where(verbatim | (F.col("telling") & consistent)).groupBy("doc", "item", "n_words", "n_unspaced")
+    pairs = pairs.agg(
+        F.min("first_word").alias("first_word"),
+        F.size(_union(F.col("places"))).cast("long").alias("matched_words"),
+        F.max(varied).alias("reparameterised"),
     )
-    pairs = pairs.withColumn("coverage", F.col("matched_words") / F.col("item_words"))
-    leaks = pairs.where((F.col("matched_words") >= enough_words) | (F.col("coverage") >= enough_share))
+    pairs = pairs.withColumn("coverage", F.col("matched_words") / F.col("n_words"))
+    enough = enough_words * (1 + F.col("n_unspaced") / F.col("n_words"))
+    leaks = pairs.where((F.col("matched_words") >= enough) | (F.col("coverage") >= enough_share))
     return leaks.select("doc", "item.item_id", "first_word", "matched_words", "coverage", "reparameterised")
 
 

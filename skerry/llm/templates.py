@@ -1,5 +1,7 @@
 """Texts as templates: words in lower case, with typed placeholders for numbers, names and units."""
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -26,8 +28,21 @@ UNITS = """
     cent dollar euro yen usd eur gbp
     percent degree
     """.split()
-# A number, which is set apart, or a run of characters that only separate words.
-NUMBER_OR_PUNCTUATION = r"(\pN+(?:[.,]\pN+)*)|[^\pL\pM\pN\s]+"
+# The scripts that put no spaces between words. Each of their characters counts as a word.
+UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Khmer}\p{Lao}\p{Myanmar}\p{Thai}]"
+# A number or such a character, which is set apart, or a run of characters that only separate words.
+APART_OR_PUNCTUATION = rf"(\pN+(?:[.,]\pN+)*|{UNSPACED}\pM*)|[^\pL\pM\pN\s]+"
+
+
+class Reading(NamedTuple):
+    """Words as tokens, each a literal word or a slot: the first word of each and the end of the last, and their kinds.
+
+    Only a window with a slot of the kind ``news`` says more than in the plainer readings.
+    """
+
+    places: np.ndarray
+    kinds: np.ndarray
+    news: tuple[int, ...]
 
 
 class Templates:
@@ -38,7 +53,7 @@ class Templates:
     """
 
     def __init__(self, texts: pa.Array):
-        lists = pc.ascii_split_whitespace(pc.replace_substring_regex(texts, NUMBER_OR_PUNCTUATION, r" \1 "))
+        lists = pc.ascii_split_whitespace(pc.replace_substring_regex(texts, APART_OR_PUNCTUATION, r" \1 "))
         present = pc.not_equal(lists.flatten(), "")
         words = lists.flatten().filter(present).dictionary_encode()
         self.owners = pc.list_parent_indices(lists).filter(present).to_numpy()
@@ -55,24 +70,46 @@ class Templates:
             return where(pc.is_in(self._folded, pa.array(listed)))
 
         numbers = where(pc.utf8_is_numeric(pc.utf8_slice_codeunits(self._folded, 0, 1))) | among(NUMBER_WORDS)
-        names = where(pc.utf8_is_title(words.dictionary)) & ~where(pc.utf8_is_upper(words.dictionary))
+        initials = where(pc.utf8_is_upper(pc.utf8_slice_codeunits(words.dictionary, 0, 1)))
+        names = initials & ~where(pc.utf8_is_upper(words.dictionary))
         kinds = np.select([numbers, names & ~among(sorted(STOP_WORDS))], [NUMBER, NAME], LITERAL).astype(np.int8)
-        self.kinds = kinds[self._entries]
+        self.kinds, self._number_words = kinds[self._entries], among(NUMBER_WORDS)[self._entries]
+        unspaced = where(pc.match_substring_regex(self._folded, f"^{UNSPACED}"))[self._entries]
+        self.unspaced_words = np.bincount(self.owners[unspaced], minlength=len(texts))
         after_number = np.flatnonzero((self.kinds[:-1] == NUMBER) & (self.owners[:-1] == self.owners[1:])) + 1
         units = among(UNITS + [f"{unit}s" for unit in UNITS])
         self.kinds[after_number[units[self._entries[after_number]]]] = UNIT
 
-    def readings(self) -> list[np.ndarray]:
-        """The kinds as found, and with names taken literally, which still matches when a quote changes the case."""
-        return [self.kinds, np.where(self.kinds == NAME, np.int8(LITERAL), self.kinds)]
+    def readings(self) -> list[Reading]:
+        """The words verbatim, with slots for numbers and units, and with slots for names too.
+
+        The second still matches when a quote changes the case. A run of names, or of a number and number words, is one
+        slot.
+        """
+        verbatim = Reading(np.arange(len(self.kinds) + 1), np.zeros_like(self.kinds), (LITERAL,))
+        nameless = np.where(self.kinds == NAME, np.int8(LITERAL), self.kinds)
+        return [verbatim, self._with_slots(nameless, (NUMBER, UNIT)), self._with_slots(self.kinds, (NAME,))]
+
+    def _with_slots(self, kinds: np.ndarray, news: tuple[int, ...]) -> Reading:
+        opens = np.ones(len(kinds) + 1, bool)
+        goes_on = (kinds == NAME) | self._number_words
+        opens[1:-1] = ~(goes_on[1:] & (kinds[1:] == kinds[:-1]) & (self.owners[1:] == self.owners[:-1]))
+        return Reading(np.flatnonzero(opens), kinds[opens[:-1]], news)
 
-    def codes(self, kinds: np.ndarray) -> np.ndarray:
-        """A hash for each word, or for its placeholder."""
-        codes, slots = self._hashes[self._entries], np.flatnonzero(kinds)
-        codes[slots] = np.array([xxh64_intdigest(text.encode()) for text in PLACEHOLDERS], np.uint64)[kinds[slots]]
+    def codes(self, reading: Reading) -> np.ndarray:
+        """A hash for each token: that of its word or of its placeholder."""
+        codes, slots = self._hashes[self._entries[reading.places[:-1]]], np.flatnonzero(reading.kinds)
+        placeholders = np.array([xxh64_intdigest(text.encode()) for text in PLACEHOLDERS], np.uint64)
+        codes[slots] = placeholders[reading.kinds[slots]]
         return codes
 
-    def values(self, kinds: np.ndarray, places: np.ndarray) -> pa.Array:
-        """At the given places, a placeholder followed by the word that fills it, or null for a literal word."""
-        placeholders = pa.array(PLACEHOLDERS).take(pa.array(kinds[places], mask=kinds[places] == LITERAL))
-        return pc.binary_join_element_wise(placeholders, self._folded.take(self._entries[places]), "")
+    def values(self, reading: Reading, tokens: np.ndarray) -> pa.ListArray:
+        """For each row of a matrix of tokens its slots, each as its placeholder followed by the words that fill it."""
+        is_slot = reading.kinds[tokens] != LITERAL
+        slots = tokens[is_slot]
+        sizes = reading.places[slots + 1] - reading.places[slots]
+        offsets = running_total(sizes)
+        words = np.arange(offsets[-1]) + np.repeat(reading.places[slots] - offsets[:-1], sizes)
+        filled = pc.binary_join(pa.ListArray.from_arrays(offsets, self._folded.take(self._entries[words])), " ")
+        values = pc.binary_join_element_wise(pa.array(PLACEHOLDERS).take(reading.kinds[slots]), filled, "")
+        return pa.ListArray.from_arrays(running_total(is_slot.sum(axis=1)), values)

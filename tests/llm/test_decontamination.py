@@ -1,7 +1,8 @@
+import random
 import re
 
 from skerry.llm.corpus import SCHEMAS
-from skerry.llm.decontamination import drop_contaminated, find_leaks, flag_contamination
+from skerry.llm.decontamination import drop_contaminated, find_leaks, flag_contamination, unmatchable_items
 from skerry.llm.queries import contamination_report
 from tests.llm.corpora import ODD_RECORDS, corpus, odd_corpus, prose, sample_records, with_clashing_columns
 from tests.support import in_order, rows, sample_dir, table
@@ -41,6 +42,10 @@ def test_other_values_are_caught_only_if_they_fill_the_slots_consistently(spark)
         "excerpt": " ".join(ASKED.split()[4:18]),
         "short item": f"so: {SHORT.upper()}",
         "other people": QUESTION.format("Ida", 5, "km", 12, "Per", "Ida", "Liv"),
+        "other people, word added": QUESTION.format(
+            "Ida", 5, "km", 12, "Per", "Ida", "Liv"
+        ).replace("ripe", "ripe red"),
+        "longer values": QUESTION.format("Jo Li", "twenty-five", "km", "two hundred", "Jo Li", "Mary McKay", "Jo Li"),
         "one phrase": " ".join(ASKED.split()[4:14]),
         "first half": " ".join(SHORT.split()[:4]),
         "second half": " ".join(SHORT.split()[4:]),
@@ -50,6 +55,7 @@ def test_other_values_are_caught_only_if_they_fill_the_slots_consistently(spark)
     assert {list(texts)[row[0]]: row[1:] for row in found} == {
         "verbatim": (1, 3, 44, False),
         "varied": (1, 0, 44, True),
+        "longer values": (1, 0, 44, True),
         "twice": (1, 0, 44, True),
         "upper case": (1, 0, 44, False),
         "word added": (1, 0, 44, False),
@@ -58,15 +64,67 @@ def test_other_values_are_caught_only_if_they_fill_the_slots_consistently(spark)
     }
 
 
+def test_verbatim_items_are_found_whatever_they_consist_of(spark):
+    items = [
+        "Find the median of 3, 7, 12, 18, 21, 25, 30, 34, 41, 47 and 52",
+        "17 + 4 + 93 + 250 + 8 + 61 + 12 + 700 + 35 + 2 = ?",
+        "小明有五个苹果，妈妈又给了他三个，请问小明现在一共有多少个苹果？",
+        "Define mitochondrial oxidative phosphorylation",
+        "Alan Mathison Turing",
+        "photosynthesis",
+    ]
+    quotes = [f"Exercise {item}然后 Ada" for item in items]
+    harmless = ["5 9 11 14 22 26 31 35 42 48 53 60 61 62", "Define cellular oxidative phosphorylation", "妈妈又给了他三个"]
+    varied = "Find the median of 4, 8, 13, 19, 22, 26, 31, 35, 42, 48 and 53"
+    leaks = find_leaks(corpus(spark, enumerate([*quotes, *harmless, varied])), benchmark(spark, enumerate(items)))
+    found = rows(leaks, "doc.doc_id", "item_id", "coverage", "reparameterised")
+    assert found == [*((n, n, 1.0, False) for n in range(5)), (9, 0, 1.0, True)]
+
+
+def test_generated_variants_are_found_as_by_a_pattern_for_each_question(spark):
+    questions = [
+        "{A} has {x} apples and {B} gives him {y} more. How many apples does {A} have now?",
+        "A train covers {x} {u} while {A} covers {y} {u} on foot. How much further than {A} does it get?",
+        "{A} pays {x} for {y} tickets and {B} pays the rest. What share of the price does {B} pay?",
+        "Add {x} and {y} and {z} and {x} and {y} and {z} and {x} and {y} and then double it.",
+    ]
+    names = ["Bob", "Eve", "John Smith", "Mary Jones", "Anne-Marie", "Åse Øvre Lie", "McKay"]
+    numbers = ["7", "1,250", "3.5", "nine", "twenty-five", "thirty-two", "two hundred", "4 million"]
+    values = {"A": names, "B": names, "x": numbers, "y": numbers, "z": numbers, "u": ["km", "miles", "m"]}
+
+    def pattern(question):
+        parts = re.split(r"\{(\w)\}", question)
+        for n, slot in list(enumerate(parts))[1::2]:
+            first = slot not in re.findall(r"\{(\w)\}", question)[: n // 2]
+            parts[n] = f"(?P<{slot}>{'|'.join(map(re.escape, values[slot]))})" if first else f"(?P={slot})"
+        return "".join(part if n % 2 else re.escape(part) for n, part in enumerate(parts))
+
+    draw, texts = random.Random(10), []
+    for n in range(400):
+        slots = dict(zip("ABxyzu", [*draw.sample(names, 2), *draw.sample(numbers, 3), draw.choice(values["u"])]))
+        words = draw.choice(questions).format(**slots).split()
+        texts.append(f"{prose(n, 20)} {' '.join(words if n % 4 else draw.sample(words, len(words)))} {prose(-n, 20)}")
+    items = [question.format(A="Tom", B="Ann", x=5, y=3, z=8, u="km") for question in questions]
+    found = set(
+        rows(find_leaks(corpus(spark, enumerate(texts)), benchmark(spark, enumerate(items))), "doc.doc_id", "item_id")
+    )
+    patterns = list(enumerate(map(pattern, questions)))
+    expected = {(n, item) for n, text in enumerate(texts) for item, regex in patterns if re.search(regex, text)}
+    assert len(expected) == 300 and found == expected
+
+
 def test_odd_rows_on_both_sides(spark):
     leaking = [(None, ASKED), (4, ASKED), (9, ASKED), (9, ASKED), (10, prose(6, 50_000) + ASKED)]
     items = [(None, ASKED), (None, ASKED), (1, None), (1, ""), (2, "word"), (3, "1 2 3 4 5 6 7 8 9")]
     docs, items = odd_corpus(spark, leaking), with_clashing_columns(benchmark(spark, items))
-    expected = [(doc_id, False, 0) for doc_id, _ in ODD_RECORDS] + [(doc_id, True, 1) for doc_id, _ in leaking]
+    clean_records = [record for record in ODD_RECORDS if record[1] != "word"]
+    expected = [(doc_id, False, 0) for doc_id, _ in clean_records] + [(doc_id, True, 1) for doc_id, _ in leaking]
+    expected.append((2**62, True, 1))
+    assert rows(unmatchable_items(items)) == [(1, "")]
     assert rows(flag_contamination(docs, items), "doc_id", "contaminated", "n_items") == in_order(expected)
     clean = drop_contaminated(docs, items)
     assert clean.dtypes == docs.dtypes
-    assert rows(clean, "doc_id", "text", "doc") == in_order((*record, "mine") for record in ODD_RECORDS)
+    assert rows(clean, "doc_id", "text", "doc") == in_order((*record, "mine") for record in clean_records)
 
 
 def test_empty_tables(spark):
