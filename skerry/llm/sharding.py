@@ -23,6 +23,8 @@ ROW_OVERHEAD_BYTES = 8
 STEPS = 2**20
 MAX_KEY = STEPS**3
 BUCKETS = 4096
+# A cut moves by up to this share of a shard to keep equal texts together.
+GROUP_LEEWAY = 0.025
 
 
 def stored_size() -> Column:
@@ -79,27 +81,33 @@ def _keys(docs: DataFrame, dimensions: Sequence[Column]) -> Column:
     return F.array(*(F.floor(share * (STEPS - 1)) * STEPS**2 + tie for share in shares))
 
 
-def _weighted_cuts(points: DataFrame, searches: list[dict]) -> dict[int, int]:
+def _weighted_cuts(points: DataFrame, searches: list[dict], leeway: float) -> dict[int, int]:
     """For each search, the key below which the rows of its node weigh as near to the ``wanted`` bytes as can be.
 
     Every pass sums the bytes in ``BUCKETS`` ranges between ``low`` and ``high`` and goes on in the range where the
-    wanted bytes are reached. It brings back one row per node.
+    wanted bytes are reached. It brings back one row per node. Ranges hold whole groups of equal texts, and a search
+    enters a group only if both its ends miss the wanted bytes by more than the leeway.
     """
     cuts = {}
-    layout = "ARRAY<STRUCT<node: INT, axis: INT, low: BIGINT, high: BIGINT, wanted: BIGINT>>"
+    layout = "ARRAY<STRUCT<node: INT, axis: INT, low: BIGINT, high: BIGINT, wanted: BIGINT, unit: BIGINT>>"
     key = F.col("keys")[F.col("axis")]
-    bucket = F.call_function("div", key - F.col("low"), F.expr(f"(high - low) div {BUCKETS} + 1")).alias("bucket")
+    bucket = F.expr(f"(keys[axis] div unit - low div unit) div ((high div unit - low div unit) div {BUCKETS} + 1)")
     along = Window.partitionBy("node").orderBy("bucket")
     while searches:
         open_nodes = points.sparkSession.range(1, numPartitions=1).select(F.inline(constant(searches, layout)))
         inside = points.join(F.broadcast(open_nodes), "node").where(key.between(F.col("low"), F.col("high")))
-        histogram = inside.groupBy("node", "axis", "wanted", bucket).agg(
+        histogram = inside.groupBy("node", "axis", "wanted", "unit", bucket.alias("bucket")).agg(
             F.min(key).alias("low"), F.max(key).alias("high"), F.sum("size").alias("size")
         )
         histogram = histogram.withColumn("wanted", F.col("wanted") - F.sum("size").over(along) + F.col("size"))
-        found = histogram.where((F.col("wanted") >= 0) & (F.col("wanted") < F.col("size"))).collect()
-        cuts |= {row.node: row.low + (2 * row.wanted > row.size) for row in found if row.low == row.high}
-        searches = [row.asDict() for row in found if row.low < row.high]
+        searches = []
+        for row in histogram.where((F.col("wanted") >= 0) & (F.col("wanted") < F.col("size"))).collect():
+            if row.low // row.unit < row.high // row.unit:
+                searches.append(row.asDict())
+            elif row.low < row.high and min(row.wanted, row.size - row.wanted) > leeway:
+                searches.append(row.asDict() | {"unit": 1})
+            else:
+                cuts[row.node] = row.high + 1 if 2 * row.wanted > row.size else row.low
     return cuts
 
 
@@ -119,10 +127,11 @@ def grow_tree(points: DataFrame, shards: int, dimensions: int) -> KdTree:
             if len(leaves[node]) > 1:
                 axis = max(range(dimensions), key=[high // STEPS**2 - low // STEPS**2 for low, high in box].__getitem__)
                 wanted = total * leaves[node][ceil(len(leaves[node]) / 2)] // shards - before
-                low, high = box[axis]
-                searches.append(dict(node=node, axis=axis, low=low, high=high, wanted=min(max(wanted, 0), size - 1)))
+                (low, high), wanted = box[axis], min(max(wanted, 0), size - 1)
+                searches.append(dict(node=node, axis=axis, low=low, high=high, wanted=wanted, unit=STEPS))
             before += size
-        axes, cuts = {search["node"]: search["axis"] for search in searches}, _weighted_cuts(routed, searches)
+        axes = {search["node"]: search["axis"] for search in searches}
+        cuts = _weighted_cuts(routed, searches, GROUP_LEEWAY * total / shards)
         tree.axes += [axes.get(node, 0) for node in leaves]
         tree.cuts += [cuts.get(node, MAX_KEY) for node in leaves]
     return tree
@@ -139,11 +148,12 @@ def write_shards(
     """Write the documents to ``shard=<n>`` folders under a new path, and return ``read_shards`` of them.
 
     Without a number of ``shards`` there are as many as it takes to reach ``target_bytes``. A shard is written by as
-    many tasks as it has files of about ``file_bytes``, and differs from the mean by at most the largest document.
+    many tasks as it has files of about ``file_bytes``. Each of its ends misses its aim by at most half the largest
+    document, or by ``GROUP_LEEWAY``.
 
     A null or non-finite value lies at the low end of its dimension. Equal texts with equal dimensions share a shard
-    unless a cut falls among them, and rows that also share their id always do. With fewer documents than shards some
-    shards stay empty. All columns are kept, but ``shard`` and ``slot`` are replaced.
+    unless that would take more than the leeway, and rows that also share their id always do. With fewer documents than
+    shards some shards stay empty. All columns are kept, but ``shard`` and ``slot`` are replaced.
     """
     if not dimensions or (shards is not None and shards < 1):
         raise ValueError("There must be at least one dimension and one shard")

@@ -1,11 +1,13 @@
+import random
 import zlib
 from collections import Counter, defaultdict
+from itertools import accumulate
 
 from pyspark.sql import functions as F
 
 from skerry.llm.queries import shard_manifest
-from skerry.llm.sharding import read_shards, stored_size, write_shards
-from tests.llm.corpora import ODD_RECORDS, corpus, odd_corpus, sample_records
+from skerry.llm.sharding import GROUP_LEEWAY, STEPS, read_shards, stored_size, write_shards
+from tests.llm.corpora import ODD_RECORDS, corpus, odd_corpus, prose, sample_records
 from tests.support import in_order, rows, sample_dir, table
 
 
@@ -28,7 +30,51 @@ def test_the_sample_corpus_is_dealt_evenly_with_equal_texts_together(spark):
     sizes = bytes_by_shard((row[4], row[5], row[1]) for row in found)
     assert sorted(sizes) == list(range(24))
     assert all(abs(size - sizes.total() / 24) <= max(row[1] for row in found) for size in sizes.values())
-    assert len({(texts[row[0]], row[4]) for row in found}) - len(set(texts.values())) < 24
+    assert len({(texts[row[0]], row[4]) for row in found}) - len(set(texts.values())) < 3
+
+
+def shards_by_hand(points, shards, total, count, before=0):
+    """The shard of each id from a plain recursion over points of coordinates, hashes of text and id, size and id."""
+    if len(shards) == 1:
+        return {point[-1]: shards[0] for point in points}
+    spans = [max(along) - min(along) for along in zip(*(point[0] for point in points), strict=True)]
+    axis, half = spans.index(max(spans)), -(-len(shards) // 2)
+    points = sorted(points, key=lambda point: (point[0][axis], *point[1:]))
+    groups, ends = [(point[0][axis], point[1]) for point in points], [0, *accumulate(point[3] for point in points)]
+
+    def miss(cut):
+        return abs(before + ends[cut] - total * shards[half] // count)
+
+    cut = min((n for n in range(1, len(points)) if groups[n - 1] != groups[n]), key=miss)
+    cut = cut if miss(cut) <= GROUP_LEEWAY * total / count else min(range(len(ends)), key=miss)
+    lower = shards_by_hand(points[:cut], shards[:half], total, count, before)
+    return lower | shards_by_hand(points[cut:], shards[half:], total, count, before + ends[cut])
+
+
+def test_a_plain_recursion_gives_the_same_shards(spark, out):
+    draw = random.Random(4)
+    texts = [(f"{n} {prose(n, draw.randint(1, 30))}", draw.randrange(9), draw.randrange(65)) for n in range(300)]
+    records = [
+        (n, *(draw.choice(texts) if n % 3 else texts[0])) for n in range(1500)
+    ] + [(-1, "", 0, 0), (-2, "", 8, 64)]
+    docs = table(spark, "doc_id INT, text STRING, x INT, y INT", records)
+    points = [
+        ((x * (STEPS - 1) // 8, y * (STEPS - 1) // 64), text % STEPS, own % STEPS, size, doc_id)
+        for x, y, text, own, size, doc_id in docs.select(
+            "x", "y", F.xxhash64("text"), F.xxhash64("doc_id"), stored_size(), "doc_id"
+        ).collect()
+    ]
+    found = rows(write_shards(docs, out, [F.col("x"), F.col("y")], shards=7), "doc_id", "shard", "text")
+    assert {row[0]: row[1] for row in found} == shards_by_hand(points, range(7), sum(point[3] for point in points), 7)
+    places = Counter(text for text, _ in {(text, shard) for _, shard, text in found if text})
+    assert [text for text, count in places.items() if count > 1] == [texts[0][0]]
+
+
+def test_copies_share_a_shard_whatever_their_metadata_says(spark, tmp_path):
+    docs = corpus(spark, [(n, prose(n // 2, 20)) for n in range(2000)]).withColumn("n_chars", F.col("doc_id"))
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    shards = [shard for _, shard in rows(shard_manifest(spark, str(tmp_path)), "doc_id", "shard")]
+    assert shards[::2] == shards[1::2] and len(set(shards)) == 24
 
 
 def test_a_grid_is_cut_into_boxes_along_the_widest_side(spark, out):
