@@ -19,6 +19,7 @@ from skerry.llm.batches import Batches, map_texts
 from skerry.llm.corpus import whole_text
 from skerry.llm.tokens import load_encoder
 from skerry.operators.execution import shuffled
+from skerry.operators.key_filters import may_have_key
 from skerry.session import materialize
 
 LEAF_CHARS = 256
@@ -156,17 +157,28 @@ def build_token_trees(docs: DataFrame, tokenizer_file: str, leaf_chars: int = LE
     return map_texts(texts, partial(_build, tokenizer_file=tokenizer_file, leaf_chars=leaf_chars), TREES)
 
 
+def revise_all(trees: DataFrame, edits: DataFrame, tokenizer_file: str, leaf_chars: int = LEAF_CHARS) -> DataFrame:
+    """``apply_edits`` for a revision that touches most texts: the trees are read once, and all of them shuffled."""
+    edit = F.struct(F.col("start"), F.col("end"), F.coalesce("replacement", F.lit("")).alias("replacement"))
+    placed = edits.where(F.col("start").isNotNull() & F.col("end").isNotNull())
+    by_text = placed.groupBy("doc_id").agg(F.sort_array(F.collect_set(edit)).alias("edits"))
+    stored = trees.select("doc_id", "text", "chars", "tokens", "n_tokens")
+    paired = stored.join(shuffled(materialize(by_text)), "doc_id", "left")
+    return map_texts(paired, partial(_edit, tokenizer_file=tokenizer_file, leaf_chars=leaf_chars), EDITED_TREES)
+
+
 def apply_edits(trees: DataFrame, edits: DataFrame, tokenizer_file: str, leaf_chars: int = LEAF_CHARS) -> DataFrame:
-    """The trees and texts after the edits, with ``previous_tokens``, ``n_edits`` and ``reencoded_chars``.
+    """The stored trees and texts after the edits, with ``previous_tokens``, ``n_edits`` and ``reencoded_chars``.
+
+    Rows without an edit pass by where they are read, and are neither shuffled nor sent to Python.
 
     An edit puts its ``replacement`` in place of the characters from ``start`` to before ``end``, counted from 0 in the
     stored text of every row with its ``doc_id``. Positions outside the text are moved to its nearest end, and a null
     replacement deletes. Edits with a null position or a null or unknown id do nothing, and equal edits count once.
     Edits apply in order of start, end and replacement; one that overlaps an earlier one begins where that ended.
     """
-    edit = F.struct(F.col("start"), F.col("end"), F.coalesce("replacement", F.lit("")).alias("replacement"))
-    placed = edits.where(F.col("start").isNotNull() & F.col("end").isNotNull())
-    by_text = placed.groupBy("doc_id").agg(F.sort_array(F.collect_set(edit)).alias("edits"))
-    stored = trees.select("doc_id", "text", "chars", "tokens", "n_tokens")
-    paired = stored.join(shuffled(materialize(by_text)), "doc_id", "left")
-    return map_texts(paired, partial(_edit, tokenizer_file=tokenizer_file, leaf_chars=leaf_chars), EDITED_TREES)
+    touched = may_have_key(edits.select("doc_id").distinct())
+    zero = F.lit(0).cast("long")
+    edited = revise_all(trees.where(touched), edits, tokenizer_file, leaf_chars)
+    unchanged = {"previous_tokens": F.col("n_tokens"), "n_edits": zero, "reencoded_chars": zero}
+    return edited.union(trees.where(~touched).withColumns(unchanged).select(*edited.columns))

@@ -6,7 +6,7 @@ from skerry.llm.corpus import tokenizer_path
 from skerry.llm.queries import TOKENIZER
 from skerry.llm.token_trees import apply_edits, build_token_trees
 from tests.llm.corpora import ODD_RECORDS, corpus, edited_by_hand, odd_corpus, plain_tokenizer
-from tests.support import in_order, rows, table
+from tests.support import in_order, rows, shuffle_sizes, table
 
 EDITS = "doc_id BIGINT, start BIGINT, end BIGINT, replacement STRING"
 
@@ -50,6 +50,16 @@ def test_odd_rows_and_edits_and_little_work_in_a_long_text(spark):
     assert all(reencoded <= 600 * n_edits for *_, n_edits, reencoded in found)
 
 
+def test_unedited_texts_are_neither_shuffled_nor_sent_to_python(spark, out):
+    path = tokenizer_path(TOKENIZER)
+    build_token_trees(corpus(spark, [(n, "a b") for n in range(500)]), path).write.parquet(out)
+    edited = apply_edits(spark.read.parquet(out), table(spark, EDITS, [(7, 0, 0, "c ")]), path)
+    assert shuffle_sizes(edited, "shuffleRecordsWritten") == [1, 1]
+    _, passing = edited._jdf.queryExecution().optimizedPlan().toString().split("\n+- ")
+    assert "Arrow" not in passing and "parquet" in passing
+    assert rows(edited, "doc_id", "n_tokens") == [(n, 2 + (n == 7)) for n in range(500)]
+
+
 def test_empty_tables(spark):
     path, no_edits = tokenizer_path(TOKENIZER), table(spark, EDITS, [])
     assert rows(apply_edits(build_token_trees(corpus(spark, []), path), no_edits, path)) == []
