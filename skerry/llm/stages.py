@@ -1,25 +1,42 @@
 """Results of pipeline stages that outlast a run, so that a stopped pipeline goes on where it was."""
 
+import hashlib
+import inspect
 from collections.abc import Callable
 from posixpath import dirname
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from skerry import __version__
 from skerry.sources.files import escape_glob, glob, touch
 from skerry.sources.incremental import MARKER
 
 
-def stored_stage(spark: SparkSession, folder: str, name: str, compute: Callable[[], DataFrame]) -> DataFrame:
-    """A scan of the table ``<name>.parquet``, which is computed and written unless an earlier run finished it.
+def files_fingerprint(spark: SparkSession, *paths: str) -> str:
+    """A text that changes with the name, size or time of any file at or below the paths. No file is opened."""
+    files = spark.read.load(list(paths), "binaryFile", recursiveFileLookup=True)
+    return str(files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
 
-    A table counts once its marker exists. An unfinished one stays, and the next attempt is ``<name>.2.parquet``.
+
+def stage_fingerprint(input_fingerprint: str, stage: Callable) -> str:
+    """The fingerprint of a stage's result: of its input, of its source with the settings in it, and of this package."""
+    return hashlib.sha256(f"{input_fingerprint} {__version__} {inspect.getsource(stage)}".encode()).hexdigest()[:32]
+
+
+def stored_stage(
+    spark: SparkSession, folder: str, name: str, fingerprint: str, compute: Callable[[], DataFrame]
+) -> DataFrame:
+    """A scan of the table ``<name>.parquet``, which is computed and written unless an earlier run finished the same.
+
+    A table counts once it has a marker with this fingerprint. Any other stays, and the next is ``<name>.2.parquet``.
     """
-    attempts = f"{escape_glob(f'{folder}/{name}')}.*parquet"
-    if finished := glob(spark, f"{attempts}/{MARKER}"):
+    attempts, marker = f"{escape_glob(f'{folder}/{name}')}.*parquet", f"{MARKER}_{fingerprint}"
+    if finished := glob(spark, f"{attempts}/{marker}"):
         path = dirname(finished[0])
     else:
-        unfinished = len(glob(spark, attempts))
-        path = f"{folder}/{name}.{unfinished + 1}.parquet" if unfinished else f"{folder}/{name}.parquet"
+        others = len(glob(spark, attempts))
+        path = f"{folder}/{name}.{others + 1}.parquet" if others else f"{folder}/{name}.parquet"
         compute().write.parquet(path)
-        touch(spark, f"{path}/{MARKER}")
+        touch(spark, f"{path}/{marker}")
     return spark.read.parquet(escape_glob(path))

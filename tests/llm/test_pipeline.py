@@ -82,6 +82,24 @@ def test_a_stopped_run_goes_on_with_the_stage_that_it_had_begun(spark, tmp_path,
     assert begun == ["doc_id > 1", "raise_error(text) IS NULL", "doc_id < 3"]
 
 
+def test_other_documents_or_settings_never_get_an_old_result(spark, tmp_path, out, monkeypatch):
+    def lenient(spark, docs, sf_dir):
+        return docs.where("doc_id > 0")
+
+    def strict(spark, docs, sf_dir):
+        return docs.where("doc_id > 2")
+
+    def run(data_dir, first):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", lenient)])
+        return [doc_id for (doc_id,) in rows(corpus_pipeline.run(spark, data_dir, out), "doc_id")]
+
+    one = land(spark, tmp_path / "one", corpus(spark, [(1, "a")]))
+    other = land(spark, tmp_path / "other", corpus(spark, [(2, "b"), (3, "c")]))
+    assert [run(one, lenient), run(other, lenient), run(other, strict)] == [[1], [2, 3], [3]]
+    corpus(spark, [(4, "d")]).write.parquet(f"{other}/documents.parquet", mode="append")
+    assert run(other, strict) == [3, 4]
+
+
 def test_an_empty_corpus(spark, tmp_path):
     packed = corpus_pipeline.run(spark, land(spark, tmp_path, corpus(spark, [])))
     assert packed.columns == [*PIECE_COLUMNS, "ids"] and rows(packed) == []
