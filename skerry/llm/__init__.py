@@ -6,5 +6,6 @@ Those for conversations and embeddings state their own rules. Every other operat
 - a null text is an empty text, and no text is ever shortened;
 - ``doc_id`` may be null or repeated, and a report has one row for each input row, repeats included;
 - other columns may have any name: reports leave them out, and filters hand them on unchanged;
-- an empty table gives an empty result with the usual columns.
+- an empty table gives an empty result with the usual columns;
+- a task holds all words of a text at once, so it needs some tens of times the memory of the longest text.
 """

@@ -60,7 +60,8 @@ def test_a_template_that_could_not_be_read_back_is_refused(changes):
 
 def test_slicing_a_long_text_changes_no_token(vocabulary):
     text = prose(2, 5000).replace("the ", "the   ")
-    assert load_vocabulary(vocabulary, INSTRUCT.controls).encode(text).tolist() == plain_tokenizer("byte_bpe_50k.json")(text)
+    sliced = load_vocabulary(vocabulary, INSTRUCT.controls).encode(text)
+    assert sliced.tolist() == plain_tokenizer("byte_bpe_50k.json")(text)
 
 
 def test_the_sample_conversations_match_a_loop_over_their_turns(spark):
