@@ -15,7 +15,7 @@ from skerry.llm.quality_rules import drop_low_quality
 from skerry.llm.queries import PIECE_COLUMNS, checksummed_pieces
 from skerry.llm.repeats import remove_repeats
 from skerry.llm.simhash import drop_near_duplicates
-from skerry.llm.stages import stored_stage
+from skerry.llm.stages import files_fingerprint, stage_fingerprint, stored_stage
 from skerry.session import output_folder
 
 
@@ -60,10 +60,12 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Apply the stages to ``documents``, writing each result to a table in the output folder; return the last.
 
-    Given the same output folder again, a run takes over the stages that are finished there, even if the documents
-    have changed since.
+    Given the same output folder again, a run takes over the stages that were finished there from the same files and
+    with the same settings, and computes all others anew.
     """
     docs, folder = read_corpus(spark, sf_dir), output_folder(spark, out_dir)
+    fingerprint = files_fingerprint(spark, f"{sf_dir}/documents.parquet", f"{sf_dir}/benchmark.parquet")
     for name, stage in STAGES:
-        docs = stored_stage(spark, folder, name, partial(stage, spark, docs, sf_dir))
+        fingerprint = stage_fingerprint(fingerprint, stage)
+        docs = stored_stage(spark, folder, name, fingerprint, partial(stage, spark, docs, sf_dir))
     return docs
