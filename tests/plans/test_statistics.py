@@ -111,7 +111,8 @@ def test_a_restart_reuses_finished_years_only(spark, landing, out):
 
 def test_only_the_years_whose_cells_changed_are_rebuilt(spark, landing, out, tmp_path):
     def cells(values):
-        return [population_cell("0301", f"00{age}", year, value) for year in values for age, value in enumerate(values[year])]
+        by_age = ((f"00{age}", year, value) for year in values for age, value in enumerate(values[year]))
+        return [population_cell("0301", *cell) for cell in by_age]
 
     landing.add("cube_cells", cells({2016: "12", 2017: "12", 2018: "12", 2019: "12"}))
     statistics.population_by_age(spark, landing.dir, out)
