@@ -10,7 +10,7 @@ from skerry.functions.instants import floor_hour, utc_month, utc_year
 from skerry.functions.numbers import integers
 from skerry.operators.reshape import pivot_columns
 from skerry.plans.power.generation import generation_hourly
-from skerry.session import cached, output_folder
+from skerry.session import cached, meanwhile, output_folder
 from skerry.sources.market import ACTUAL_LOAD, DAY_AHEAD_LOAD, REQUEST, has_points, market_points, parse_market
 from skerry.sources.responses import counted_responses, settled_responses
 from skerry.sources.sinks import publish, report, save_table
@@ -74,8 +74,9 @@ def total_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -
     parsed = parse_market(read_payloads(spark, data_dir, "power"), DAY_AHEAD_LOAD, ACTUAL_LOAD)
     with settled_responses(parsed, REQUEST, out_dir, "total_load") as responses:
         requests = responses.groupBy(*REQUEST).agg(F.max(F.col("usable") & has_points()).alias("fruitful"))
-        report(requests.where(~F.col("fruitful")).select(*REQUEST), out_dir, "total_load_requests_without_points")
-        return publish_load(market_points(responses.where("usable")), out_dir)
+        fruitless = requests.where(~F.col("fruitful")).select(*REQUEST)
+        with meanwhile(spark, lambda: report(fruitless, out_dir, "total_load_requests_without_points")):
+            return publish_load(market_points(responses.where("usable")), out_dir)
 
 
 def load_forecast_errors(spark: SparkSession, data_dir: str) -> DataFrame:

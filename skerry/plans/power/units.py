@@ -13,7 +13,7 @@ from skerry.operators.execution import evaluate_once, shuffled
 from skerry.operators.series import runs, trailing
 from skerry.operators.versions import largest_per_instant, latest_rows
 from skerry.plans.power.rosters import COUNTRY_DAY, UNIT, unit_rosters
-from skerry.session import cached, output_folder
+from skerry.session import cached, meanwhile, output_folder
 from skerry.sources.sinks import csv_writer, report, save_table
 from skerry.sources.tables import read_table
 
@@ -156,12 +156,15 @@ def unit_generation_filled(
         cached(vet_frames(read_table(spark, data_dir, "unit_frames"))) as vetted,
         cached(unit_rosters(spark, data_dir)) as rosters,
         cached(gap_units(vetted, rosters)) as gaps,
+        meanwhile(
+            spark,
+            lambda: _report_rejections(vetted, out_dir),
+            lambda: report(_monthly_rows(vetted, gaps, filler_hours), out_dir, "unit_generation_rows"),
+        ),
     ):
-        _report_rejections(vetted, out_dir)
         rows = melt_frames(vetted).unionByName(filler_rows(gaps, filler_hours))
         table = save_table(rows, out_dir, "unit_generation_filled")
-        report(_monthly_rows(vetted, gaps, filler_hours), out_dir, "unit_generation_rows")
-    _export_months(table, out_dir)
+        _export_months(table, out_dir)
     return table
 
 

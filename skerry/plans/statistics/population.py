@@ -23,7 +23,7 @@ from skerry.plans.statistics.codes import (
     save_unedited_log,
     typed_log,
 )
-from skerry.session import materialize, output_folder
+from skerry.session import materialize, meanwhile, output_folder
 from skerry.sources.incremental import PartitionedTable
 from skerry.sources.sinks import publish, report
 from skerry.sources.tables import read_table
@@ -160,9 +160,11 @@ def population_by_age(
     """
     out_dir = output_folder(spark, out_dir)
     cubes, changes = read_table(spark, data_dir, "cube_cells"), read_table(spark, data_dir, "code_changes")
-    cells = checkpointed_cells(cubes, range(first_year, last_year + 1), out_dir, rebuild_changed)
-    save_unedited_log(changes, out_dir)
-    panel = publish(harmonise(cells, anchor_codes(changes, anchor, edits)), out_dir, "population_by_age")
+    years = range(first_year, last_year + 1)
+    with meanwhile(spark, lambda: materialize(anchor_codes(changes, anchor, edits))) as (successors,):
+        cells = checkpointed_cells(cubes, years, out_dir, rebuild_changed)
+        save_unedited_log(changes, out_dir)
+    panel = publish(harmonise(cells, successors.result()), out_dir, "population_by_age")
     report(reconcile(panel, cubes), out_dir, "population_reconciliation")
     return panel
 

@@ -2,9 +2,12 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 WORK_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -72,3 +75,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+@contextmanager
+def meanwhile(spark: SparkSession, *actions: Callable[[], object]) -> Iterator[list[Future]]:
+    """Run independent actions beside the enclosed ones, so that a small job does not leave the cluster idle.
+
+    They belong to the caller's job group. All have ended when the block does, and the first that failed raises then.
+    """
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
+        yield futures
+    for future in futures:
+        future.result()

@@ -8,7 +8,7 @@ import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from posixpath import basename, dirname
 from urllib.parse import unquote
 
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from skerry.operators.manifest import pending
 from skerry.operators.reshape import conform, empty_table
-from skerry.session import cached
+from skerry.session import cached, meanwhile
 from skerry.sources.files import escape_glob, exists, glob, move, size_of, touch
 from skerry.sources.segments import COMPRESSION, LOAD, Segment, outermost, scan_loads, worth_merging, write_merged
 from skerry.sources.sinks import csv_writer
@@ -149,9 +149,13 @@ class AppendTables:
         with self._changing() as progress:
             progress.last_load += 1
             paths = {name: f"{self.folder}/{name}/load={progress.last_load}" for name in self.schemas}
-            for name, path in paths.items():
-                conform(tables[name], self.schemas[name]).write.parquet(path, compression=COMPRESSION)
-                progress.visible[name].append(Segment.at(path))
+
+            def write(name: str) -> None:
+                conform(tables[name], self.schemas[name]).write.parquet(paths[name], compression=COMPRESSION)
+                progress.visible[name].append(Segment.at(paths[name]))
+
+            with meanwhile(self.spark, *(partial(write, name) for name in paths if name != self.ledger)):
+                write(self.ledger)
             touch(self.spark, f"{paths[self.ledger]}/{MARKER}")
         if progress.last_load % LOADS_PER_COMPACTION == 0:
             self.compact()

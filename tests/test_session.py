@@ -3,7 +3,7 @@ from unittest.mock import Mock
 import pytest
 
 from skerry.plans.traffic import traffic_hourly_totals
-from skerry.session import output_folder, work_folder
+from skerry.session import meanwhile, output_folder, work_folder
 
 
 def cluster_session(setting):
@@ -32,3 +32,9 @@ def test_a_job_leaves_the_settings_of_its_session_alone(spark, landing):
     before = session.conf.getAll
     traffic_hourly_totals(session, landing.dir)
     assert session.conf.getAll == before
+
+
+def test_actions_run_beside_a_block_and_their_failures_are_raised_after_it(spark):
+    with pytest.raises(ZeroDivisionError), meanwhile(spark, spark.range(3).count, lambda: 1 / 0) as (counted, _):
+        pass
+    assert counted.result() == 3
