@@ -23,7 +23,7 @@ from skerry.sources.csv_files import Layout, scan_csv
 from skerry.sources.files import glob
 from skerry.sources.incremental import SERIES_BUCKETS, AppendTables, PartitionedTable
 from skerry.sources.inventory import Folder
-from skerry.sources.responses import counted_responses, settled_responses
+from skerry.sources.responses import counted_responses, merge_new_responses, settled_responses
 from skerry.sources.sinks import publish, report, save_csv, save_table
 from skerry.sources.tables import SCHEMAS, read_payloads, read_table
 
@@ -107,7 +107,7 @@ def air_year_refresh(
     """Replace whole station-years in the store by their newest response, and compare the store with the checkpoints.
 
     Each run first takes in the checkpoints that are new or have grown, unless a response has replaced them. Only the
-    years and station buckets with such a change are rewritten.
+    years and station buckets with such a change are rewritten, and no response is parsed twice.
     """
     out_dir = output_folder(spark, out_dir)
     earlier = read_table(spark, data_dir, "air_hours")
@@ -116,10 +116,11 @@ def air_year_refresh(
     held = materialize(store.read().groupBy(*REQUEST, "payload_id").agg(F.count("*").alias("held")))
     current = held.join(earlier.groupBy(*REQUEST).count(), REQUEST).where("payload_id IS NOT NULL OR held = count")
     store.merge(conform(pending(earlier, current, REQUEST), schema), replace_station_years)
-    parsed = parse_air(read_payloads(spark, data_dir, "air"))
-    with settled_responses(parsed, REQUEST, out_dir, "air_year_refresh") as responses:
-        store.merge(reading_rows(pending(responses.where("usable"), held, ["payload_id"])), replace_station_years)
 
+    def merge(responses: DataFrame) -> None:
+        store.merge(reading_rows(responses), replace_station_years)
+
+    merge_new_responses(read_payloads(spark, data_dir, "air"), parse_air, merge, REQUEST, out_dir, "air_year_refresh")
     after = store.read().groupBy(*REQUEST).agg(
         F.max("payload_id").alias("payload_id"),
         F.count("*").alias("rows_after"),

@@ -6,12 +6,11 @@ from pyspark.sql.types import StructType
 
 from skerry.functions.aggregates import disagrees
 from skerry.functions.instants import utc_month
-from skerry.operators.execution import shuffled
 from skerry.operators.reshape import stack
 from skerry.operators.versions import latest_per_instant, latest_rows, latest_values
 from skerry.session import output_folder
 from skerry.sources.incremental import SERIES_BUCKETS, PartitionedTable
-from skerry.sources.responses import settled_responses
+from skerry.sources.responses import merge_new_responses
 from skerry.sources.sinks import save_table
 from skerry.sources.tables import read_payloads, read_table
 from skerry.sources.traffic import REQUEST, TOTAL, TOTALS_SCHEMA, parse_traffic, total_rows
@@ -45,31 +44,37 @@ def full_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted_hours(spark, data_dir).where(is_full()).drop("coverage")
 
 
-def upsert_measures(path: str, schema: str, lines: DataFrame, incoming: DataFrame, buckets: int) -> DataFrame:
-    """Merge appended lines, and then incoming rows, into a table of one row per key, and return it with ``origin``.
+class MergedMeasures:
+    """A table of one row per key, which is all of its schema but the measures, fed by appended lines and by responses.
 
-    The key is all of the schema but the measures. A row keeps the highest ``line_no`` and ``payload_id`` that it has
-    seen, and a response beats any line, so the order of arrival does not matter. Only what is new gets merged, and
-    only the months and station buckets that it touches are rewritten.
+    A row keeps the highest ``line_no`` and ``payload_id`` that it has seen, and a response beats any line, so neither
+    order nor repetition matters. Only the months and station buckets that a merge touches are rewritten.
     """
-    versions = ["line_no", "payload_id"]
-    key = [name for name in StructType.fromDDL(schema).names if name not in MEASURES]
-    layout = f"{schema}, line_no BIGINT, payload_id BIGINT"
-    table = PartitionedTable(lines.sparkSession, path, layout, utc_month("time"), "id", buckets)
 
-    def newest(stored: DataFrame, added: DataFrame) -> DataFrame:
-        unanswered = F.max("payload_id").isNull()
+    def __init__(self, spark: SparkSession, path: str, schema: str, buckets: int):
+        self._key = [name for name in StructType.fromDDL(schema).names if name not in MEASURES]
+        layout = f"{schema}, line_no BIGINT, payload_id BIGINT"
+        self._table = PartitionedTable(spark, path, layout, utc_month("time"), "id", buckets)
+
+    def _newest(self, stored: DataFrame, added: DataFrame) -> DataFrame:
+        versions, unanswered = ["line_no", "payload_id"], F.max("payload_id").isNull()
         measures = [F.when(unanswered, F.max_by(m, "line_no")).otherwise(F.max_by(m, "payload_id")) for m in MEASURES]
-        merged = stack([stored, added]).groupBy(*key).agg(*measures, *map(F.max, versions))
-        return merged.toDF(*key, *MEASURES, *versions)
+        merged = stack([stored, added]).groupBy(*self._key).agg(*measures, *map(F.max, versions))
+        return merged.toDF(*self._key, *MEASURES, *versions)
+
+    def add_lines(self, lines: DataFrame) -> None:
+        """Merge the lines beyond the last one that the table has."""
+        last_line = self._table.read().agg(F.max("line_no")).first()[0]
+        self._table.merge(lines if last_line is None else lines.where(F.col("line_no") > last_line), self._newest)
+
+    def add_answers(self, rows: DataFrame, *place_in_body: str) -> None:
+        """Merge rows of responses. Of several for one key in one response the last counts."""
+        self._table.merge(latest_rows(rows, self._key, "payload_id", *place_in_body), self._newest)
 
-    last_line = table.read().agg(F.max("line_no")).first()[0]
-    table.merge(lines if last_line is None else lines.where(F.col("line_no") > last_line), newest)
-    answered = table.read().where("payload_id IS NOT NULL").select(*key, F.col("payload_id").alias("stored_id"))
-    compared = incoming.join(shuffled(answered), key, "left")
-    table.merge(compared.where("stored_id IS NULL OR stored_id < payload_id"), newest)
-    origin = F.when(F.isnull("payload_id"), "stored").when(F.isnull("line_no"), "inserted").otherwise("replaced")
-    return table.read().select(*key, *MEASURES, origin.alias("origin"))
+    def read(self) -> DataFrame:
+        """The rows with their ``origin``."""
+        origin = F.when(F.isnull("payload_id"), "stored").when(F.isnull("line_no"), "inserted").otherwise("replaced")
+        return self._table.read().select(*self._key, *MEASURES, origin.alias("origin"))
 
 
 def traffic_hours_dedup(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -85,15 +90,21 @@ def traffic_hours_dedup(spark: SparkSession, data_dir: str, out_dir: str | None
 def traffic_hours_upsert(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, buckets: int = SERIES_BUCKETS
 ) -> DataFrame:
-    """Merge the appended hours and the landed responses into one table; a rerun takes in what has come since.
+    """Merge the appended hours and the landed responses into one table; a rerun parses only what has come since.
 
     Incoming rows without a time are quarantined.
     """
     out_dir, timed = output_folder(spark, out_dir), F.col("time").isNotNull()
-    lines = read_table(spark, data_dir, "traffic_hours").where(timed)
-    parsed = parse_traffic(read_payloads(spark, data_dir, "traffic"), TOTAL)
-    with settled_responses(parsed, REQUEST, out_dir, "traffic_hours_upsert") as responses:
-        incoming = total_rows(responses.where("usable"))
-        save_table(incoming.where(~timed), out_dir, "quarantine/untimed_incoming_hours")
-        winners = latest_rows(incoming.where(timed), STATION_HOUR, "payload_id", "position")
-        return upsert_measures(f"{out_dir}/traffic_hours_merged", TOTALS_SCHEMA, lines, winners, buckets)
+    table = MergedMeasures(spark, f"{out_dir}/traffic_hours_merged", TOTALS_SCHEMA, buckets)
+    table.add_lines(read_table(spark, data_dir, "traffic_hours").where(timed))
+
+    def merge(responses: DataFrame) -> DataFrame:
+        table.add_answers(total_rows(responses).where(timed), "position")
+        return total_rows(responses).where(~timed)
+
+    payloads, schema = read_payloads(spark, data_dir, "traffic"), f"payload_id BIGINT, position INT, {TOTALS_SCHEMA}"
+    untimed = merge_new_responses(
+        payloads, lambda new: parse_traffic(new, TOTAL), merge, REQUEST, out_dir, "traffic_hours_upsert", schema
+    )
+    save_table(untimed, out_dir, "quarantine/untimed_incoming_hours")
+    return table.read()

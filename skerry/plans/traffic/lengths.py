@@ -11,12 +11,11 @@ from skerry.functions.instants import local_month, parse_instant
 from skerry.functions.text import non_empty
 from skerry.operators.execution import evaluate_once, shuffled
 from skerry.operators.reshape import pivot_columns, stack
-from skerry.operators.versions import latest_rows
-from skerry.plans.traffic.hours import STATION_HOUR, last_versions, upsert_measures
+from skerry.plans.traffic.hours import STATION_HOUR, MergedMeasures, last_versions
 from skerry.session import output_folder
 from skerry.sources import traffic
 from skerry.sources.incremental import SERIES_BUCKETS
-from skerry.sources.responses import settled_responses
+from skerry.sources.responses import merge_new_responses
 from skerry.sources.sinks import save_table
 from skerry.sources.tables import read_payloads, read_table
 from skerry.sources.traffic import FINE_BINS, LENGTH_BINS, LONG_BIN, SHORT_BIN
@@ -82,13 +81,21 @@ def traffic_length_upsert(
     """
     out_dir, keyed = output_folder(spark, out_dir), F.col("time").isNotNull() & F.col("length").isNotNull()
     lines = repaired_lines(read_table(spark, data_dir, "length_lines"), out_dir)
-    parsed = traffic.parse_traffic(read_payloads(spark, data_dir, "traffic"), traffic.BY_LENGTH)
-    with settled_responses(parsed, traffic.REQUEST, out_dir, "traffic_length_upsert") as responses:
-        incoming = traffic.length_rows(responses.where("usable"))
-        save_table(stack([lines, incoming]).where(~keyed), out_dir, "quarantine/unkeyed_length_rows")
-        winners = latest_rows(incoming.where(keyed), [*STATION_HOUR, "length"], "payload_id", "position", "at")
-        path = f"{out_dir}/traffic_lengths_merged"
-        return upsert_measures(path, traffic.BY_LENGTH_SCHEMA, lines.where(keyed), winners, buckets)
+    table = MergedMeasures(spark, f"{out_dir}/traffic_lengths_merged", traffic.BY_LENGTH_SCHEMA, buckets)
+    table.add_lines(lines.where(keyed))
+
+    def parse(payloads: DataFrame) -> DataFrame:
+        return traffic.parse_traffic(payloads, traffic.BY_LENGTH)
+
+    def merge(responses: DataFrame) -> DataFrame:
+        table.add_answers(traffic.length_rows(responses).where(keyed), "position", "at")
+        return traffic.length_rows(responses).where(~keyed)
+
+    payloads = read_payloads(spark, data_dir, "traffic")
+    schema = f"payload_id BIGINT, position INT, at INT, {traffic.BY_LENGTH_SCHEMA}"
+    unkeyed = merge_new_responses(payloads, parse, merge, traffic.REQUEST, out_dir, "traffic_length_upsert", schema)
+    save_table(stack([lines.where(~keyed), unkeyed]), out_dir, "quarantine/unkeyed_length_rows")
+    return table.read()
 
 
 def heavy_vehicle_share(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,15 +4,17 @@ A body is parsed once, in the task that reads it. Retries and repeated deliverie
 which are exploded into rows only after that.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skerry.operators.key_filters import may_have_key
+from skerry.operators.manifest import restrict
 from skerry.operators.versions import latest_rows
-from skerry.session import cached
+from skerry.session import cached, materialize, meanwhile
+from skerry.sources.incremental import AppendTables
 from skerry.sources.sinks import report
 
 
@@ -41,6 +43,19 @@ def distinct_responses(parsed: DataFrame) -> DataFrame:
     return latest_rows(parsed.withColumn("body", F.when(~F.col("usable"), F.col("body"))), ["payload_id"], "fetched_at")
 
 
+@contextmanager
+def _settled(parsed: DataFrame, request: Sequence[str]) -> Iterator[DataFrame]:
+    contest = [*request, F.when(~F.col("usable"), F.col("payload_id"))]
+    with cached(parsed.drop("body")) as responses:
+        contested = may_have_key(responses.groupBy(*contest).count().where(F.col("count") > 1).select(*request))
+        with cached(latest_rows(responses.where(contested), contest, "payload_id")) as winners:
+            yield responses.where(~contested).unionByName(winners)
+
+
+def _failures(responses: DataFrame, request: Sequence[str]) -> DataFrame:
+    return responses.where(~F.col("usable")).select("payload_id", *request, "http_status", failure().alias("status"))
+
+
 @contextmanager
 def settled_responses(parsed: DataFrame, request: Sequence[str], out_dir: str, name: str) -> Iterator[DataFrame]:
     """Report the failed responses as ``<name>_failed_responses``, from the same pass that parses the others.
@@ -48,11 +63,37 @@ def settled_responses(parsed: DataFrame, request: Sequence[str], out_dir: str, n
     Yields the response that counts for each request, for which ``usable`` is true, and one copy of each failed one.
     Most requests are answered once. A pass over the keys finds the others, and only their documents are shuffled.
     """
-    contest = [*request, F.when(~F.col("usable"), F.col("payload_id"))]
-    with cached(parsed.drop("body")) as responses:
-        contested = may_have_key(responses.groupBy(*contest).count().where(F.col("count") > 1).select(*request))
-        failed = responses.where(~F.col("usable")).withColumn("status", failure())
-        failed = failed.select("payload_id", *request, "http_status", "status").distinct()
-        report(failed, out_dir, f"{name}_failed_responses")
-        with cached(latest_rows(responses.where(contested), contest, "payload_id")) as winners:
-            yield responses.where(~contested).unionByName(winners)
+    with _settled(parsed, request) as responses:
+        failed = _failures(responses, request)
+        with meanwhile(parsed.sparkSession, lambda: report(failed, out_dir, f"{name}_failed_responses")):
+            yield responses
+
+
+def merge_new_responses(
+    payloads: DataFrame,
+    parse: Callable[[DataFrame], DataFrame],
+    merge: Callable[[DataFrame], DataFrame | None],
+    request: Sequence[str],
+    out_dir: str,
+    name: str,
+    leftover_schema: str = "payload_id BIGINT",
+) -> DataFrame:
+    """Parse the responses that no earlier run has seen, and pass those that now count for their request to ``merge``.
+
+    That may return rows which it could not use; those of all runs are returned, and all failed responses reported. A
+    response is noted as seen only after its merge, which must therefore be repeatable.
+    """
+    spark, keys = payloads.sparkSession, ["payload_id", *request, "http_status"]
+    schemas = {"seen": f"{payloads.select(*keys).schema.toDDL()}, status STRING", "leftovers": leftover_schema}
+    store = AppendTables(spark, f"{out_dir}/{name}_responses", "seen", schemas)
+    unseen = store.pending(payloads, ["payload_id"])
+    arrived, earlier = materialize(unseen.select(*keys).distinct()), store.read("seen").where("status IS NULL")
+    if not arrived.isEmpty():
+        superseded = [*(arrived[key] == earlier[key] for key in request), arrived.payload_id < earlier.payload_id]
+        current = arrived.join(earlier, superseded, "left_anti").select("payload_id")
+        with _settled(parse(unseen), request) as responses:
+            leftovers = merge(restrict(responses.where("usable"), current))
+            seen = arrived.join(_failures(responses, request).select("payload_id", "status"), "payload_id", "left")
+            store.append({"seen": seen, "leftovers": arrived.limit(0) if leftovers is None else leftovers})
+    report(store.read("seen").where("status IS NOT NULL"), out_dir, f"{name}_failed_responses")
+    return store.read("leftovers")

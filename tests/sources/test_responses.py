@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from skerry.operators import key_filters, manifest
 from skerry.operators.execution import MAX_BROADCAST_ROWS
 from skerry.operators.manifest import pending
+from skerry.sources import traffic
 from skerry.sources.market import GENERATION, REQUEST, parse_market
-from skerry.sources.responses import counted_responses, settled_responses
+from skerry.sources.responses import counted_responses, merge_new_responses, settled_responses
 from skerry.sources.tables import read_payloads
 from tests.builders import document, period, power_payload, series, traffic_payload
-from tests.support import reported, rows, shuffle_sizes
+from tests.support import reported, rows, shuffle_sizes, stopped_at_commit
 
 
 def test_all_deliveries_are_read_in_place_however_many_are_copies(spark, landing):
@@ -55,3 +56,28 @@ def test_only_contested_documents_are_exchanged(spark, landing, out, monkeypatch
         assert shuffle_sizes(responses, "shuffleRecordsWritten") == [4]
         assert rows(responses.where("usable")) == rows(counted_responses(parsed, REQUEST))
     assert reported(out, "power_failed_responses", "payload_id") == [("203",)]
+
+
+def test_a_rerun_parses_no_response_that_it_has_seen(spark, landing, out):
+    parsed, merged = [], []
+
+    def parse(payloads):
+        parsed.append(sorted(set(rows(payloads, "payload_id"))))
+        return traffic.parse_traffic(payloads)
+
+    def merge(responses):
+        merged.append(rows(responses, "payload_id"))
+        return responses
+
+    def run():
+        payloads = read_payloads(spark, landing.dir, "traffic")
+        return rows(merge_new_responses(payloads, parse, merge, traffic.REQUEST, out, "hours"))
+
+    landing.add("traffic_payloads", [traffic_payload(5, "{}"), traffic_payload(6, "{", window=1)] * 2)
+    with stopped_at_commit():
+        run()
+    assert run() == run() == [(5,)]
+    landing.add("traffic_payloads", [traffic_payload(n, "{}", window=window) for n, window in ((1, 0), (2, 1), (5, 0))])
+    assert run() == [(2,), (5,)]
+    assert parsed == [[(5,), (6,)]] * 2 + [[(1,), (2,)]] and merged == [[(5,)]] * 2 + [[(2,)]]
+    assert reported(out, "hours_failed_responses", "payload_id", "status") == [("6", "malformed")]
