@@ -66,9 +66,10 @@ class SinkTables:
             self._archive.append({name: rows.hint("rebalance", rows.columns[0]) for name, rows in tables.items()})
 
     def read(self, name: str) -> DataFrame:
-        """The committed rows of one table."""
-        committed, schema = self._committed(name), self.schemas[name]
-        if not self._archive.loads():
+        """The committed rows of one table. If a running stream archives files meanwhile, they are listed again."""
+        committed, schema, loads = self._committed(name), self.schemas[name], self._archive.loads()
+        if not loads:
             return conform(committed, schema)
         unarchived = committed.where(~F.col("small")).union(self._small_rows(name, self._recent_files()))
-        return self._archive.read(name).union(conform(unarchived, schema))
+        rows = self._archive.read(name).union(conform(unarchived, schema))
+        return rows if self._archive.loads() == loads else self.read(name)
