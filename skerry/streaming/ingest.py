@@ -16,6 +16,8 @@ from skerry.sources.traffic import parse_traffic
 from skerry.streaming.file_sink import SinkTables
 from skerry.streaming.runner import UNTIL_DRAINED, Pace, arrivals, follow
 
+DELIVERY_SALTS = 16
+
 Transform = Callable[[DataFrame], DataFrame]
 
 
@@ -77,7 +79,12 @@ def _readings_and_failures(responses: DataFrame) -> DataFrame:
 
 
 def stream_air_ingest(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, salts: int = 16, pace: Pace = UNTIL_DRAINED
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    salts: int = DELIVERY_SALTS,
+    pace: Pace = UNTIL_DRAINED,
 ) -> DataFrame:
     """Append the readings of arriving air-quality responses to one table, and quarantine the failed responses.
 

@@ -1,36 +1,54 @@
 """Streams that keep a summary of traffic data up to date.
 
-A count cannot be corrected without knowing what went into it. Each stream therefore merges its batch into a table of
-details, in which repeats collapse, and then summarises the partitions of that table that the batch touched.
+A count cannot be corrected without knowing what went into it. Spark's state store keeps that for every row of a
+summary, with no watermark, so a batch looks up and writes only the rows that it touches, however old they are.
 """
 
+from functools import reduce
+from operator import add
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skerry.functions.instants import utc_date, utc_month
-from skerry.operators.versions import latest_per_instant
+from skerry.functions.instants import hour_number, utc_date, utc_month
 from skerry.session import output_folder
 from skerry.sources.incremental import SERIES_BUCKETS, PartitionedTable
 from skerry.sources.traffic import REQUEST, parse_traffic
-from skerry.streaming.runner import UNTIL_DRAINED, Pace, follow
+from skerry.streaming.ingest import DELIVERY_SALTS, first_deliveries
+from skerry.streaming.runner import UNTIL_DRAINED, Pace, arrivals
+from skerry.streaming.updates import FOLD_PERCENT, UpdatedTable
 
-HOURS_SCHEMA = "id BIGINT, time TIMESTAMP, line_no BIGINT, volume BIGINT"
+HOURS_PER_DAY = 24
 DAYS_SCHEMA = "id BIGINT, day DATE, hours BIGINT, measured_hours BIGINT, volume BIGINT, peak_volume BIGINT"
-REQUEST_SCHEMA = "id BIGINT, window_start TIMESTAMP, window_end TIMESTAMP"
-ATTEMPTS_SCHEMA = f"{REQUEST_SCHEMA}, payload_id BIGINT, fetched_at TIMESTAMP, hours INT"
-LEDGER_SCHEMA = f"""
-    {REQUEST_SCHEMA}, attempts BIGINT, failures BIGINT, best_payload_id BIGINT, state STRING,
-    first_fetched TIMESTAMP, last_fetched TIMESTAMP
+LEDGER_SCHEMA = """
+    id BIGINT, window_start TIMESTAMP, window_end TIMESTAMP, attempts BIGINT, failures BIGINT, best_payload_id BIGINT,
+    state STRING, first_fetched TIMESTAMP, last_fetched TIMESTAMP
 """
 
 
-def daily_totals(hours: DataFrame) -> DataFrame:
-    """Hours, volume and peak per station and UTC day, from one version of each hour."""
-    return hours.groupBy("id", utc_date("time").alias("day")).agg(
-        F.count("*").alias("hours"),
-        F.count("volume").alias("measured_hours"),
-        F.sum("volume").alias("volume"),
-        F.max("volume").alias("peak_volume"),
+def daily_totals(appended: DataFrame) -> DataFrame:
+    """Hours, volume and peak per station and UTC day, from the last appended row of each hour.
+
+    It is a single aggregation, as a stream needs: a day has a slot for each hour, in which a revision replaces the
+    volume. A time stands for the hour that it lies in, and rows without one are left out.
+    """
+    slot = F.pmod(hour_number("time"), F.lit(HOURS_PER_DAY)).cast("int")
+    versions = {f"hour_{n}": F.when(F.col("slot") == n, F.col("line_no")) for n in range(HOURS_PER_DAY)}
+    volumes = (F.max_by("volume", version).alias(name) for name, version in versions.items())
+    days = (
+        appended.where(F.col("time").isNotNull())
+        .withColumn("slot", slot)
+        .groupBy("id", utc_date("time").alias("day"))
+        .agg(F.bit_or(F.expr("shiftleft(1, slot)")).alias("present"), *volumes)
+    )
+    measured, peak = F.array_compact(F.array(*versions)), F.greatest(*versions)
+    return days.select(
+        "id",
+        "day",
+        F.bit_count("present").cast("bigint").alias("hours"),
+        F.size(measured).cast("bigint").alias("measured_hours"),
+        F.when(peak.isNotNull(), reduce(add, map(F.zeroifnull, versions))).alias("volume"),
+        peak.alias("peak_volume"),
     )
 
 
@@ -54,21 +72,14 @@ def stream_traffic_daily(
     out_dir: str | None = None,
     *,
     buckets: int = SERIES_BUCKETS,
+    fold_percent: int = FOLD_PERCENT,
     pace: Pace = UNTIL_DRAINED,
 ) -> DataFrame:
     """Maintain daily totals per station from hourly rows that include repeats, revisions and old backfills."""
     folder = f"{output_folder(spark, out_dir)}/stream_traffic_daily"
-    hours = PartitionedTable(spark, f"{folder}/hours", HOURS_SCHEMA, utc_month("time"), "id", buckets)
-    days = PartitionedTable(spark, f"{folder}/days", DAYS_SCHEMA, F.trunc("day", "month"), "id", buckets)
-
-    def newest(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        return latest_per_instant(stored.unionByName(incoming), ["id"], "time", "line_no", ["line_no", "volume"])
-
-    def update(batch: DataFrame) -> None:
-        if touched := hours.merge(batch.drop("coverage"), newest):
-            days.replace(daily_totals(hours.read(touched)))
-
-    follow(spark, data_dir, "traffic_hours", folder, update, pace, F.col("time").isNotNull())
+    base = PartitionedTable(spark, f"{folder}/days", DAYS_SCHEMA, F.trunc("day", "month"), "id", buckets)
+    days = UpdatedTable(base, ["id", "day"], fold_percent)
+    days.fill(daily_totals(arrivals(spark, data_dir, "traffic_hours", pace)), f"{folder}/checkpoint", pace)
     return days.read()
 
 
@@ -78,18 +89,16 @@ def stream_request_ledger(
     out_dir: str | None = None,
     *,
     buckets: int = SERIES_BUCKETS,
+    fold_percent: int = FOLD_PERCENT,
     pace: Pace = UNTIL_DRAINED,
 ) -> DataFrame:
-    """Keep a ledger of traffic requests with their attempts and outcome, so that a download knows what to retry."""
-    folder = f"{output_folder(spark, out_dir)}/stream_request_ledger"
-    attempts = PartitionedTable(spark, f"{folder}/attempts", ATTEMPTS_SCHEMA, utc_month("window_start"), "id", buckets)
-    ledger = PartitionedTable(spark, f"{folder}/ledger", LEDGER_SCHEMA, utc_month("window_start"), "id", buckets)
+    """Keep a ledger of traffic requests with their attempts and outcome, so that a download knows what to retry.
 
-    def update(batch: DataFrame) -> None:
-        parsed = parse_traffic(batch)
-        tried = parsed.select(*REQUEST, "payload_id", "fetched_at", F.array_size("hours").alias("hours"))
-        if touched := attempts.merge(tried, lambda stored, incoming: stored.unionByName(incoming).distinct()):
-            ledger.replace(request_states(attempts.read(touched)))
-
-    follow(spark, data_dir, "traffic_payloads", folder, update, pace)
+    A response that is delivered again is not parsed again.
+    """
+    folder = f"{output_folder(spark, out_dir)}/stream_request_ledger"
+    base = PartitionedTable(spark, f"{folder}/ledger", LEDGER_SCHEMA, utc_month("window_start"), "id", buckets)
+    ledger = UpdatedTable(base, REQUEST, fold_percent)
+    attempts = parse_traffic(first_deliveries(arrivals(spark, data_dir, "traffic_payloads", pace), DELIVERY_SALTS))
+    ledger.fill(request_states(attempts.withColumn("hours", F.array_size("hours"))), f"{folder}/checkpoint", pace)
     return ledger.read()
