@@ -9,16 +9,32 @@ from skerry.session import materialize
 ROWS_PER_SALT = 250_000
 
 
+def _salted_portions(rows: DataFrame) -> DataFrame:
+    """Equal rows as portions of at most ``ROWS_PER_SALT`` ``repeats``, which take their key's ``salts`` in turn."""
+    portion, count = F.col("portion"), F.col("count")
+    portions = F.explode(F.sequence(F.lit(0), F.ceil(count / ROWS_PER_SALT) - 1))
+    placed = {
+        "salt": ((F.pmod(F.xxhash64(*rows.columns), "salts") + portion) % F.col("salts")).cast("int"),
+        "repeats": F.least(count - portion * ROWS_PER_SALT, F.lit(ROWS_PER_SALT)).cast("int"),
+    }
+    distinct = rows.groupBy(*rows.columns).count()
+    return distinct.withColumn("portion", portions).withColumns(placed).drop("salts", "count", "portion")
+
+
 def salted_join(rows: DataFrame, counted: DataFrame, key: str) -> DataFrame:
     """The inner join of rows with a table that has each key once, with the ``count`` of its rows, which is dropped.
 
     A crowded key gets one salt for every ``ROWS_PER_SALT`` rows. Its rows are dealt over those by their content, so a
-    retried task deals them alike, and its one row of the table is copied to each.
+    retried task deals them alike, and its one row of the table is copied to each. Content cannot part equal rows, so
+    those travel as counts and are repeated after the join.
     """
     counted = materialize(counted)
     salts = F.ceil(F.col("count") / ROWS_PER_SALT).cast("int")
     crowds = broadcast_if_small(counted.where(salts > 1).select(key, salts.alias("salts")))
-    salt = F.coalesce(F.pmod(F.xxhash64(*rows.columns), "salts").cast("int"), F.lit(0))
-    dealt = rows.join(crowds, key, "left").withColumn("salt", salt).drop("salts")
+    if crowds.isEmpty():
+        return rows.join(shuffled(counted.drop("count")), key)
+    uncrowded = rows.join(crowds, key, "left_anti").withColumns({"salt": F.lit(0), "repeats": F.lit(1)})
+    dealt = uncrowded.unionByName(_salted_portions(rows.join(crowds, key)))
     copies = counted.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("count")
-    return dealt.join(shuffled(copies), [key, "salt"]).drop("salt")
+    joined = dealt.join(shuffled(copies), [key, "salt"])
+    return joined.withColumn("repeats", F.explode(F.sequence(F.lit(1), "repeats"))).drop("salt", "repeats")

@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from skerry.llm import joins
@@ -5,12 +6,14 @@ from skerry.llm.joins import salted_join
 from tests.support import rows
 
 
-def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks_and_loses_none(spark, monkeypatch):
+@pytest.mark.parametrize("first_id", [0, 5950])
+def test_a_key_with_a_third_of_the_rows_is_spread_over_the_tasks_and_loses_none(spark, monkeypatch, first_id):
     monkeypatch.setattr(joins, "ROWS_PER_SALT", 20)
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")
     session.conf.set("spark.sql.shuffle.partitions", "8")
     keyed = session.range(6000).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id")).otherwise(0))
+    keyed = keyed.withColumn("id", F.when(F.col("id") >= first_id, F.col("id")))
     counted = keyed.groupBy("key").count().where("key != 1").withColumn("label", -F.col("key"))
     joined = salted_join(keyed, counted, "key")
     assert rows(joined) == rows(keyed.join(counted.drop("count"), "key"))
