@@ -6,6 +6,7 @@ positives and then for the window of scores below each, and only the best few of
 """
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 from itertools import pairwise
 
@@ -87,7 +88,8 @@ def build_angle_index(
 
 
 def _anchor_blocks(index: DataFrame, block_anchors: int) -> Iterator[Points]:
-    anchors = remaining = index.where("is_anchor")
+    """The anchors in the order of their ids. They are set apart once, so that a block costs no pass over all rows."""
+    anchors = remaining = materialize(index.where("is_anchor"))
     while len(block := remaining.orderBy("vec_id").limit(block_anchors).toArrow()):
         yield _points(block.combine_chunks().to_batches()[0])
         if len(block) < block_anchors:
@@ -105,15 +107,22 @@ def _search_partition(batches: Batches, request: Broadcast) -> Batches:
     yield pa.record_batch(search.found())
 
 
+@contextmanager
 def _best_rows(
     index: DataFrame, anchors: Points, low: np.ndarray, high: np.ndarray, count: int, same_label: bool
-) -> DataFrame:
-    """What a ``WindowSearch`` finds among all rows, each with its ``rank`` in its window."""
+) -> Iterator[DataFrame]:
+    """Yield what a ``WindowSearch`` finds among all rows, each with its ``rank`` in its window, to be stored.
+
+    The broadcast ends with the search, so no machine ever holds more than one block of anchors.
+    """
     request = index.sparkSession.sparkContext.broadcast((anchors, low, high, count, same_label))
     schema = "anchor_id BIGINT, window BIGINT, vec_id BIGINT, score BIGINT"
     found = map_batches(index, partial(_search_partition, request=request), schema)
     rank = F.row_number().over(Window.partitionBy("anchor_id", "window").orderBy(F.desc("score"), "vec_id"))
-    return found.withColumn("rank", rank).where(F.col("rank") <= count)
+    try:
+        yield found.withColumn("rank", rank).where(F.col("rank") <= count)
+    finally:
+        request.destroy()
 
 
 def _windows_below(anchors: Points, positives: pa.Table, count: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -154,11 +163,11 @@ def mine_hard_negatives(
     path, blocks = f"{output_folder(spark, None)}/triplets.parquet", 0
     for blocks, anchors in enumerate(_anchor_blocks(index, block_anchors), start=1):
         unbounded = (np.full((len(anchors.ids), 1), end) for end in (LOWEST, HIGHEST))
-        best = _best_rows(index, anchors, *unbounded, positives, same_label=True)
-        best = best.select("anchor_id", "rank", "vec_id", "score")
-        best = materialize(best.toDF("anchor_id", "window", "positive_id", "positive_score"))
+        with _best_rows(index, anchors, *unbounded, positives, same_label=True) as found:
+            best = found.select("anchor_id", "rank", "vec_id", "score")
+            best = materialize(best.toDF("anchor_id", "window", "positive_id", "positive_score"))
         windows = _windows_below(anchors, best.toArrow(), positives, min_percent)
-        hard = _best_rows(index, anchors, *windows, negatives, same_label=False)
-        hard = hard.withColumnsRenamed({"vec_id": "negative_id", "score": "negative_score"})
-        hard.join(F.broadcast(best), ["anchor_id", "window"]).drop("window").write.parquet(path, mode="append")
+        with _best_rows(index, anchors, *windows, negatives, same_label=False) as found:
+            hard = found.withColumnsRenamed({"vec_id": "negative_id", "score": "negative_score"})
+            hard.join(F.broadcast(best), ["anchor_id", "window"]).drop("window").write.parquet(path, mode="append")
     return spark.read.schema(TRIPLETS_SCHEMA).parquet(path) if blocks else empty_table(spark, TRIPLETS_SCHEMA)

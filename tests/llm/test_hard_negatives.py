@@ -1,11 +1,13 @@
 """Hard-negative mining against a comparison of all pairs."""
 
 import math
+from unittest.mock import Mock, patch
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark import Broadcast, SparkContext
 from pyspark.sql import functions as F
 
 from skerry.llm import angles
@@ -91,6 +93,18 @@ def test_clusters_copies_and_blocks_of_anchors(spark, options):
     assert mined(spark, records, 10, **options) == sorted(triplets_by_hand(records, 10))
 
 
+def test_each_block_of_anchors_is_released_before_the_next_is_sent(spark):
+    records, events = [(n, [1.0, n / 8], n // 2 % 2) for n in range(6)], Mock()
+    with (
+        patch.object(SparkContext, "broadcast", autospec=True, side_effect=SparkContext.broadcast) as sent,
+        patch.object(Broadcast, "destroy", autospec=True, side_effect=Broadcast.destroy) as released,
+    ):
+        events.attach_mock(sent, "sent")
+        events.attach_mock(released, "released")
+        assert mined(spark, records, 2, block_anchors=2) == sorted(triplets_by_hand(records, 2))
+    assert [name for name, _, _ in events.mock_calls] == ["sent", "released"] * 4
+
+
 def test_odd_rows_and_the_ends_of_the_window(spark):
     scaled = {
         0: [1], 1: [100], 2: [100], 3: [101], 4: [80], 5: [79], 6: [], 7: [0, 9], 8: [-5], 9: [-5], 10: [2**30, 1]
