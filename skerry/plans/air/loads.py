@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from skerry.functions.numbers import is_finite
 from skerry.operators.execution import broadcast_if_small
 from skerry.operators.manifest import pending
-from skerry.operators.reshape import conform, empty_table
-from skerry.session import materialize, output_folder
+from skerry.operators.reshape import conform, empty_table, stack
+from skerry.session import materialize, meanwhile, output_folder
 from skerry.sources.air import (
     OPEN_READING,
     READING_FIELDS,
@@ -23,7 +23,7 @@ from skerry.sources.csv_files import Layout, scan_csv
 from skerry.sources.files import glob
 from skerry.sources.incremental import SERIES_BUCKETS, AppendTables, PartitionedTable
 from skerry.sources.inventory import Folder
-from skerry.sources.responses import counted_responses, merge_new_responses, settled_responses
+from skerry.sources.responses import counted_responses, merge_new_responses, open_responses, settled_responses
 from skerry.sources.sinks import publish, report, save_csv, save_table
 from skerry.sources.tables import SCHEMAS, read_payloads, read_table
 
@@ -63,20 +63,25 @@ def air_failures(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def air_measurements(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Checkpoint the new station-years, and rebuild the table of measurements from all checkpoints, old and new.
 
-    Responses for finished station-years are not parsed. A station-year is finished only once the ledger that commits
-    its readings lists it, so one that a stop left half-written is loaded again.
+    Responses for finished station-years are not parsed, and a rerun parses none again. A station-year is finished only
+    once the ledger that commits its readings lists it with rows, so one that a stop left half-written is loaded again.
     """
     out_dir, name = output_folder(spark, out_dir), "air_measurements"
     earlier = read_table(spark, data_dir, "air_hours")
     checkpoints = AppendTables(spark, f"{out_dir}/air_checkpoints", "station_years", CHECKPOINT_SCHEMAS)
-    finished = earlier.select(*REQUEST).union(checkpoints.read("station_years").select(*REQUEST))
-    parsed = parse_air(pending(read_payloads(spark, data_dir, "air"), finished, REQUEST))
-    with settled_responses(parsed.withColumn("rows", reading_count()), REQUEST, out_dir, name) as responses:
-        filled = responses.where(F.col("rows") > 0)
-        checkpoints.append({"station_years": filled, "readings": reading_rows(filled)})
-        report(filled.select(*REQUEST, "rows"), out_dir, "air_checkpoints_written")
-        _save_empty_years(responses, out_dir)
-    return publish(conform(earlier.unionByName(checkpoints.read("readings")), MEASUREMENTS_SCHEMA), out_dir, name)
+    finished = materialize(earlier.select(*REQUEST).distinct())
+    up_to = F.when(F.col("rows") == 0, F.col("payload_id")).alias("up_to")
+    answered = stack([finished, checkpoints.read("station_years").select(*REQUEST, up_to)])
+
+    def parse(unseen: DataFrame) -> DataFrame:
+        return parse_air(unseen).withColumn("rows", reading_count())
+
+    with open_responses(read_payloads(spark, data_dir, "air"), answered, parse, REQUEST, out_dir, name) as responses:
+        checkpoints.append({"station_years": responses, "readings": reading_rows(responses)})
+        report(responses.where(F.col("rows") > 0).select(*REQUEST, "rows"), out_dir, "air_checkpoints_written")
+    loaded = checkpoints.read("station_years").groupBy(*REQUEST).agg(F.max("rows").alias("rows"))
+    with meanwhile(spark, lambda: _save_empty_years(loaded.join(finished, REQUEST, "left_anti"), out_dir)):
+        return publish(conform(earlier.unionByName(checkpoints.read("readings")), MEASUREMENTS_SCHEMA), out_dir, name)
 
 
 def compact_checkpoints(spark: SparkSession, checkpoint_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -1,6 +1,6 @@
 """Resumable loads of landed responses into the hourly traffic tables.
 
-A ledger lists the requests that are in the tables, and commits together with their rows. A run parses only the
+A ledger lists the requests that are in the tables, and commits together with their rows. A run parses only new
 responses to other requests, so it can be repeated, or stopped at any point, without losing or doubling a row. A
 request whose answer held no hours, such as a list of errors, stays open to later responses.
 """
@@ -12,12 +12,12 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skerry.operators.manifest import restrict, window_count
+from skerry.operators.manifest import window_count
 from skerry.plans.traffic.requests import AS_OF, WINDOW_HOURS, from_index, planned_responses, station_spans
 from skerry.session import output_folder
 from skerry.sources import traffic
 from skerry.sources.incremental import AppendTables
-from skerry.sources.responses import settled_responses
+from skerry.sources.responses import open_responses
 from skerry.sources.tables import read_payloads, read_table
 from skerry.sources.traffic import REQUEST
 
@@ -46,15 +46,11 @@ BY_LENGTH = HourlyTable(
 )
 
 
-def unloaded(payloads: DataFrame, store: AppendTables) -> DataFrame:
-    """The responses that may still add rows: all but those to a request with rows, or with a later empty answer."""
+def _answered(store: AppendTables, payloads: DataFrame) -> DataFrame | None:
+    """The loaded requests that the payloads may belong to. One without hours is settled only ``up_to`` its answer."""
     if not store.loads():
-        return payloads
-    loaded = store.ledger_for(payloads).select(*REQUEST, "hours", F.col("payload_id").alias("loaded_id"))
-    asked = payloads.select("payload_id", *REQUEST).distinct()
-    settles = ~F.col("hours").eqNullSafe(0) | (F.col("loaded_id") >= F.col("payload_id"))
-    still_open = asked.join(loaded, [*(asked[key] == loaded[key] for key in REQUEST), settles], "left_anti")
-    return restrict(payloads, still_open.select("payload_id"))
+        return None
+    return store.ledger_for(payloads).select(*REQUEST, F.when(F.col("hours") == 0, F.col("payload_id")).alias("up_to"))
 
 
 def open_store(spark: SparkSession, tables: Sequence[HourlyTable], out_dir: str, name: str) -> AppendTables:
@@ -66,9 +62,11 @@ def open_store(spark: SparkSession, tables: Sequence[HourlyTable], out_dir: str,
 def load_responses(payloads: DataFrame, tables: Sequence[HourlyTable], out_dir: str, name: str) -> AppendTables:
     """Append the requests that are not loaded yet to the tables in the folder ``name``, and report failed responses."""
     store = open_store(payloads.sparkSession, tables, out_dir, name)
-    parsed = traffic.parse_traffic(unloaded(payloads, store), *[table.part for table in tables])
-    with settled_responses(parsed, REQUEST, out_dir, name) as responses:
-        counted = responses.where("usable")
+
+    def parse(unseen: DataFrame) -> DataFrame:
+        return traffic.parse_traffic(unseen, *[table.part for table in tables])
+
+    with open_responses(payloads, _answered(store, payloads), parse, REQUEST, out_dir, name) as counted:
         summaries = {column: value for table in tables for column, value in table.summary().items()}
         listed = counted.withColumns(summaries).withColumn("hours", F.coalesce(F.array_size("hours"), F.lit(0)))
         store.append({LEDGER: listed, **{table.name: table.rows(counted) for table in tables}})

@@ -6,6 +6,7 @@ which are exploded into rows only after that.
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -69,6 +70,40 @@ def settled_responses(parsed: DataFrame, request: Sequence[str], out_dir: str, n
             yield responses
 
 
+def _unanswered(asked: DataFrame, answered: DataFrame, request: Sequence[str]) -> DataFrame:
+    settles = F.col("up_to").isNull() | (F.col("up_to") >= F.col("payload_id"))
+    return asked.join(answered, [*(asked[key] == answered[key] for key in request), settles], "left_anti")
+
+
+@contextmanager
+def open_responses(
+    payloads: DataFrame,
+    answered: DataFrame | None,
+    parse: Callable[[DataFrame], DataFrame],
+    request: Sequence[str],
+    out_dir: str,
+    name: str,
+) -> Iterator[DataFrame]:
+    """Yield the response that counts for each request that is still open, parsing none that an earlier run has seen.
+
+    ``answered`` lists the requests loaded so far. Each is closed for good, or only ``up_to`` the id of an empty answer.
+    A failed response is noted, and reported from that note for as long as its request stays open.
+    """
+    spark, asked = payloads.sparkSession, payloads.select("payload_id", *request, "http_status").distinct()
+    notes = {"failed": f"{asked.schema.toDDL()}, status STRING"}
+    store = AppendTables(spark, f"{out_dir}/{name}_responses", "failed", notes)
+    untried, noted = asked if answered is None else _unanswered(asked, answered, request), store.read("failed")
+    if store.loads():
+        still_open = materialize(untried.join(noted.select("payload_id", "status"), "payload_id", "left"))
+        untried, noted = still_open.where("status IS NULL"), still_open.where("status IS NOT NULL")
+    unseen = payloads if untried is asked else restrict(payloads, untried.select("payload_id"))
+    with _settled(parse(unseen), request) as responses:
+        failed = _failures(responses, request)
+        tell = partial(report, noted.unionByName(failed), out_dir, f"{name}_failed_responses")
+        with meanwhile(spark, tell, partial(store.append, {"failed": failed.hint("rebalance")})):
+            yield responses.where("usable")
+
+
 def merge_new_responses(
     payloads: DataFrame,
     parse: Callable[[DataFrame], DataFrame],

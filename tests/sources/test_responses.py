@@ -8,12 +8,25 @@ from pyspark.sql import functions as F
 from skerry.operators import key_filters, manifest
 from skerry.operators.execution import MAX_BROADCAST_ROWS
 from skerry.operators.manifest import pending
+from skerry.plans.air import loads as air_loads
+from skerry.plans.traffic import traffic_hourly_totals
 from skerry.sources import traffic
 from skerry.sources.market import GENERATION, REQUEST, parse_market
 from skerry.sources.responses import counted_responses, merge_new_responses, settled_responses
 from skerry.sources.tables import read_payloads
-from tests.builders import document, period, power_payload, series, traffic_payload
-from tests.support import reported, rows, shuffle_sizes, stopped_at_commit
+from tests.builders import (
+    air_body,
+    air_payload,
+    document,
+    node,
+    period,
+    power_payload,
+    reading,
+    series,
+    traffic_body,
+    traffic_payload,
+)
+from tests.support import csv_rows, reported, rows, shuffle_sizes, stopped_at_commit
 
 
 def test_all_deliveries_are_read_in_place_however_many_are_copies(spark, landing):
@@ -81,3 +94,44 @@ def test_a_rerun_parses_no_response_that_it_has_seen(spark, landing, out):
     assert run() == [(2,), (5,)]
     assert parsed == [[(5,), (6,)]] * 2 + [[(1,), (2,)]] and merged == [[(5,)]] * 2 + [[(2,)]]
     assert reported(out, "hours_failed_responses", "payload_id", "status") == [("6", "malformed")]
+
+
+def watch_parser(monkeypatch, module, name):
+    """A list that gains the ids of the responses in each call of a parser."""
+    calls, parse = [], getattr(module, name)
+
+    def watched(payloads, *parts):
+        calls.append(sorted({payload_id for (payload_id,) in rows(payloads, "payload_id")}))
+        return parse(payloads, *parts)
+
+    monkeypatch.setattr(module, name, watched)
+    return calls
+
+
+def test_a_traffic_load_reports_the_failures_of_open_requests_without_parsing_again(spark, landing, out, monkeypatch):
+    parsed, body = watch_parser(monkeypatch, traffic, "parse_traffic"), traffic_body(node("2024-01-01T00:00Z", 4))
+
+    def run(*arrived):
+        landing.add("traffic_payloads", arrived)
+        volumes = rows(traffic_hourly_totals(spark, landing.dir, out, export_csv=False), "volume")
+        return volumes, reported(out, "traffic_hourly_totals_failed_responses", "payload_id", "status")
+
+    failed = [traffic_payload(1, body[:-1]), traffic_payload(2, "Busy", 503, window=1)]
+    assert run(*failed) == run(*failed) == ([], [("1", "malformed"), ("2", "http_error")])
+    run(traffic_payload(3, body))
+    assert run() == ([(4,)], [("2", "http_error")]) and parsed == [[1, 2], [], [3], []]
+
+
+def test_the_air_load_lists_empty_years_without_parsing_again(spark, landing, out, monkeypatch):
+    parsed, body = watch_parser(monkeypatch, air_loads, "parse_air"), air_body(reading("2024-01-01T00:00Z", 4))
+
+    def run(*arrived):
+        landing.add("air_payloads", arrived)
+        values = rows(air_loads.air_measurements(spark, landing.dir, out), "value")
+        return values, sorted(record["station_id"] for record in csv_rows(f"{out}/air_failures.csv"))
+
+    withdrawn = [air_payload(2, body), air_payload(3, "[]"), air_payload(4, body[:-1])]
+    assert run(*withdrawn, air_payload(5, "[]", station=2)) == ([], ["1", "2"])
+    landing.add("air_hours", [(2, 2024, "NO2", None, 9.0, True)])
+    assert run(air_payload(1, body)) == ([(9,)], ["1"]) and parsed == [[2, 3, 4, 5], []]
+    assert reported(out, "air_measurements_failed_responses", "payload_id") == [("4",)]
