@@ -4,7 +4,7 @@ The data is read once. Every record ends up as a row or as a misfit, and every f
 """
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +18,11 @@ from skerry.operators.numbering import number_placed_lines
 from skerry.operators.reshape import stack
 from skerry.session import cached, materialize
 from skerry.sources.csv_records import (
+    JOB_FAILURES,
+    PACKED,
+    damaged_files,
     ends_with_line,
+    failed_to_unpack,
     is_large,
     large_files,
     small_files,
@@ -215,18 +219,13 @@ def _file_summary(listed: DataFrame, lines: DataFrame, layout: Layout) -> DataFr
 
 
 @contextmanager
-def scan_csv(folder: Folder, layout: Layout, only: DataFrame | None = None) -> Iterator[CsvScan]:
-    """Read the files of a folder, or ``only`` some of its ``files``, and hold the result while it is written out.
-
-    Files may be compressed, start with a byte-order mark, and repeat their header. A time needs an offset. A compressed
-    file that is cut off is unreadable if it is small; if it is large, the job fails. A quoted field may hold line
-    breaks, but in a large file a line that is a whole record by itself is taken as one even there, and the lines around
-    it become misfits.
-    """
-    listed, headers, parts = folder.files() if only is None else only, None, []
-    if not listed.where(is_large()).isEmpty():
+def _scanned(
+    folder: Folder, layout: Layout, listed: DataFrame, only: DataFrame | None, damaged: Sequence[str] = ()
+) -> Iterator[CsvScan]:
+    by_lines, headers, parts = is_large() & ~F.col("uri").isin(*damaged) if damaged else is_large(), None, []
+    if not listed.where(by_lines).isEmpty():
         headers = broadcast_if_small(_with_places(large_files(folder), layout))
-        split = folder.lines(only, is_large()).drop("file").join(headers, "uri")
+        split = folder.lines(only, by_lines).drop("file").join(headers, "uri")
         parts.append(_judged(split, layout, "uri", "split", "place"))
     whole = _with_places(small_files(folder, only), layout).withColumn("text", F.explode("records"))
     with cached(stack([*parts, _judged(whole, layout)])) as lines:
@@ -238,3 +237,25 @@ def scan_csv(folder: Folder, layout: Layout, only: DataFrame | None = None) -> I
             lines.where(F.col("kind") == RECORD).select("file", "row.*"),
             misfits.select("file", without_return(F.col("text")).alias("line"), F.col("kind").alias("fault")),
         )
+
+
+@contextmanager
+def scan_csv(folder: Folder, layout: Layout, only: DataFrame | None = None) -> Iterator[CsvScan]:
+    """Read the files of a folder, or ``only`` some of its ``files``, and hold the result while it is written out.
+
+    Files may be compressed, start with a byte-order mark, and repeat their header. A time needs an offset. A compressed
+    file that is cut off is unreadable; if it is large, it has to be searched for, and the others are read again. A
+    quoted field may hold line breaks, but in a large file a line that is a whole record by itself is taken as one even
+    there, and the lines around it become misfits.
+    """
+    listed = folder.files() if only is None else only
+    with ExitStack() as held:
+        try:
+            scan = held.enter_context(_scanned(folder, layout, listed, only))
+        except JOB_FAILURES as error:
+            if not failed_to_unpack(error):
+                raise
+            suspects = listed.where(is_large() & F.col("file").rlike(PACKED)).select("uri")
+            damaged = damaged_files(folder, [uri for (uri,) in suspects.collect()])
+            scan = held.enter_context(_scanned(folder, layout, listed, only, damaged))
+        yield scan

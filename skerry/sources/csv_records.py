@@ -4,12 +4,19 @@ A small file is read whole, so its header and its records come from the same rea
 the first record, and then as many tasks as it has splits read its lines.
 """
 
+import re
+from collections.abc import Sequence
+from functools import partial
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from skerry.functions.aggregates import in_order_of
 from skerry.operators.execution import evaluate_once
 from skerry.operators.reshape import literal_table
+from skerry.session import meanwhile
 from skerry.sources.inventory import Folder
 
 WHOLE_FILE_BYTES = 4 * 2**20
@@ -20,6 +27,9 @@ UNSPLIT_BYTES = 2**40
 BYTE_ORDER_MARK = "\ufeff"
 # The endings by which Spark knows a compressed file.
 PACKED = r"\.(?:bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
+JOB_FAILURES = (Py4JJavaError, PySparkException)
+# Damaged files are looked for in so many groups at a time.
+SEARCHED_GROUPS = 16
 
 # Fields that are quoted whole or not at all. Only such a record may span lines, so a torn one costs no other.
 _FIELD = r'(?:(?:"[^"]*+")++|[^,"\n]*+)'
@@ -86,6 +96,33 @@ def _first_records(lines: DataFrame, most_lines: int) -> dict[str, str]:
     return records
 
 
+def failed_to_unpack(error: Exception) -> bool:
+    """Whether a job failed inside a decompressor, rather than in the file system beneath it or anywhere else."""
+    thrown_by_codec = r"Caused by: java\.io\.(?:EOF|IO)Exception.*\n\s*at org\.apache\.hadoop\.io\.compress\."
+    return re.search(thrown_by_codec, str(error)) is not None
+
+
+def damaged_files(folder: Folder, uris: Sequence[str]) -> list[str]:
+    """Those of some compressed files that cannot be unpacked to their end.
+
+    Spark can skip the rest of such a file, but then keeps the lines before the damage and does not say so. Groups of
+    files are therefore read strictly, side by side, and only a group that fails is divided further.
+    """
+
+    def search(group: Sequence[str]) -> Sequence[str]:
+        try:
+            folder.lines(where=F.col("uri").isin(*group)).count()
+        except JOB_FAILURES as error:
+            if not failed_to_unpack(error):
+                raise
+            return group if len(group) == 1 else damaged_files(folder, group)
+        return []
+
+    groups = (uris[n::SEARCHED_GROUPS] for n in range(min(SEARCHED_GROUPS, len(uris))))
+    with meanwhile(folder.spark, *(partial(search, group) for group in groups)) as searches:
+        return [uri for found in searches for uri in found.result()]
+
+
 def large_files(folder: Folder) -> DataFrame:
     """Each large file with its first record as its ``heading``. Nothing else of it is read."""
     unsplit = _unsplit(folder)

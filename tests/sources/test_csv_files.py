@@ -79,6 +79,22 @@ def test_every_line_is_a_record_or_a_misfit_and_every_file_is_read_or_has_a_faul
             scan.require_headers()
 
 
+def test_large_compressed_files_with_damage_are_reported_and_give_no_rows(spark, download, monkeypatch):
+    monkeypatch.setattr(csv_records, "WHOLE_FILE_BYTES", 60)
+    monkeypatch.setattr(csv_records, "SEARCHED_GROUPS", 2)
+    draw = random.Random(3)
+    packed = gzip.compress(("id,name\n" + "".join(f"{n},{draw.randbytes(50).hex()}\n" for n in range(5000))).encode())
+    download("cut.csv.gz", packed[: len(packed) // 2])
+    download("wrong checksum.csv.gz", packed[:-8] + bytes(4) + packed[-4:])
+    download("sound.csv.gz", packed)
+    with scan_csv(Folder(spark, download("appended.csv.gz", packed * 2)), READINGS) as scan:
+        assert rows(scan.records.groupBy("file").count()) == [("appended.csv.gz", 10_000), ("sound.csv.gz", 5000)]
+        assert rows(scan.faulty_files(), "file", "fault") == [
+            ("cut.csv.gz", "unreadable"),
+            ("wrong checksum.csv.gz", "unreadable"),
+        ]
+
+
 def test_whatever_a_csv_writer_writes_comes_back(session, download):
     draw, expected, names = random.Random(1), [], ["id", "a", "b", "c"]
     for number in range(3):
