@@ -1,6 +1,7 @@
 """The whole municipal build from one entry point."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from skerry.operators.reshape import literal_table
 from skerry.plans.statistics.codes import ANCHOR, CONTINUITY_EDITS, LogEdits, centrality_2020, code_snapshots
 from skerry.plans.statistics.income import household_income
 from skerry.plans.statistics.population import FIRST_YEAR, LAST_YEAR, population_by_age
-from skerry.session import output_folder
+from skerry.session import meanwhile, output_folder
 from skerry.sources.sinks import report, row_counts
 
 
@@ -25,18 +26,20 @@ def municipal_panel(
 ) -> DataFrame:
     """Write centrality, population, income and the audit tables, and link them by year and municipality.
 
-    Population and income are recoded through the same edited log. A restart reuses finished population years.
+    The four builds run side by side. Population and income are recoded through the same edited log. A restart reuses
+    finished population years.
     """
     out_dir = output_folder(spark, out_dir)
-    with row_counts() as written:
-        outputs = {
-            "centrality_2020": centrality_2020(spark, data_dir, out_dir),
-            "population_by_age": population_by_age(
-                spark, data_dir, out_dir, first_year=first_year, last_year=last_year, anchor=anchor, edits=edits
-            ),
-            "household_income": household_income(spark, data_dir, out_dir, anchor=anchor, edits=edits),
-            "code_snapshots": code_snapshots(spark, data_dir, out_dir, edits=edits),
-        }
+    folders, recoding = (spark, data_dir, out_dir), {"anchor": anchor, "edits": edits}
+    years = {"first_year": first_year, "last_year": last_year}
+    builds = {
+        "centrality_2020": partial(centrality_2020, *folders),
+        "population_by_age": partial(population_by_age, *folders, **years, **recoding),
+        "household_income": partial(household_income, *folders, **recoding),
+        "code_snapshots": partial(code_snapshots, *folders, edits=edits),
+    }
+    with row_counts() as written, meanwhile(spark, *builds.values()) as running:
+        outputs = {name: build.result() for name, build in zip(builds, running, strict=True)}
     sizes = {output: sum(rows for name, rows in written.items() if name.startswith(output)) for output in outputs}
     report(literal_table(spark, "output STRING, rows BIGINT", sizes.items()), out_dir, "municipal_outputs")
     return (
