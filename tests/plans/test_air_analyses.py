@@ -93,3 +93,16 @@ def test_thousands_of_fields_are_all_returned_and_spread_over_wide_tables(spark,
     wide = {name: pq.read_table(f"{out}/{name}.parquet").sort_by("reading_no") for name in set(places.values())}
     assert sorted(map(len, wide.values())) == [1, 1, 2] and wide["air_readings_wide"]["value"].to_pylist() == [1, 2]
     assert {field: wide[places[field]][field][-1].as_py() for field in odd} == odd
+
+
+def test_the_nearest_counter_counts_vehicles_and_ties_go_to_the_smallest_id(spark, landing):
+    # A hundredth of a degree of latitude is 1.112 km.
+    counters = [station(1, kind="BICYCLE"), station(3, lat=60.01), station(2, lat=60.01), station(4, lat=60.044)]
+    counters += [station(5, lat=60.046), station(6, lat=None)]
+    monitors = [station(10, "air"), station(11, "air", lat=61.0), station(12, "air", lon=370.0)]
+    landing.add("stations", counters + monitors)
+    assert rows(linked.air_nearest_counter(spark, landing.dir)) == [
+        (10, 2, pytest.approx(1.112, abs=1e-3), 3),
+        (11, None, None, 0),
+        (12, None, None, 0),
+    ]
