@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from itertools import groupby
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skerry.functions.instants import utc_date
@@ -105,6 +105,10 @@ def _changes(outdated: DataFrame, new: DataFrame) -> DataFrame:
     return materialize(days.where(F.col("difference") != 0).drop("difference"))
 
 
+def _labels(rows: DataFrame) -> list[str]:
+    return [label for (label,) in rows.select("month").distinct().collect()]
+
+
 def _rewritable(scan: CsvScan, labels: Sequence[str], model: _Month) -> list[_Month]:
     """How to save those of the months that have no flaw. One that is not there yet follows the model."""
     names, flawed = F.collect_set(_entry()), F.bool_or(F.col("fault").isNotNull())
@@ -139,25 +143,31 @@ def _write_months(rows: DataFrame, months: Sequence[_Month], path: str) -> None:
 def _update(folder: Folder, staging: Staging, new: DataFrame, out_dir: str) -> DataFrame:
     """Rewrite the months that the new rows change, and return the country-days that now have their new rows.
 
-    The months beside a refetched day are read too, since files cut by a local clock hold some of its hours.
+    The months beside a refetched day are read too, since files cut by a local clock hold some of its hours. Such a day
+    is replaced only if both months can be rewritten; otherwise it would lose those hours or have them twice.
     """
-    days = broadcast_if_small(new.select(*COUNTRY_DAY).distinct())
-    around = days.select(F.explode(F.array(*(month_label(F.date_add("day", n)) for n in (-1, 0, 1))))).distinct()
+    refetched = materialize(new.select(*COUNTRY_DAY).distinct())
+    around = refetched.withColumn("month", F.explode(F.array(*(month_label(F.date_add("day", n)) for n in (-1, 0, 1)))))
     listed, model = folder.files().where(_month() != ""), _FIRST_MONTH
     if example := listed.select(_entry().alias("name"), "file").orderBy("file").first():
         model = model._replace(name=example.name, is_file=example.name == example.file)
-    with scan_csv(folder, SAVED_MONTHS, listed.where(_month().isin([label for (label,) in around.collect()]))) as scan:
+    with scan_csv(folder, SAVED_MONTHS, listed.where(_month().isin(_labels(around)))) as scan:
         saved = _with_day(scan.records).withColumn("month", _month()).drop("file")
+        days = broadcast_if_small(refetched)
         changes = _changes(saved.join(days, COUNTRY_DAY, "left_semi"), new)
-        changed = [label for (label,) in changes.select("month").distinct().collect()]
-        months = sorted(_rewritable(scan, changed, model), key=lambda month: month.header)
-        if months:
+        changed = _labels(changes)
+        sound = {month.label: month for month in _rewritable(scan, changed, model)}
+        in_sound_months = F.bool_and(F.col("month").isin(list(sound))).over(Window.partitionBy(*COUNTRY_DAY))
+        changes = changes.withColumn("replaced", in_sound_months)
+        if len(sound) < len(changed):
+            days = broadcast_if_small(refetched.join(changes.where("NOT replaced"), COUNTRY_DAY, "left_anti"))
+            new, changed = new.join(days, COUNTRY_DAY, "left_semi"), _labels(changes.where("replaced"))
+        if months := sorted(map(sound.get, changed), key=lambda month: month.header):
             with staging.write() as path:
                 for _, alike in groupby(months, key=lambda month: month.header):
                     _write_months(saved.join(days, COUNTRY_DAY, "left_anti").unionByName(new), list(alike), path)
-    untouched = sorted(set(changed) - {month.label for month in months})
-    report(changes.withColumn("replaced", ~F.col("month").isin(untouched)), out_dir, "refetched_days")
-    return days.where(~month_label(F.col("day")).isin(untouched))
+    report(changes, out_dir, "refetched_days")
+    return days
 
 
 def backfill_unit_months(spark: SparkSession, months_dir: str, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -165,8 +175,8 @@ def backfill_unit_months(spark: SparkSession, months_dir: str, data_dir: str, ou
 
     A month is a file or a folder of files whose name ends like ``2024-01``. Only months that change are rewritten,
     sorted and under their own header; they enter together, and what they replace is kept in ``_replaced``. A month with
-    a file or a line that cannot be read is reported and left as it is. A rejected frame removes nothing. The output
-    folder gets the reports, and the rows of all months as one table.
+    a file or a line that cannot be read is reported and left as it is, and so is every day that reaches into it. A
+    rejected frame removes nothing. The output folder gets the reports, and the rows of all months as one table.
     """
     out_dir, folder = output_folder(spark, out_dir), Folder(spark, months_dir)
     folder.require()

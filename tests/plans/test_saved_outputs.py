@@ -116,3 +116,23 @@ def test_the_monthly_export_of_this_package_can_be_backfilled_twice(spark, landi
     written = data_files(months)
     imports.backfill_unit_months(spark, months, later.dir, out)
     assert data_files(months) == written
+
+
+@pytest.mark.parametrize("flawed", ["01", "02"])
+def test_a_day_that_lies_in_two_months_is_replaced_in_both_or_in_neither(spark, download, landing, out, flawed):
+    by_local_clock = {"01": ("01-10 01", "01-31 01"), "02": ("02-01 00", "02-10 01")}
+    for month, times in by_local_clock.items():
+        lines = "".join(f"2024-{time}:00:00+01:00,X,Wind,W,1\n" for time in times)
+        months = download(f"units_2024-{month}.csv", MONTH_HEADER + lines + "torn\n" * (month == flawed))
+    refetched = {"2024-01-10": [0], "2024-01-31": [0, 23], "2024-02-10": [0]}
+    for number, (day, hours) in enumerate(refetched.items()):
+        landing.add("unit_frames", [frame(number, day, dict.fromkeys(hours, ["2"]), [("Wind", "W")])])
+
+    updated = imports.backfill_unit_months(spark, months, landing.dir, out)
+    assert rows(updated, "datetime", "generation_mw", "origin") == [
+        (at("2024-01-10"), *((1, "saved") if flawed == "01" else (2, "refetched"))),
+        (at("2024-01-31"), 1, "saved"),
+        (at("2024-01-31", 23), 1, "saved"),
+        (at("2024-02-10"), *((1, "saved") if flawed == "02" else (2, "refetched"))),
+    ]
+    assert reported(out, "refetched_days", "day", "replaced")[1:3] == [("2024-01-31", "false")] * 2
