@@ -9,6 +9,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import partial
 from itertools import pairwise
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from skerry.functions.numbers import is_finite
 from skerry.llm.angles import HIGHEST, LOWEST, Points, WindowSearch, fit_references, norms_and_angles
 from skerry.llm.batches import Batches, map_batches, run_bounds
+from skerry.operators.numbering import number_rows
 from skerry.operators.reshape import empty_table
 from skerry.operators.versions import latest_rows
 from skerry.session import materialize, output_folder
@@ -62,6 +64,12 @@ def _with_angles(batches: Batches, references: np.ndarray) -> Batches:
         yield pa.record_batch({**keys, **stored, "reference": angles.argmin(axis=1)})
 
 
+def _sample(rows: DataFrame, count: int, size: int) -> DataFrame:
+    """Up to ``size`` of ``count`` rows. A limit gathers its rows from every task, so their hashes thin them first."""
+    id_hash = F.xxhash64("vec_id")
+    return rows.where(id_hash % max(count // (2 * size), 1) == 0).orderBy(id_hash).limit(size)
+
+
 def build_angle_index(
     embeddings: DataFrame, is_anchor: Column, scale: int = 256, references: int = 16, sample_rows: int = 4096
 ) -> DataFrame:
@@ -75,26 +83,25 @@ def build_angle_index(
     keys = [F.col("vec_id").cast("long"), F.xxhash64("label"), is_anchor.eqNullSafe(True)]
     rows = usable.select(*keys, vector).toDF("vec_id", "label", "is_anchor", "vector")
     squared = F.aggregate("vector", F.lit(0.0), lambda total, component: total + F.pow(component, 2))
-    width, longest = rows.agg(F.max(F.size("vector")), F.sqrt(F.max(squared))).first()
+    count, width, longest = rows.agg(F.count("*"), F.max(F.size("vector")), F.sqrt(F.max(squared))).first()
     if (longest or 0) >= MAX_NORM:
         raise ValueError(f"A vector of norm {longest / scale:g} would overflow the scores; choose a smaller scale")
 
     rows = rows.withColumn("vector", F.col("vector").cast("ARRAY<INT>"))
-    sample = rows.orderBy(F.xxhash64("vec_id")).limit(sample_rows).toArrow()["vector"].combine_chunks()
+    sample = _sample(rows, count, sample_rows).toArrow()["vector"].combine_chunks()
     measure = partial(_with_angles, references=fit_references(_matrix(sample, width or 1), references))
     distinct = latest_rows(rows, ["vec_id"], "vector", "label", "is_anchor")
     index = map_batches(distinct, measure, INDEX_SCHEMA)
     return materialize(index.sortWithinPartitions("reference", F.array_min("angles")))
 
 
-def _anchor_blocks(index: DataFrame, block_anchors: int) -> Iterator[Points]:
-    """The anchors in the order of their ids. They are set apart once, so that a block costs no pass over all rows."""
-    anchors = remaining = materialize(index.where("is_anchor"))
-    while len(block := remaining.orderBy("vec_id").limit(block_anchors).toArrow()):
-        yield _points(block.combine_chunks().to_batches()[0])
-        if len(block) < block_anchors:
-            return
-        remaining = anchors.where(F.col("vec_id") > block["vec_id"][-1].as_py())
+def anchor_blocks(index: DataFrame, block_anchors: int, path: str) -> Iterator[DataFrame]:
+    """The anchors in blocks of consecutive ids. Each is stored in its own folder, so fetching it reads no other row."""
+    ranked = number_rows(index.where("is_anchor"), ["vec_id"], "rank")
+    blocks = ranked.withColumn("block", F.floor(F.col("rank") / block_anchors)).drop("rank")
+    blocks.write.parquet(path, partitionBy="block")
+    for number in range(ceil(ranked.count() / block_anchors)):
+        yield index.sparkSession.read.schema(INDEX_SCHEMA).parquet(f"{path}/block={number}")
 
 
 def _search_partition(batches: Batches, request: Broadcast) -> Batches:
@@ -160,8 +167,10 @@ def mine_hard_negatives(
     spark, index = embeddings.sparkSession, build_angle_index(embeddings, is_anchor, **index_options)
     # Long tasks narrow their windows early, and each sends its best rows only once.
     index = index.coalesce(2 * spark.sparkContext.defaultParallelism)
-    path, blocks = f"{output_folder(spark, None)}/triplets.parquet", 0
-    for blocks, anchors in enumerate(_anchor_blocks(index, block_anchors), start=1):
+    folder = output_folder(spark, None)
+    path, blocks = f"{folder}/triplets.parquet", 0
+    for blocks, block in enumerate(anchor_blocks(index, block_anchors, f"{folder}/anchors.parquet"), start=1):
+        anchors = _points(block.toArrow().sort_by("vec_id").combine_chunks().to_batches()[0])
         unbounded = (np.full((len(anchors.ids), 1), end) for end in (LOWEST, HIGHEST))
         with _best_rows(index, anchors, *unbounded, positives, same_label=True) as found:
             best = found.select("anchor_id", "rank", "vec_id", "score")

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from skerry.llm import angles
 from skerry.llm.angles import HIGHEST, LOWEST, Points, WindowSearch
 from skerry.llm.corpus import SCHEMAS
-from skerry.llm.hard_negatives import mine_hard_negatives
+from skerry.llm.hard_negatives import anchor_blocks, build_angle_index, mine_hard_negatives
 from skerry.llm.queries import training_triplets
 from tests.llm.corpora import sample_records, with_clashing_columns
-from tests.support import rows, sample_dir, table
+from tests.support import rows, sample_dir, shuffle_sizes, table
 
 COLUMNS = ("vec_id", "embedding", "label")
 
@@ -93,6 +93,15 @@ def test_clusters_copies_and_blocks_of_anchors(spark, options):
     assert mined(spark, records, 10, **options) == sorted(triplets_by_hand(records, 10))
 
 
+def test_a_block_of_anchors_is_fetched_without_touching_the_others(spark, out):
+    embeddings = table(spark, SCHEMAS["embeddings"], [(n, [1.0, n / 8], 0) for n in range(50)]).repartition(5)
+    blocks = list(anchor_blocks(build_angle_index(embeddings, F.col("vec_id") % 2 == 0, sample_rows=1), 10, out))
+    anchors = [(n,) for n in range(0, 50, 2)]
+    assert [rows(block, "vec_id") for block in blocks] == [anchors[:10], anchors[10:20], anchors[20:]]
+    files = [file for block in blocks for file in block.inputFiles()]
+    assert len(set(files)) == len(files) and shuffle_sizes(blocks[0], "shuffleRecordsWritten") == []
+
+
 def test_each_block_of_anchors_is_released_before_the_next_is_sent(spark):
     records, events = [(n, [1.0, n / 8], n // 2 % 2) for n in range(6)], Mock()
     with (
