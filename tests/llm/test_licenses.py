@@ -1,6 +1,7 @@
+import random
 import re
 
-from skerry.llm.license_templates import NOTICES, Template
+from skerry.llm.license_templates import NOTICES, TEMPLATES, Template
 from skerry.llm.licenses import find_license_spans, scan_licenses
 from skerry.llm.queries import license_report
 from tests.llm.corpora import ODD_RECORDS, corpus, odd_corpus, prose, sample_records
@@ -11,9 +12,23 @@ PHRASES = {"mit": b"mit license", "apache": b"apache license", "gpl": b"general
 MIT_NOTICE = NOTICES[0].text
 
 
+def words_of(text):
+    return re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower())
+
+
+def common_words(ours, theirs):
+    """The length of the longest common subsequence."""
+    best = [0] * (len(theirs) + 1)
+    for word in ours:
+        before, best = best, [0]
+        for n, other in enumerate(theirs):
+            best.append(before[n] + 1 if word == other else max(before[n + 1], best[n]))
+    return best[-1]
+
+
 def scanned_by_hand(records):
     for doc_id, text in records:
-        words = re.findall(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (text or "").encode().lower())
+        words = words_of(text)
         places = [
             (start, label)
             for start in range(len(words))
@@ -59,6 +74,37 @@ def test_an_altered_notice_is_found_across_diagonals_but_not_a_shuffled_one(spar
     assert spans == [(1, "mit", 2, 31, 1.0), (1, "mit", 31, 60, 1.0), (2, "mit", 0, 31, 28 / 31)]
 
 
+def test_the_whole_matches_of_all_templates_are_those_of_a_sliding_comparison(spark):
+    draw = random.Random(1)
+    records = [
+        (n, f"{prose(n, 50)} {template.text.upper()} {prose(-n, 90)} {draw.choice(TEMPLATES).text}")
+        for n, template in enumerate(TEMPLATES)
+    ]
+    wordings = [words_of(template.text) for template in TEMPLATES]
+    expected = [
+        (doc_id, number, start, start + len(wording))
+        for doc_id, words in ((doc_id, words_of(text)) for doc_id, text in records)
+        for number, wording in enumerate(wordings)
+        for start in range(len(words))
+        if words[start : start + len(wording)] == wording
+    ]
+    whole = find_license_spans(corpus(spark, records)).where("score = 1")
+    assert rows(whole, "doc.doc_id", "template", "start_word", "end_word") == expected
+
+
+def test_an_edited_notice_scores_its_longest_common_subsequence(spark):
+    draw, records, expected = random.Random(2), [], []
+    for doc_id, notice in enumerate(NOTICES * 10):
+        wording = words_of(notice.text)
+        place, (dropped, added) = draw.randrange(4, len(wording) - 5), draw.choices(range(3), k=2)
+        edited = [*wording[:place], *[b"other"] * added, *wording[place + dropped :]]
+        records.append((doc_id, b" ".join(edited).decode()))
+        if (score := common_words(wording, edited) / max(len(wording), len(edited))) >= notice.min_score:
+            expected.append((doc_id, 0, len(edited), score))
+    own = find_license_spans(corpus(spark, records), NOTICES).where(f"template = doc.doc_id % {len(NOTICES)}")
+    assert rows(own, "doc.doc_id", "start_word", "end_word", "score") == expected
+
+
 def test_own_templates_may_be_one_word_or_none(spark):
     templates = [Template("wtf", "WTFPL"), Template("nothing", "...")]
     found = scan_licenses(corpus(spark, [(1, "under the wtfpl."), (2, "mit license")]), templates)

@@ -26,6 +26,25 @@ def lengths_by_sequence(placed, capacity):
     return list(sequences.values())
 
 
+def classes_by_hand(lengths, capacity):
+    """The classes in each sequence when one worker packs piece by piece, and joins its open sequences by first fit."""
+    closed, still_open, mixed = [], defaultdict(list), []
+    for k in (capacity // length for length in lengths):
+        still_open[k].append(k)
+        if len(still_open[k]) == k:
+            closed.append(still_open.pop(k))
+
+    def taken(classes):
+        return sum(capacity // k for k in classes)
+
+    for rest in sorted(sorted(still_open.values()), key=lambda classes: -taken(classes)):
+        if fitting := [sequence for sequence in mixed if taken(sequence + rest) <= capacity]:
+            fitting[0] += rest
+        else:
+            mixed.append(rest)
+    return sorted(closed) + list(map(sorted, mixed))
+
+
 @pytest.mark.parametrize("name", [TOKENIZER, "byte_bpe_50k.json"])
 def test_the_encoder_gives_the_ids_of_whole_texts(name):
     encoder, plain = Encoder(tokenizer_path(name)), plain_tokenizer(name)
@@ -84,6 +103,15 @@ def test_equal_pieces_from_many_workers_fill_their_sequences(spark):
     assert lengths_by_sequence(rows(placed, "sequence_id", "offset", "length"), 10) == [[3, 3, 3]] * 10 + [[3]]
 
 
+@pytest.mark.parametrize("workers", [1, 7])
+def test_many_workers_fill_the_sequences_that_one_would(spark, workers):
+    lengths = [*np.random.default_rng(3).geometric(0.05, 900).clip(max=100).tolist(), *[9] * 450]
+    placed = place_pieces(table(spark, "length BIGINT", zip(lengths)).repartition(workers), capacity=100)
+    sequences = lengths_by_sequence(rows(placed, "sequence_id", "offset", "length"), 100)
+    assert [[100 // length for length in sequence] for sequence in sequences] == classes_by_hand(lengths, 100)
+    assert Counter(length for sequence in sequences for length in sequence) == Counter(lengths)
+
+
 def test_a_piece_that_cannot_fit_stops_the_job(spark):
     with pytest.raises(Exception, match="1 to 10 ids"):
         place_pieces(table(spark, "length BIGINT", [(11,)]), capacity=10)
