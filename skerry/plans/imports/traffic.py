@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from contextlib import ExitStack
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,6 +67,10 @@ def _line_shift(tables: LandedTables, ledger: DataFrame, target: _Target) -> int
     return known.line_shift if known else max(tables.read(target.table).agg(F.max("line_no")).first()[0] or 0, 0)
 
 
+def _parse_numbered(target: _Target, shift: int, lines: DataFrame) -> DataFrame:
+    return target.parse(lines.withColumn("line_no", F.col("position") + shift), "file", "position")
+
+
 def sync_traffic_files(
     spark: SparkSession, totals_path: str, lengths_path: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -73,7 +78,8 @@ def sync_traffic_files(
 
     Each path is a file or a folder of its numbered pieces. Every line is taken exactly once: as a row, with its
     position and the number of the import, or into quarantine. An unfinished last line waits. Both tables gain their
-    rows together, and a file that is shorter than what was imported from it stops the job before anything is written.
+    rows together. A file that is shorter than what was imported from it, or has grown from other lines than those,
+    stops the job before anything is written.
     """
     tables = LandedTables(spark, output_folder(spark, out_dir), SYNCED_SCHEMAS)
     ledger = materialize(latest_rows(tables.read(LEDGER), ["target", "file"], "import_no"))
@@ -82,10 +88,10 @@ def sync_traffic_files(
         lines, progress = {}, []
         for target, path in zip(TARGETS, (totals_path, lengths_path), strict=True):
             taken = ledger.where(F.col("target") == target.name)
-            growth, shift = new_lines(Folder(spark, path), taken), _line_shift(tables, taken, target)
+            shift = _line_shift(tables, taken, target)
+            growth = held.enter_context(new_lines(Folder(spark, path), taken, partial(_parse_numbered, target, shift)))
             labels = {"target": F.lit(target.name), "import_no": F.lit(import_no), "line_shift": F.lit(shift)}
-            parsed = target.parse(growth.lines.withColumn("line_no", F.col("position") + shift), "file", "position")
-            lines[target.table] = held.enter_context(cached(parsed)).withColumns(labels)
+            lines[target.table] = growth.lines.withColumns(labels)
             progress.append(growth.progress.withColumns(labels))
         if not (stack(progress).isEmpty() and tables.exist()):
             good = {table: rows.where("good") for table, rows in lines.items()}

@@ -1,21 +1,26 @@
 """The new lines of a text file that is only ever appended to, whole or in numbered pieces."""
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skerry.operators.execution import broadcast_if_small
-from skerry.session import materialize
+from skerry.session import cached, materialize
 from skerry.sources.csv_records import ends_with_line, without_return
 from skerry.sources.inventory import Folder
 
-# How far a piece has been read: its lines and their bytes, the lines of earlier pieces, and its size if that was all.
-PROGRESS_SCHEMA = "file STRING, lines BIGINT, bytes BIGINT, lines_before BIGINT, whole_size BIGINT"
+# How far a piece has been read: its lines with their bytes and checksum, the lines of earlier pieces, and its size if
+# that was all.
+PROGRESS_SCHEMA = "file STRING, lines BIGINT, bytes BIGINT, checksum BIGINT, lines_before BIGINT, whole_size BIGINT"
+# A checksum is the sum of so many bits of each line's hash, which leaves room for 2**39 lines in a piece.
+CHECKSUM_BITS = 24
 
 
 class Growth(NamedTuple):
-    """The new ``lines``, each with its ``file`` and ``position``, and the ``progress`` of their pieces."""
+    """The new ``lines``, parsed, and the ``progress`` of their pieces."""
 
     lines: DataFrame
     progress: DataFrame
@@ -31,13 +36,19 @@ def _refuse(pieces: DataFrame, condition: Column, folder: Folder, complaint: str
         raise ValueError(f"{piece.file} of {folder.path} {complaint}")
 
 
+def _line_hash(line: Column) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(line), 64 - CHECKSUM_BITS)
+
+
 def _split_sizes(lines: DataFrame) -> DataFrame:
-    size = F.octet_length("text") + 1
+    size, line_hash = F.octet_length("text") + 1, _line_hash(without_return(F.col("text")))
     splits = lines.groupBy("uri", "size", "split").agg(
         F.min("place").alias("first"),
         F.count("*").alias("lines"),
         F.sum(size).alias("bytes"),
+        F.sum(line_hash).alias("hashes"),
         F.max_by(size, "place").alias("last_bytes"),
+        F.max_by(line_hash, "place").alias("last_hash"),
     )
     return materialize(splits)
 
@@ -45,13 +56,18 @@ def _split_sizes(lines: DataFrame) -> DataFrame:
 def _pieces(listed: DataFrame, splits: DataFrame) -> DataFrame:
     """Each piece with what was ``taken`` from it before, and with its progress once its finished lines are taken."""
     in_order = Window.orderBy(_natural_order("file"), "file")
-    sums = [F.sum("lines"), F.sum("bytes"), F.max_by("last_bytes", "split")]
-    found = splits.groupBy("uri", "size").agg(*sums).toDF("uri", "size", "found", "found_bytes", "last_bytes")
+    found = splits.groupBy("uri", "size").agg(
+        F.sum("lines").alias("found"),
+        F.sum("bytes").alias("found_bytes"),
+        F.sum("hashes").alias("hashes"),
+        *(F.max_by(name, "split").alias(name) for name in ("last_bytes", "last_hash")),
+    )
     finished = ends_with_line(F.col("found_bytes")) | F.lead("file").over(in_order).isNotNull()
     waiting = (~F.col("finished")).cast("int")
     progress = {
         "lines": F.coalesce(F.col("found") - waiting, "taken.lines", F.lit(0)),
         "bytes": F.least("size", F.col("found_bytes") - waiting * F.col("last_bytes")),
+        "checksum": F.col("hashes") - waiting * F.col("last_hash"),
         "whole_size": F.when(F.col("finished"), F.col("size")),
     }
     pieces = listed.where("uri IS NOT NULL").drop("size").join(found, "uri", "left").withColumn("finished", finished)
@@ -59,12 +75,25 @@ def _pieces(listed: DataFrame, splits: DataFrame) -> DataFrame:
     return materialize(pieces.withColumns(progress).withColumn("lines_before", before))
 
 
-def new_lines(folder: Folder, progress: DataFrame) -> Growth:
-    """The lines beyond the given progress of each piece. Positions count all lines of all pieces from 1.
+def _refuse_rewritten(pieces: DataFrame, new: DataFrame, folder: Folder) -> None:
+    """A piece's checksum must have grown by just that of its new lines, so the old ones need no pass of their own."""
+    continued = pieces.select("file", (F.col("checksum") - F.col("taken.checksum")).alias("gain")).dropna()
+    if not continued.isEmpty():
+        added = new.groupBy("file").agg(F.sum(_line_hash(F.col("line"))).alias("added"))
+        complaint = "no longer begins with the lines that were imported"
+        _refuse(continued.join(added, "file", "left"), F.col("gain") != F.zeroifnull("added"), folder, complaint)
+
+
+@contextmanager
+def new_lines(folder: Folder, progress: DataFrame, parse: Callable[[DataFrame], DataFrame]) -> Iterator[Growth]:
+    """Parse the lines beyond the given progress of each piece, and hold them while they are written out.
+
+    ``parse`` gets each ``line`` with its ``file`` and its ``position`` among all lines of all pieces, from 1. It must
+    keep every row, and the first two of those columns.
 
     Pieces follow each other in the order of the numbers in their names, and one that has been taken whole is not opened
-    again. The last line of the last piece waits until it has its line end. Raises an error if lines that were taken
-    have gone or moved.
+    again while it keeps its size. The last line of the last piece waits until it has its line end. Raises an error if
+    lines that were taken have gone, moved or changed, as they do when a download starts its file anew.
     """
     listed = folder.files().join(progress.select("file", F.struct("*").alias("taken")), "file", "full")
     shorter = "is shorter than what was imported from it"
@@ -84,7 +113,6 @@ def new_lines(folder: Folder, progress: DataFrame) -> Growth:
     new = new.where((number > F.col("done")) & (number <= F.col("lines")))
     advanced = pieces.where(F.col("found").isNotNull() & ~F.col("lines").eqNullSafe(F.col("taken.lines")))
     position, line = F.col("lines_before") + number, without_return(F.col("text"))
-    return Growth(
-        new.select("file", position.alias("position"), line.alias("line")),
-        advanced.select("file", "lines", "bytes", "lines_before", "whole_size"),
-    )
+    with cached(parse(new.select("file", position.alias("position"), line.alias("line")))) as parsed:
+        _refuse_rewritten(pieces, parsed, folder)
+        yield Growth(parsed, advanced.select("file", "lines", "bytes", "checksum", "lines_before", "whole_size"))

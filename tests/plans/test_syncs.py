@@ -69,6 +69,22 @@ def test_numbered_pieces_follow_each_other_across_splits(spark, download, out):
         sync(part9=range(1, 101))
 
 
+def test_a_file_that_was_written_anew_is_refused_unless_it_begins_as_before(spark, download, out):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 200)
+
+    def sync(volumes, unfinished=""):
+        source = download("totals.csv", "".join(f"7,,{volume},\n" for volume in volumes) + unfinished)
+        return rows(imports.sync_traffic_files(session, f"{source}/totals.csv", f"{source}/none", out), "volume")
+
+    sync(range(60), unfinished="7,,6")
+    stored = data_files(out)
+    for revised in ([*range(30), 99, *range(31, 90)], [*range(59), 1000]):
+        with pytest.raises(ValueError, match="totals.csv .* no longer begins with the lines that were imported"):
+            sync(revised)
+    assert data_files(out) == stored and sync(range(90)) == [(n,) for n in range(90)]
+
+
 def test_checkpoints_are_taken_once_complete_and_keep_their_further_columns(spark, download, out):
     later = gzip.compress(f"flag,Value,{HEADER}\nTrue,1e3,2.5,,O3,8,{HOUR}\n,,-1,False,,8,\ntorn\n".encode())
     download("station_7_2023.csv.gz", f"{HEADER}\n1.5,True,NO2,7,{HOUR}\n")
