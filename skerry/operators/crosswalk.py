@@ -6,10 +6,20 @@ are composed into one lookup first, and facts are then recoded with a single joi
 """
 
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skerry.session import materialize
+
+
+class Crosswalks(NamedTuple):
+    """The lookup that only rolls codes ``forward`` to the anchor date, and the ``complete`` one."""
+
+    forward: DataFrame
+    complete: DataFrame
+
 
 def _compose_pairs(maps: DataFrame) -> DataFrame:
     """Turn the maps of the steps ``2n`` and ``2n + 1`` into one, of step ``n``.
@@ -69,6 +79,14 @@ def codes_at_anchor(log: DataFrame, anchor: date, roll_back: bool = True) -> Dat
     return _trace(moves, one_target=True)
 
 
+def crosswalks(log: DataFrame, anchor: date) -> Crosswalks:
+    """Both lookups of ``codes_at_anchor``. The changes up to the anchor, which are most, are composed only once."""
+    forward = materialize(codes_at_anchor(log, anchor, roll_back=False))
+    backward = codes_at_anchor(log.where(F.col("date") > F.lit(anchor)), anchor)
+    both = forward.withColumn("step", F.lit(0)).unionByName(backward.withColumn("step", F.lit(1)))
+    return Crosswalks(forward, _compose_pairs(both).drop("step"))
+
+
 def recode(rows: DataFrame, column: str, successors: DataFrame, name: str | None = None) -> DataFrame:
     """Replace a code by its successor, or add that as ``name``; codes without one pass through."""
     lookup = successors.select(F.col("code").alias(column), F.col("successor").alias("_successor"))

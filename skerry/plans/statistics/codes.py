@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skerry.functions.numbers import parse_code, parse_integer, require_integer
 from skerry.functions.periods import parse_date
-from skerry.operators.crosswalk import all_successors, codes_at_anchor, recode
+from skerry.operators.crosswalk import Crosswalks, all_successors, codes_at_anchor, crosswalks, recode
 from skerry.session import materialize, output_folder
 from skerry.sources.documents import csv_records
 from skerry.sources.lookups import json_document
@@ -76,6 +76,11 @@ def anchor_codes(
     return codes_at_anchor(edited_log(changes, edits).withColumnsRenamed(AS_MOVES), anchor, roll_back)
 
 
+def anchor_crosswalks(changes: DataFrame, anchor: date = ANCHOR, edits: LogEdits = CONTINUITY_EDITS) -> Crosswalks:
+    """The ``anchor_codes`` without and with the roll back, for a job that needs both."""
+    return crosswalks(edited_log(changes, edits).withColumnsRenamed(AS_MOVES), anchor)
+
+
 def snapshot_documents(docs: DataFrame) -> DataFrame:
     """``date`` and ``body`` of every dated code list."""
     named = docs.where(F.col("doc_name").startswith(SNAPSHOT_PREFIX))
@@ -119,8 +124,8 @@ def code_crosswalk(
     """Map every code in the log to the anchor date: rolled forward only, and then also rolled back."""
     changes = read_table(spark, data_dir, "code_changes")
     codes = edited_log(changes, edits).select(F.explode(F.array("munid_from", "munid_to")).alias("munid")).distinct()
-    forward = recode(codes, "munid", anchor_codes(changes, anchor, edits, roll_back=False), "munid_forward")
-    return recode(forward, "munid", anchor_codes(changes, anchor, edits), "munid2020")
+    forward, complete = anchor_crosswalks(changes, anchor, edits)
+    return recode(recode(codes, "munid", forward, "munid_forward"), "munid", complete, "munid2020")
 
 
 def code_successors(

@@ -51,6 +51,12 @@ def mean_income(pairs: DataFrame, successors: DataFrame, matched_weights: bool =
     )
 
 
+def publish_income(cubes: DataFrame, successors: DataFrame, out_dir: str, matched_weights: bool = False) -> DataFrame:
+    """Write the ``mean_income`` of the income cube under the successors of its codes."""
+    income = mean_income(income_pairs(cubes), successors, matched_weights)
+    return publish(income.withColumn("nhouseholds", F.col("nhouseholds").cast("double")), out_dir, "household_income")
+
+
 def household_income(
     spark: SparkSession,
     data_dir: str,
@@ -66,9 +72,8 @@ def household_income(
     Codes created after the anchor stay as they are unless ``roll_back`` is set.
     """
     successors = anchor_codes(read_table(spark, data_dir, "code_changes"), anchor, edits, roll_back)
-    income = mean_income(income_pairs(read_table(spark, data_dir, "cube_cells")), successors, matched_weights)
-    income = income.withColumn("nhouseholds", F.col("nhouseholds").cast("double"))
-    return publish(income, output_folder(spark, out_dir), "household_income")
+    cubes = read_table(spark, data_dir, "cube_cells")
+    return publish_income(cubes, successors, output_folder(spark, out_dir), matched_weights)
 
 
 def real_income(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,11 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skerry.operators.reshape import literal_table
-from skerry.plans.statistics.codes import ANCHOR, CONTINUITY_EDITS, LogEdits, centrality_2020, code_snapshots
-from skerry.plans.statistics.income import household_income
-from skerry.plans.statistics.population import FIRST_YEAR, LAST_YEAR, population_by_age
+from skerry.plans.statistics.codes import (
+    ANCHOR,
+    CONTINUITY_EDITS,
+    LogEdits,
+    anchor_crosswalks,
+    centrality_2020,
+    code_snapshots,
+    save_unedited_log,
+)
+from skerry.plans.statistics.income import publish_income
+from skerry.plans.statistics.population import FIRST_YEAR, LAST_YEAR, checkpointed_cells, publish_population
 from skerry.session import meanwhile, output_folder
 from skerry.sources.sinks import report, row_counts
+from skerry.sources.tables import read_table
 
 
 def municipal_panel(
@@ -26,27 +35,28 @@ def municipal_panel(
 ) -> DataFrame:
     """Write centrality, population, income and the audit tables, and link them by year and municipality.
 
-    The four builds run side by side. Population and income are recoded through the same edited log. A restart reuses
-    finished population years.
+    Independent builds run side by side. Population and income are recoded through the same edited log, which is
+    composed once for both. A restart reuses finished population years.
     """
     out_dir = output_folder(spark, out_dir)
-    folders, recoding = (spark, data_dir, out_dir), {"anchor": anchor, "edits": edits}
-    years = {"first_year": first_year, "last_year": last_year}
-    builds = {
-        "centrality_2020": partial(centrality_2020, *folders),
-        "population_by_age": partial(population_by_age, *folders, **years, **recoding),
-        "household_income": partial(household_income, *folders, **recoding),
-        "code_snapshots": partial(code_snapshots, *folders, edits=edits),
-    }
-    with row_counts() as written, meanwhile(spark, *builds.values()) as running:
-        outputs = {name: build.result() for name, build in zip(builds, running, strict=True)}
+    cubes, changes = read_table(spark, data_dir, "cube_cells"), read_table(spark, data_dir, "code_changes")
+    small_builds = (
+        partial(anchor_crosswalks, changes, anchor, edits),
+        partial(centrality_2020, spark, data_dir, out_dir),
+        partial(code_snapshots, spark, data_dir, out_dir, edits=edits),
+        partial(save_unedited_log, changes, out_dir),
+    )
+    with row_counts() as written, meanwhile(spark, *small_builds) as (lookups, centrality, *_):
+        with meanwhile(spark, lambda: publish_income(cubes, lookups.result().forward, out_dir)) as (income,):
+            cells = checkpointed_cells(cubes, range(first_year, last_year + 1), out_dir)
+            population = publish_population(cells, lookups.result().complete, cubes, out_dir)
+    outputs = "centrality_2020", "population_by_age", "household_income", "code_snapshots"
     sizes = {output: sum(rows for name, rows in written.items() if name.startswith(output)) for output in outputs}
     report(literal_table(spark, "output STRING, rows BIGINT", sizes.items()), out_dir, "municipal_outputs")
     return (
-        outputs["population_by_age"]
-        .groupBy("year", "munid")
+        population.groupBy("year", "munid")
         .agg(F.sum("population").alias("population"))
-        .join(outputs["household_income"], ["year", "munid"], "left")
-        .join(outputs["centrality_2020"], "munid", "left")
+        .join(income.result(), ["year", "munid"], "left")
+        .join(centrality.result(), "munid", "left")
         .select("year", "munid", "population", "centrality", "nhouseholds", "income")
     )

@@ -141,6 +141,13 @@ def reconcile(panel: DataFrame, cubes: DataFrame) -> DataFrame:
     return years
 
 
+def publish_population(cells: DataFrame, successors: DataFrame, cubes: DataFrame, out_dir: str) -> DataFrame:
+    """Write the harmonised cells, and report how each year differs from the national total in the cubes."""
+    panel = publish(harmonise(cells, successors), out_dir, "population_by_age")
+    report(reconcile(panel, cubes), out_dir, "population_reconciliation")
+    return panel
+
+
 def population_by_age(
     spark: SparkSession,
     data_dir: str,
@@ -164,9 +171,7 @@ def population_by_age(
     with meanwhile(spark, lambda: materialize(anchor_codes(changes, anchor, edits))) as (successors,):
         cells = checkpointed_cells(cubes, years, out_dir, rebuild_changed)
         save_unedited_log(changes, out_dir)
-    panel = publish(harmonise(cells, successors.result()), out_dir, "population_by_age")
-    report(reconcile(panel, cubes), out_dir, "population_reconciliation")
-    return panel
+    return publish_population(cells, successors.result(), cubes, out_dir)
 
 
 def population_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
