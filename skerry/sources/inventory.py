@@ -7,14 +7,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skerry.functions.text import non_empty, percent_decode
+from skerry.operators.execution import shuffled
 from skerry.operators.key_filters import may_have_key
 from skerry.operators.manifest import restrict
 from skerry.operators.numbering import line_places
 from skerry.operators.reshape import empty_table
-from skerry.session import materialize
+from skerry.session import materialize, side_session
 from skerry.sources.files import glob, input_files
 
 FILES_SCHEMA = "file STRING, uri STRING, size BIGINT"
+TEXT_SCHEMA = f"{FILES_SCHEMA}, split BIGINT, place BIGINT, text STRING"
+# Spark's defaults give a task to every folder that is listed, and to every 32 files, however small they are.
+LISTING_TASKS_PER_CORE = 2
+OPEN_COST_BYTES = 2**17
 _SCHEME_AND_HOST = r"\A[^/]*+(?://[^/]*+)?+"
 
 
@@ -38,6 +43,20 @@ class Folder:
     def _root(self) -> str | None:
         return next(iter(glob(self.spark, self.path)), None)
 
+    @cached_property
+    def _scanner(self) -> SparkSession:
+        """The session that lists the files and shares them out, so that the caller's keeps its settings."""
+        listing_tasks = LISTING_TASKS_PER_CORE * self.spark.sparkContext.defaultParallelism
+        defaults = {
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks,
+            "spark.sql.files.openCostInBytes": OPEN_COST_BYTES,
+        }
+        return side_session(self.spark, defaults)
+
+    def _for_caller(self, scanned: DataFrame, schema: str) -> DataFrame:
+        """The same rows in the caller's session."""
+        return empty_table(self.spark, schema).unionByName(scanned)
+
     def require(self) -> None:
         """Stop the job if there is nothing at the path."""
         if not self._root:
@@ -56,21 +75,22 @@ class Folder:
         """
         if not self._root:
             return empty_table(self.spark, FILES_SCHEMA)
-        scan = self.spark.read.load(self.path, "binaryFile", recursiveFileLookup=True)
+        scan = self._scanner.read.load(self.path, "binaryFile", recursiveFileLookup=True)
         filled = scan.select("_metadata.file_path", "_metadata.file_size").toDF("uri", "size")
         listed = input_files(scan).select(self.name_of("uri").alias("file"))
-        return materialize(listed.join(filled.withColumn("file", self.name_of("uri")), "file", "left").fillna(0))
+        sized = listed.join(shuffled(filled.withColumn("file", self.name_of("uri"))), "file", "left")
+        return materialize(self._for_caller(sized, FILES_SCHEMA).fillna(0))
 
     def _scan(self, column: str, only: DataFrame | None, where: Column | None = None, **options) -> DataFrame:
         if not self._root:
-            return empty_table(self.spark, f"{FILES_SCHEMA}, split BIGINT, place BIGINT, text STRING")
+            return empty_table(self.spark, TEXT_SCHEMA)
         places = line_places()
-        scan = self.spark.read.load(self.path, recursiveFileLookup=True, **options)
+        scan = self._scanner.read.load(self.path, recursiveFileLookup=True, **options)
         scan = scan.withColumns({"uri": places.pop("uri"), "size": F.col("_metadata.file_size")})
         scan = scan if where is None else scan.where(where)
         scan = scan if only is None else scan.where(may_have_key(only.select("uri")))
         scan = scan.withColumns({**places, "file": self.name_of("uri"), "text": F.col(column).cast("string")})
-        rows = scan.select("file", "uri", "size", *places, "text")
+        rows = self._for_caller(scan.select("file", "uri", "size", *places, "text"), TEXT_SCHEMA)
         return rows if only is None else restrict(rows, only.select("uri"))
 
     def contents(self, only: DataFrame | None = None) -> DataFrame:

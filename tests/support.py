@@ -3,6 +3,7 @@
 import csv
 import os
 import re
+import uuid
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
@@ -80,6 +81,21 @@ def count_bytes_read(spark: SparkSession) -> Callable[[], int]:
     return lambda: total() - before
 
 
+@contextmanager
+def stage_tasks(spark: SparkSession) -> Iterator[list[int]]:
+    """Yield a list that gains, at the end, the number of tasks in each stage of the enclosed jobs."""
+    context, group, tasks = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield tasks
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker = context.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    tasks += [info.numTasks for info in map(tracker.getStageInfo, stages) if info and info.numCompletedTasks]
+
+
 def shuffle_sizes(result: DataFrame, metric: str) -> list[int]:
     """Run a plan, and give a metric of each exchange in it, those behind cached results included."""
     execution = result._jdf.queryExecution()
