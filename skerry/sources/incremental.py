@@ -20,7 +20,7 @@ from skerry.operators.reshape import conform, empty_table
 from skerry.session import cached, meanwhile
 from skerry.sources.files import escape_glob, exists, glob, move, size_of, touch
 from skerry.sources.segments import COMPRESSION, LOAD, Segment, outermost, scan_loads, worth_merging, write_merged
-from skerry.sources.sinks import csv_writer
+from skerry.sources.sinks import write_export
 
 MARKER = "_COMMITTED"
 LOADS_PER_COMPACTION = 16
@@ -194,7 +194,7 @@ class AppendTables:
             segments = [segment for segment in self._segments(name) if segment.last > exported]
             rows = scan_loads(self.spark, self.schemas[name], segments)
             rows = rows.where(F.col(LOAD) > exported) if segments and segments[0].first <= exported else rows
-            csv_writer(rows.drop(LOAD).withColumns(dict(formats or {}))).save(f"{staged}/load={newest}")
+            write_export(rows.drop(LOAD).withColumns(dict(formats or {})), f"{staged}/load={newest}")
             touch(self.spark, f"{staged}/load={newest}/{MARKER}")
         complete = set(_marked(self.spark, staged))
         for file in glob(self.spark, f"{staged}/load=*/part-*"):

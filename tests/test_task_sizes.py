@@ -1,7 +1,9 @@
 """How work is shared out among tasks as the input grows. All files and bodies are made up for the tests."""
 
+from skerry.plans import traffic
+from skerry.sources import sinks
 from skerry.sources.inventory import Folder
-from tests.support import rows, stage_tasks
+from tests.support import at, data_files, rows, stage_tasks
 
 
 def test_many_small_files_are_listed_and_read_by_few_tasks_of_the_callers_session(spark, download):
@@ -16,3 +18,12 @@ def test_many_small_files_are_listed_and_read_by_few_tasks_of_the_callers_sessio
     assert max(tasks) <= max(2 * cores, 8)
     texts.createTempView("texts")
     assert session.catalog.tableExists("texts") and session.conf.getAll == before
+
+
+def test_an_export_is_cut_into_files_that_each_have_the_header(spark, landing, out, monkeypatch):
+    monkeypatch.setattr(sinks, "RECORDS_PER_FILE", 10)
+    landing.add("traffic_hours", [(n, 1, at("2024-01-01", n), n, 1.0) for n in range(25)])
+    assert rows(traffic.traffic_csv_export(spark, landing.dir, out), "volume") == [(n,) for n in range(25)]
+    files = [content.splitlines() for content in data_files(f"{out}/aggvol.csv").values()]
+    assert {lines[0] for lines in files} == {b"id,time,volume,coverage"}
+    assert sorted(len(lines) - 1 for lines in files) == [5, 10, 10]
