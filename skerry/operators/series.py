@@ -131,33 +131,38 @@ def runs(
     constant: Sequence[str] = (),
     maxima: Sequence[str] = (),
     block: int = BLOCK,
+    tasks: int | None = None,
 ) -> DataFrame:
     """The maximal chains of rows at most ``max_step`` positions apart that agree in the ``constant`` columns.
 
     Returns the keys, the ``first`` and ``last`` position, the number of ``members``, the constant columns, and the
-    largest value of each column in ``maxima``.
+    largest value of each column in ``maxima``. The blocks are sorted by so many ``tasks``, or as many as Spark picks.
     """
     first, last, blocks = F.col("first"), F.col("last"), [*keys, "_block"]
     in_order = Window.partitionBy(*blocks).orderBy(first)
     changes = (~F.col(name).eqNullSafe(F.lag(name).over(in_order)) for name in constant)
     breaks = reduce(or_, changes, first - F.lag(last).over(in_order) > max_step)
+    so_far, opens = in_order.rowsBetween(Window.unboundedPreceding, 0), F.col("_opens")
 
     def join_up(pieces: DataFrame) -> DataFrame:
+        """Each run is read off its last piece. Grouping would hold an entry per run, which is nearly one per row."""
+        reached = {
+            "_first": F.max(F.when(opens, first)).over(so_far),
+            "_before": F.max(F.when(opens, F.col("_total") - F.col("members"))).over(so_far),
+            "_closes": F.lead(opens, default=True).over(in_order),
+        }
         return (
-            pieces.withColumn("_breaks", breaks)
-            .withColumn("_run", F.count_if("_breaks").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
-            .groupBy(*blocks, "_run")
-            .agg(
-                F.min(first).alias("first"),
-                F.max(last).alias("last"),
-                F.sum("members").alias("members"),
-                *[F.max(name).alias(name) for name in (*constant, *maxima)],
-            )
-            .drop("_run")
+            pieces.withColumns({"_opens": ~breaks.eqNullSafe(False), "_total": F.sum("members").over(so_far)})
+            .withColumns(reached)
+            .withColumns({name: F.max(F.struct("_first", name)).over(so_far)[name] for name in maxima})
+            .where("_closes")
+            .withColumns({"first": F.col("_first"), "members": F.col("_total") - F.col("_before")})
+            .select(*blocks, first, last, "members", *constant, *maxima)
         )
 
     singles = {"_block": _block_of(position, block), "first": position, "last": position, "members": F.lit(1)}
-    pieces = join_up(rows.withColumns(singles))
+    pieces = rows.withColumns(singles)
+    pieces = join_up(pieces.repartition(tasks, *blocks) if tasks else pieces)
 
     # Only a piece within reach of its block's edge can go on elsewhere. Those meet per series, the others stay alone.
     closed = _block_of(first - max_step, block) == _block_of(last + max_step, block)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from skerry.functions.aggregates import total
 from skerry.functions.instants import hour_number, hour_start
 from skerry.functions.text import or_unknown
+from skerry.operators.execution import tasks_for
 from skerry.operators.series import runs
 from skerry.plans.air.readings import SERIES, hourly_values, is_valid
 from skerry.sources.tables import read_table
@@ -40,8 +41,8 @@ def air_data_capture(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def air_stuck_runs(spark: SparkSession, data_dir: str, *, min_hours: int = 6) -> DataFrame:
     """Find instruments that reported the very same value for many hours in a row."""
-    hours = hourly_values(spark, data_dir)
-    return runs(hours, SERIES, hour_number("time"), min_members=min_hours, constant=["value"]).select(
+    hours, tasks = hourly_values(spark, data_dir), tasks_for(read_table(spark, data_dir, "air_hours"))
+    return runs(hours, SERIES, hour_number("time"), min_members=min_hours, constant=["value"], tasks=tasks).select(
         *SERIES,
         hour_start(F.col("first")).alias("first_hour"),
         hour_start(F.col("last")).alias("last_hour"),

@@ -1,6 +1,7 @@
 """How work is shared out among tasks as the input grows. All files and bodies are made up for the tests."""
 
-from skerry.plans import traffic
+from skerry.operators import execution
+from skerry.plans import air, traffic
 from skerry.sources import sinks
 from skerry.sources.inventory import Folder
 from tests.support import at, data_files, rows, stage_tasks
@@ -27,3 +28,11 @@ def test_an_export_is_cut_into_files_that_each_have_the_header(spark, landing, o
     files = [content.splitlines() for content in data_files(f"{out}/aggvol.csv").values()]
     assert {lines[0] for lines in files} == {b"id,time,volume,coverage"}
     assert sorted(len(lines) - 1 for lines in files) == [5, 10, 10]
+
+
+def test_stuck_runs_are_sought_by_more_tasks_as_the_readings_grow(spark, landing, monkeypatch):
+    monkeypatch.setattr(execution, "ROWS_PER_TASK", 10)
+    landing.add("air_hours", [(n // 10, 2024, "NO2", at("2024-01-01", n % 10), n % 10 // 7, True) for n in range(230)])
+    with stage_tasks(spark) as tasks:
+        assert rows(air.air_stuck_runs(spark, landing.dir), "id", "hours") == [(n, 7) for n in range(23)]
+    assert 23 in tasks
