@@ -77,7 +77,7 @@ def _unsplit(folder: Folder) -> Folder:
     scans = {"maxPartitionBytes": UNSPLIT_BYTES, "openCostInBytes": UNSPLIT_BYTES, "ignoreCorruptFiles": True}
     for name, value in (settings | {f"spark.sql.files.{name}": value for name, value in scans.items()}).items():
         session.conf.set(name, value)
-    return Folder(session, folder.path)
+    return Folder(session, folder.path, UNSPLIT_BYTES)
 
 
 def _first_records(lines: DataFrame, most_lines: int) -> dict[str, str]:

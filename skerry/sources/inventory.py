@@ -12,7 +12,7 @@ from skerry.operators.key_filters import may_have_key
 from skerry.operators.manifest import restrict
 from skerry.operators.numbering import line_places
 from skerry.operators.reshape import empty_table
-from skerry.session import materialize, side_session
+from skerry.session import byte_setting, materialize, side_session
 from skerry.sources.files import glob, input_files
 
 FILES_SCHEMA = "file STRING, uri STRING, size BIGINT"
@@ -20,6 +20,8 @@ TEXT_SCHEMA = f"{FILES_SCHEMA}, split BIGINT, place BIGINT, text STRING"
 # Spark's defaults give a task to every folder that is listed, and to every 32 files, however small they are.
 LISTING_TASKS_PER_CORE = 2
 OPEN_COST_BYTES = 2**17
+# Parsed lines take several times the room of their text, and those of one task are held and read again as one block.
+TEXT_BYTES_PER_TASK = 2**25
 _SCHEME_AND_HOST = r"\A[^/]*+(?://[^/]*+)?+"
 
 
@@ -33,11 +35,13 @@ class Folder:
     """The files at or below a path, at any depth. As everywhere in Spark, names that start with _ or . are hidden.
 
     A folder that does not exist has no files. The readers take some rows of ``files`` as ``only``, or a condition on
-    ``uri`` and ``size`` as ``where``, and then leave the other files unopened.
+    ``uri`` and ``size`` as ``where``, and then leave the other files unopened. A task reads about ``task_bytes`` at
+    most, unless a larger file cannot be split.
     """
 
     spark: SparkSession
     path: str
+    task_bytes: int = TEXT_BYTES_PER_TASK
 
     @cached_property
     def _root(self) -> str | None:
@@ -51,7 +55,9 @@ class Folder:
             "spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks,
             "spark.sql.files.openCostInBytes": OPEN_COST_BYTES,
         }
-        return side_session(self.spark, defaults)
+        session, split_size = side_session(self.spark, defaults), "spark.sql.files.maxPartitionBytes"
+        session.conf.set(split_size, min(byte_setting(session, split_size), self.task_bytes))
+        return session
 
     def _for_caller(self, scanned: DataFrame, schema: str) -> DataFrame:
         """The same rows in the caller's session."""

@@ -36,3 +36,11 @@ def test_stuck_runs_are_sought_by_more_tasks_as_the_readings_grow(spark, landing
     with stage_tasks(spark) as tasks:
         assert rows(air.air_stuck_runs(spark, landing.dir), "id", "hours") == [(n, 7) for n in range(23)]
     assert 23 in tasks
+
+
+def test_a_task_takes_a_bounded_share_of_a_text_file_however_few_cores_there_are(spark, download):
+    session, source = spark.newSession(), download("cube.csv", ("x" * 1023 + "\n") * 80 * 1024)
+    session.conf.set("spark.sql.files.minPartitionNum", 1)
+    assert Folder(session, source).lines().select("split").distinct().count() == 3
+    session.conf.set("spark.sql.files.maxPartitionBytes", "16MB")
+    assert Folder(session, source).lines().select("split").distinct().count() == 5
