@@ -1,9 +1,14 @@
 """How work is shared out among tasks as the input grows. All files and bodies are made up for the tests."""
 
+import pytest
+from pyspark.sql import functions as F
+
 from skerry.operators import execution
 from skerry.plans import air, traffic
-from skerry.sources import sinks
+from skerry.sources import responses, sinks
 from skerry.sources.inventory import Folder
+from skerry.sources.traffic import parse_traffic
+from tests.builders import node, traffic_body, traffic_payload
 from tests.support import at, data_files, rows, stage_tasks
 
 
@@ -44,3 +49,27 @@ def test_a_task_takes_a_bounded_share_of_a_text_file_however_few_cores_there_are
     assert Folder(session, source).lines().select("split").distinct().count() == 3
     session.conf.set("spark.sql.files.maxPartitionBytes", "16MB")
     assert Folder(session, source).lines().select("split").distinct().count() == 5
+
+
+@pytest.fixture
+def parsed_shares(landing, monkeypatch):
+    """Lands 40 responses in one file, where a task should take 4, and gains the number that each task parses."""
+    shares, hours = [], (node(at("2024-01-01", 100 * n).isoformat(), 5, bins={"[...,5.6)": 3}) for n in range(40))
+    bodies = list(map(traffic_body, hours))
+
+    def watched(payloads, *parts):
+        shares.extend(count for _, count in rows(payloads.groupBy(F.spark_partition_id()).count()))
+        return parse_traffic(payloads, *parts)
+
+    landing.add("traffic_payloads", [traffic_payload(n, body, window=n) for n, body in enumerate(bodies)])
+    monkeypatch.setattr(responses, "BODY_BYTES_PER_TASK", 4 * len(bodies[0]))
+    monkeypatch.setattr("skerry.sources.traffic.parse_traffic", watched)
+    return shares
+
+
+def test_the_full_load_shares_out_the_bodies_of_a_crowded_file(spark, landing, out, parsed_shares):
+    life = at("2024-01-01").isoformat(), at("2024-01-01", 4000).isoformat()
+    landing.add("stations", [(1, "traffic", "P1", "Bridge", "VEHICLE", "0301", 60.0, 10.0, *life)])
+    summary = traffic.traffic_full_load(spark, landing.dir, out, as_of=at("2025-01-01"))
+    assert rows(summary, "answered", "total_rows", "length_rows", "volume") == [(40, 40, 40, 200)]
+    assert sum(parsed_shares) == 40 and max(parsed_shares) <= 10
