@@ -7,6 +7,7 @@ from skerry.operators import execution
 from skerry.plans import air, traffic
 from skerry.sources import responses, sinks
 from skerry.sources.inventory import Folder
+from skerry.sources.tables import read_payloads
 from skerry.sources.traffic import parse_traffic
 from tests.builders import node, traffic_body, traffic_payload
 from tests.support import at, data_files, rows, stage_tasks
@@ -73,3 +74,14 @@ def test_the_full_load_shares_out_the_bodies_of_a_crowded_file(spark, landing, o
     summary = traffic.traffic_full_load(spark, landing.dir, out, as_of=at("2025-01-01"))
     assert rows(summary, "answered", "total_rows", "length_rows", "volume") == [(40, 40, 40, 200)]
     assert sum(parsed_shares) == 40 and max(parsed_shares) <= 10
+
+
+def test_the_by_length_load_shares_out_bodies_and_writes_no_file_per_retry(spark, landing, out, parsed_shares):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 200)
+    session.conf.set("spark.sql.optimizer.canChangeCachedPlanOutputPartitioning", False)
+    landing.add("traffic_payloads", rows(read_payloads(spark, landing.dir, "traffic")))
+    loaded = traffic.traffic_hourly_by_length(session, landing.dir, out)
+    assert rows(loaded, "time", "volume") == [(at("2024-01-01", 100 * n), 3) for n in range(40)]
+    assert sum(parsed_shares) == 80 and max(parsed_shares) <= 12
+    assert len(loaded.inputFiles()) <= 21
