@@ -85,3 +85,9 @@ def test_the_by_length_load_shares_out_bodies_and_writes_no_file_per_retry(spark
     assert rows(loaded, "time", "volume") == [(at("2024-01-01", 100 * n), 3) for n in range(40)]
     assert sum(parsed_shares) == 80 and max(parsed_shares) <= 12
     assert len(loaded.inputFiles()) <= 21
+
+
+def test_the_length_upsert_shares_out_the_bodies_of_a_crowded_file(spark, landing, out, parsed_shares):
+    merged = traffic.traffic_length_upsert(spark, landing.dir, out)
+    assert rows(merged, "time", "volume", "origin") == [(at("2024-01-01", 100 * n), 3, "inserted") for n in range(40)]
+    assert sum(parsed_shares) == 40 and max(parsed_shares) <= 10
