@@ -7,6 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skerry.functions.instants import parse_instant
 from skerry.functions.numbers import parse_integer
@@ -17,7 +18,7 @@ from skerry.operators.versions import latest_rows
 from skerry.plans.traffic.lengths import parse_lines
 from skerry.plans.traffic.loads import BY_LENGTH, TOTALS
 from skerry.session import cached, materialize, output_folder
-from skerry.sources.growing import PROGRESS_SCHEMA, new_lines
+from skerry.sources.growing import CHECK_COLUMNS, PROGRESS_SCHEMA, new_lines
 from skerry.sources.inventory import Folder
 from skerry.sources.landing import LandedTables
 from skerry.sources.tables import SCHEMAS
@@ -68,7 +69,10 @@ def _line_shift(tables: LandedTables, ledger: DataFrame, target: _Target) -> int
 
 
 def _parse_numbered(target: _Target, shift: int, lines: DataFrame) -> DataFrame:
-    return target.parse(lines.withColumn("line_no", F.col("position") + shift), "file", "position")
+    """What the table stores of each line. Only one that is not good keeps the ``misfit`` that goes into quarantine."""
+    parsed = target.parse(lines.withColumn("line_no", F.col("position") + shift), "file", "position", *CHECK_COLUMNS)
+    stored, misfit = StructType.fromDDL(SCHEMAS[target.table]).names, F.when(~F.col("good"), F.struct("file", "line"))
+    return parsed.select(*stored, "position", *CHECK_COLUMNS, "good", misfit.alias("misfit"))
 
 
 def sync_traffic_files(
@@ -95,7 +99,8 @@ def sync_traffic_files(
             progress.append(growth.progress.withColumns(labels))
         if not (stack(progress).isEmpty() and tables.exist()):
             good = {table: rows.where("good") for table, rows in lines.items()}
-            tables.append({**good, MISFITS: stack(lines.values()).where("NOT good"), LEDGER: stack(progress)})
+            misfits = stack(rows.where("NOT good").select("target", *ORIGIN, "misfit.*") for rows in lines.values())
+            tables.append({**good, MISFITS: misfits, LEDGER: stack(progress)})
 
     totals = tables.read("traffic_hours").withColumn("target", F.lit(TOTALS.name))
     lengths = parse_lines(tables.read("length_lines"), *ORIGIN).withColumn("target", F.lit(BY_LENGTH.name))

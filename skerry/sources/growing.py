@@ -7,7 +7,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skerry.operators.execution import broadcast_if_small
+from skerry.operators.execution import broadcast_if_small, shuffled
+from skerry.operators.key_filters import may_have_key
 from skerry.session import cached, materialize
 from skerry.sources.csv_records import ends_with_line, without_return
 from skerry.sources.inventory import Folder
@@ -17,6 +18,8 @@ from skerry.sources.inventory import Folder
 PROGRESS_SCHEMA = "file STRING, lines BIGINT, bytes BIGINT, checksum BIGINT, lines_before BIGINT, whole_size BIGINT"
 # A checksum is the sum of so many bits of each line's hash, which leaves room for 2**39 lines in a piece.
 CHECKSUM_BITS = 24
+# What a parsed line keeps for the checksum of its piece, so that it need not keep its text and the name of its file.
+CHECK_COLUMNS = ("piece", "line_hash")
 
 
 class Growth(NamedTuple):
@@ -42,7 +45,7 @@ def _line_hash(line: Column) -> Column:
 
 def _split_sizes(lines: DataFrame) -> DataFrame:
     size, line_hash = F.octet_length("text") + 1, _line_hash(without_return(F.col("text")))
-    splits = lines.groupBy("uri", "size", "split").agg(
+    return lines.groupBy("uri", "size", "split").agg(
         F.min("place").alias("first"),
         F.count("*").alias("lines"),
         F.sum(size).alias("bytes"),
@@ -50,7 +53,6 @@ def _split_sizes(lines: DataFrame) -> DataFrame:
         F.max_by(size, "place").alias("last_bytes"),
         F.max_by(line_hash, "place").alias("last_hash"),
     )
-    return materialize(splits)
 
 
 def _pieces(listed: DataFrame, splits: DataFrame) -> DataFrame:
@@ -65,6 +67,7 @@ def _pieces(listed: DataFrame, splits: DataFrame) -> DataFrame:
     finished = ends_with_line(F.col("found_bytes")) | F.lead("file").over(in_order).isNotNull()
     waiting = (~F.col("finished")).cast("int")
     progress = {
+        "piece": F.row_number().over(in_order),
         "lines": F.coalesce(F.col("found") - waiting, "taken.lines", F.lit(0)),
         "bytes": F.least("size", F.col("found_bytes") - waiting * F.col("last_bytes")),
         "checksum": F.col("hashes") - waiting * F.col("last_hash"),
@@ -77,11 +80,11 @@ def _pieces(listed: DataFrame, splits: DataFrame) -> DataFrame:
 
 def _refuse_rewritten(pieces: DataFrame, new: DataFrame, folder: Folder) -> None:
     """A piece's checksum must have grown by just that of its new lines, so the old ones need no pass of their own."""
-    continued = pieces.select("file", (F.col("checksum") - F.col("taken.checksum")).alias("gain")).dropna()
+    continued = pieces.select("file", "piece", (F.col("checksum") - F.col("taken.checksum")).alias("gain")).dropna()
     if not continued.isEmpty():
-        added = new.groupBy("file").agg(F.sum(_line_hash(F.col("line"))).alias("added"))
+        added = new.groupBy("piece").agg(F.sum("line_hash").alias("added"))
         complaint = "no longer begins with the lines that were imported"
-        _refuse(continued.join(added, "file", "left"), F.col("gain") != F.zeroifnull("added"), folder, complaint)
+        _refuse(continued.join(added, "piece", "left"), F.col("gain") != F.zeroifnull("added"), folder, complaint)
 
 
 @contextmanager
@@ -89,7 +92,7 @@ def new_lines(folder: Folder, progress: DataFrame, parse: Callable[[DataFrame],
     """Parse the lines beyond the given progress of each piece, and hold them while they are written out.
 
     ``parse`` gets each ``line`` with its ``file`` and its ``position`` among all lines of all pieces, from 1. It must
-    keep every row, and the first two of those columns.
+    keep every row, and the ``CHECK_COLUMNS``.
 
     Pieces follow each other in the order of the numbers in their names, and one that has been taken whole is not opened
     again while it keeps its size. The last line of the last piece waits until it has its line end. Raises an error if
@@ -98,21 +101,23 @@ def new_lines(folder: Folder, progress: DataFrame, parse: Callable[[DataFrame],
     listed = folder.files().join(progress.select("file", F.struct("*").alias("taken")), "file", "full")
     shorter = "is shorter than what was imported from it"
     _refuse(listed, F.coalesce("size", F.lit(0)) < F.col("taken.bytes"), folder, shorter)
-    lines = folder.lines(listed.where(F.col("uri").isNotNull() & ~F.col("size").eqNullSafe(F.col("taken.whole_size"))))
-    splits = _split_sizes(lines)
+    unread = listed.where(F.col("uri").isNotNull() & ~F.col("size").eqNullSafe(F.col("taken.whole_size"))).select("uri")
+    lines = folder.lines(where=may_have_key(unread))
+    splits = materialize(_split_sizes(lines).join(shuffled(unread), "uri"))
     pieces = _pieces(listed, splits)
     _refuse(pieces, F.col("lines") < F.col("taken.lines"), folder, shorter)
     moved = (F.col("taken.lines") > 0) & (F.col("lines_before") != F.col("taken.lines_before"))
     _refuse(pieces, moved, folder, "was imported before the pieces ahead of it were complete")
 
     in_piece = F.sum("lines").over(Window.partitionBy("uri").orderBy("split")) - F.col("lines") - F.col("first") + 1
-    ranges = pieces.select("uri", "file", "lines", "lines_before", F.coalesce("taken.lines", F.lit(0)).alias("done"))
+    ranges = pieces.select("uri", "file", "piece", "lines", "lines_before", F.zeroifnull("taken.lines").alias("done"))
     shifts = splits.select("uri", "split", in_piece.alias("shift")).join(ranges, "uri")
     number = F.col("place") + F.col("shift")
     new = lines.drop("file").join(broadcast_if_small(shifts), ["uri", "split"])
     new = new.where((number > F.col("done")) & (number <= F.col("lines")))
     advanced = pieces.where(F.col("found").isNotNull() & ~F.col("lines").eqNullSafe(F.col("taken.lines")))
     position, line = F.col("lines_before") + number, without_return(F.col("text"))
-    with cached(parse(new.select("file", position.alias("position"), line.alias("line")))) as parsed:
+    new = new.select("file", "piece", position.alias("position"), line.alias("line"))
+    with cached(parse(new.withColumn("line_hash", _line_hash(F.col("line"))))) as parsed:
         _refuse_rewritten(pieces, parsed, folder)
         yield Growth(parsed, advanced.select("file", "lines", "bytes", "checksum", "lines_before", "whole_size"))

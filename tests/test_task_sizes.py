@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from skerry.operators import execution
-from skerry.plans import air, traffic
-from skerry.sources import responses, sinks
+from skerry.plans import air, imports, traffic
+from skerry.session import cached
+from skerry.sources import growing, responses, sinks
 from skerry.sources.inventory import Folder
 from skerry.sources.tables import read_payloads
 from skerry.sources.traffic import parse_traffic
@@ -91,3 +92,25 @@ def test_the_length_upsert_shares_out_the_bodies_of_a_crowded_file(spark, landin
     merged = traffic.traffic_length_upsert(spark, landing.dir, out)
     assert rows(merged, "time", "volume", "origin") == [(at("2024-01-01", 100 * n), 3, "inserted") for n in range(40)]
     assert sum(parsed_shares) == 40 and max(parsed_shares) <= 10
+
+
+def watch_cache(monkeypatch, module):
+    """A list that gains the rows of each result that a module caches."""
+    held = []
+
+    def watched(result):
+        held.append(result.collect())
+        return cached(result)
+
+    monkeypatch.setattr(module, "cached", watched)
+    return held
+
+
+def test_the_traffic_sync_holds_the_text_and_file_of_a_total_only_for_quarantine(spark, download, out, monkeypatch):
+    held = watch_cache(monkeypatch, growing)
+    source = download("aggvol.csv", "1,2024-01-01T01:00:00+01:00,5,1.0\ntorn\n")
+    stored = imports.sync_traffic_files(spark, f"{source}/aggvol.csv", f"{source}/lengthvol.csv", out)
+    assert rows(stored, "position", "time", "volume") == [(1, at("2024-01-01"), 5)]
+    quarantined = spark.read.parquet(f"{out}/quarantine/traffic_file_lines.parquet")
+    assert rows(quarantined, "file", "position", "line") == [("aggvol.csv", 2, "torn")]
+    assert str(held).count("aggvol.csv") == 1 and ",5,1.0" not in str(held)
