@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 
 from skerry.functions.aggregates import disagrees
 from skerry.functions.instants import utc_month
+from skerry.operators.execution import tasks_for
 from skerry.operators.reshape import stack
 from skerry.operators.versions import latest_per_instant, latest_rows, latest_values
 from skerry.session import output_folder
@@ -20,8 +21,12 @@ MEASURES = ["volume", "coverage"]
 
 
 def last_versions(appended: DataFrame, *more: Column) -> DataFrame:
-    """Per station and time the row that was appended last, even if its measures are null."""
-    return latest_values(appended.where(F.col("time").isNotNull()), STATION_HOUR, "line_no", MEASURES, *more)
+    """Per station and time the row that was appended last, even if its measures are null.
+
+    Most hours come once, so the rows are shared out first: grouping them where they are read would hold a whole split.
+    """
+    timed = appended.where(F.col("time").isNotNull()).repartition(tasks_for(appended), *STATION_HOUR)
+    return latest_values(timed, STATION_HOUR, "line_no", MEASURES, *more)
 
 
 def last_measures(appended: DataFrame) -> DataFrame:

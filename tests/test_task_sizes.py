@@ -114,3 +114,12 @@ def test_the_traffic_sync_holds_the_text_and_file_of_a_total_only_for_quarantine
     quarantined = spark.read.parquet(f"{out}/quarantine/traffic_file_lines.parquet")
     assert rows(quarantined, "file", "position", "line") == [("aggvol.csv", 2, "torn")]
     assert str(held).count("aggvol.csv") == 1 and ",5,1.0" not in str(held)
+
+
+def test_repeated_hours_are_cleaned_by_more_tasks_as_the_table_grows(spark, landing, out, monkeypatch):
+    monkeypatch.setattr(execution, "ROWS_PER_TASK", 10)
+    landing.add("traffic_hours", [(n, 1, at("2024-01-01", n // 2), n, 1.0) for n in range(230)])
+    with stage_tasks(spark) as tasks:
+        cleaned = traffic.traffic_hours_dedup(spark, landing.dir, out)
+    assert rows(cleaned, "volume", "copies", "conflicting") == [(n, 2, True) for n in range(1, 230, 2)]
+    assert 23 in tasks
