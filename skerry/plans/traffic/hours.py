@@ -7,7 +7,6 @@ from pyspark.sql.types import StructType
 from skerry.functions.aggregates import disagrees
 from skerry.functions.instants import utc_month
 from skerry.operators.execution import tasks_for
-from skerry.operators.reshape import stack
 from skerry.operators.versions import latest_per_instant, latest_rows, latest_values
 from skerry.session import output_folder
 from skerry.sources.incremental import SERIES_BUCKETS, PartitionedTable
@@ -61,20 +60,20 @@ class MergedMeasures:
         layout = f"{schema}, line_no BIGINT, payload_id BIGINT"
         self._table = PartitionedTable(spark, path, layout, utc_month("time"), "id", buckets)
 
-    def _newest(self, stored: DataFrame, added: DataFrame) -> DataFrame:
+    def _merge(self, added: DataFrame) -> None:
         versions, unanswered = ["line_no", "payload_id"], F.max("payload_id").isNull()
         measures = [F.when(unanswered, F.max_by(m, "line_no")).otherwise(F.max_by(m, "payload_id")) for m in MEASURES]
-        merged = stack([stored, added]).groupBy(*self._key).agg(*measures, *map(F.max, versions))
-        return merged.toDF(*self._key, *MEASURES, *versions)
+        newest = zip([*MEASURES, *versions], [*measures, *map(F.max, versions)], strict=True)
+        self._table.merge_by_key(added, self._key, *(value.alias(name) for name, value in newest))
 
     def add_lines(self, lines: DataFrame) -> None:
         """Merge the lines beyond the last one that the table has."""
         last_line = self._table.read().agg(F.max("line_no")).first()[0]
-        self._table.merge(lines if last_line is None else lines.where(F.col("line_no") > last_line), self._newest)
+        self._merge(lines if last_line is None else lines.where(F.col("line_no") > last_line))
 
     def add_answers(self, rows: DataFrame, *place_in_body: str) -> None:
         """Merge rows of responses. Of several for one key in one response the last counts."""
-        self._table.merge(latest_rows(rows, self._key, "payload_id", *place_in_body), self._newest)
+        self._merge(latest_rows(rows, self._key, "payload_id", *place_in_body))
 
     def read(self) -> DataFrame:
         """The rows with their ``origin``."""

@@ -15,6 +15,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skerry.operators.execution import tasks_for
 from skerry.operators.manifest import pending
 from skerry.operators.reshape import conform, empty_table
 from skerry.session import cached, meanwhile
@@ -246,18 +247,37 @@ class PartitionedTable:
         wanted = stored if names is None else stored.keys() & set(names)
         return _scan(self.spark, self.schema, [stored[name] for name in wanted])
 
-    def replace(self, rows: DataFrame) -> None:
-        """Let the rows take the place of the partitions they fall in. A large partition is written by many tasks."""
-        placed = conform(rows, self.schema).withColumn("part", self._partition()).hint("rebalance", "part")
+    def _write(self, placed: DataFrame) -> None:
         with self._staging.write() as path:
             placed.write.parquet(path, partitionBy="part", compression=COMPRESSION)
 
-    def merge(self, incoming: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> list[str]:
-        """Rewrite only the partitions that incoming rows touch, as ``combine(stored, incoming)``, and name them."""
+    def replace(self, rows: DataFrame) -> None:
+        """Let the rows take the place of the partitions they fall in. A large partition is written by many tasks."""
+        self._write(conform(rows, self.schema).withColumn("part", self._partition()).hint("rebalance", "part"))
+
+    def _rewrite_touched(self, incoming: DataFrame, rewrite: Callable[[DataFrame], None]) -> list[str]:
         if not self.partitions():
-            self.replace(combine(self.read(), incoming))
+            rewrite(self.read())
             return list(self.partitions())
         with cached(incoming):
             if touched := self.touched_by(incoming):
-                self.replace(combine(self.read(touched), incoming))
+                rewrite(self.read(touched))
         return touched
+
+    def merge(self, incoming: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]) -> list[str]:
+        """Rewrite only the partitions that incoming rows touch, as ``combine(stored, incoming)``, and name them."""
+        return self._rewrite_touched(incoming, lambda stored: self.replace(combine(stored, incoming)))
+
+    def merge_by_key(self, incoming: DataFrame, key: Sequence[str], *aggregates: Column) -> list[str]:
+        """A ``merge`` that leaves one row per key, with ``aggregates`` of its stored and incoming rows as the rest.
+
+        The rows are shuffled only once: a task groups a bounded range of keys, which lies in few partitions, and writes
+        it too. The key must tell the partition.
+        """
+
+        def rewrite(stored: DataFrame) -> None:
+            rows = stored.union(conform(incoming, self.schema)).withColumn("part", self._partition())
+            ranges = rows.repartitionByRange(tasks_for(rows), "part", *key)
+            self._write(ranges.groupBy("part", *key).agg(*aggregates).select(*rows.columns))
+
+        return self._rewrite_touched(incoming, rewrite)

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from skerry.operators import execution
 from skerry.plans import air, imports, traffic
+from skerry.plans.traffic.hours import MergedMeasures
 from skerry.session import cached
 from skerry.sources import growing, responses, sinks
 from skerry.sources.inventory import Folder
-from skerry.sources.tables import read_payloads
-from skerry.sources.traffic import parse_traffic
+from skerry.sources.tables import read_payloads, read_table
+from skerry.sources.traffic import TOTALS_SCHEMA, parse_traffic
 from tests.builders import node, traffic_body, traffic_payload
 from tests.support import at, data_files, rows, stage_tasks
 
@@ -123,3 +124,12 @@ def test_repeated_hours_are_cleaned_by_more_tasks_as_the_table_grows(spark, land
         cleaned = traffic.traffic_hours_dedup(spark, landing.dir, out)
     assert rows(cleaned, "volume", "copies", "conflicting") == [(n, 2, True) for n in range(1, 230, 2)]
     assert 23 in tasks
+
+
+def test_merged_hours_are_written_by_the_tasks_that_group_them(spark, landing, out, monkeypatch):
+    monkeypatch.setattr(execution, "ROWS_PER_TASK", 40)
+    landing.add("traffic_hours", [(n, 1, at("2024-01-01", n % 100), n, 1.0) for n in range(200)])
+    merged = MergedMeasures(spark, out, TOTALS_SCHEMA, buckets=4)
+    merged.add_lines(read_table(spark, landing.dir, "traffic_hours"))
+    assert rows(merged.read(), "time", "volume") == [(at("2024-01-01", n), 100 + n) for n in range(100)]
+    assert len(merged.read().inputFiles()) == 5
