@@ -10,7 +10,7 @@ from skerry.operators.execution import broadcast_if_small
 from skerry.operators.reshape import pivot_columns, stack
 from skerry.plans.power.generation import by_production_type
 from skerry.plans.power.load import SIDES, align_sides, side_quantities
-from skerry.session import cached, output_folder
+from skerry.session import cached, meanwhile, output_folder
 from skerry.sources.csv_files import Layout, scan_csv
 from skerry.sources.files import overlap
 from skerry.sources.inventory import Folder
@@ -117,10 +117,16 @@ def _publish(points: DataFrame, out_dir: str) -> DataFrame:
     """Write both tables and their exports, and return the points that the tables hold."""
     points = points.withColumns({name: non_empty(F.col(name)) for name in ("bzn", "prodtype")})
     generated = F.col("product") == "generation"
-    generation = save_table(points.where(generated).drop("product"), out_dir, GENERATION_TABLE)
-    load = save_table(_paired_sides(points.where(~generated)), out_dir, LOAD_TABLE)
-    save_csv(generation.drop("origin"), out_dir, GENERATION_TABLE)
-    save_csv(load.select("bzn", "datetime", *SIDE_HEADERS).withColumnsRenamed(SIDE_HEADERS), out_dir, LOAD_TABLE)
+
+    def publish_generation() -> DataFrame:
+        table = save_table(points.where(generated).drop("product"), out_dir, GENERATION_TABLE)
+        save_csv(table.drop("origin"), out_dir, GENERATION_TABLE)
+        return table
+
+    with meanwhile(points.sparkSession, publish_generation) as (published,):
+        load = save_table(_paired_sides(points.where(~generated)), out_dir, LOAD_TABLE)
+        save_csv(load.select("bzn", "datetime", *SIDE_HEADERS).withColumnsRenamed(SIDE_HEADERS), out_dir, LOAD_TABLE)
+    generation = published.result()
     sides = [
         F.struct(F.lit(side).alias("product"), F.col(side).alias("quantity"), F.col(f"{side}_origin").alias("origin"))
         for side in SIDE_HEADERS
@@ -162,12 +168,10 @@ def merge_power_history(
             by_production_type(counted.where(is_product(GENERATION)), read_table(spark, data_dir, "lookup_docs")),
             side_quantities(align_sides(market_points(counted.where(is_product(*loads))))),
         )
-        with (
-            cached(new),
-            cached(merge_points(_points(generation.records, load.records), new, _answered_periods(counted))) as merged,
-        ):
+        with cached(new):
+            merged = merge_points(_points(generation.records, load.records), new, _answered_periods(counted))
             counts = pivot_columns(
                 "origin", F.lit(1), {"saved": "kept", "displaced": "displaced", "new": "new"}, F.count
             )
-            report(merged.groupBy(*SERIES).agg(*counts), out_dir, f"{name}_rows")
-            return _publish(merged.where(F.col("origin") != "displaced"), out_dir)
+            with meanwhile(spark, lambda: report(merged.groupBy(*SERIES).agg(*counts), out_dir, f"{name}_rows")):
+                return _publish(merged.where(F.col("origin") != "displaced"), out_dir)

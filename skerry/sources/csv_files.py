@@ -192,13 +192,18 @@ def _rejoined(lines: DataFrame, headers: DataFrame, layout: Layout) -> DataFrame
 
 def _file_summary(listed: DataFrame, lines: DataFrame, layout: Layout) -> DataFrame:
     kind = F.col("kind")
-    read = lines.groupBy("file").agg(
+    # An aggregate of text would make Spark sort all lines, so the heading is a key until few rows are left.
+    counted = lines.groupBy("file", F.when(kind == HEADER, F.col("text")).alias("heading")).agg(
         F.max("size").alias("read_size"),
-        without_return(F.max(F.when(kind == HEADER, F.col("text")))).alias("heading"),
         F.count_if(kind == RECORD).alias("records"),
         F.count_if(~kind.isin(HEADER, RECORD)).alias("misfits"),
         F.sum("bytes").alias("bytes"),
     )
+    read = counted.groupBy("file").agg(
+        F.max("read_size").alias("read_size"),
+        without_return(F.max("heading")).alias("heading"),
+        *(F.sum(name).alias(name) for name in ("records", "misfits", "bytes")),
+    )
     files = _with_places(listed.join(read, "file", "full").withColumn("size", F.coalesce("read_size", "size")), layout)
     fault = (
         F.when(F.col("size") == 0, "empty")

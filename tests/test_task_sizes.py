@@ -5,14 +5,16 @@ from pyspark.sql import functions as F
 
 from skerry.operators import execution
 from skerry.plans import air, imports, traffic
+from skerry.plans.imports import power_history
 from skerry.plans.traffic.hours import MergedMeasures
 from skerry.session import cached
 from skerry.sources import growing, responses, sinks
 from skerry.sources.inventory import Folder
+from skerry.sources.market import ACTUAL_LOAD
 from skerry.sources.tables import read_payloads, read_table
 from skerry.sources.traffic import TOTALS_SCHEMA, parse_traffic
-from tests.builders import node, traffic_body, traffic_payload
-from tests.support import at, data_files, rows, stage_tasks
+from tests.builders import document, node, period, power_payload, series, traffic_body, traffic_payload
+from tests.support import at, data_files, reported, rows, stage_tasks
 
 
 def test_many_small_files_are_listed_and_read_by_few_tasks_of_the_callers_session(spark, download):
@@ -133,3 +135,14 @@ def test_merged_hours_are_written_by_the_tasks_that_group_them(spark, landing, o
     merged.add_lines(read_table(spark, landing.dir, "traffic_hours"))
     assert rows(merged.read(), "time", "volume") == [(at("2024-01-01", n), 100 + n) for n in range(100)]
     assert len(merged.read().inputFiles()) == 5
+
+
+def test_the_power_merge_holds_no_second_copy_of_its_points(spark, landing, download, out, monkeypatch):
+    held, body = watch_cache(monkeypatch, power_history), document(series(None, period("2024-01-01T00:00Z", "PT1H", 7)))
+    landing.add("power_payloads", [power_payload(1, ACTUAL_LOAD, body)])
+    download("generation.csv", "bzn,prodtype,timestamp,quantity\nZ1,Hydro,2023-12-31 23:00:00+00:00,1.0\n")
+    source = download("load.csv", "bzn,datetime,DayAhead,Actual\nZ1,2024-01-01 00:00:00+00:00,,2.0\n")
+    merged = imports.merge_power_history(spark, f"{source}/generation.csv", f"{source}/load.csv", landing.dir, out)
+    assert rows(merged, "product", "quantity", "origin") == [("actual", 7.0, "new"), ("generation", 1.0, "saved")]
+    assert reported(out, "power_history_rows", "kept", "displaced", "new") == [("0", "1", "1"), ("1", "0", "0")]
+    assert [len(points) for points in held] == [1]
