@@ -7,7 +7,7 @@ from skerry.functions.instants import parse_instant
 from skerry.functions.numbers import DECIMAL, integers, parse_integer
 from skerry.functions.periods import parse_date
 from skerry.functions.text import non_empty
-from skerry.operators.execution import evaluate_once
+from skerry.operators.execution import evaluate_once, shuffled
 from skerry.operators.manifest import restrict
 from skerry.operators.reshape import stack
 from skerry.session import cached, materialize, output_folder
@@ -79,15 +79,16 @@ def import_unit_frames(
     a key, or if it is empty, has no header or has lines of different widths. So is one in which a line without a time
     may belong to either part; ``header_lines`` settles that. Of several files for a frame the last by name lands.
     """
-    out_dir, folder = output_folder(spark, out_dir), Folder(spark, source_dir)
-    unusable = F.when(F.greatest(*map(F.isnull, _keys())), "path").when(F.col("size") == 0, "empty")
+    out_dir, folder = output_folder(spark, out_dir), Folder(spark, source_dir, list_once=True)
+    lacks_key = F.greatest(*map(F.isnull, _keys()))
     landed = read_landed(spark, out_dir, "unit_frames").select("frame_id")
-    files = materialize(folder.files().withColumns(_keys()).join(landed, "frame_id", "left_anti"))
-    with cached(_read_frames(folder.contents(files.where(unusable.isNull())), header_lines)) as frames:
+    files = materialize(folder.names().withColumns(_keys()).join(landed, "frame_id", "left_anti"))
+    with cached(_read_frames(folder.contents(files.where(~lacks_key)), header_lines)) as frames:
         last = F.max("file").over(Window.partitionBy("frame_id", "fault"))
         fault = F.coalesce("fault", F.when(F.col("file") != last, "repeated_frame"))
         verdicts = materialize(frames.select("file", fault.alias("fault")))
-        faults = stack([files.select("file", unusable.alias("fault")), verdicts])
+        unread = files.join(shuffled(verdicts), "file", "left_anti")
+        faults = stack([unread.select("file", F.when(lacks_key, "path").otherwise("empty").alias("fault")), verdicts])
         report(faults.where("fault IS NOT NULL"), out_dir, "unreadable_frames")
         accepted = restrict(frames, verdicts.where("fault IS NULL").select("file"))
         return land_new_rows(accepted, out_dir, "unit_frames", ["frame_id"])

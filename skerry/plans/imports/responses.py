@@ -86,7 +86,7 @@ def import_responses(spark: SparkSession, source_dir: str, out_dir: str | None =
     from their logged ``size``, names that several files have, and responses that are logged in different ways. An
     empty file is reported too, and lands unless the log gives it a size.
     """
-    out_dir, folder = output_folder(spark, out_dir), Folder(spark, f"{source_dir}/bodies")
+    out_dir, folder = output_folder(spark, out_dir), Folder(spark, f"{source_dir}/bodies", list_once=True)
     files = folder.files()
     entries = _find_files(_read_log(spark, source_dir, out_dir), files)
     new = materialize(pending(entries, _landed_responses(spark, out_dir), RESPONSE))

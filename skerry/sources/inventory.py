@@ -34,14 +34,16 @@ def folder_value(file: Column | str, key: str) -> Column:
 class Folder:
     """The files at or below a path, at any depth. As everywhere in Spark, names that start with _ or . are hidden.
 
-    A folder that does not exist has no files. The readers take some rows of ``files`` as ``only``, or a condition on
-    ``uri`` and ``size`` as ``where``, and then leave the other files unopened. A task reads about ``task_bytes`` at
-    most, unless a larger file cannot be split.
+    A folder that does not exist has no files. The readers take some rows of ``files`` or ``names`` as ``only``, or a
+    condition on ``uri`` and ``size`` as ``where``, and then leave the other files unopened. A task reads about
+    ``task_bytes`` at most, unless a larger file cannot be split. Each call walks the folder anew; with
+    ``list_once``, ``names``, ``files`` and ``contents`` share one listing, and so miss later changes.
     """
 
     spark: SparkSession
     path: str
     task_bytes: int = TEXT_BYTES_PER_TASK
+    list_once: bool = False
 
     @cached_property
     def _root(self) -> str | None:
@@ -59,6 +61,16 @@ class Folder:
         session.conf.set(split_size, min(byte_setting(session, split_size), self.task_bytes))
         return session
 
+    def _load(self, **options) -> DataFrame:
+        return self._scanner.read.load(self.path, recursiveFileLookup=True, **options)
+
+    @cached_property
+    def _first_listing(self) -> DataFrame:
+        return self._load(format="binaryFile")
+
+    def _listing(self) -> DataFrame:
+        return self._first_listing if self.list_once else self._load(format="binaryFile")
+
     def _for_caller(self, scanned: DataFrame, schema: str) -> DataFrame:
         """The same rows in the caller's session."""
         return empty_table(self.spark, schema).unionByName(scanned)
@@ -74,6 +86,15 @@ class Folder:
         below = F.regexp_extract(uri, rf"{_SCHEME_AND_HOST}(?:/[^/]*+){{{depth}}}/(.*)", 1)
         return percent_decode(F.coalesce(non_empty(below), F.substring_index(uri, "/", -1)))
 
+    def _names_in(self, scan: DataFrame) -> DataFrame:
+        # Spark would work out every column of a local list on its driver, one row after the other.
+        listed = materialize(self._for_caller(input_files(scan), "uri STRING"))
+        return listed.select(self.name_of("uri").alias("file"))
+
+    def names(self) -> DataFrame:
+        """Each ``file`` by its name alone. This spares the pass over all files that ``files`` takes for their sizes."""
+        return self._names_in(self._listing()) if self._root else empty_table(self.spark, "file STRING")
+
     def files(self) -> DataFrame:
         """Each ``file`` by its name, with its ``size``. None is opened.
 
@@ -81,27 +102,27 @@ class Folder:
         """
         if not self._root:
             return empty_table(self.spark, FILES_SCHEMA)
-        scan = self._scanner.read.load(self.path, "binaryFile", recursiveFileLookup=True)
+        scan = self._listing()
         filled = scan.select("_metadata.file_path", "_metadata.file_size").toDF("uri", "size")
-        listed = input_files(scan).select(self.name_of("uri").alias("file"))
-        sized = listed.join(shuffled(filled.withColumn("file", self.name_of("uri"))), "file", "left")
+        sized = self._names_in(scan).join(shuffled(filled.withColumn("file", self.name_of("uri"))), "file", "left")
         return materialize(self._for_caller(sized, FILES_SCHEMA).fillna(0))
 
     def _scan(self, column: str, only: DataFrame | None, where: Column | None = None, **options) -> DataFrame:
         if not self._root:
             return empty_table(self.spark, TEXT_SCHEMA)
-        places = line_places()
-        scan = self._scanner.read.load(self.path, recursiveFileLookup=True, **options)
+        places, key = line_places(), "uri" if only is None or "uri" in only.columns else "file"
+        scan = self._load(**options) if options else self._listing()
         scan = scan.withColumns({"uri": places.pop("uri"), "size": F.col("_metadata.file_size")})
+        scan = scan.withColumn("file", self.name_of("uri"))
         scan = scan if where is None else scan.where(where)
-        scan = scan if only is None else scan.where(may_have_key(only.select("uri")))
-        scan = scan.withColumns({**places, "file": self.name_of("uri"), "text": F.col(column).cast("string")})
+        scan = scan if only is None else scan.where(may_have_key(only.select(key)))
+        scan = scan.withColumns({**places, "text": F.col(column).cast("string")})
         rows = self._for_caller(scan.select("file", "uri", "size", *places, "text"), TEXT_SCHEMA)
-        return rows if only is None else restrict(rows, only.select("uri"))
+        return rows if only is None else restrict(rows, only.select(key))
 
     def contents(self, only: DataFrame | None = None) -> DataFrame:
         """A row for each file that is not empty, with its bytes unchanged as ``text``."""
-        return self._scan("content", only, format="binaryFile")
+        return self._scan("content", only)
 
     def texts(self, only: DataFrame | None = None, where: Column | None = None) -> DataFrame:
         """A row for each file, unpacked. One that is cut off or damaged gives none."""

@@ -31,6 +31,30 @@ def test_many_small_files_are_listed_and_read_by_few_tasks_of_the_callers_sessio
     assert session.catalog.tableExists("texts") and session.conf.getAll == before
 
 
+def test_frame_files_are_listed_once_and_those_that_have_landed_get_no_task(spark, download, out):
+    session, listing_tasks, count = spark.newSession(), 23, 101
+    session.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", listing_tasks)
+    session.conf.set("spark.sql.leafNodeDefaultParallelism", 2)
+    session.conf.set("spark.sql.files.openCostInBytes", "32MB")
+
+    def add(frame_id, text=",G1\n2024-01-01T00:00Z,5\n"):
+        return download(f"frame_id={frame_id}/country=Å b+%2541/day=2024-01-01/50%.csv", text)
+
+    for number in range(count):
+        source = add(number)
+    with stage_tasks(session) as first:
+        imports.import_unit_frames(session, source, out)
+    add(count)
+    add(count + 1, "")
+    add("none", "")
+    with stage_tasks(session) as second:
+        frames = imports.import_unit_frames(session, source, out)
+    assert rows(frames, "frame_id", "country", "hours.cells") == [(n, "Å b+%41", [["5"]]) for n in range(count + 1)]
+    assert reported(out, "unreadable_frames", "fault") == [("empty",), ("path",)]
+    assert max(second) < count == max(first)
+    assert first.count(listing_tasks) == second.count(listing_tasks) == 1
+
+
 def test_an_export_is_cut_into_files_that_each_have_the_header(spark, landing, out, monkeypatch):
     monkeypatch.setattr(sinks, "RECORDS_PER_FILE", 10)
     landing.add("traffic_hours", [(n, 1, at("2024-01-01", n), n, 1.0) for n in range(25)])
